@@ -34,14 +34,10 @@ def month_from_number(number: Column) -> Column:
 
 
 def date_from_digits(digits: Column) -> Column:
-    """The date that an integer spells as ``yyyyMMdd``; null unless it has eight digits and the day exists.
-
-    Arithmetic instead of parsing: a day that does not exist spills into another month, which gives it away without
-    formatting a string for every value or throwing an exception for every bad one.
-    """
-    year, month = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100
-    spelt = F.date_add(month_from_number((year - 1970) * 12 + month - 1), digits % 100 - 1)
-    return F.when(digits.between(10_000_000, 99_999_999) & (F.month(spelt) == month), spelt)
+    """The date that an integer spells as ``yyyyMMdd``; null unless it has eight digits and the day exists."""
+    spelt = F.make_date((digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100)
+    # Spark has no try_make_date, but try_add turns its error into null. Parsing text instead is many times slower.
+    return F.when(digits.between(10_000_000, 99_999_999), F.try_add(spelt, F.lit(0)))
 
 
 def completed_years(born: Column | str, on: Column | str) -> Column:
