@@ -33,9 +33,14 @@ def expectation_report(
     """Count the passing and failing rows of every expectation, and store the counts with the run's time."""
     data = open_datasets(spark, data_dir)
     counts = reduce(DataFrame.union, (count_outcomes(data.cleaned(feed), CLEANINGS[feed].silver) for feed in FEEDS))
+    of_this_run = F.col("run_time") == moment(run_time)
     table = Warehouse(spark, warehouse_dir).table(EXPECTATION_COUNTS)
-    stored = table.upsert(counts.withColumn("run_time", moment(run_time)), ["run_time"]).read()
-    return stored.where(F.col("run_time") == moment(run_time)).drop("run_time")
+    table.update(
+        counts.withColumn("run_time", moment(run_time)),
+        affected=lambda stored: stored.where(of_this_run),
+        revise=lambda stored: stored.where(~of_this_run),
+    )
+    return table.read().where(of_this_run).drop("run_time")
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

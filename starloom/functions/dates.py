@@ -33,11 +33,18 @@ def month_from_number(number: Column) -> Column:
     return F.add_months(day(date(1970, 1, 1)), number)
 
 
-def date_from_digits(digits: Column) -> Column:
-    """The date that an integer spells as ``yyyyMMdd``; null unless it has eight digits and the day exists."""
-    spelt = F.make_date((digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100)
-    # Spark has no try_make_date, but try_add turns its error into null. Parsing text instead is many times slower.
-    return F.when(digits.between(10_000_000, 99_999_999), F.try_add(spelt, F.lit(0)))
+def date_from_digits(column: str) -> Column:
+    """The date that an integer column spells as ``yyyyMMdd``; null unless it has eight digits and the day exists.
+
+    The calendar is checked by arithmetic, because parsing formats a text for every value and throws an exception for
+    every bad one, and a faulty load may consist of nothing else.
+    """
+    year, month, day_of_month = f"int(`{column}` div 10000)", f"int(`{column}` div 100 % 100)", f"`{column}` % 100"
+    is_leap_year = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    month_length = f"CASE WHEN {month} = 2 THEN 28 + int({is_leap_year}) WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    exists = f"{month} >= 1 AND {month} <= 12 AND {day_of_month} >= 1 AND {day_of_month} <= {month_length}"
+    has_eight_digits = f"`{column}` >= 10000000 AND `{column}` <= 99999999"
+    return F.expr(f"if({has_eight_digits} AND {exists}, make_date({year}, {month}, {day_of_month}), NULL)")
 
 
 def completed_years(born: Column | str, on: Column | str) -> Column:

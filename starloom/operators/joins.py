@@ -87,6 +87,15 @@ def fan_out(
     return joined.where(F.col("_matched") | (F.col("_shares") == 1)).drop(LANES, "_share", "_shares", "_matched")
 
 
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among ``seen``, where null equals null.
+
+    One aggregation does the work of a ``distinct`` and an anti join, and reduces a flood of copies before the shuffle.
+    """
+    marked = rows.withColumn("_is_new", F.lit(True)).unionByName(seen.withColumn("_is_new", F.lit(False)))
+    return marked.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def lane_join(
     left: DataFrame,
     right: DataFrame,

@@ -54,7 +54,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 def sales_repairs() -> dict[str, Column]:
     """The cleaned value of each sales column that cleaning changes, as an expression over the raw row."""
     delivered = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    dates = {name: date_from_digits(F.col(name)) for name in SALES_DATES}
+    dates = {name: date_from_digits(name) for name in SALES_DATES}
     return {**dates, "sls_sales": repaired_amount(*delivered), "sls_price": repaired_price(*delivered)}
 
 

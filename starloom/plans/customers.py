@@ -16,7 +16,7 @@ from starloom.operators.temporal import overlay, timeline
 from starloom.plans.cleaning import STAMP
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PERSONS
 from starloom.storage.tables import Table
-from starloom.streaming.change_feeds import maintain_versions
+from starloom.streaming.change_feeds import Derivation, maintain_versions
 from starloom.streaming.runner import Stream, tagged
 
 CUSTOMER_FEEDS = (CUSTOMERS, PERSONS, LOCATIONS)
@@ -104,21 +104,25 @@ def history_by_any_change(crm: DataFrame, persons: DataFrame, locations: DataFra
 
 def maintain_history(deliveries: Stream, target: Table) -> Table:
     """Apply the interleaved ``CUSTOMER_FEEDS`` to the stored ``history_by_crm_change``."""
+    return maintain_versions(deliveries, target, Derivation(_logged_history, _affected_customers, _logged_rows_of))
 
-    def derive(log: DataFrame) -> DataFrame:
-        return history_by_crm_change(*(tagged(log, feed.name) for feed in CUSTOMER_FEEDS))
 
-    return maintain_versions(deliveries, target, ["customer_key"], derive, _affected)
+def _logged_history(log: DataFrame) -> DataFrame:
+    return history_by_crm_change(*(tagged(log, feed.name) for feed in CUSTOMER_FEEDS))
 
 
-def _affected(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All logged rows about the customers who got a CRM row, or who ever had a number that got an ERP record."""
-    crm, erp = tagged(log, CUSTOMERS.name), tagged(log, PERSONS.name, LOCATIONS.name)
+def _affected_customers(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The customers who got a CRM row, or who ever had a number that got an ERP record."""
     new_numbers = tagged(arrived, PERSONS.name, LOCATIONS.name).select(F.col("cid").alias("cst_key")).distinct()
-    touched = lookup(crm, measured(new_numbers), "cst_key", "left_semi").unionByName(tagged(arrived, CUSTOMERS.name))
-    their_rows = measured(lookup(crm, measured(touched.select("cst_id").distinct()), "cst_id", "left_semi"))
-    their_numbers = their_rows.select(F.col("cst_key").alias("cid")).distinct()
-    return their_rows.unionByName(lookup(erp, their_numbers, "cid", "left_semi"))
+    holders = lookup(tagged(log, CUSTOMERS.name), measured(new_numbers), "cst_key", "left_semi")
+    return holders.unionByName(tagged(arrived, CUSTOMERS.name)).select(F.col("cst_id").alias("customer_key"))
+
+
+def _logged_rows_of(log: DataFrame, customers: DataFrame) -> DataFrame:
+    """The CRM rows of these customers, and the ERP records of every number that they ever had."""
+    crm = measured(lookup(tagged(log, CUSTOMERS.name), customers.toDF("cst_id"), "cst_id", "left_semi"))
+    numbers = crm.select(F.col("cst_key").alias("cid")).distinct()
+    return crm.unionByName(lookup(tagged(log, PERSONS.name, LOCATIONS.name), numbers, "cid", "left_semi"))
 
 
 def _crm_timeline(crm: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.plans import catalog, customers, products
 from starloom.plans.cleaning import CLEANINGS, with_end_dates
 from starloom.plans.facts import as_sales
 from starloom.session import in_parallel
-from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOADED_AT, LOCATIONS, PERSONS, PRODUCTS, SALES, Feed
+from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES, Feed
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.replay import replay, stream_table
@@ -38,11 +38,11 @@ class Datasets:
 
     def raw(self, feed: Feed) -> DataFrame:
         """Every row the feed delivered, with its load time."""
-        return self.spark.read.parquet(self._path(feed)).select(*feed.schema.names, LOADED_AT)
+        return self.spark.read.schema(feed.raw_schema).parquet(self._path(feed))
 
     def raw_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
         """``raw`` as a stream that feeds a table of ``warehouse``."""
-        return replay(Location(self.spark, self._path(feed)), warehouse, batches)
+        return replay(Location(self.spark, self._path(feed)), feed.raw_schema, warehouse, batches)
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """One cleaned row per raw row."""
@@ -104,7 +104,7 @@ class StoredDatasets(Datasets):
         self.warehouse = Warehouse(spark, data_dir)
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.warehouse.table(feed.bronze).read().select(*feed.schema.names, LOADED_AT)
+        return self.warehouse.table(feed.bronze).read().select(*feed.raw_schema.names)
 
     def raw_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
         return stream_table(self.warehouse.table(feed.bronze))

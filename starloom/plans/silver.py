@@ -24,9 +24,6 @@ ANY_SOURCE_HISTORY = TableSpec(
     "silver.dim_customers_scd2_any_source", "Every version of each customer, opened by a change in either system."
 )
 
-# Each batch derives whole histories anew, so a dimension takes its backlog in fewer batches than other streams.
-_DIMENSION_BATCHES = 2
-
 
 def clean_crm_cust(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Standardise CRM customer rows as they arrive, ready for the keep-latest merge."""
@@ -86,14 +83,14 @@ def unify_product(
 def scd2_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply newly loaded CRM and ERP rows to the stored type 2 customer dimension."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = open_datasets(spark, data_dir).cleaned_streams(customers.CUSTOMER_FEEDS, warehouse, _DIMENSION_BATCHES)
+    deliveries = open_datasets(spark, data_dir).cleaned_streams(customers.CUSTOMER_FEEDS, warehouse, batches=1)
     return customers.maintain_history(deliveries, warehouse.table(catalog.CUSTOMER_HISTORY)).read()
 
 
 def scd2_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply newly loaded products and categories to the stored type 2 product dimension."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = open_datasets(spark, data_dir).cleaned_streams(products.PRODUCT_FEEDS, warehouse, _DIMENSION_BATCHES)
+    deliveries = open_datasets(spark, data_dir).cleaned_streams(products.PRODUCT_FEEDS, warehouse, batches=1)
     return products.maintain_history(deliveries, warehouse.table(catalog.PRODUCT_HISTORY)).read()
 
 

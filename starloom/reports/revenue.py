@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import ratio, total
 from starloom.functions.dates import month_number, month_start
 from starloom.functions.text import UNKNOWN
+from starloom.operators.cubes import cube_with_distinct_count
 from starloom.operators.joins import star_join
 from starloom.operators.ordering import exact_quantile, with_cumulative_counts
 from starloom.plans.datasets import open_datasets
@@ -44,20 +45,10 @@ def cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFra
     """All eight groupings. ``rollup_level`` adds 4 if the year is summed over, 2 for country and 1 for category."""
     axes = ("order_year", "country", "category")
     dimensions = {"customer_id": by_customer_id(customers, "country"), "product_number": current_categories(products)}
-    # The lines of an order are summed before the cube makes eight copies of every row.
-    orders = (
-        star_join(sales.withColumn("order_year", F.year("order_date")), dimensions)
-        .fillna(UNKNOWN, subset=["country", "category"])
-        .groupBy(*axes, "order_number")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue"))
-    )
-    cells = orders.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.sum("lines").alias("row_count"),
-        F.countDistinct("order_number").alias("order_count"),
-        total("units").alias("units"),
-        total("revenue").alias("revenue"),
-    )
+    lines = star_join(sales.withColumn("order_year", F.year("order_date")), dimensions)
+    lines = lines.fillna(UNKNOWN, subset=["country", "category"])
+    sums = {"row_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("sales_amount")}
+    cells = cube_with_distinct_count(lines, axes, sums, distinct="order_number", name="order_count")
     return cells.select("rollup_level", *axes, "row_count", "order_count", "units", "revenue")
 
 

@@ -14,21 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
-from starloom.operators.joins import lookup, measured
-from starloom.sources.landing import header_cells, read_lines
+from starloom.sources.landing import Landed, landed_archive, landed_folder
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
 
 ARCHIVE = "landing_lines.parquet"
 
+_SCHEMA = "file_path string, line_no long, line_text string"
 _LINES_PER_CHUNK = 1024
 
 
-def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of ``data_dir``, which is a landing folder or holds the archive of one."""
+def open_landed(spark: SparkSession, data_dir: str) -> Landed:
+    """The files of ``data_dir``, which is a landing folder or holds the archive of one."""
     folder = Location(spark, data_dir)
     archive = folder / ARCHIVE
-    return with_headers(spark.read.parquet(archive.path)) if archive.exists() else read_lines(folder)
+    return landed_archive(_read(archive)) if archive.exists() else landed_folder(folder)
 
 
 def landing_folder(data_dir: str, warehouse: Warehouse) -> Location:
@@ -38,20 +38,10 @@ def landing_folder(data_dir: str, warehouse: Warehouse) -> Location:
     if not archive.exists():
         return folder
     restored = warehouse.root / "landing"
-    restore(warehouse.spark.read.parquet(archive.path), restored)
+    restore(_read(archive), restored)
     return restored
 
 
-def with_headers(archive: DataFrame) -> DataFrame:
-    """Archived rows as *lines*: each gets the header of its file, which is the line with the lowest number."""
-    headers = archive.groupBy("file_path").agg(
-        F.min("line_no").alias("_header_no"), header_cells(F.min_by("line_text", "line_no")).alias("header")
-    )
-    return lookup(archive, measured(headers), "file_path").select(
-        "file_path", "line_no", "line_text", "header", (F.col("line_no") == F.col("_header_no")).alias("is_header")
-    )
-
-
 def restore(archive: DataFrame, landing: Location) -> int:
     """Write the archived files that ``landing`` lacks, and return how many that were.
 
@@ -85,3 +75,7 @@ def restore(archive: DataFrame, landing: Location) -> int:
     )
     by_file = chunks.repartition("file_path").sortWithinPartitions("file_path", "chunk")
     return by_file.mapInArrow(write_files, "written long").agg(total("written")).first()[0]
+
+
+def _read(archive: Location) -> DataFrame:
+    return archive.spark.read.schema(_SCHEMA).parquet(archive.path)

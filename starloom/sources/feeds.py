@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from starloom.storage.tables import TableSpec
 
@@ -24,6 +33,11 @@ class Feed:
     schema: StructType
     comment: str
 
+    @property
+    def raw_schema(self) -> StructType:
+        """The feed's columns followed by the load time."""
+        return StructType([*self.schema, StructField(LOADED_AT, TimestampNTZType())])
+
     @property
     def bronze(self) -> TableSpec:
         """The table that holds every row the feed ever delivered."""

@@ -5,14 +5,14 @@ from __future__ import annotations
 from itertools import groupby
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from starloom.functions.csv_cells import typed_cell
-from starloom.sources.archive import landing_lines
+from starloom.sources.archive import open_landed
 from starloom.sources.feeds import FEEDS
-from starloom.sources.landing import feed_name, is_record
+from starloom.sources.landing import Landed, feed_name, is_record
 from starloom.sources.records import BAD_HEADER, defect, has_header, having_reason, with_cells
 from starloom.storage.schemas import SchemaStore
 from starloom.storage.tables import TableSpec
@@ -24,24 +24,23 @@ INFERRED_COLUMNS = TableSpec("audit.landing_columns", "The columns seen in each
 _TYPES = {data_type.simpleString(): data_type for data_type in (IntegerType(), LongType(), DateType(), StringType())}
 
 
-def route_files(lines: DataFrame) -> DataFrame:
+def route_files(landed: Landed) -> DataFrame:
     """One row per file: the feed that takes it, whether its header is accepted, and how many records it holds."""
-    files = lines.groupBy("file_path", "header").agg(F.count_if(is_record()).alias("record_count"))
-    accepted = F.coalesce(*(F.when(F.col("feed") == feed.name, has_header(feed.schema)) for feed in FEEDS))
-    status = F.when(F.col("feed").isNull(), "ignored").when(accepted, "accepted").otherwise(BAD_HEADER)
-    return files.withColumn("feed", feed_name()).select("file_path", "feed", status.alias("status"), "record_count")
+    status = F.when(F.col("feed").isNull(), "ignored").when(_is_accepted(), "accepted").otherwise(BAD_HEADER)
+    lines = landed.describe_files(feed=feed_name()).describe_files(status=status).lines()
+    return lines.groupBy("file_path", "feed", "status").agg(F.count_if(is_record()).alias("record_count"))
 
 
-def malformed_records(lines: DataFrame) -> DataFrame:
+def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
-    reasons = (F.when((F.col("feed") == feed.name) & has_header(feed.schema), defect(feed.schema)) for feed in FEEDS)
-    records = lines.where(is_record()).withColumn("feed", feed_name())
-    return having_reason(records, F.coalesce(*reasons)).select("file_path", "line_no", "feed", "reason", "line_text")
+    records = landed.describe_files(feed=feed_name()).where_file(_is_accepted()).lines().where(is_record())
+    reason = F.coalesce(*(F.when(F.col("feed") == feed.name, defect(feed.schema)) for feed in FEEDS))
+    return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(landed: Landed) -> DataFrame:
     """One row per feed and header name, with the narrowest type that every one of its filled cells fits."""
-    routed = with_cells(lines.withColumn("feed", feed_name()).where(F.col("feed").isNotNull()))
+    routed = with_cells(landed.describe_files(feed=feed_name()).where_file(F.col("feed").isNotNull()).lines())
     routed = routed.withColumn("cells", F.when(is_record(), F.col("cells")))
     cells = routed.select("feed", "file_path", "cells", F.posexplode("header").alias("position", "column_name"))
     cell = F.get("cells", "position")
@@ -84,17 +83,21 @@ def keep_inferred_schemas(columns: DataFrame, store: SchemaStore) -> None:
 
 def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed file, so that one which no feed takes does not go unnoticed."""
-    return route_files(landing_lines(spark, data_dir))
+    return route_files(open_landed(spark, data_dir))
 
 
 def landing_malformed_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the landed records that cannot be read in full, with their original text."""
-    return publish(malformed_records(landing_lines(spark, data_dir)), MALFORMED_RECORDS, warehouse_dir)
+    return publish(malformed_records(open_landed(spark, data_dir)), MALFORMED_RECORDS, warehouse_dir)
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Infer each feed's columns and types from all of its files, and keep the schemas for later runs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    columns = warehouse.table(INFERRED_COLUMNS).replace(infer_columns(landing_lines(spark, data_dir))).read()
+    columns = warehouse.table(INFERRED_COLUMNS).replace(infer_columns(open_landed(spark, data_dir))).read()
     keep_inferred_schemas(columns, warehouse.schemas)
     return columns.drop("position")
+
+
+def _is_accepted() -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, has_header(feed.schema)) for feed in FEEDS))

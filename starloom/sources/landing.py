@@ -1,11 +1,14 @@
-"""Reading the landing folder as numbered lines that know their file's header.
+"""Reading the landing folder as numbered lines that know their file and its header.
 
-A frame of *lines* has the columns ``file_path`` (relative to the landing folder), ``line_no``, ``line_text``,
-``header`` (the lower-cased cells of the file's first line) and ``is_header``.
+Files are read as text, split by split, so a large file is shared by many tasks. Whatever holds for a whole file, such
+as its feed or the meaning of its header, is worked out once per split and then joined to the lines.
 """
 
 from __future__ import annotations
 
+import dataclasses
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,34 @@ from starloom.storage.scratch import materialize
 from starloom.streaming.runner import FILE_STREAM_OPTIONS, Stream
 
 _FILES_PER_BATCH = 10_000
+_SPLIT = ("_file", "_split")
+
+
+@dataclass(frozen=True)
+class Landed:
+    """Landed ``text``, a row per line, and the ``files`` it came from, a row per file or split of a file.
+
+    The two meet on the columns ``on``. ``files`` has the ``file_path`` relative to the landing folder and the ``header``,
+    which is the lower-cased cells of the first line.
+    """
+
+    text: DataFrame
+    files: DataFrame
+    on: tuple[str, ...]
+
+    def describe_files(self, **columns: Column) -> Landed:
+        """Add columns that depend only on the file; every line will carry them."""
+        return dataclasses.replace(self, files=self.files.withColumns(columns))
+
+    def where_file(self, condition: Column) -> Landed:
+        """Keep the files that meet a condition."""
+        return dataclasses.replace(self, files=self.files.where(condition))
+
+    def lines(self) -> DataFrame:
+        """Each line as ``line_no``, ``line_text`` and ``is_header``, with the columns of its file."""
+        line_no = F.col("_position") + F.col("_offset")
+        joined = lookup(self.text, self.files, self.on, "inner")
+        return joined.withColumns({"line_no": line_no, "is_header": line_no == F.col("_header_no")})
 
 
 def belongs_to(feed: Feed) -> Column:
@@ -30,61 +61,71 @@ def feed_name() -> Column:
     return F.coalesce(*(F.when(belongs_to(feed), feed.name) for feed in FEEDS))
 
 
-def header_cells(first_line: Column) -> Column:
-    """The column names that a file's first line declares, in lower case."""
-    return split_cells(F.lower(first_line))
-
-
 def is_record() -> Column:
     """True for the lines that hold a row."""
     return ~F.col("is_header") & ~is_blank(F.col("line_text"))
 
 
 def stream_text(landing: Location, feed: Feed) -> Stream:
-    """A feed's files as they land, each once. Pass every batch through ``as_lines``."""
+    """The text of a feed's files as they land, each once. Pass every batch through ``landed_batch``."""
     options = {**FILE_STREAM_OPTIONS, "pathGlobFilter": f"*{feed.suffix}", "maxFilesPerTrigger": _FILES_PER_BATCH}
     # As a pattern, the feed's folder need not exist before its first delivery.
     text = landing.spark.readStream.options(**options).text(f"{landing.path}/{{{feed.folder}}}")
-    return Stream(_locate(text, landing).where(belongs_to(feed)), f"landing/{feed.name}")
+    return Stream(_with_split(text), f"landing/{feed.name}")
 
 
-def as_lines(batch: DataFrame) -> DataFrame:
-    """The lines of one batch of ``stream_text``, whose file splits Spark has fixed."""
-    return _number(batch.withColumn("_position", F.monotonically_increasing_id()))
+def landed_batch(batch: DataFrame, landing: Location, feed: Feed) -> Landed:
+    """One batch of ``stream_text``. Spark has fixed its splits, so every pass over it sees the same positions."""
+    return _summarise(_with_position(batch), landing).where_file(belongs_to(feed))
 
 
-def read_lines(landing: Location) -> DataFrame:
-    """The lines of all files in a landing folder that are not hidden."""
-    text = _locate(landing.spark.read.option("recursiveFileLookup", "true").text(landing.path), landing)
-    return _number(materialize(text.withColumn("_position", F.monotonically_increasing_id())))
+def landed_folder(landing: Location) -> Landed:
+    """All files of a landing folder that are not hidden."""
+    text = landing.spark.read.option("recursiveFileLookup", "true").text(landing.path)
+    return _summarise(materialize(_with_position(_with_split(text))), landing)
 
 
-def _locate(text: DataFrame, landing: Location) -> DataFrame:
-    """Say of each line of text which file and which split of that file it came from."""
-    scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{landing.depth}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
-    return text.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.col("value").alias("line_text"),
+def landed_archive(archive: DataFrame) -> Landed:
+    """Archived rows (``file_path``, ``line_no``, ``line_text``); a file's header is its line with the lowest number."""
+    files = archive.groupBy("file_path").agg(
+        F.lit(0).alias("_offset"),
+        F.min("line_no").alias("_header_no"),
+        _header(F.min_by("line_text", "line_no")).alias("header"),
     )
+    return Landed(archive.withColumnRenamed("line_no", "_position"), measured(files), ("file_path",))
 
 
-def _number(text: DataFrame) -> DataFrame:
-    """Derive line numbers and headers from a summary of each split, so a large file is read by many tasks."""
-    splits = text.groupBy("file_path", "_split").agg(
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_SPLIT, "line_text")
+
+
+def _with_position(text: DataFrame) -> DataFrame:
+    return text.withColumn("_position", F.monotonically_increasing_id())
+
+
+def _summarise(text: DataFrame, landing: Location) -> Landed:
+    """Derive line numbers and headers from the first line and the length of each split."""
+    splits = text.groupBy(*_SPLIT).agg(
         F.min("_position").alias("first_position"),
         F.min_by("line_text", "_position").alias("first_line"),
         F.count("*").alias("lines"),
     )
-    in_file = Window.partitionBy("file_path").orderBy("_split")
-    splits = splits.select(
-        "file_path",
-        "_split",
+    in_file = Window.partitionBy("_file").orderBy("_split")
+    files = splits.select(
+        *_SPLIT,
+        _relative_path(F.col("_file"), landing).alias("file_path"),
         (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_position") + 1).alias("_offset"),
-        header_cells(F.first("first_line").over(in_file)).alias("header"),
-    )
-    line_no = F.col("_position") + F.col("_offset")
-    return lookup(text, measured(splits), ["file_path", "_split"]).select(
-        "file_path", line_no.alias("line_no"), "line_text", "header", (line_no == 1).alias("is_header")
+        F.lit(1).alias("_header_no"),
+        _header(F.first("first_line").over(in_file)).alias("header"),
     )
+    return Landed(text, measured(files), _SPLIT)
+
+
+def _relative_path(uri: Column, landing: Location) -> Column:
+    scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{landing.depth}}}/"
+    # A plus sign stands for itself in a path, but url_decode would make it a space.
+    return F.url_decode(F.replace(F.regexp_replace(uri, scheme_and_root, ""), F.lit("+"), F.lit("%2B")))
+
+
+def _header(first_line: Column) -> Column:
+    return split_cells(F.lower(first_line))

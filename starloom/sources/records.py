@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starloom.functions.csv_cells import is_well_quoted, split_cells, typed_cell
-from starloom.sources.landing import is_record
+from starloom.sources.landing import Landed, is_record
 
 BAD_HEADER = "bad_header"
 
 
 def has_header(schema: StructType) -> Column:
-    """Whether a line's file declares exactly the schema's columns, in order, in any case."""
+    """Whether a file declares exactly the schema's columns, in order, in any case."""
     return F.col("header") == F.lit([name.lower() for name in schema.names])
 
 
@@ -25,33 +25,35 @@ def with_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumn("cells", split_cells(F.col("line_text")))
 
 
-def read_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
+def read_by_position(landed: Landed, schema: StructType) -> DataFrame:
     """One row per record of the files that have the schema's header. Missing and unfit cells become null."""
+    records = landed.where_file(has_header(schema)).lines().where(is_record())
     columns = [typed_cell(F.get("cells", at), column.dataType).alias(column.name) for at, column in enumerate(schema)]
-    return with_cells(lines.where(is_record() & has_header(schema))).select(*columns, "file_path")
+    return with_cells(records).select(*columns, "file_path")
 
 
-def read_by_name(lines: DataFrame, schema: StructType) -> DataFrame:
+def read_by_name(landed: Landed, schema: StructType) -> DataFrame:
     """One row per record of any file, each column taken from the first cell that the header gives its name.
 
     Other named, non-empty cells are kept in ``rescued`` as ``name=text``.
     """
     names = [name.lower() for name in schema.names]
+    header_cells = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    described = landed.describe_files(
+        positions=F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    ).describe_files(
+        extras=F.filter(header_cells, lambda cell: (cell["name"] != "") & ~F.array_contains("positions", cell["at"]))
+    )
 
-    def index_of(name: Column | str) -> Column:
-        return F.array_position("header", name).cast("int") - 1
-
-    def rescue(name: Column, at: Column) -> Column:
-        cell = F.get("cells", at)
-        is_taken = name.isin(names) & (index_of(name) == at)
-        return F.when((name != "") & (cell != "") & ~is_taken, F.concat(name, F.lit("="), cell))
+    def rescue(extra: Column) -> Column:
+        return F.concat(extra["name"], F.lit("="), typed_cell(F.get("cells", extra["at"]), StringType()))
 
     columns = [
-        typed_cell(F.get("cells", index_of(name)), column.dataType).alias(column.name)
-        for name, column in zip(names, schema)
+        typed_cell(F.get("cells", F.get("positions", at)), column.dataType).alias(column.name)
+        for at, column in enumerate(schema)
     ]
-    rescued = F.array_compact(F.transform("header", rescue)).alias("rescued")
-    return with_cells(lines.where(is_record())).select(*columns, rescued, "file_path")
+    rescued = F.array_compact(F.transform("extras", rescue)).alias("rescued")
+    return with_cells(described.lines().where(is_record())).select(*columns, rescued, "file_path")
 
 
 def defect(schema: StructType) -> Column:
@@ -76,7 +78,8 @@ def having_reason(lines: DataFrame, reason: Column) -> DataFrame:
     return with_cells(lines).withColumn("reason", reason).withColumn("reason", F.explode(if_any)).drop("cells")
 
 
-def unreadable_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def unreadable_lines(landed: Landed, schema: StructType) -> DataFrame:
     """What ``read_by_position`` loses: all lines of files with another header, and records that do not fit."""
-    reason = F.when(~has_header(schema), BAD_HEADER).when(is_record(), defect(schema))
+    lines = landed.describe_files(is_accepted=has_header(schema)).lines()
+    reason = F.when(~F.col("is_accepted"), BAD_HEADER).when(is_record(), defect(schema))
     return having_reason(lines, reason).select("file_path", "line_no", "reason", "line_text")

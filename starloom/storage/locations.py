@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,23 +16,30 @@ class Location:
     Only names and small JSON documents pass through here; rows are always read and written by Spark.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system: JavaObject | None = None):
+        """``file_system`` is for paths that are already fully qualified, as those of children are."""
         self.spark = spark
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(hadoop_path)
-        self.path: str = self._path.toString()
+        if file_system is None:
+            given = _hadoop_path(spark, str(path))
+            file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+            path = file_system.makeQualified(given).toString()
+        self.path = path
+        self._fs = file_system
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self.spark, f"{self.path}/{child}")
+        return Location(self.spark, f"{self.path}/{child}", self._fs)
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return _hadoop_path(self.spark, self.path)
+
     @property
     def name(self) -> str:
         """The last segment of the path."""
-        return self._path.getName()
+        return self.path.rpartition("/")[2]
 
     @property
     def depth(self) -> int:
@@ -58,15 +67,14 @@ class Location:
         """The bytes stored here, sub-folders included."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def last_number(self, prefix: str) -> int | None:
-        """The greatest ``n`` for which a child is named ``numbered(prefix, n)``, or None without one."""
-        matches = self._fs.globStatus(self._path.suffix(f"/{prefix}[0-9]*"))
-        return int(matches[len(matches) - 1].getPath().getName().removeprefix(prefix)) if matches else None
+    def numbers(self, prefix: str) -> list[int]:
+        """Every ``n`` for which a child is named ``numbered(prefix, n)``, ascending."""
+        return [_number_of(child, prefix) for child in self._numbered_children(prefix) or ()]
 
-    def make_folder(self) -> Location:
-        """Create this folder and its parents."""
-        self._fs.mkdirs(self._path)
-        return self
+    def last_number(self, prefix: str) -> int | None:
+        """The greatest of ``numbers``, or None without one."""
+        children = self._numbered_children(prefix)
+        return _number_of(children[len(children) - 1], prefix) if children else None
 
     def read_json(self) -> Any:
         """Parse this file as JSON."""
@@ -94,15 +102,18 @@ class Location:
         if (target / self.name).exists():
             raise FileExistsError(f"{target.path} was published by another writer")
 
+    def _numbered_children(self, prefix: str) -> JavaObject | None:
+        return self._fs.globStatus(self._path.suffix(f"/{prefix}[0-9]*"))
+
 
 class OwnFolder(Location):
     """A folder that this process created under a fresh name, and the only kind that the library ever removes."""
 
     def __init__(self, parent: Location, name: str):
-        super().__init__(parent.spark, f"{parent.path}/{name}")
+        super().__init__(parent.spark, f"{parent.path}/{name}", parent._fs)
         if self.exists():
             raise FileExistsError(self.path)
-        self.make_folder()
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
@@ -114,3 +125,11 @@ class OwnFolder(Location):
 def numbered(prefix: str, number: int) -> str:
     """A name whose alphabetical order is the order of its number."""
     return f"{prefix}{number:09d}"
+
+
+def _number_of(status: JavaObject, prefix: str) -> int:
+    return int(status.getPath().getName().removeprefix(prefix))
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,9 +1,14 @@
 """Parquet tables that change in one step.
 
-A table is a folder ``v<version>/commit=<number>/`` of plain Parquet. Spark writes each commit to a hidden folder that
-is then renamed into place, so readers never see half a write and a stopped job leaves nothing to repair. Replacing a
-table starts a new version; appending and upserting add a commit to the newest one. Published files are never
-changed or removed. A table has one writer at a time.
+Plain Parquet has no transactions, and a job that overwrites a folder in place shows readers half a table. So a table
+is a folder ``v<version>/commit-<number>/``: Spark writes each commit under a hidden name, and one rename publishes it.
+A stopped job leaves nothing to repair.
+
+- Appending adds a commit to the newest version.
+- Replacing starts a new version.
+- Updating starts a new version too, but rewrites only the files that hold affected rows and inherits the others.
+
+Reading is always a plain scan. Published files are never changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,12 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation, failure_counts
+from starloom.session import literal_rows
 from starloom.storage.locations import Location, numbered
-from starloom.storage.scratch import materialize
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _VERSION = "v"
-_COMMIT = "commit="
+_COMMIT = "commit-"
 _RECORD = "_commit.json"
+# A data file is named by the last segments of its path: version, commit and file.
+_NAME_SEGMENTS = 3
+
+# Searching a table below this size for the files that an update affects costs more than rewriting all of them.
+REWRITE_BELOW_SETTING = "spark.starloom.rewriteBelowBytes"
+_REWRITE_BELOW_DEFAULT = 1024**3
 
 
 @dataclass(frozen=True)
@@ -34,10 +47,6 @@ class TableSpec:
     name: str
     comment: str
     expectations: tuple[Expectation, ...] = ()
-    # A table below this size is cheaper to rewrite than to patch.
-    rewrite_below_bytes: int = 64 * 1024 * 1024
-    # Upserts are folded into a new version once there are this many, or once they outweigh the rest of the table.
-    max_patches: int = 32
 
     @property
     def layer(self) -> str:
@@ -60,7 +69,11 @@ class Batch:
 
 @dataclass(frozen=True)
 class Commit:
-    """The record stored with every write, and published by the same rename as its rows."""
+    """The record stored with every write, and published by the same rename as its rows.
+
+    ``row_count`` and ``failed`` describe the rows that this commit wrote. ``inherited`` names the files of
+    earlier versions that are still part of the table.
+    """
 
     version: int
     number: int
@@ -69,7 +82,7 @@ class Commit:
     schema: dict[str, Any]
     row_count: int
     failed: dict[str, int]
-    upsert_keys: list[str]
+    inherited: list[str]
     stream: str | None
     batch: int | None
     notes: dict[str, Any]
@@ -109,8 +122,7 @@ class Table:
 
     def side(self, suffix: str) -> Table:
         """The companion table ``<name>__<suffix>``, bound to the same batch."""
-        name = f"{self.spec.name}__{suffix}"
-        spec = dataclasses.replace(self.spec, name=name, comment=f"Side table of {self.spec.name}.", expectations=())
+        spec = TableSpec(f"{self.spec.name}__{suffix}", f"Side table of {self.spec.name}.")
         return dataclasses.replace(self, spec=spec)
 
     def head(self) -> Commit | None:
@@ -122,78 +134,87 @@ class Table:
         return None if self.batch and head.stream not in (None, self.batch.stream) else head
 
     def commits(self) -> list[Commit]:
-        """The records of all commits that make up the current contents, oldest first."""
+        """The records of the current version's commits, oldest first."""
         head = self._required_head()
         return [*(self._record(head.version, number) for number in range(head.number)), head]
 
-    def holds_batch(self) -> bool:
-        """Whether the batch that this handle is bound to has been written already."""
-        return self._holds_batch(self.head())
-
-    def version_folder(self, version: int | None = None) -> Location:
-        """The folder of a version, by default the current one."""
-        version = self._required_head().version if version is None else version
-        return self.root / f"{self.spec.folder}/{numbered(_VERSION, version)}"
+    def version_folder(self, version: int) -> Location:
+        """The folder that holds the commits of a version."""
+        return self.location / numbered(_VERSION, version)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change what the frame returns."""
-        head = self._required_head()
-        rows = self._scan(head, range(head.number + 1))
-        if head.upsert_keys:
-            keys = head.upsert_keys
-            newest = self._scan(head, range(1, head.number + 1)).groupBy(*keys).agg(F.max("commit").alias("commit"))
-            same_key = [F.col(f"stored.{key}") == F.col(f"newest.{key}") for key in keys]
-            superseded = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
-            rows = rows.alias("stored").join(newest.alias("newest"), superseded, "left_anti")
-        return rows.drop("commit")
+        return self._contents(self._required_head())
 
     def read_last_commit(self) -> DataFrame:
-        """Only the rows of the newest commit."""
+        """Only the rows that the newest commit wrote."""
         head = self._required_head()
-        return self._scan(head, [head.number]).drop("commit")
+        return self._scan(head, [_commit_name(head.version, head.number)])
+
+    def unused_versions(self) -> list[Location]:
+        """The folders of old versions that the current one inherits nothing from; an operator may remove them."""
+        head = self._required_head()
+        used = {name.partition("/")[0] for name in head.inherited}
+        older = (self.version_folder(version) for version in self.location.numbers(_VERSION) if version < head.version)
+        return [folder for folder in older if folder.name not in used]
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(rows, extend=False)
+        head = self.head()
+        return self if self._holds_batch(head) else self._write(rows, head)
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows`` to the table."""
-        return self._write(rows, extend=True)
+        head = self.head()
+        if self._holds_batch(head):
+            return self
+        if head is None:
+            return self._write(rows, head)
+        stored = StructType.fromJson(head.schema)
+        if {column.simpleString() for column in rows.schema} != {column.simpleString() for column in stored}:
+            raise ValueError(f"{self.spec.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        return self._write(rows.select(*stored.names), head, head.inherited, extend=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Table:
-        """For each (non-null) key in ``rows``, let its rows take the place of all stored ones.
+    def update(self, rows: DataFrame, affected: Transform, revise: Transform) -> Table:
+        """Add ``rows`` and revise stored ones, in one step.
 
-        Only ``rows`` are written; readers skip what they supersede until the patches are folded into a new version.
+        ``affected`` selects the stored rows that may change. ``revise`` is given these and any number of others, and
+        returns what is to stay in their place.
         """
-        self._write(rows, extend=True, upsert_keys=keys)
-        if self._needs_folding():
-            dataclasses.replace(self, batch=None).replace(self.read())
-        return self
+        return self._rewrite(affected, lambda stored: rows if stored is None else revise(stored).unionByName(rows))
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
+        """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows."""
+        return self._rewrite(
+            affected=lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"),
+            build=lambda stored: combine(rows if stored is None else stored.unionByName(rows)),
+        )
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Table:
-        """Upsert what ``combine``, an associative aggregation by ``keys``, makes of the new and the stored rows."""
+    def _rewrite(self, affected: Transform, build: Callable[[DataFrame | None], DataFrame]) -> Table:
         head = self.head()
         if self._holds_batch(head):
             return self
         if head is None:
-            return self.replace(combine(rows))
-        if self.version_folder(head.version).size() < self.spec.rewrite_below_bytes:
-            return self.replace(combine(self.read().unionByName(rows)))
-        changes = materialize(combine(rows))
-        touched = self.read().join(changes, list(keys), "left_semi")
-        return self.upsert(combine(changes.unionByName(touched)), keys)
-
-    def _write(self, rows: DataFrame, extend: bool, upsert_keys: Sequence[str] = ()) -> Table:
-        head = self.head()
-        if self._holds_batch(head):
-            return self
+            return self._write(build(None), head)
+        stored = self._contents(head)
+        rewrite_below = int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT)))
+        if not head.inherited and self.version_folder(head.version).size() < rewrite_below:
+            return self._write(build(stored), head)
+
+        named = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_NAME_SEGMENTS))
+        outdated = {name for (name,) in affected(named).select("_file").distinct().collect()}
+        files = {"/".join(path.split("/")[-_NAME_SEGMENTS:]) for path in stored.inputFiles()}
+        return self._write(build(self._scan(head, sorted(outdated))), head, inherited=sorted(files - outdated))
+
+    def _write(
+        self, rows: DataFrame, head: Commit | None, inherited: Sequence[str] = (), extend: bool = False
+    ) -> Table:
         staged = self.location / f"_staged-{uuid.uuid4().hex}"
-        if extend and head:
-            self._check_extension(head, rows.schema, upsert_keys)
+        if extend:
             version, number = head.version, head.number + 1
-            folder, target = staged, self.version_folder(version) / numbered(_COMMIT, number)
+            folder, target = staged, self.location / _commit_name(version, number)
         else:
-            version, number = (self.location.last_number(_VERSION) or 0) + 1, 0
+            version, number = (head.version if head else self.location.last_number(_VERSION) or 0) + 1, 0
             folder, target = staged / numbered(_COMMIT, number), self.version_folder(version)
 
         observation = Observation()
@@ -210,7 +231,7 @@ class Table:
             schema=rows.schema.jsonValue(),
             row_count=counts["_rows"],
             failed={rule.name: counts[rule.name] for rule in self.spec.expectations},
-            upsert_keys=list(upsert_keys) if number else [],
+            inherited=list(inherited),
             stream=batch.stream if batch else None,
             batch=batch.number if batch else None,
             notes=self.notes,
@@ -219,13 +240,6 @@ class Table:
         staged.publish_as(target)
         return self
 
-    def _check_extension(self, head: Commit, schema: StructType, upsert_keys: Sequence[str]) -> None:
-        stored = StructType.fromJson(head.schema)
-        if {column.simpleString() for column in schema} != {column.simpleString() for column in stored}:
-            raise ValueError(f"{self.spec.name} holds {stored.simpleString()}, not {schema.simpleString()}")
-        if head.number and head.upsert_keys != list(upsert_keys):
-            raise ValueError(f"{self.spec.name} cannot mix appends and upserts, or upserts by different keys")
-
     def _holds_batch(self, head: Commit | None) -> bool:
         if self.batch is None or head is None or head.batch is None:
             return False
@@ -236,13 +250,6 @@ class Table:
             )
         return self.batch.number == head.batch
 
-    def _needs_folding(self) -> bool:
-        head = self._required_head()
-        version = self.version_folder(head.version)
-        base_bytes = (version / numbered(_COMMIT, 0)).size()
-        patch_bytes = version.size() - base_bytes
-        return head.number >= self.spec.max_patches or patch_bytes > max(base_bytes, self.spec.rewrite_below_bytes)
-
     def _required_head(self) -> Commit:
         head = self.head()
         if head is None:
@@ -250,10 +257,17 @@ class Table:
         return head
 
     def _record(self, version: int, number: int) -> Commit:
-        return Commit(**(self.version_folder(version) / f"{numbered(_COMMIT, number)}/{_RECORD}").read_json())
+        return Commit(**(self.location / f"{_commit_name(version, number)}/{_RECORD}").read_json())
+
+    def _contents(self, head: Commit) -> DataFrame:
+        return self._scan(head, [*head.inherited, *(_commit_name(head.version, n) for n in range(head.number + 1))])
+
+    def _scan(self, head: Commit, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(head.schema)
+        if not names:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in names))
+
 
-    def _scan(self, head: Commit, numbers: Sequence[int]) -> DataFrame:
-        base = self.version_folder(head.version).path
-        schema = StructType.fromJson(head.schema).add("commit", "integer")
-        folders = [f"{base}/{numbered(_COMMIT, number)}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+def _commit_name(version: int, number: int) -> str:
+    return f"{numbered(_VERSION, version)}/{numbered(_COMMIT, number)}"

@@ -5,7 +5,8 @@ No change is ever too late, and the table ends up the same however the stream is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,22 @@ from starloom.session import in_parallel
 from starloom.storage.tables import Table
 from starloom.streaming.runner import Stream, drain
 
+# The side tables of a target: the changes that could not be applied, and those that were.
 REJECTED = "rejected"
+LOG = "log"
+
+
+@dataclass(frozen=True)
+class Derivation:
+    """How a type 2 table follows from a log of changes.
+
+    ``versions(log)`` is the whole table. ``affected_keys(log, arrived)`` lists the table's keys whose versions the
+    newly arrived changes may alter, and ``changes_of(log, keys)`` selects the changes that those versions depend on.
+    """
+
+    versions: Callable[[DataFrame], DataFrame]
+    affected_keys: Callable[[DataFrame, DataFrame], DataFrame]
+    changes_of: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def apply_type1(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
@@ -32,37 +48,44 @@ def apply_type1(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
 
 def apply_type2(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
     """Keep every version of each key. Changes without a key or sequence go to the side table ``rejected``."""
+    derivation = Derivation(
+        versions=partial(history, spec=spec),
+        affected_keys=lambda _log, arrived: arrived.select(*spec.keys),
+        changes_of=_having_keys,
+    )
+    return maintain_versions(changes, target, derivation, reject=~spec.applicable)
 
-    def of_same_keys(log: DataFrame, arrived: DataFrame) -> DataFrame:
-        return lookup(log, measured(arrived.select(*spec.keys).distinct()), spec.keys, "left_semi")
 
-    return maintain_versions(changes, target, spec.keys, partial(history, spec=spec), of_same_keys, ~spec.applicable)
-
-
-def maintain_versions(
-    changes: Stream,
-    target: Table,
-    keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    affected: Callable[[DataFrame, DataFrame], DataFrame],
-    reject: Column | None = None,
-) -> Table:
-    """Keep a type 2 table equal to ``derive`` of all changes so far, rewriting only the keys that a batch affects.
+def maintain_versions(changes: Stream, target: Table, derivation: Derivation, reject: Column | None = None) -> Table:
+    """Keep a type 2 table equal to the derivation of all changes so far, redoing only the keys that a batch affects.
 
     Stored versions alone are not enough: a late change can split one, and the values that then return belong to a
-    change that the version had absorbed. So changes are also kept in the side table ``log``. For each batch,
-    ``affected(log, arrived)`` selects the logged changes behind the keys it touches, and their versions are derived
-    anew and upserted. That closes, opens, splits, merges and overwrites stored versions as needed.
+    change that the version had absorbed. So changes are also kept in the side table ``log``. For each batch, the
+    versions of the affected keys are derived anew from it and take the place of the stored ones. That closes, opens,
+    splits, merges and overwrites versions as needed.
     """
 
     def apply(rows: DataFrame, table: Table) -> None:
-        log = table.side("log")
+        log = table.side(LOG)
         if reject is None:
             log.append(rows)
         else:
             set_aside = partial(table.side(REJECTED).append, rows.where(reject))
             in_parallel(table.spark, [set_aside, partial(log.append, rows.where(~reject))])
-        relevant = log.read() if table.head() is None else affected(log.read(), log.read_last_commit())
-        table.upsert(derive(relevant), keys)
+
+        logged = log.read()
+        if table.head() is None:
+            table.replace(derivation.versions(logged))
+            return
+        keys = measured(derivation.affected_keys(logged, log.read_last_commit()).distinct())
+        table.update(
+            derivation.versions(derivation.changes_of(logged, keys)),
+            affected=partial(_having_keys, keys=keys),
+            revise=lambda stored: lookup(stored, keys, keys.columns, "left_anti"),
+        )
 
     return drain(changes, target, apply)
+
+
+def _having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys, keys.columns, "left_semi")

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
 from starloom.operators.changes import ChangeSpec
-from starloom.operators.joins import fan_out, lookup
+from starloom.operators.joins import fan_out, lookup, measured
 from starloom.plans.cleaning import STAMP
 from starloom.plans.customers import CRM_CHANGES
 from starloom.plans.datasets import open_datasets
 from starloom.plans.facts import as_sales
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
-from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.change_feeds import apply_type2
+from starloom.streaming.change_feeds import LOG, apply_type2
 from starloom.streaming.runner import TAG, Stream, drain, tagged
 
 BUSINESS_HISTORY = TableSpec("silver.crm_cust_info_history", "Every CRM version of each customer, by business date.")
@@ -30,7 +29,7 @@ BUSINESS_CHANGES = ChangeSpec(
 )
 MATCH_WINDOW = timedelta(days=7)
 
-# Rows of these feeds have no key and may be exact copies, so they are given an identity when they are first stored.
+# Location records have no key and may be exact copies, so they are given an identity when they are first stored.
 _ROW_ID = ["arrival_batch", "arrival_row"]
 _SALE = ["order_number", "product_number", "sales_amount", "loaded_at", "customer_id"]
 
@@ -46,7 +45,7 @@ def stream_late_customer_repair(spark: SparkSession, data_dir: str, warehouse_di
     """Store every sale at once, and fill in the customer key of those that arrived before their customer."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = open_datasets(spark, data_dir).cleaned_streams([SALES, CUSTOMERS], warehouse)
-    return repair_late_customers(deliveries, warehouse.table(REPAIRED_SALES)).read().drop("customer_id", *_ROW_ID)
+    return repair_late_customers(deliveries, warehouse.table(REPAIRED_SALES)).read().drop("customer_id")
 
 
 def stream_customer_source_match(
@@ -64,7 +63,7 @@ def stream_customer_source_match(
 
 
 def repair_late_customers(deliveries: Stream, target: Table) -> Table:
-    """Upsert new sales, and those stored ones whose customer has now arrived or turns out to have arrived earlier.
+    """Store new sales, and update the stored ones whose customer has now arrived or turns out to have come earlier.
 
     The side table ``customers`` holds the time from which each customer is known.
     """
@@ -74,16 +73,15 @@ def repair_late_customers(deliveries: Stream, target: Table) -> Table:
 
     def apply(rows: DataFrame, table: Table) -> None:
         accepted = tagged(rows, CUSTOMERS.name).where(CRM_CHANGES.applicable)
-        arrived = materialize(earliest(accepted.select("cst_id", "loaded_at").toDF("customer_id", "known_since")))
+        arrived = measured(earliest(accepted.select("cst_id", "loaded_at").toDF("customer_id", "known_since")))
         known = table.side("customers").merge(arrived, ["customer_id"], earliest).read()
 
-        changed = _identified(lookup(tagged(rows, SALES.name).select(*_SALE), known, "customer_id"), table)
-        if table.head() is not None:
-            waiting = table.read().where(F.col("status") != "matched")
+        def repairable(stored: DataFrame) -> DataFrame:
             is_news = F.col("resolved_at").isNull() | (F.col("known_since") < F.col("resolved_at"))
-            repaired = lookup(waiting, arrived, "customer_id", "inner", where=is_news)
-            changed = changed.union(repaired.select(*changed.columns))
-        table.upsert(_with_status(changed), _ROW_ID)
+            return lookup(stored.where(F.col("status") != "matched"), arrived, "customer_id", "left_semi", is_news)
+
+        new_sales = tagged(rows, SALES.name).select(*_SALE, F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
+        table.update(_resolve(new_sales, known), affected=repairable, revise=lambda stored: _resolve(stored, arrived))
 
     needed = deliveries.transform(lambda rows: as_sales(rows).select(TAG, *_SALE, "cst_id", "cst_create_date"))
     return drain(needed, target, apply)
@@ -96,7 +94,7 @@ def match_sources(deliveries: Stream, target: Table) -> Table:
     """
 
     def apply(rows: DataFrame, table: Table) -> None:
-        log = table.side("log").append(_identified(rows, table))
+        log = table.side(LOG).append(_identified(rows, table))
         arrived = log.read_last_commit()
         first, last = arrived.agg(F.min(STAMP) - MATCH_WINDOW, F.max(STAMP) + MATCH_WINDOW).first()
         near = log.read().where(F.col(STAMP).between(moment(first), moment(last))) if first else arrived
@@ -109,7 +107,7 @@ def match_sources(deliveries: Stream, target: Table) -> Table:
 
 def report_unmatched(matches: Table, complete_until: datetime | None) -> Table:
     """Append, once each, the logged locations that have no match and can no longer get one."""
-    locations = _locations(matches.side("log").read())
+    locations = _locations(matches.side(LOG).read())
     if complete_until is not None:
         locations = locations.where(F.col("erp_loaded_at") <= moment(complete_until - MATCH_WINDOW))
     unmatched = locations.join(matches.read().select(*_ROW_ID).distinct(), _ROW_ID, "left_anti")
@@ -121,15 +119,16 @@ def _identified(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(dict(zip(_ROW_ID, (F.lit(table.batch.number), F.monotonically_increasing_id()))))
 
 
-def _with_status(sales: DataFrame) -> DataFrame:
-    known_since = F.col("known_since")
-    status = F.when(known_since.isNull(), "unresolved").when(known_since > F.col("loaded_at"), "repaired")
-    return sales.select(
+def _resolve(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Bring ``resolved_at`` forward to when ``customers`` were known, though never before the sale's own load."""
+    known_since = F.least("resolved_at", "known_since")
+    is_known = known_since.isNotNull()
+    status = F.when(~is_known, "unresolved").when(known_since > F.col("loaded_at"), "repaired").otherwise("matched")
+    return lookup(sales, customers, "customer_id").select(
         *_SALE,
-        F.when(known_since.isNotNull(), F.col("customer_id")).alias("customer_key"),
-        status.otherwise("matched").alias("status"),
-        F.when(known_since.isNotNull(), F.greatest(known_since, "loaded_at")).alias("resolved_at"),
-        *_ROW_ID,
+        F.when(is_known, F.col("customer_id")).alias("customer_key"),
+        status.alias("status"),
+        F.when(is_known, F.greatest(known_since, "loaded_at")).alias("resolved_at"),
     )
 
 

@@ -19,21 +19,21 @@ _MIN_ROWS_PER_TASK = 50_000
 def stream_table(table: Table) -> Stream:
     """The rows of an append-only table, each once, as they are committed."""
     head = table.head()
-    if head is None or head.upsert_keys:
+    if head is None or head.inherited:
         raise ValueError(f"{table.spec.name} is not an append-only table of {table.root.path}")
     folder = table.version_folder(head.version).path
     reader = table.spark.readStream.schema(StructType.fromJson(head.schema)).options(**FILE_STREAM_OPTIONS)
     return Stream(reader.parquet(folder), folder)
 
 
-def replay(source: Location, warehouse: Warehouse, batches: int = 1) -> Stream:
+def replay(source: Location, schema: StructType, warehouse: Warehouse, batches: int = 1) -> Stream:
     """A Parquet file or folder as a stream of about ``batches`` batches, in no particular order.
 
     A folder is streamed where it lies, and files added to it are picked up by later runs. A single file cannot be
     spread over batches, so it is first split, once, into the warehouse.
     """
-    spark = source.spark
-    rows = spark.read.parquet(source.path)
+    stored = source.spark.read.schema(schema)
+    reader = source.spark.readStream.schema(schema).option("maxFileAge", FILE_STREAM_OPTIONS["maxFileAge"])
     path = origin = source.path
     if source.is_file():
         origin = f"{source.path}@{source.modified_at()}"
@@ -41,11 +41,10 @@ def replay(source: Location, warehouse: Warehouse, batches: int = 1) -> Stream:
             # A file stream wants a folder or a pattern; this pattern matches just the one file.
             path = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
         else:
-            path = _split(rows, warehouse.root / f"_replay/{digest(origin)}", batches).path
-            rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFileAge", FILE_STREAM_OPTIONS["maxFileAge"])
-    return Stream(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), origin)
+            path = _split(stored.parquet(path), warehouse.root / f"_replay/{digest(origin)}", batches).path
+    if batches > 1:
+        reader = reader.option("maxFilesPerTrigger", max(math.ceil(len(stored.parquet(path).inputFiles()) / batches), 1))
+    return Stream(reader.parquet(path), origin)
 
 
 def _split(rows: DataFrame, folder: Location, batches: int) -> Location:
