@@ -87,6 +87,11 @@ class Commit:
     batch: int | None
     notes: dict[str, Any]
 
+    @property
+    def parts(self) -> list[str]:
+        """The files and folders that make up the table as of this commit."""
+        return [*self.inherited, *(_commit_name(self.version, number) for number in range(self.number + 1))]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -151,6 +156,10 @@ class Table:
         head = self._required_head()
         return self._scan(head, [_commit_name(head.version, head.number)])
 
+    def file_pattern(self) -> str:
+        """One glob for the table's present files, with which any Parquet reader can open it."""
+        return f"{self.location.path}/{{{','.join(self._required_head().parts)}}}"
+
     def unused_versions(self) -> list[Location]:
         """The folders of old versions that the current one inherits nothing from; an operator may remove them."""
         head = self._required_head()
@@ -260,7 +269,7 @@ class Table:
         return Commit(**(self.location / f"{_commit_name(version, number)}/{_RECORD}").read_json())
 
     def _contents(self, head: Commit) -> DataFrame:
-        return self._scan(head, [*head.inherited, *(_commit_name(head.version, n) for n in range(head.number + 1))])
+        return self._scan(head, head.parts)
 
     def _scan(self, head: Commit, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.storage.locations import Location
@@ -26,6 +28,18 @@ class Warehouse:
         """A handle on one table, whether or not it has been written."""
         return Table(self.root, spec)
 
+    def register(self, specs: Iterable[TableSpec]) -> None:
+        """Enter stored tables in the session's catalog as views, such as ``gold.fact_sales``, with comment and layer.
+
+        A view shows its table as it is now, so register again after each run.
+        """
+        for spec in specs:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.layer}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {spec.folder.replace('/', '.')} COMMENT {spec.comment!r} "
+                f"TBLPROPERTIES (layer = {spec.layer!r}) AS SELECT * FROM parquet.`{self.table(spec).file_pattern()}`"
+            )
+
 
 def publish(rows: DataFrame, spec: TableSpec, warehouse_dir: str | None) -> DataFrame:
     """Replace a table with ``rows`` and return what was stored."""
