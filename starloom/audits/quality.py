@@ -35,11 +35,7 @@ def expectation_report(
     counts = reduce(DataFrame.union, (count_outcomes(data.cleaned(feed), CLEANINGS[feed].silver) for feed in FEEDS))
     of_this_run = F.col("run_time") == moment(run_time)
     table = Warehouse(spark, warehouse_dir).table(EXPECTATION_COUNTS)
-    table.update(
-        counts.withColumn("run_time", moment(run_time)),
-        affected=lambda stored: stored.where(of_this_run),
-        revise=lambda stored: stored.where(~of_this_run),
-    )
+    table.replace_where(of_this_run, counts.withColumn("run_time", moment(run_time)))
     return table.read().where(of_this_run).drop("run_time")
 
 

@@ -42,8 +42,8 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
 
     singles = marked.groupBy("item_1").agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
     singles = materialize(singles.where(F.col("baskets") >= min_baskets))
-    lanes = sizes.select("basket", F.ceil(F.col("size") / _ITEMS_PER_LANE).alias(LANES)).where(F.col(LANES) > 1)
-    proposers = lookup(marked.where(F.col("bit").isNull()).drop("bit"), measured(lanes), "basket").fillna({LANES: 1})
+    lanes = sizes.select("basket", F.ceil(F.col("size") / _ITEMS_PER_LANE).alias("lanes")).where("lanes > 1")
+    proposers = lookup(marked.where(F.col("bit").isNull()).drop("bit"), measured(lanes), "basket").fillna({"lanes": 1})
     occurrences = lookup(proposers, singles.drop("baskets"), "item_1", "inner", skew_of=contents)
 
     by_size = {1: singles.drop("mask")}
@@ -60,6 +60,7 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
 def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Unite every two sets in a basket that differ only in their last item."""
     *shared, last, added = items
+    occurrences = occurrences.withColumn(LANES, F.col("lanes"))
     others = occurrences.withColumnsRenamed({last: added, "mask": "other_mask"})
     grown = lane_join(occurrences, others, ["basket", *shared], F.xxhash64(last), where=F.col(last) < F.col(added))
-    return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask")
+    return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask", LANES)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
-from starloom.session import in_parallel, shuffle_partitions
+from starloom.session import broadcast_threshold, estimated_bytes, in_parallel, shuffle_partitions
 from starloom.storage.scratch import materialize
 
 LANES = "_lanes"
@@ -26,8 +26,7 @@ _LANES_PER_PARTITION = 4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the files behind ``rows`` is within the broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:

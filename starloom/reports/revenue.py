@@ -72,23 +72,27 @@ def monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def shipping_times(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per country and order month. The percentiles are exact, read from a histogram of days."""
-    keys = ["country", "order_month"]
-    shipped = sales.select(
+    keys, days = ["country", "order_month"], F.col("days")
+    lines = sales.select(
         "customer_id",
         month_start("order_date").alias("order_month"),
         F.datediff("shipping_date", "order_date").alias("days"),
         (F.col("shipping_date") > F.col("due_date")).alias("is_late"),
-    ).where(F.col("days") >= 0)
+    )
+    # Unshipped lines are left out of the counts, since a filter would make Spark work out both dates three times.
     histogram = (
-        with_current_country(shipped, customers)
+        with_current_country(lines, customers)
         .groupBy(*keys, "days")
-        .agg(F.count("*").alias("rows"), F.count_if("is_late").alias("late_rows"))
+        .agg(F.count_if(days >= 0).alias("rows"), F.count_if("is_late").alias("late_rows"))
+        .where(F.col("rows") > 0)
     )
-    by_month = with_cumulative_counts(histogram, keys, "days", "rows").groupBy(*keys)
+    in_month = Window.partitionBy(*keys)
+    counts = {"rows_up_to": F.sum("rows").over(in_month.orderBy(days)), "rows_in_all": F.sum("rows").over(in_month)}
+    by_month = histogram.withColumns(counts).groupBy(*keys)
     return by_month.agg(
         F.sum("rows").alias("row_count"),
         F.sum("late_rows").alias("late_rows"),
-        (F.sum(F.col("days") * F.col("rows")) / F.sum("rows")).alias("mean_days"),
+        (F.sum(days * F.col("rows")) / F.sum("rows")).alias("mean_days"),
         exact_quantile("days", Fraction(50, 100)).alias("median_days"),
         exact_quantile("days", Fraction(95, 100)).alias("p95_days"),
     )

@@ -13,8 +13,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import total
-from starloom.sources.landing import Landed, landed_archive, landed_folder
+from starloom.sources.landing import Landed, landed_folder, landed_lines
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
 
@@ -28,17 +27,20 @@ def open_landed(spark: SparkSession, data_dir: str) -> Landed:
     """The files of ``data_dir``, which is a landing folder or holds the archive of one."""
     folder = Location(spark, data_dir)
     archive = folder / ARCHIVE
-    return landed_archive(_read(archive)) if archive.exists() else landed_folder(folder)
+    return landed_lines(_read(archive)) if archive.exists() else landed_folder(folder)
 
 
-def landing_folder(data_dir: str, warehouse: Warehouse) -> Location:
-    """``data_dir`` itself or, if it holds an archive, the landing folder restored from that into the warehouse."""
+def landing_folder(data_dir: str, warehouse: Warehouse, suffix: str = "") -> Location:
+    """``data_dir`` itself or, if it holds an archive, the landing folder restored from that into the warehouse.
+
+    A job that reads only files whose names end in ``suffix`` is spared restoring the others.
+    """
     folder = Location(warehouse.spark, data_dir)
     archive = folder / ARCHIVE
     if not archive.exists():
         return folder
     restored = warehouse.root / "landing"
-    restore(_read(archive), restored)
+    restore(_read(archive).where(F.col("file_path").endswith(suffix)), restored)
     return restored
 
 
@@ -74,7 +76,7 @@ def restore(archive: DataFrame, landing: Location) -> int:
         F.array_join(in_order["line_text"], "\n").alias("text")
     )
     by_file = chunks.repartition("file_path").sortWithinPartitions("file_path", "chunk")
-    return by_file.mapInArrow(write_files, "written long").agg(total("written")).first()[0]
+    return sum(task.written for task in by_file.mapInArrow(write_files, "written long").collect())
 
 
 def _read(archive: Location) -> DataFrame:

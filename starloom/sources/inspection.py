@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 from operator import attrgetter
 
@@ -13,7 +14,7 @@ from starloom.functions.csv_cells import typed_cell
 from starloom.sources.archive import open_landed
 from starloom.sources.feeds import FEEDS
 from starloom.sources.landing import Landed, feed_name, is_record
-from starloom.sources.records import BAD_HEADER, defect, has_header, having_reason, with_cells
+from starloom.sources.records import defect, has_header, having_reason, typed_cells, with_cells
 from starloom.storage.schemas import SchemaStore
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import Warehouse, publish
@@ -26,15 +27,15 @@ _TYPES = {data_type.simpleString(): data_type for data_type in (IntegerType(), L
 
 def route_files(landed: Landed) -> DataFrame:
     """One row per file: the feed that takes it, whether its header is accepted, and how many records it holds."""
-    status = F.when(F.col("feed").isNull(), "ignored").when(_is_accepted(), "accepted").otherwise(BAD_HEADER)
+    status = F.when(F.col("feed").isNull(), "ignored").when(_by_feed(has_header), "accepted").otherwise("bad_header")
     lines = landed.describe_files(feed=feed_name()).describe_files(status=status).lines()
     return lines.groupBy("file_path", "feed", "status").agg(F.count_if(is_record()).alias("record_count"))
 
 
 def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
-    records = landed.describe_files(feed=feed_name()).where_file(_is_accepted()).lines().where(is_record())
-    reason = F.coalesce(*(F.when(F.col("feed") == feed.name, defect(feed.schema)) for feed in FEEDS))
+    records = landed.describe_files(feed=feed_name()).where_file(_by_feed(has_header)).lines().where(is_record())
+    reason = _by_feed(lambda schema: defect(schema, typed_cells(schema)))
     return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
 
@@ -99,5 +100,6 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse_dir:
     return columns.drop("position")
 
 
-def _is_accepted() -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, has_header(feed.schema)) for feed in FEEDS))
+def _by_feed(rule: Callable[[StructType], Column]) -> Column:
+    """What the rule makes of the schema of each row's ``feed``."""
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, rule(feed.schema)) for feed in FEEDS))

@@ -1,7 +1,7 @@
 """Reading the landing folder as numbered lines that know their file and its header.
 
 Files are read as text, split by split, so a large file is shared by many tasks. Whatever holds for a whole file, such
-as its feed or the meaning of its header, is worked out once per split and then joined to the lines.
+as its feed or the meaning of its header, is worked out once per file and then joined to the lines.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ _SPLIT = ("_file", "_split")
 
 @dataclass(frozen=True)
 class Landed:
-    """Landed ``text``, a row per line, and the ``files`` it came from, a row per file or split of a file.
+    """Landed ``text``, a row per line, and the ``files`` it came from; the two meet on the column ``on``.
 
-    The two meet on the columns ``on``. ``files`` has the ``file_path`` relative to the landing folder and the ``header``,
-    which is the lower-cased cells of the first line.
+    ``files`` has the ``file_path`` relative to the landing folder and the ``header``, which is the lower-cased cells
+    of the first line.
     """
 
     text: DataFrame
     files: DataFrame
-    on: tuple[str, ...]
+    on: str
 
     def describe_files(self, **columns: Column) -> Landed:
         """Add columns that depend only on the file; every line will carry them."""
@@ -45,9 +45,8 @@ class Landed:
 
     def lines(self) -> DataFrame:
         """Each line as ``line_no``, ``line_text`` and ``is_header``, with the columns of its file."""
-        line_no = F.col("_position") + F.col("_offset")
         joined = lookup(self.text, self.files, self.on, "inner")
-        return joined.withColumns({"line_no": line_no, "is_header": line_no == F.col("_header_no")})
+        return joined.withColumn("is_header", F.col("line_no") == F.col("_header_no"))
 
 
 def belongs_to(feed: Feed) -> Column:
@@ -75,57 +74,46 @@ def stream_text(landing: Location, feed: Feed) -> Stream:
 
 
 def landed_batch(batch: DataFrame, landing: Location, feed: Feed) -> Landed:
-    """One batch of ``stream_text``. Spark has fixed its splits, so every pass over it sees the same positions."""
-    return _summarise(_with_position(batch), landing).where_file(belongs_to(feed))
+    """One batch of ``stream_text``, in which ``line_no`` only tells lines apart.
+
+    Spark has fixed the batch's splits, so every pass over it, and every retried task, gives a line the same number.
+    """
+    text = batch.withColumn("line_no", F.monotonically_increasing_id())
+    files = _headers(text.where(F.col("_split") == 0), "_file")
+    landed = Landed(text, files, "_file").describe_files(file_path=_relative_path(F.col("_file"), landing))
+    return landed.where_file(belongs_to(feed))
 
 
 def landed_folder(landing: Location) -> Landed:
-    """All files of a landing folder that are not hidden."""
-    text = landing.spark.read.option("recursiveFileLookup", "true").text(landing.path)
-    return _summarise(materialize(_with_position(_with_split(text))), landing)
+    """All files of a landing folder that are not hidden, with their lines numbered from 1."""
+    text = _with_split(landing.spark.read.option("recursiveFileLookup", "true").text(landing.path))
+    text = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    splits = text.groupBy(*_SPLIT).agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("_file").orderBy("_split"))
+    offsets = splits.select(
+        *_SPLIT,
+        _relative_path(F.col("_file"), landing).alias("file_path"),
+        (last_line_no - F.col("last_position")).alias("offset"),
+    )
+    lines = lookup(text, measured(offsets), _SPLIT, "inner").withColumn("line_no", F.col("position") + F.col("offset"))
+    return landed_lines(lines.select("file_path", "line_no", "line_text"))
 
 
-def landed_archive(archive: DataFrame) -> Landed:
-    """Archived rows (``file_path``, ``line_no``, ``line_text``); a file's header is its line with the lowest number."""
-    files = archive.groupBy("file_path").agg(
-        F.lit(0).alias("_offset"),
-        F.min("line_no").alias("_header_no"),
-        _header(F.min_by("line_text", "line_no")).alias("header"),
-    )
-    return Landed(archive.withColumnRenamed("line_no", "_position"), measured(files), ("file_path",))
+def landed_lines(lines: DataFrame) -> Landed:
+    """Rows (``file_path``, ``line_no``, ``line_text``); a file's header is its line with the lowest number."""
+    return Landed(lines, _headers(lines, "file_path"), "file_path")
 
 
 def _with_split(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_SPLIT, "line_text")
 
 
-def _with_position(text: DataFrame) -> DataFrame:
-    return text.withColumn("_position", F.monotonically_increasing_id())
-
-
-def _summarise(text: DataFrame, landing: Location) -> Landed:
-    """Derive line numbers and headers from the first line and the length of each split."""
-    splits = text.groupBy(*_SPLIT).agg(
-        F.min("_position").alias("first_position"),
-        F.min_by("line_text", "_position").alias("first_line"),
-        F.count("*").alias("lines"),
-    )
-    in_file = Window.partitionBy("_file").orderBy("_split")
-    files = splits.select(
-        *_SPLIT,
-        _relative_path(F.col("_file"), landing).alias("file_path"),
-        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_position") + 1).alias("_offset"),
-        F.lit(1).alias("_header_no"),
-        _header(F.first("first_line").over(in_file)).alias("header"),
-    )
-    return Landed(text, measured(files), _SPLIT)
+def _headers(text: DataFrame, file: str) -> DataFrame:
+    header = split_cells(F.lower(F.min_by("line_text", "line_no")))
+    return measured(text.groupBy(file).agg(F.min("line_no").alias("_header_no"), header.alias("header")))
 
 
 def _relative_path(uri: Column, landing: Location) -> Column:
     scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{landing.depth}}}/"
     # A plus sign stands for itself in a path, but url_decode would make it a space.
     return F.url_decode(F.replace(F.regexp_replace(uri, scheme_and_root, ""), F.lit("+"), F.lit("%2B")))
-
-
-def _header(first_line: Column) -> Column:
-    return split_cells(F.lower(first_line))

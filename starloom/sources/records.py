@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from starloom.functions.csv_cells import is_well_quoted, split_cells, typed_cell
 from starloom.sources.landing import Landed, is_record
 
-BAD_HEADER = "bad_header"
+MALFORMED_LINE = "malformed_line"
 
 
 def has_header(schema: StructType) -> Column:
@@ -26,10 +27,14 @@ def with_cells(lines: DataFrame) -> DataFrame:
 
 
 def read_by_position(landed: Landed, schema: StructType) -> DataFrame:
-    """One row per record of the files that have the schema's header. Missing and unfit cells become null."""
-    records = landed.where_file(has_header(schema)).lines().where(is_record())
-    columns = [typed_cell(F.get("cells", at), column.dataType).alias(column.name) for at, column in enumerate(schema)]
-    return with_cells(records).select(*columns, "file_path")
+    """One row per record of the files that have the schema's header. Missing and unfit cells become null.
+
+    A record that could not be read in full keeps its original text in ``MALFORMED_LINE``.
+    """
+    records = with_cells(landed.where_file(has_header(schema)).lines().where(is_record()))
+    typed = records.withColumns(dict(zip(schema.names, typed_cells(schema))))
+    is_malformed = defect(schema, [F.col(name) for name in schema.names]).isNotNull()
+    return typed.select(*schema.names, "file_path", F.when(is_malformed, F.col("line_text")).alias(MALFORMED_LINE))
 
 
 def read_by_name(landed: Landed, schema: StructType) -> DataFrame:
@@ -56,10 +61,15 @@ def read_by_name(landed: Landed, schema: StructType) -> DataFrame:
     return with_cells(described.lines().where(is_record())).select(*columns, rescued, "file_path")
 
 
-def defect(schema: StructType) -> Column:
-    """The first reason why the ``cells`` of a record do not fit the schema, or null if they do."""
+def typed_cells(schema: StructType) -> list[Column]:
+    """The value of each of the schema's columns, from the one of the ``cells`` at its position."""
+    return [typed_cell(F.get("cells", at), column.dataType) for at, column in enumerate(schema)]
+
+
+def defect(schema: StructType, values: Sequence[Column]) -> Column:
+    """The first reason why the ``cells`` of a record, read as ``values``, do not fit the schema; null if they do."""
     misfits = [
-        (F.get("cells", at) != "") & typed_cell(F.get("cells", at), column.dataType).isNull()
+        values[at].isNull() & (F.get("cells", at) != "")
         for at, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
     ]
@@ -76,10 +86,3 @@ def having_reason(lines: DataFrame, reason: Column) -> DataFrame:
     # A generator instead of a filter: Spark would push a filter below the split and repeat that for every cell.
     if_any = F.slice(F.array("reason"), 1, F.col("reason").isNotNull().cast("int"))
     return with_cells(lines).withColumn("reason", reason).withColumn("reason", F.explode(if_any)).drop("cells")
-
-
-def unreadable_lines(landed: Landed, schema: StructType) -> DataFrame:
-    """What ``read_by_position`` loses: all lines of files with another header, and records that do not fit."""
-    lines = landed.describe_files(is_accepted=has_header(schema)).lines()
-    reason = F.when(~F.col("is_accepted"), BAD_HEADER).when(is_record(), defect(schema))
-    return having_reason(lines, reason).select("file_path", "line_no", "reason", "line_text")

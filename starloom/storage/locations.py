@@ -63,10 +63,6 @@ class Location:
         """When this was last written, in milliseconds since the epoch."""
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def size(self) -> int:
-        """The bytes stored here, sub-folders included."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def numbers(self, prefix: str) -> list[int]:
         """Every ``n`` for which a child is named ``numbered(prefix, n)``, ascending."""
         return [_number_of(child, prefix) for child in self._numbered_children(prefix) or ()]

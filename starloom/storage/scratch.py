@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import PARQUET_OPTIONS
 from starloom.storage.locations import Location, OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -43,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back: this cuts the lineage and tells the optimizer their true size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows").path
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -19,12 +19,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation, failure_counts
-from starloom.session import literal_rows
+from starloom.session import PARQUET_OPTIONS, estimated_bytes, literal_rows
 from starloom.storage.locations import Location, numbered
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -192,13 +192,26 @@ class Table:
         """
         return self._rewrite(affected, lambda stored: rows if stored is None else revise(stored).unionByName(rows))
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
-        """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows."""
-        return self._rewrite(
-            affected=lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"),
-            build=lambda stored: combine(rows if stored is None else stored.unionByName(rows)),
+    def replace_where(self, condition: Column, rows: DataFrame) -> Table:
+        """Put ``rows`` in the place of the stored rows that meet a condition."""
+        return self.update(
+            rows,
+            affected=lambda stored: stored.where(condition),
+            revise=lambda stored: stored.where(~condition.eqNullSafe(True)),
         )
 
+    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
+        """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows.
+
+        A large result is written in ranges of keys, so that a later batch of recent keys touches few of its files.
+        """
+
+        def build(stored: DataFrame | None) -> DataFrame:
+            both = rows if stored is None else stored.unionByName(rows)
+            return combine(both).repartitionByRange(*keys) if self._is_large(both) else combine(both)
+
+        return self._rewrite(lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"), build)
+
     def _rewrite(self, affected: Transform, build: Callable[[DataFrame | None], DataFrame]) -> Table:
         head = self.head()
         if self._holds_batch(head):
@@ -206,8 +219,7 @@ class Table:
         if head is None:
             return self._write(build(None), head)
         stored = self._contents(head)
-        rewrite_below = int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT)))
-        if not head.inherited and self.version_folder(head.version).size() < rewrite_below:
+        if not self._is_large(stored):
             return self._write(build(stored), head)
 
         named = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_NAME_SEGMENTS))
@@ -228,7 +240,7 @@ class Table:
 
         observation = Observation()
         counters = [F.count("*").alias("_rows"), *failure_counts(self.spec.expectations)]
-        rows.observe(observation, *counters).write.parquet(folder.path)
+        rows.observe(observation, *counters).write.options(**PARQUET_OPTIONS).parquet(folder.path)
         counts = observation.get
 
         batch = self.batch or (Batch(head.stream, head.batch) if head and head.stream else None)
@@ -249,6 +261,9 @@ class Table:
         staged.publish_as(target)
         return self
 
+    def _is_large(self, rows: DataFrame) -> bool:
+        return estimated_bytes(rows) >= int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT)))
+
     def _holds_batch(self, head: Commit | None) -> bool:
         if self.batch is None or head is None or head.batch is None:
             return False

@@ -106,13 +106,14 @@ def match_sources(deliveries: Stream, target: Table) -> Table:
 
 
 def report_unmatched(matches: Table, complete_until: datetime | None) -> Table:
-    """Append, once each, the logged locations that have no match and can no longer get one."""
+    """Keep one row for each location whose week is over without a match, and withdraw it if one turns up after all."""
+    is_match = F.col("crm_loaded_at").isNotNull()
     locations = _locations(matches.side(LOG).read())
     if complete_until is not None:
         locations = locations.where(F.col("erp_loaded_at") <= moment(complete_until - MATCH_WINDOW))
-    unmatched = locations.join(matches.read().select(*_ROW_ID).distinct(), _ROW_ID, "left_anti")
+    unmatched = locations.join(matches.read().where(is_match).select(*_ROW_ID).distinct(), _ROW_ID, "left_anti")
     no_match = {"cst_id": F.lit(None).cast("long"), "crm_loaded_at": F.lit(None).cast("timestamp_ntz")}
-    return matches.append(unmatched.select(*locations.columns).withColumns(no_match))
+    return matches.replace_where(~is_match, unmatched.withColumns(no_match))
 
 
 def _identified(rows: DataFrame, table: Table) -> DataFrame:

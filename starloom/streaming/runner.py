@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,9 @@ FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # The column that tells the parts of an interleaved stream apart.
 TAG = "feed"
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which is not safe from several threads at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -62,7 +66,8 @@ def drain(stream: Stream, target: Table, apply: Callable[[DataFrame, Table], obj
         with scratch_scope():
             apply(rows, target.for_batch(name, number))
 
-    writer = stream.rows.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    with _CALLBACK_SETUP:
+        writer = stream.rows.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
     query = writer.option("checkpointLocation", (target.location / f"_checkpoints/{name}").path).start()
     try:
         query.awaitTermination()
