@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
-from starloom.operators.joins import fan_out, lookup, measured
+from starloom.operators.joins import fan_out, lookup, measured, measured_all
 from starloom.operators.similarity import similar_pairs
 from starloom.plans.datasets import open_datasets
 from starloom.sources.feeds import CUSTOMERS, PERSONS
@@ -16,6 +16,10 @@ from starloom.storage.warehouse import publish
 
 IDENTITY_CLUSTERS = TableSpec("silver.customer_identity_clusters", "The group of linked ids that each id belongs to.")
 
+_NAME = ("first", "last")
+# A number with more names and more birth dates than this is a catch-all, whose combinations are too many to list.
+_CATCH_ALL_ABOVE = 16
+
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of customers with the same birth date and names at most two edits apart."""
@@ -43,8 +47,7 @@ def identity_clusters(crm: DataFrame, persons: DataFrame) -> DataFrame:
     )
     aliases = materialize(aliases.distinct())
     by_number = _links_to_smallest(aliases.where(F.col("cst_key") != ""), ["cst_key"])
-    by_person = _links_to_smallest(_dated_names(aliases, persons), ["first", "last", "bdate"])
-    roots = connected_components(by_number.union(by_person)).toDF("cst_id", "cluster_id")
+    roots = connected_components(by_number.union(_links_by_person(aliases, persons))).toDF("cst_id", "cluster_id")
 
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     members = aliases.select("cst_id").distinct().join(roots, "cst_id", "left")
@@ -52,16 +55,31 @@ def identity_clusters(crm: DataFrame, persons: DataFrame) -> DataFrame:
     return lookup(members, sizes, "cluster_id", skew_of=roots).fillna({"cluster_size": 1})
 
 
-def _dated_names(aliases: DataFrame, persons: DataFrame) -> DataFrame:
-    """Ids with their names and birth dates, for the names that can tie together ids which share no number."""
-    named = aliases.where((F.col("first") != "") & (F.col("last") != "") & F.col("cst_key").isNotNull())
-    # Ids with the same number are linked already, so one stands for all; an empty number links nobody.
-    holder = F.when(F.col("cst_key") == "", F.col("cst_id")).alias("unnumbered_id")
-    delegates = named.groupBy("first", "last", "cst_key", holder).agg(F.min("cst_id").alias("cst_id"))
-    shared_names = delegates.groupBy("first", "last").count().where(F.col("count") > 1).drop("count")
-    namesakes = lookup(delegates, measured(shared_names), ["first", "last"], "left_semi", skew_of=named)
+def _links_by_person(aliases: DataFrame, persons: DataFrame) -> DataFrame:
+    """Tie together the ids that share a name and whose numbers share a birth date."""
+    named = aliases.where((F.col("first") != "") & (F.col("last") != ""))
     birthdates = persons.select(F.col("cid").alias("cst_key"), "bdate").dropna().distinct()
-    return materialize(fan_out(namesakes, measured(birthdates), "cst_key", "inner", skew_of=named))
+    per_number = named.unionByName(birthdates, allowMissingColumns=True).groupBy("cst_key")
+    variety = per_number.agg(F.least(F.count("first"), F.count("bdate")).alias("variety"))
+    catch_alls = materialize(variety.where(F.col("variety") > _CATCH_ALL_ABOVE).select("cst_key"))
+
+    ordinary_dates = lookup(birthdates, catch_alls, "cst_key", "left_anti")
+    links = _links_to_smallest(materialize(fan_out(named, ordinary_dates, "cst_key", "inner")), [*_NAME, "bdate"])
+    return links if catch_alls.isEmpty() else links.union(_links_to_catch_alls(named, birthdates, catch_alls))
+
+
+def _links_to_catch_alls(named: DataFrame, birthdates: DataFrame, catch_alls: DataFrame) -> DataFrame:
+    """Find who shares a name with a catch-all number and, separately, who shares a date with it; link those in both."""
+    their_names, their_dates = (
+        lookup(rows, catch_alls, "cst_key", "left_semi").withColumnRenamed("cst_key", "catch_all")
+        for rows in (named, birthdates)
+    )
+    delegates, sharing_a_date = measured_all(
+        their_names.groupBy(*_NAME, "catch_all").agg(F.min("cst_id").alias("delegate")),
+        lookup(birthdates, their_dates, "bdate", "inner").drop("bdate").distinct(),
+    )
+    namesakes = lookup(named, delegates, _NAME, "inner")
+    return lookup(namesakes, sharing_a_date, ["cst_key", "catch_all"], "left_semi").select("cst_id", "delegate")
 
 
 def _links_to_smallest(rows: DataFrame, shared: list[str]) -> DataFrame:

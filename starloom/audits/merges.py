@@ -1,11 +1,15 @@
-"""What the keep-latest customer merge did, and which changes it could not apply cleanly."""
+"""What applying changes did, which of them could not be applied cleanly, and whether the histories are sound."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.changes import END, START
 from starloom.operators.joins import lookup, measured
+from starloom.plans import customers, products
 from starloom.plans.cleaning import STAMP
 from starloom.plans.customers import CRM_CHANGES
 from starloom.plans.datasets import open_datasets
@@ -29,6 +33,32 @@ def scd1_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_metrics(open_datasets(spark, data_dir).cleaned(CUSTOMERS))
 
 
+def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check both type 2 dimensions for faults that would make a join by time lose or repeat facts."""
+    data = open_datasets(spark, data_dir)
+    of_customers = version_faults(data.customer_history(), "customer_key", customers.TRACKED)
+    return of_customers.union(version_faults(data.product_history(), "product_key", products.TRACKED))
+
+
+def version_faults(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """One row with the size of a type 2 table and the number of versions that have each kind of fault."""
+    in_order = Window.partitionBy(key).orderBy(START, F.asc_nulls_last(END))
+    start, end, values, following = F.col(START), F.col(END), F.struct(*tracked), F.col("next_start")
+    followed = history.withColumns(
+        {"next_start": F.lead(start).over(in_order), "next_values": F.lead(values).over(in_order)}
+    )
+    return followed.agg(
+        F.lit(key).alias("key_column"),
+        F.count_if(following.isNull()).alias("key_count"),
+        F.count("*").alias("version_count"),
+        F.count_if(end <= start).alias("empty_periods"),
+        F.count_if(end < following).alias("gaps"),
+        F.count_if(following.isNotNull() & (end.isNull() | (end > following))).alias("overlapping"),
+        F.count_if(following.isNull() & end.isNotNull()).alias("closed_keys"),
+        F.count_if((end == following) & (values == F.col("next_values"))).alias("needless_splits"),
+    )
+
+
 def find_exceptions(changes: DataFrame) -> DataFrame:
     """The changes to which a ``reason`` applies. Of a conflict every row is listed, the winner too."""
     slot, content = ["cst_id", "cst_create_date"], F.struct(*_CONTENT)

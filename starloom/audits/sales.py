@@ -14,6 +14,7 @@ from starloom.operators.ordering import exact_quantile, with_cumulative_counts
 from starloom.plans.cleaning import SALES_DATES, sales_repairs
 from starloom.plans.datasets import open_datasets
 from starloom.sources.feeds import LOADED_AT, SALES
+from starloom.storage.scratch import materialize
 
 
 def sales_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def reconcile_layers(raw_sales: DataFrame, customer_history: DataFrame, product_
 def price_outliers(raw_sales: DataFrame, factor: int, min_rows: int) -> DataFrame:
     """The lines priced more than ``factor`` times above or below the exact median of a product with enough rows."""
     priced = raw_sales.where(F.col("sls_prd_key").isNotNull() & (F.col("sls_price") > 0))
-    histogram = priced.groupBy("sls_prd_key", "sls_price").count()
+    histogram = materialize(priced.groupBy("sls_prd_key", "sls_price").count())
     medians = (
         with_cumulative_counts(histogram, ["sls_prd_key"], "sls_price", "count")
         .where(F.col("rows_in_all") >= min_rows)

@@ -41,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take newly landed files into the warehouse and republish the star schema."""
-    refresh.load(Location(spark, options.landing), Warehouse(spark, options.warehouse), options.run_time)
+    landing, warehouse = Location(spark, options.landing), Warehouse(spark, options.warehouse)
+    refresh.load(landing, warehouse, options.run_time, options.infer_types)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,9 +89,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder, help=f"the {folder} folder")
         return added
 
-    for stamping in (add("load", _load, "landing", "warehouse"), add("rebuild", _rebuild, "history", "warehouse")):
+    load = add("load", _load, "landing", "warehouse")
+    load.add_argument("--infer-types", action="store_true", help="on a first load, take bronze types from the files")
+    for stamping in (load, add("rebuild", _rebuild, "history", "warehouse")):
         stamping.add_argument("--run-time", **_OPTION_KINDS[datetime], default=utc_now(), help="UTC; by default, now")
-    add("watch", _watch, "landing", "warehouse").add_argument("--interval", default="1 minute", help="how often to look")
+    watch = add("watch", _watch, "landing", "warehouse")
+    watch.add_argument("--interval", default="1 minute", help="how often to look for new files")
     add("status", _status, "warehouse")
     add("register", _register, "warehouse")
 

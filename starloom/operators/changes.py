@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from starloom.operators.joins import hot_keys
 from starloom.operators.ordering import BLOCK, with_quantile_blocks
 
 # A version is in force from START, included, until END, excluded; the open version has a null END.
@@ -64,13 +65,13 @@ def settle_ties(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The type 2 table of a change feed, however many changes a single key has.
 
-    The sequence is cut at its quantiles and versions are formed per key and block. Only the first and the last version
-    of a block can continue across a cut, so just those two meet again per key.
+    If a key is too large for one task, the sequence is cut at its quantiles and versions are formed per key and block.
+    Only the first and the last version of a block can continue across a cut, so just those two meet again per key.
     """
     states = settle_ties(changes, spec)
     untouched = (*spec.keys, spec.sequence)
     tracked = [name for name in changes.columns if name not in untouched] if spec.tracked is None else spec.tracked
-    if isinstance(changes.schema[spec.sequence].dataType, DateType):
+    if isinstance(changes.schema[spec.sequence].dataType, DateType) or hot_keys(changes, spec.keys) is None:
         return versions(states, spec.keys, spec.sequence, tracked)
 
     pieces = _as_open_periods(with_quantile_blocks(states, spec.sequence, like=changes), spec.sequence)

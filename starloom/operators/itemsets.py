@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import LANES, lane_join, lookup, measured
+from starloom.operators.joins import lane_join, lookup, measured
 from starloom.session import literal_rows
 from starloom.storage.scratch import materialize
 
@@ -60,7 +60,7 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
 def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Unite every two sets in a basket that differ only in their last item."""
     *shared, last, added = items
-    occurrences = occurrences.withColumn(LANES, F.col("lanes"))
     others = occurrences.withColumnsRenamed({last: added, "mask": "other_mask"})
-    grown = lane_join(occurrences, others, ["basket", *shared], F.xxhash64(last), where=F.col(last) < F.col(added))
-    return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask", LANES)
+    is_ascending = F.col(last) < F.col(added)
+    grown = lane_join(occurrences, others, ["basket", *shared], "lanes", F.xxhash64(last), where=is_ascending)
+    return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask")

@@ -7,18 +7,17 @@ only how many lanes a key gets; the result is always that of the plain join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import total
 from starloom.session import broadcast_threshold, estimated_bytes, in_parallel, shuffle_partitions
 from starloom.storage.scratch import materialize
 
-LANES = "_lanes"
-
+_LANES, _LANE = "_lanes", "_lane"
 _SAMPLE_FRACTION = 0.01
 # Lanes are smaller than partitions, so that two lanes hashed to the same partition do not overload it.
 _LANES_PER_PARTITION = 4
@@ -54,11 +53,17 @@ def lookup(
     dimension that is itself a join through ``measured`` first, since Spark overestimates those by far.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    size, threshold = estimated_bytes(dimension), broadcast_threshold(dimension.sparkSession)
+    if size <= threshold:
         return _join(facts, F.broadcast(dimension), keys, how, where)
-    hot = _hot_keys(facts if skew_of is None else skew_of, keys)
-    facts, dimension = _with_lanes(facts, hot, keys), _with_lanes(dimension, hot, keys)
-    return lane_join(facts, dimension, keys, _input_partition(), how, where).drop(LANES)
+    if (hot := hot_keys(facts if skew_of is None else skew_of, keys)) is not None:
+        facts = _in_one_lane(_with_lanes(facts, hot, keys), _LANES, _LANE, _input_partition()).drop(_LANES)
+        dimension = _in_every_lane(_with_lanes(dimension, hot, keys), _LANES, _LANE).drop(_LANES)
+        keys = [*keys, _LANE]
+    # While a partition's share of the dimension is no more than could be broadcast, the facts need not be sorted.
+    if size <= threshold * shuffle_partitions(dimension.sparkSession):
+        dimension = dimension.hint("shuffle_hash")
+    return _join(facts, dimension, keys, how, where).drop(_LANE)
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,15 +80,19 @@ def fan_out(
     """A many-to-many ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
     keys = [on] if isinstance(on, str) else list(on)
     right = right.dropna(subset=keys)
-    if fits_broadcast(right):
-        return _join(left, F.broadcast(right), keys, how)
-    hot_left, hot_right = _hot_keys(left if skew_of is None else skew_of, keys), _hot_keys(right, keys)
-    right = _in_one_lane(_with_lanes(right, hot_right, keys), "_share", _input_partition())
-    right = _with_lanes(right.withColumn("_matched", F.lit(True)).drop(LANES), hot_left, keys)
-    left = _in_every_lane(_with_lanes(left, hot_right, keys), "_share").withColumnRenamed(LANES, "_shares")
-    joined = lane_join(_with_lanes(left, hot_left, keys), right, [*keys, "_share"], _input_partition(), how)
+    hot_right = None if fits_broadcast(right) else hot_keys(right, keys)
+    if hot_right is None:
+        return lookup(left, right, keys, how, skew_of=skew_of)
+
+    def copied_per_share(rows: DataFrame) -> DataFrame:
+        return _in_every_lane(_with_lanes(rows, hot_right, keys), _LANES, "_share").withColumnRenamed(_LANES, "_shares")
+
+    shares = _in_one_lane(_with_lanes(right, hot_right, keys), _LANES, "_share", _input_partition())
+    shares = shares.withColumn("_matched", F.lit(True)).drop(_LANES)
+    sampled = None if skew_of is None else copied_per_share(skew_of)
+    joined = lookup(copied_per_share(left), shares, [*keys, "_share"], how, skew_of=sampled)
     # A key that is hot on the right has partners, so a copy that met an empty share of them is not an unmatched row.
-    return joined.where(F.col("_matched") | (F.col("_shares") == 1)).drop(LANES, "_share", "_shares", "_matched")
+    return joined.where(F.col("_matched") | (F.col("_shares") == 1)).drop("_share", "_shares", "_matched")
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -99,30 +108,40 @@ def lane_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    lanes: str,
     deal_by: Column,
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join two frames whose column ``LANES`` says, alike on both sides, over how many tasks to spread each key.
+    """Join two frames whose column ``lanes`` says, alike on both sides, over how many tasks to spread each key.
 
     A left row goes to the lane that the integer ``deal_by`` selects, and a right row goes to all of them.
     """
-    left, right = _in_one_lane(left, "_lane", deal_by), _in_every_lane(right, "_lane").drop(LANES)
-    return _join(left, right, [*keys, "_lane"], how, where).drop("_lane")
+    left, right = _in_one_lane(left, lanes, _LANE, deal_by), _in_every_lane(right, lanes, _LANE).drop(lanes)
+    return _join(left, right, [*keys, _LANE], how, where).drop(_LANE)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose share of the rows earns them several lanes; there are fewer of them than lanes in all."""
-    counts = materialize(rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count())
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose share of a sample earns them several lanes, or None if there are none.
+
+    There cannot be more of them than there are lanes in all, which bounds what is collected and broadcast.
+    """
     all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    lane_size = max(counts.agg(total("count")).first()[0] / all_lanes, 1)
-    hot = counts.where(F.col("count") > lane_size)
-    return hot.select(*keys, F.ceil(F.col("count") / lane_size).cast("int").alias(LANES))
+    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupingSets([keys, []], *keys).agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_rows"))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + all_lanes).toArrow()
+    sample_size, *sizes = largest["_rows"].to_pylist() or [0]
+    lane_size = max(sample_size / all_lanes, 1)
+    lanes = [math.ceil(size / lane_size) for size in sizes if size > lane_size]
+    if not lanes:
+        return None
+    hot = largest.select(list(keys)).slice(1, len(lanes)).append_column(_LANES, [lanes])
+    return rows.sparkSession.createDataFrame(hot, counts.select(*keys, F.col("_rows").alias(_LANES)).schema)
 
 
 def _with_lanes(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Null-safe, because a missing key is often the hottest of all.
-    return _join(rows, F.broadcast(hot), keys, "left", null_safe=True).fillna({LANES: 1})
+    return _join(rows, F.broadcast(hot), keys, "left", null_safe=True).fillna({_LANES: 1})
 
 
 def _input_partition() -> Column:
@@ -130,12 +149,12 @@ def _input_partition() -> Column:
     return F.spark_partition_id()
 
 
-def _in_one_lane(rows: DataFrame, lane: str, deal_by: Column) -> DataFrame:
-    return rows.withColumn(lane, F.pmod(deal_by, F.col(LANES)).cast("int"))
+def _in_one_lane(rows: DataFrame, lanes: str, lane: str, deal_by: Column) -> DataFrame:
+    return rows.withColumn(lane, F.pmod(deal_by, F.col(lanes)).cast("int"))
 
 
-def _in_every_lane(rows: DataFrame, lane: str) -> DataFrame:
-    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), F.col(LANES).cast("int") - 1)))
+def _in_every_lane(rows: DataFrame, lanes: str, lane: str) -> DataFrame:
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), F.col(lanes).cast("int") - 1)))
 
 
 def _join(

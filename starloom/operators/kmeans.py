@@ -50,16 +50,16 @@ def kmeans(rows: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
             largest = max(divisible, key=lambda cluster: cluster.size)
             means = [cluster.mean for cluster in clusters if cluster is not largest] + [largest.low, largest.high]
         else:
-            moving = assigned.where(F.col("cluster") != F.lit([c.cluster for c in clusters])[_nearest(point, means)])
-            if moving.count() <= _SETTLED * sum(cluster.size for cluster in clusters):
+            would_move = F.col("cluster") != F.lit([cluster.cluster for cluster in clusters])[_nearest(point, means)]
+            if assigned.agg(F.sum(would_move.cast("int")) / F.count("*")).first()[0] <= _SETTLED:
                 break
         centres = means
     return _nearest(coordinates, centres)
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(*(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    distances = (sum((x - at) ** 2 for x, at in zip(point, centre)) for centre in centres)
+    return F.array_min(F.arrays_zip(F.array(*distances), F.lit(list(range(len(centres)))).alias("centre")))["centre"]
 
 
 def _size_and_mean(axes: Sequence[str]) -> tuple[Column, Column]:

@@ -8,10 +8,11 @@ most two characters are deleted from each. That takes more keys per text but pai
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import fan_out, lookup, measured
+from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -19,23 +20,24 @@ MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
 
 
-def similar_pairs(rows: DataFrame, key: str, group: str, text: str, crowd: int = 64) -> DataFrame:
+def similar_pairs(rows: DataFrame, key: str, group: str, text: str, crowd: float = 1) -> DataFrame:
     """One row (``key_a``, ``key_b``, ``group``, ``distance``) per close pair of rows, the smaller key first.
 
-    ``key`` is unique and nothing is null. Edits count code points. ``crowd`` is how many texts may share a third
-    before they change method; it does not affect the result.
+    ``key`` is unique and nothing is null. Edits count code points. Texts of length ``n`` change method once
+    more than ``crowd * n * n`` of them share a third, so none is ever compared with more; the result is the same.
     """
     holders = materialize(rows.select(key, group, text).toDF("key", "group", "text"))
     texts = holders.groupBy("group", "text").agg(F.count("*").alias("holders"))
     distinct = texts.drop("holders")
 
     thirds = _parts(distinct, [(0, part, 0) for part in range(_PARTS)]).withColumnRenamed("text", "other")
-    crowded = materialize(thirds.groupBy("signature").count().where(F.col("count") > crowd).select("signature"))
+    is_crowded = (F.count("*") > crowd * F.max(F.length("other")) ** 2).alias("is_crowded")
+    crowded = materialize(thirds.groupBy("signature").agg(is_crowded).where("is_crowded").select("signature"))
     probes = _parts(distinct, _placements())
-    candidates = lookup(probes, lookup(thirds, crowded, "signature", "left_anti"), ["group", "signature"], "inner")
+    candidates = lookup(probes, lookup(thirds, crowded, "signature", "left_anti"), ["signature", "group"], "inner")
     candidates = candidates.drop("signature")
     if not crowded.isEmpty():
-        in_crowd = lookup(probes, crowded, "signature", "left_semi").drop("signature").distinct()
+        in_crowd = lookup(probes, crowded, "signature", "left_semi").drop("signature")
         candidates = candidates.unionByName(_sharing_a_deletion(in_crowd))
 
     distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
@@ -61,23 +63,24 @@ def _placements() -> list[tuple[int, int, int]]:
 
 
 def _parts(texts: DataFrame, placements: list[tuple[int, int, int]]) -> DataFrame:
-    def signature(shorter: int, part: int, shift: int) -> Column:
-        length = F.col("length") - shorter
-        start, end = ((length * boundary / _PARTS).cast("int") for boundary in (part, part + 1))
-        return F.xxhash64("group", length, F.lit(part), F.col("text").substr(start + shift + 1, end - start))
-
-    signatures = F.explode(F.array(*(signature(*placement) for placement in placements)))
-    return texts.withColumn("length", F.length("text")).select("group", "text", signatures.alias("signature"))
+    placed = texts.withColumn("placement", F.explode(F.lit([list(placement) for placement in placements])))
+    shorter, part, shift = (F.col("placement")[at] for at in range(3))
+    length = F.length("text") - shorter
+    start, end = ((length * boundary / _PARTS).cast("int") for boundary in (part, part + 1))
+    signature = F.xxhash64("group", length, part, F.col("text").substr(start + shift + 1, end - start))
+    return placed.select("group", "text", signature.alias("signature"))
 
 
 def _sharing_a_deletion(texts: DataFrame) -> DataFrame:
-    variants = texts.withColumns({"variant": F.col("text"), "at": F.lit(1)})
+    # A fixed number of partitions, since Spark would size them by the texts and not by their many variants.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "group", "text").distinct()
+    variants = spread.withColumns({"variant": F.col("text"), "at": F.lit(1)})
     for _ in range(MAX_EDITS):
         # The position after the last character deletes nothing.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("variant") + 1)))
         variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
     keyed = materialize(variants.select("group", "text", F.xxhash64("variant").alias("signature")).distinct())
-    return fan_out(keyed, keyed.withColumnRenamed("text", "other"), ["group", "signature"], "inner").drop("signature")
+    return fan_out(keyed, keyed.withColumnRenamed("text", "other"), ["signature", "group"], "inner").drop("signature")
 
 
 def _between_holders(text_pairs: DataFrame, holders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Every feed is reduced to one row per key and load before any window sees it, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
@@ -86,20 +86,15 @@ def history_by_crm_change(crm: DataFrame, persons: DataFrame, locations: DataFra
     """
     outlasts_state = F.col("erp_until").isNull() | (F.col("erp_until") >= F.col(END))
     precedes_next_state = F.col(END).isNull() | (F.col("erp_from") < F.col(END))
-    states = _crm_timeline(crm)
-    for records in (_erp_records(persons, _PERSON_NAMES), _erp_records(locations, _LOCATION_NAMES)):
-        periods = _erp_timeline(records).withColumnsRenamed({START: "erp_from", END: "erp_until"})
-        states = lookup(states, periods, _NUMBER, where=outlasts_state & precedes_next_state, skew_of=_numbers(crm))
-        states = states.drop("erp_from", "erp_until")
-    return _as_versions(states)
+    periods = _erp_timeline(persons, locations).withColumnsRenamed({START: "erp_from", END: "erp_until"})
+    is_last = outlasts_state & precedes_next_state
+    states = lookup(_crm_timeline(crm), periods, _NUMBER, where=is_last, skew_of=_numbers(crm))
+    return _as_versions(states.drop("erp_from", "erp_until"))
 
 
 def history_by_any_change(crm: DataFrame, persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Type 2 history of what the warehouse knew after each load, so a change in the ERP opens a version too."""
-    states = _crm_timeline(crm)
-    for records in (_erp_records(persons, _PERSON_NAMES), _erp_records(locations, _LOCATION_NAMES)):
-        states = overlay(states, _erp_timeline(records), _NUMBER, skew_of=_numbers(crm))
-    return _as_versions(states)
+    return _as_versions(overlay(_crm_timeline(crm), _erp_timeline(persons, locations), _NUMBER, skew_of=_numbers(crm)))
 
 
 def maintain_history(deliveries: Stream, target: Table) -> Table:
@@ -138,9 +133,21 @@ def _erp_records(feed: DataFrame, names: dict[str, str]) -> DataFrame:
     return feed.where(F.col("cid").isNotNull()).select("cid", STAMP, *names).toDF(_NUMBER, STAMP, *names.values())
 
 
-def _erp_timeline(records: DataFrame) -> DataFrame:
-    values = records.drop(_NUMBER, STAMP).columns
-    return versions(keep_greatest(records, [_NUMBER, STAMP], values), [_NUMBER], STAMP, values)
+def _erp_timeline(persons: DataFrame, locations: DataFrame) -> DataFrame:
+    """What the two ERP feeds had last said about each number, with a new period for every load that changed it."""
+    records = persons.select("cid", STAMP, F.struct(*_PERSON_NAMES).alias("person")).unionByName(
+        locations.select("cid", STAMP, F.struct(*_LOCATION_NAMES).alias("location")), allowMissingColumns=True
+    )
+    kinds = ("person", "location")
+    per_load = records.dropna(subset="cid").groupBy("cid", STAMP).agg(*(F.max(kind).alias(kind) for kind in kinds))
+
+    def known(loads_back: int) -> Column:
+        so_far = Window.partitionBy("cid").orderBy(STAMP).rowsBetween(Window.unboundedPreceding, -loads_back)
+        return F.struct(*(F.last(kind, ignorenulls=True).over(so_far).alias(kind) for kind in kinds))
+
+    changes = per_load.withColumns({"now": known(0), "before": known(1)}).where("now != before")
+    states = changes.select("cid", STAMP, "now.person.*", "now.location.*")
+    return timeline(states.withColumnsRenamed({"cid": _NUMBER, **_PERSON_NAMES, **_LOCATION_NAMES}), _NUMBER, STAMP)
 
 
 def _with_latest(customers: DataFrame, records: DataFrame) -> DataFrame:

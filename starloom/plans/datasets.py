@@ -104,10 +104,10 @@ class StoredDatasets(Datasets):
         self.warehouse = Warehouse(spark, data_dir)
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.warehouse.table(feed.bronze).read().select(*feed.raw_schema.names)
+        return feed.typed(self.warehouse.table(feed.bronze).read())
 
     def raw_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
-        return stream_table(self.warehouse.table(feed.bronze))
+        return stream_table(self.warehouse.table(feed.bronze)).transform(feed.typed)
 
     def cleaned(self, feed: Feed) -> DataFrame:
         # The silver product table is restamped by every run, so load times have to come from bronze.

@@ -16,12 +16,18 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 # Tuning only: every job gives the same rows on a session without these settings.
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together, these let successive streams and batches reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_OVERRIDABLE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 # Key columns outgrow any dictionary. Giving up on theirs early makes writing about a third faster.
@@ -30,8 +36,11 @@ PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 * 1024)}
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("starloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starloom").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _OVERRIDABLE_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -43,6 +44,11 @@ class Feed:
         """The table that holds every row the feed ever delivered."""
         return TableSpec(f"{self.name}_raw", self.comment)
 
+    def typed(self, bronze: DataFrame) -> DataFrame:
+        """Bronze rows in the ``raw_schema``, whichever types they were stored with. Unfit values become null."""
+        casts = (f"try_cast({column.name} AS {column.dataType.simpleString()})" for column in self.raw_schema)
+        return bronze.selectExpr(*casts).toDF(*self.raw_schema.names)
+
 
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

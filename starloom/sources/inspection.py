@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from starloom.functions.csv_cells import typed_cell
 from starloom.sources.archive import open_landed
-from starloom.sources.feeds import FEEDS
+from starloom.sources.feeds import FEEDS, Feed
 from starloom.sources.landing import Landed, feed_name, is_record
 from starloom.sources.records import defect, has_header, having_reason, typed_cells, with_cells
 from starloom.storage.schemas import SchemaStore
@@ -32,9 +32,22 @@ def route_files(landed: Landed) -> DataFrame:
     return lines.groupBy("file_path", "feed", "status").agg(F.count_if(is_record()).alias("record_count"))
 
 
+def duplicate_files(landed: Landed) -> DataFrame:
+    """The accepted files that hold the same records, in any order, as a file of their feed with an earlier name.
+
+    Files are compared by 128 bits of summed record hashes, so no file's content is ever brought together.
+    """
+    records = _accepted_records(landed)
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(20)")).alias(f"hash_{seed}") for seed in (1, 2)]
+    files = materialize(records.groupBy("file_path", "feed").agg(F.count("*").alias("record_count"), *hashes))
+    content = files.columns[1:]
+    compared = lookup(files, files.groupBy(*content).agg(F.min("file_path").alias("copy_of")), content, "inner")
+    return compared.where("file_path != copy_of").select("file_path", "feed", "copy_of", "record_count")
+
+
 def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
-    records = landed.describe_files(feed=feed_name()).where_file(_by_feed(has_header)).lines().where(is_record())
+    records = _accepted_records(landed)
     reason = _by_feed(lambda schema: defect(schema, typed_cells(schema)))
     return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
@@ -74,6 +87,13 @@ def infer_columns(landed: Landed) -> DataFrame:
     return per_column.select("feed", "column_name", inferred_type.alias("inferred_type"), *counts, "position")
 
 
+def inferred_schema(landed: Landed, feed: Feed) -> StructType:
+    """The feed's columns with the types that fit its files; a column without any value keeps its declared type."""
+    is_own = (F.col("feed") == feed.name) & F.col("column_name").isin(feed.schema.names) & (F.col("filled_cells") > 0)
+    types = {row.column_name: _TYPES[row.inferred_type] for row in infer_columns(landed).where(is_own).collect()}
+    return StructType([StructField(column.name, types.get(column.name, column.dataType)) for column in feed.schema])
+
+
 def keep_inferred_schemas(columns: DataFrame, store: SchemaStore) -> None:
     """Save the result of ``infer_columns`` as one schema per feed, named ``<feed>.inferred``."""
     described = columns.select("feed", "position", "column_name", "inferred_type")
@@ -87,6 +107,11 @@ def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_files(open_landed(spark, data_dir))
 
 
+def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exports that landed again under a new name, since ingestion would take their rows twice."""
+    return duplicate_files(open_landed(spark, data_dir))
+
+
 def landing_malformed_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the landed records that cannot be read in full, with their original text."""
     return publish(malformed_records(open_landed(spark, data_dir)), MALFORMED_RECORDS, warehouse_dir)
@@ -100,6 +125,10 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse_dir:
     return columns.drop("position")
 
 
+def _accepted_records(landed: Landed) -> DataFrame:
+    return landed.describe_files(feed=feed_name()).where_file(_by_feed(has_header)).lines().where(is_record())
+
+
 def _by_feed(rule: Callable[[StructType], Column]) -> Column:
     """What the rule makes of the schema of each row's ``feed``."""
     return F.coalesce(*(F.when(F.col("feed") == feed.name, rule(feed.schema)) for feed in FEEDS))

@@ -84,9 +84,10 @@ def landed_batch(batch: DataFrame, landing: Location, feed: Feed) -> Landed:
     return landed.where_file(belongs_to(feed))
 
 
-def landed_folder(landing: Location) -> Landed:
-    """All files of a landing folder that are not hidden, with their lines numbered from 1."""
-    text = _with_split(landing.spark.read.option("recursiveFileLookup", "true").text(landing.path))
+def landed_folder(landing: Location, suffix: str = "") -> Landed:
+    """The files of a landing folder that end in ``suffix`` and are not hidden, with their lines numbered from 1."""
+    reader = landing.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    text = _with_split(reader.text(landing.path))
     text = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     splits = text.groupBy(*_SPLIT).agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("_file").orderBy("_split"))

@@ -32,8 +32,3 @@ class SchemaStore:
             staged.write_json(schema.jsonValue())
             staged.publish_as(folder / numbered(_REVISION, (folder.last_number(_REVISION) or 0) + 1))
         return schema
-
-    def load_or_save(self, name: str, schema: StructType) -> StructType:
-        """The kept schema; on the first run, ``schema``, which is kept from then on."""
-        kept = self.load(name)
-        return self.save(name, schema) if kept is None else kept

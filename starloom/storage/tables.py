@@ -71,7 +71,7 @@ class Batch:
 class Commit:
     """The record stored with every write, and published by the same rename as its rows.
 
-    ``row_count`` and ``failed`` describe the rows that this commit wrote. ``inherited`` names the files of
+    ``passed`` and ``failed`` count, per expectation, the rows that this commit wrote. ``inherited`` names the files of
     earlier versions that are still part of the table.
     """
 
@@ -80,7 +80,7 @@ class Commit:
     layer: str
     comment: str
     schema: dict[str, Any]
-    row_count: int
+    passed: dict[str, int]
     failed: dict[str, int]
     inherited: list[str]
     stream: str | None
@@ -238,11 +238,7 @@ class Table:
             version, number = (head.version if head else self.location.last_number(_VERSION) or 0) + 1, 0
             folder, target = staged / numbered(_COMMIT, number), self.version_folder(version)
 
-        observation = Observation()
-        counters = [F.count("*").alias("_rows"), *failure_counts(self.spec.expectations)]
-        rows.observe(observation, *counters).write.options(**PARQUET_OPTIONS).parquet(folder.path)
-        counts = observation.get
-
+        passed, failed = _write_and_check(rows, folder, self.spec.expectations)
         batch = self.batch or (Batch(head.stream, head.batch) if head and head.stream else None)
         commit = Commit(
             version=version,
@@ -250,8 +246,8 @@ class Table:
             layer=self.spec.layer,
             comment=self.spec.comment,
             schema=rows.schema.jsonValue(),
-            row_count=counts["_rows"],
-            failed={rule.name: counts[rule.name] for rule in self.spec.expectations},
+            passed=passed,
+            failed=failed,
             inherited=list(inherited),
             stream=batch.stream if batch else None,
             batch=batch.number if batch else None,
@@ -293,5 +289,17 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in names))
 
 
+def _write_and_check(
+    rows: DataFrame, folder: Location, rules: Sequence[Expectation]
+) -> tuple[dict[str, int], dict[str, int]]:
+    """Write the rows and, in the same pass, count those that pass and those that fail each rule."""
+    observation = Observation()
+    observed = rows.observe(observation, F.count("*").alias("_rows"), *failure_counts(rules)) if rules else rows
+    observed.write.options(**PARQUET_OPTIONS).parquet(folder.path)
+    counts = observation.get if rules else {}
+    failed = {rule.name: counts[rule.name] for rule in rules}
+    return {name: counts["_rows"] - count for name, count in failed.items()}, failed
+
+
 def _commit_name(version: int, number: int) -> str:
     return f"{numbered(_VERSION, version)}/{numbered(_COMMIT, number)}"

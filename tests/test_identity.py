@@ -1,5 +1,6 @@
 """Duplicate customers, against comparing everyone with everyone."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -25,25 +26,43 @@ def test_near_duplicates_are_all_pairs_within_two_edits(inputs):
     assert bag(customer_near_duplicates(*inputs)) == bag(pair for pair in pairs if pair[-1] <= 2)
 
 
-def test_clusters_hold_every_id_that_a_chain_of_links_reaches(inputs):
-    connection, birthdates, groups = database(inputs[1]), defaultdict(set), defaultdict(set)
-    for number, born, *_ in connection.sql(definition("clean_erp_cust")).filter("cid NOTNULL AND bdate NOTNULL").fetchall():
-        birthdates[number].add(born)
-    for key, number, first, last, *_ in connection.sql(definition("clean_crm_cust")).filter("cst_id NOTNULL").fetchall():
+def expected_clusters(crm, persons):
+    birthdates, groups = defaultdict(set), defaultdict(set)
+    for number, born, *_ in persons:
+        if number is not None and born is not None:
+            birthdates[number].add(born)
+    for key, number, first, last, *_ in (row for row in crm if row[0] is not None):
         groups[number or key].add(key)
         for born in birthdates[number] if first and last else ():
             groups[first.lower(), last.lower(), born].add(key)
     roots = smallest_reachable(groups.values())
     sizes = Counter(roots.values())
-    assert bag(customer_identity_clusters(*inputs)) == bag((key, root, sizes[root]) for key, root in roots.items())
+    return bag((key, root, sizes[root]) for key, root in roots.items())
+
+
+def clusters_of(session, crm, persons):
+    crm = frame(session, crm, "cst_id long, cst_key string, cst_firstname string, cst_lastname string")
+    return bag(identity_clusters(crm, frame(session, persons, "cid string, bdate date")))
+
+
+def test_clusters_hold_every_id_that_a_chain_of_links_reaches(inputs):
+    connection = database(inputs[1])
+    crm, persons = (connection.sql(definition(name)).fetchall() for name in ("clean_crm_cust", "clean_erp_cust"))
+    assert bag(customer_identity_clusters(*inputs)) == expected_clusters(crm, persons)
+
+
+def test_numbers_with_many_names_and_many_birth_dates_link_exactly_like_others(session):
+    chance = random.Random(0)
+    # The first two catch-all numbers share birth dates; the third shares only names with them.
+    years = {"": range(1900, 1930), "A": range(1925, 1950), "B": range(1960, 1990)}
+    numbers = [*years] * 40 + [f"K{number}" for number in range(200)]
+    crm = [(key, number, "Name", str(chance.randrange(120))) for key, number in enumerate(numbers)]
+    persons = [(n, date(year, 1, 1)) for n in numbers for year in years.get(n, [chance.randrange(1900, 2000)])]
+    assert clusters_of(session, crm, persons) == expected_clusters(crm, persons)
 
 
 def test_an_empty_number_links_nobody_but_still_brings_its_birth_date(spark):
     # The people are made up for the test.
     crm = [(1, "", "Ann", "Lee"), (2, "", "Bo", "Ek"), (3, "A", "ANN", "lee"), (4, "A", None, None), (5, "B", "Bo", "Ek")]
     persons = [("", date(1990, 1, 1)), ("A", date(1990, 1, 1)), ("B", date(1991, 1, 1))]
-    clusters = identity_clusters(
-        frame(spark, crm, "cst_id long, cst_key string, cst_firstname string, cst_lastname string"),
-        frame(spark, persons, "cid string, bdate date"),
-    )
-    assert bag(clusters) == bag([(1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 5, 1)])
+    assert clusters_of(spark, crm, persons) == bag([(1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 5, 1)])

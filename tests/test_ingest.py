@@ -5,6 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
+from starloom.plans.cleaning import clean_sales
+from starloom.plans.datasets import StoredDatasets
 from starloom.sources.archive import restore
 from starloom.sources.feeds import LOCATIONS, SALES
 from starloom.sources.ingest import ingest, ingest_erp_loc, ingest_sales_schema_drift
@@ -68,6 +70,16 @@ def test_the_kept_schema_governs_later_runs(spark, landing, warehouse_dir):
     assert ingest_erp_loc(spark, str(landing), warehouse_dir).first().cid == 7
 
 
+def test_inferred_types_lose_no_cell_in_bronze_and_are_cast_for_silver(spark, landing, warehouse_dir):
+    header = ",".join(SALES.schema.names)
+    land(landing, "crm/sales_details.csv", header, "SO1,P,1,20240101,,,0,2,10", "SO2,P,1,20240101,,,30,three,10")
+    warehouse = Warehouse(spark, warehouse_dir)
+    bronze = ingest(SALES, Location(spark, str(landing)), warehouse, datetime(2025, 1, 1), infer_types=True)
+    assert bag(bronze.read().select("sls_quantity", "sls_price")) == bag([("2", 10), ("three", 10)])
+    cleaned = clean_sales(StoredDatasets(spark, warehouse_dir).raw(SALES))
+    assert bag(cleaned.select("sls_quantity", "sls_sales")) == bag([(2, 20), (None, 30)])
+
+
 def test_new_columns_are_rescued_and_recorded(spark, landing, warehouse_dir):
     land(landing, "crm/a_sales_details.csv", "Channel,sls_ord_num", "web,SO1")
     ingest_sales_schema_drift(spark, str(landing), warehouse_dir)

@@ -27,7 +27,7 @@ def test_loops_alone_make_no_components(spark):
     assert connected_components(frame(spark, [(1, 1)], "a long, b long")).isEmpty()
 
 
-@pytest.mark.parametrize("crowd", [2, 1000])
+@pytest.mark.parametrize("crowd", [0, 0.1, 1000])
 def test_similar_pairs_are_all_found_whichever_method_is_used(spark, crowd):
     chance = random.Random(6)
     texts = ["".join(chance.choices("ab\U0001d49c", k=chance.randrange(9))) for _ in range(160)]

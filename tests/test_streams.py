@@ -9,15 +9,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.jobs import all_jobs
 from starloom.operators.changes import END, START
-from starloom.sources.feeds import CUSTOMERS, LOCATIONS
+from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.customers import BUSINESS_HISTORY, stream_customer_source_match, stream_scd2_late_changes
+from starloom.streaming.sales import stream_daily_revenue
 from tests.odd_data import odd_tables
 from tests.support import assert_as_defined, bag, database, run_ahead, write_tables
 
 JOBS = all_jobs()
 INCREMENTAL = ["clean_crm_sales", "scd1_customer", "scd2_customer", "scd2_product"]
 INCREMENTAL += [name for name in JOBS if name.startswith("stream_")]
+STATIC_INPUTS = {"stream_daily_revenue": (PRODUCTS.name, CATEGORIES.name)}
 
 
 def deliver(folder, feed, *rows):
@@ -32,9 +34,10 @@ def outcomes(request, large, interrupt, tmp_path_factory):
     def run_twice_with_a_stop(job):
         folder = tmp_path_factory.mktemp(job)
         feeds, warehouse_dir = folder / "feeds", str(folder / "warehouse")
-        write_tables(feeds, {name: rows[len(rows) // 10 :] for name, rows in tables.items()})
+        late = {name: 0 if name in STATIC_INPUTS.get(job, ()) else len(rows) // 10 for name, rows in tables.items()}
+        write_tables(feeds, {name: rows[late[name] :] for name, rows in tables.items()})
         JOBS[job](large, str(feeds), warehouse_dir)
-        write_tables(feeds, {name: rows[: len(rows) // 10] for name, rows in tables.items()})
+        write_tables(feeds, {name: rows[: late[name]] for name, rows in tables.items()})
         interrupt(warehouse_dir)
         with pytest.raises(Exception, match="Interrupted"):
             JOBS[job](large, str(feeds), warehouse_dir)
@@ -77,3 +80,15 @@ def test_a_location_is_unmatched_until_a_change_within_its_week_arrives(spark, t
     deliver(tmp_path, LOCATIONS, *[{"cid": "KU-1", "loaded_at": datetime(2024, 1, 1)}] * 2)
     assert matches_after(1, datetime(2024, 1, 8, microsecond=1)) == {(None,): 2}
     assert matches_after(2, datetime(2024, 1, 8)) == {(2,): 2}
+
+
+def test_revenue_stays_in_the_category_that_its_product_had_when_it_arrived(spark, tmp_path):
+    def revenue_after(category, amount, loaded_at):
+        deliver(tmp_path, CATEGORIES, {"id": "AA_BB", "cat": category, "loaded_at": loaded_at})
+        line = {"sls_prd_key": "P-1", "sls_order_dt": 20240101, "sls_sales": amount, "loaded_at": loaded_at}
+        stored = stream_daily_revenue(spark, deliver(tmp_path, SALES, line), str(tmp_path / "warehouse"))
+        return {row.category: row.revenue for row in stored.collect()}
+
+    deliver(tmp_path, PRODUCTS, {"prd_id": 1, "prd_key": "AA-BB-P-1", "loaded_at": datetime(2024, 1, 1)})
+    assert revenue_after("Bikes", 10, datetime(2024, 1, 2)) == {"Bikes": 10}
+    assert revenue_after("Cycles", 5, datetime(2024, 1, 3)) == {"Bikes": 10, "Cycles": 5}

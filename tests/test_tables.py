@@ -46,7 +46,8 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
 
 def test_failing_rows_are_counted_and_kept(spark, table):
     head = table.replace(amounts(spark, (1, 1), (2, 0), (3, None))).head()
-    assert (head.row_count, head.failed, head.layer, head.comment) == (3, {"positive": 2}, "silver", SPEC.comment)
+    assert (head.passed, head.failed) == ({"positive": 1}, {"positive": 2})
+    assert (head.layer, head.comment) == ("silver", SPEC.comment)
 
 
 def test_an_empty_table_keeps_its_columns(spark, table):
@@ -86,11 +87,12 @@ def test_a_registered_table_can_be_named_in_sql(spark, tmp_path):
     assert spark.sql("SHOW TBLPROPERTIES silver.amounts (layer)").first().value == "silver"
 
 
-def test_the_first_schema_is_kept_until_another_is_saved(spark, tmp_path):
-    schemas, first, second = Warehouse(spark, str(tmp_path)).schemas, *map(StructType.fromDDL, ["a int", "b date"])
+def test_a_schema_gets_a_new_revision_only_when_it_changes(spark, tmp_path):
+    schemas = Warehouse(spark, str(tmp_path)).schemas
     assert schemas.load("feed") is None
-    assert schemas.load_or_save("feed", first) == schemas.load_or_save("feed", second) == first
-    assert schemas.save("feed", second) == schemas.load("feed") == second
+    for schema in map(StructType.fromDDL, ["a int", "a int", "b date"]):
+        assert schemas.save("feed", schema) == schemas.load("feed") == schema
+    assert len(list(tmp_path.glob("schemas/feed/revision-*"))) == 2
 
 
 def test_scratch_rows_lie_in_the_shared_folder_and_go_with_their_scope(spark):
