@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.components import connected_components
 from starloom.operators.joins import fan_out, lookup, measured, measured_all
 from starloom.operators.similarity import similar_pairs
@@ -42,7 +43,7 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
 
 def identity_clusters(crm: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per id, with the smallest id and the size of its cluster. All of an id's rows count, old ones too."""
-    aliases = crm.dropna(subset="cst_id").select(
+    aliases = crm.where(not_null("cst_id")).select(
         "cst_id", "cst_key", F.lower("cst_firstname").alias("first"), F.lower("cst_lastname").alias("last")
     )
     aliases = materialize(aliases.distinct())

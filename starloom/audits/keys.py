@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.clock import DEFAULT_RUN_TIME
 from starloom.functions.amounts import total
 from starloom.functions.dates import day
+from starloom.functions.nulls import not_null
 from starloom.plans.datasets import open_datasets
 from starloom.sources.feeds import LOCATIONS, PERSONS
 
@@ -40,7 +41,7 @@ def number_coverage(latest_crm: DataFrame, persons: DataFrame, locations: DataFr
         .union(persons.select("cid", F.lit("person"), "gen"))
         .union(locations.select("cid", F.lit("location"), F.lit(None)))
         .toDF("customer_number", "source", "gender")
-        .dropna(subset="customer_number")
+        .where(not_null("customer_number"))
     )
 
     def says(source: str, gender: str) -> Column:

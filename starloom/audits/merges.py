@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.changes import END, START
 from starloom.operators.joins import lookup, measured
 from starloom.plans import customers, products
@@ -70,7 +71,7 @@ def find_exceptions(changes: DataFrame) -> DataFrame:
         .when(F.col("is_conflict"), "conflict")
     )
     marked = lookup(changes, measured(conflicts), slot).select(*changes.columns, reason.alias("reason"))
-    return marked.dropna(subset="reason")
+    return marked.where(not_null("reason"))
 
 
 def merge_metrics(changes: DataFrame) -> DataFrame:

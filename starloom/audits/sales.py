@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import month_start
+from starloom.functions.nulls import not_null
 from starloom.operators.joins import lookup, measured, star_join
 from starloom.operators.ordering import exact_quantile, with_cumulative_counts
 from starloom.plans.cleaning import SALES_DATES, sales_repairs
@@ -89,14 +90,14 @@ def price_outliers(raw_sales: DataFrame, factor: int, min_rows: int) -> DataFram
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     lines = priced.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_price", LOADED_AT)
     compared = lookup(lines, measured(medians), "sls_prd_key", "inner").withColumn("direction", direction)
-    return compared.dropna(subset="direction")
+    return compared.where(not_null("direction"))
 
 
 def restatements(sales: DataFrame, closing_day: int) -> DataFrame:
     """One row per order month, with what was loaded by its closing day apart from what came later."""
     days_late = F.datediff(F.to_date("loaded_at"), F.last_day("order_date")) - closing_day
     is_late, amount = F.col("days_late") > 0, F.col("sales_amount")
-    dated = sales.dropna(subset="order_date").withColumn("days_late", days_late)
+    dated = sales.where(not_null("order_date")).withColumn("days_late", days_late)
     return dated.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count_if(~is_late).alias("closed_rows"),
         total(F.when(~is_late, amount)).alias("closed_revenue"),

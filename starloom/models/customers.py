@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day
+from starloom.functions.nulls import not_null
 from starloom.operators.kmeans import kmeans, standardised
 from starloom.plans.datasets import open_datasets
 from starloom.reports.customers import REPORT_DATE, rfm_measures
@@ -44,13 +45,13 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> D
 
     The model learns from the same question asked one horizon earlier, whose answer is known at the cutoff.
     """
-    order_days = sales.select("customer_id", "order_date").dropna().distinct()
+    order_days = sales.select("customer_id", "order_date").where(not_null("customer_id", "order_date")).distinct()
     customers = order_days.groupBy("customer_id").agg(
         _standing(cutoff - timedelta(horizon_days), horizon_days).alias("earlier"),
         _standing(cutoff, horizon_days).alias("present"),
     )
-    customers = materialize(customers.where(F.col("present").isNotNull()))
-    probability = _fit_logistic(customers.where(F.col("earlier").isNotNull()).select("earlier.*"), "bought_again")
+    customers = materialize(customers.where(not_null("present")))
+    probability = _fit_logistic(customers.where(not_null("earlier")).select("earlier.*"), "bought_again")
     present = customers.select("customer_id", "present.*")
     return present.select("customer_id", "bought_again", probability.alias("probability"))
 

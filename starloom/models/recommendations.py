@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.joins import lookup, measured
 from starloom.operators.ordering import with_sums_before
 from starloom.plans.datasets import open_datasets
@@ -36,8 +37,7 @@ def product_recommendations(
 def recommend(sales: DataFrame, cutoff: date, list_length: int) -> DataFrame:
     """Up to ``list_length`` rows per customer, best first; fewer only if they have nearly every product."""
     purchases = materialize(
-        sales.select("customer_id", "product_number", "order_date")
-        .dropna()
+        sales.where(not_null("customer_id", "product_number", "order_date"))
         .groupBy("customer_id", "product_number")
         .agg(F.min("order_date").alias("first_bought"))
     )

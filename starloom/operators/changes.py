@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from starloom.functions.nulls import not_null
 from starloom.operators.joins import hot_keys
 from starloom.operators.ordering import BLOCK, with_quantile_blocks
 
@@ -39,7 +38,7 @@ class ChangeSpec:
     @property
     def applicable(self) -> Column:
         """True for changes that have a key and a sequence; the others cannot be placed and must be rejected."""
-        return reduce(and_, (F.col(name).isNotNull() for name in (*self.keys, self.sequence)))
+        return not_null(*self.keys, self.sequence)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.session import broadcast_threshold, estimated_bytes, in_parallel, shuffle_partitions
 from starloom.storage.scratch import materialize
 
@@ -79,7 +80,7 @@ def fan_out(
 ) -> DataFrame:
     """A many-to-many ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
     keys = [on] if isinstance(on, str) else list(on)
-    right = right.dropna(subset=keys)
+    right = right.where(not_null(*keys))
     hot_right = None if fits_broadcast(right) else hot_keys(right, keys)
     if hot_right is None:
         return lookup(left, right, keys, how, skew_of=skew_of)

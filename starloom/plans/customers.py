@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
 from starloom.operators.changes import END, START, ChangeSpec, keep_greatest, versions
 from starloom.operators.joins import fan_out, lookup, measured
@@ -130,7 +131,7 @@ def _crm_timeline(crm: DataFrame) -> DataFrame:
 
 
 def _erp_records(feed: DataFrame, names: dict[str, str]) -> DataFrame:
-    return feed.where(F.col("cid").isNotNull()).select("cid", STAMP, *names).toDF(_NUMBER, STAMP, *names.values())
+    return feed.where(not_null("cid")).select("cid", STAMP, *names).toDF(_NUMBER, STAMP, *names.values())
 
 
 def _erp_timeline(persons: DataFrame, locations: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _erp_timeline(persons: DataFrame, locations: DataFrame) -> DataFrame:
         locations.select("cid", STAMP, F.struct(*_LOCATION_NAMES).alias("location")), allowMissingColumns=True
     )
     kinds = ("person", "location")
-    per_load = records.dropna(subset="cid").groupBy("cid", STAMP).agg(*(F.max(kind).alias(kind) for kind in kinds))
+    per_load = records.where(not_null("cid")).groupBy("cid", STAMP).agg(*(F.max(kind).alias(kind) for kind in kinds))
 
     def known(loads_back: int) -> Column:
         so_far = Window.partitionBy("cid").orderBy(STAMP).rowsBetween(Window.unboundedPreceding, -loads_back)

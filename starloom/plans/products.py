@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
 from starloom.operators.changes import END, START, keep_greatest, versions
 from starloom.operators.joins import fan_out, lookup, measured
@@ -85,7 +86,7 @@ def maintain_history(deliveries: Stream, target: Table) -> Table:
 
 def newest_versions(products: DataFrame, *columns: str) -> DataFrame:
     """One row per product number: the key, and the given columns, of its version with the latest start date."""
-    numbered = products.where(F.col("product_number").isNotNull())
+    numbered = products.where(not_null("product_number"))
     candidates = numbered.select("product_number", "start_date", "product_key", *columns)
     return keep_greatest(candidates, ["product_number"], ["start_date", "product_key"]).drop("start_date")
 
@@ -97,7 +98,7 @@ def current_categories(products: DataFrame) -> DataFrame:
 
 def version_periods(products: DataFrame, *columns: str) -> DataFrame:
     """The timeline of each product number's dated versions; of two that start together, the greater key counts."""
-    dated = products.dropna(subset=["product_number", "start_date"])
+    dated = products.where(not_null("product_number", "start_date"))
     candidates = dated.select("product_number", "start_date", "product_key", *columns)
     per_day = keep_greatest(candidates, ["product_number", "start_date"], ["product_key"])
     return timeline(per_day, "product_number", "start_date")
@@ -125,7 +126,7 @@ def _named(products: DataFrame) -> DataFrame:
 
 
 def _keyed(products: DataFrame) -> DataFrame:
-    return _named(products).where(F.col("product_key").isNotNull())
+    return _named(products).where(not_null("product_key"))
 
 
 def _category_records(categories: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import completed_years, day, month_from_number, month_number
+from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
 from starloom.operators.joins import lookup, measured
 from starloom.operators.ordering import with_sums_before
@@ -101,7 +102,7 @@ def with_scores(rows: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
 def cohorts(sales: DataFrame) -> DataFrame:
     """One row per cohort month and number of months since then in which someone of the cohort bought."""
     cells = (
-        sales.dropna(subset=["customer_id", "order_date"])
+        sales.where(not_null("customer_id", "order_date"))
         .groupBy("customer_id", month_number("order_date").alias("month"))
         .agg(total("sales_amount").alias("revenue"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import month_start
+from starloom.functions.nulls import not_null
 from starloom.plans.datasets import open_datasets
 from starloom.plans.facts import with_current_category
 from starloom.sources.feeds import SALES
@@ -38,7 +39,7 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, one_in: int = 100)
 
 def distinct_buyers(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per category and period. Sales are sketched once, by month; longer periods are unions of those."""
-    lines = with_current_category(sales.dropna(subset=["customer_id", "order_date"]), products)
+    lines = with_current_category(sales.where(not_null("customer_id", "order_date")), products)
     months = lines.groupBy("category", month_start("order_date").alias("month")).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("sketch")
     )
@@ -54,10 +55,10 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """One row per month; an order belongs to the month of its earliest date."""
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        sales.dropna(subset="order_number")
+        sales.where(not_null("order_number"))
         .groupBy("order_number")
         .agg(month_start(F.min("order_date")).alias("order_month"), total("sales_amount").alias("value"))
-        .dropna(subset="order_month")
+        .where(not_null("order_month"))
         .groupBy("order_month")
         .agg(F.count("*").alias("order_count"), *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)))
     )

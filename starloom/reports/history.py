@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import day, moment, month_from_number, month_number, month_start
+from starloom.functions.nulls import not_null
 from starloom.operators.changes import END, START, in_force
 from starloom.plans import customers, products
 from starloom.plans.datasets import open_datasets
@@ -71,7 +72,7 @@ def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -
         F.lag("new_value").over(in_time).alias("old_value"),
         "new_value",
         F.lag("changed_at").over(in_time).alias("old_since"),
-    ).dropna(subset="old_since")
+    ).where(not_null("old_since"))
 
 
 def monthly_customer_base(history: DataFrame, first_month: date, last_month: date) -> DataFrame:

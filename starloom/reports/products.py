@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio, total
+from starloom.functions.nulls import not_null
 from starloom.operators.ordering import with_sums_before
 from starloom.operators.temporal import as_of_join
 from starloom.plans.datasets import open_datasets
@@ -40,7 +41,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, places: int) -> DataFrame:
     """The first ``places`` known products by revenue. Spark cuts each task's share of a group before the shuffle."""
     totals = (
-        with_current_country(sales.dropna(subset=["product_number", "order_date"]), customers)
+        with_current_country(sales.where(not_null("product_number", "order_date")), customers)
         .groupBy("country", F.year("order_date").alias("order_year"), "product_number")
         .agg(total("sales_amount").alias("revenue"), total("quantity").alias("units"))
     )
@@ -53,9 +54,9 @@ def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, pl
 
 def margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product number and year, over the lines that have an amount, a quantity and a version in force."""
-    lines = sales.select("product_number", "order_date", "sales_amount", "quantity").dropna()
+    lines = sales.where(not_null("product_number", "sales_amount", "quantity"))
     costed = as_of_join(lines, version_periods(products, "cost"), "product_number", F.col("order_date"))
-    by_year = costed.dropna(subset="product_key").groupBy("product_number", F.year("order_date").alias("order_year"))
+    by_year = costed.where(not_null("product_key")).groupBy("product_number", F.year("order_date").alias("order_year"))
     revenue, cost = F.sum("sales_amount"), F.sum(F.col("quantity").cast("long") * F.col("cost"))
     return by_year.agg(
         F.sum("quantity").alias("units"),

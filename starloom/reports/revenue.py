@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio, total
 from starloom.functions.dates import month_number, month_start
+from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
 from starloom.operators.cubes import cube_with_distinct_count
 from starloom.operators.joins import star_join
-from starloom.operators.ordering import exact_quantile, with_cumulative_counts
+from starloom.operators.ordering import exact_quantile
 from starloom.plans.datasets import open_datasets
 from starloom.plans.facts import by_customer_id, with_current_category, with_current_country
 from starloom.plans.products import current_categories
@@ -55,7 +56,7 @@ def cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFra
 def monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per category and month with sales. Growth is null unless the earlier month had positive revenue."""
     per_product = (
-        sales.dropna(subset="order_date")
+        sales.where(not_null("order_date"))
         .groupBy("product_number", month_start("order_date").alias("order_month"))
         .agg(F.sum("sales_amount").alias("revenue"))
     )

@@ -35,7 +35,10 @@ def plan_of(capsys):
     ],
 )
 def test_large_inputs_are_never_broadcast_crossed_or_sent_to_one_task(large, odd_dir, plan_of, job):
-    assert not re.findall("Broadcast|Cartesian|SinglePartition|EvalPython", plan_of(JOBS[job](large, odd_dir)))
+    plan = plan_of(JOBS[job](large, odd_dir))
+    assert not re.findall("NestedLoop|Cartesian|SinglePartition|EvalPython", plan)
+    # The list of hot keys is a constant of bounded length.
+    assert set(re.findall(r"- BroadcastExchange .*\n\W*(\w+)", plan)) <= {"LocalTableScan"}
 
 
 def test_a_report_reads_only_the_columns_and_rows_that_it_needs(spark, small_dir, plan_of):
