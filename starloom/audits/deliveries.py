@@ -1,4 +1,4 @@
-"""Whether the source systems deliver as they should: regularly, in the usual volume and without repeating themselves."""
+"""Whether the source systems deliver as they should: regularly, in the usual volume and without repeats."""
 
 from __future__ import annotations
 
@@ -28,8 +28,8 @@ def sales_redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_deliveries(feeds: Mapping[str, DataFrame], lookback: int, factor: int) -> DataFrame:
     """One row per feed and day on which it delivered, compared with the ``lookback`` such days before."""
-    days = (rows.select(F.lit(name).alias("feed"), F.to_date(LOADED_AT).alias("load_date")) for name, rows in feeds.items())
-    daily = reduce(DataFrame.union, days).groupBy("feed", "load_date").agg(F.count("*").alias("row_count"))
+    loads = reduce(DataFrame.union, (rows.select(F.lit(name), F.to_date(LOADED_AT)) for name, rows in feeds.items()))
+    daily = loads.toDF("feed", "load_date").groupBy("feed", "load_date").agg(F.count("*").alias("row_count"))
     in_order = Window.partitionBy("feed").orderBy("load_date")
     recent = {
         "days_missed": F.datediff("load_date", F.lag("load_date").over(in_order)) - 1,

@@ -12,17 +12,16 @@ WITH cells (table_name, column_name, value) AS (
     UNION ALL SELECT 'erp_px_cat_g1v2', * FROM (SELECT COLUMNS(* EXCLUDE (loaded_at))::VARCHAR FROM erp_px_cat_g1v2)
         UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
 ),
-marked AS (
-    SELECT *, column_name IN (
-                  'cst_key', 'cst_firstname', 'cst_lastname', 'cst_marital_status', 'cst_gndr', 'prd_key', 'prd_nm',
-                  'prd_line', 'sls_ord_num', 'sls_prd_key', 'cid', 'cntry', 'gen', 'id', 'cat', 'subcat', 'maintenance'
-              ) AS is_text
-    FROM cells
+feed_columns AS (
+    SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text
+    FROM information_schema.columns
+    WHERE table_name SIMILAR TO '(crm|erp)_.*' AND column_name <> 'loaded_at'
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count, row_count - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
        CASE WHEN is_text THEN count(*) FILTER (trim(value, ' ') = '') END AS blank_count,
        CASE WHEN is_text THEN count(*) FILTER (trim(value, ' ') NOT IN ('', value)) END AS padded_count,
        CASE WHEN is_text THEN max(length(value))::INTEGER END AS max_length
-FROM marked
+FROM feed_columns
+LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name, is_text

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _QUOTED = r'"((?:[^"]++|"")*+)"(?=,|\z)'
@@ -16,6 +16,13 @@ _COMMA_AND_CELL = rf",(?:{_QUOTED}|([^,]*+))"
 _WELL_QUOTED_LINE = rf'\A(?:,(?:{_QUOTED}|[^",]*+))*+\z'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Cells that fit their type beyond doubt: unquoted, too short to overflow, and on a day that every month has.
+_PLAIN_CELLS = {
+    "string": r'[^",]++',
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "date": r"[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
 
 
 def split_cells(line: Column) -> Column:
@@ -35,6 +42,12 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def plainly_fits(line: Column, schema: StructType) -> Column:
+    """A quick test that most good records pass and no bad one does, which spares them a closer look."""
+    cells = (f"(?:{_PLAIN_CELLS.get(column.dataType.simpleString(), '')})?" for column in schema)
+    return line.rlike(rf"\A{','.join(cells)}\z")
+
+
 def typed_cell(cell: Column, data_type: DataType) -> Column:
     """The cell as a value of the type; null if it is empty or does not fit.
 

@@ -1,4 +1,4 @@
-"""Finding the library's jobs: the public functions that take a session and a data folder and return a DataFrame."""
+"""Finding the library's jobs: the functions that take a session and a data folder and return a DataFrame."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"starloom.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
     return jobs
+
+
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

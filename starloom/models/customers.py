@@ -57,7 +57,7 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> D
 
 
 def _standing(at: date, horizon_days: int) -> Column:
-    """Aggregate a customer's order days to features from before ``at`` and the outcome after; null if not yet a buyer."""
+    """Aggregate order days to features from before ``at`` and the outcome after; null if not yet a buyer."""
     days_ago = F.datediff(day(at), "order_date")
     remembered = F.when(days_ago > 0, F.least(days_ago, F.lit(_MEMORY_DAYS)))
     standing = F.struct(

@@ -35,8 +35,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, cutoff: date, horizon
     """
     offset = F.datediff("order_date", day(cutoff))
     ordered = sales.where(F.col("quantity") > 0).select("product_number", "quantity", offset.alias("offset"))
-    by_day = with_current_category(ordered.where(F.col("offset") < horizon_days), products).groupBy("category", "offset")
-    daily = materialize(by_day.agg(F.sum("quantity").alias("units")))
+    lines = with_current_category(ordered.where(F.col("offset") < horizon_days), products)
+    daily = materialize(lines.groupBy("category", "offset").agg(F.sum("quantity").alias("units")))
 
     past = daily.where(F.col("offset") < 0)
     recent = dict(past.where(F.col("offset") >= -_YEAR_DAYS - _LEVEL_DAYS).groupBy("offset").sum("units").collect())

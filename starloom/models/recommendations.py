@@ -78,8 +78,8 @@ def _rules(owned: DataFrame, holdings: DataFrame) -> DataFrame:
     part = F.pmod(shuffled, F.ceil(F.col("products") / _SLICE))
     previous = F.lag("item").over(Window.partitionBy("customer_id", part).orderBy("first_bought", shuffled, "item"))
     steps = sliced.select("item", previous.alias("wanted")).dropna()
-    both_ways = F.array(F.struct("item", "wanted"), F.struct(F.col("wanted").alias("item"), F.col("item").alias("wanted")))
-    links = materialize(steps.select(F.inline(both_ways)).groupBy("item", "wanted").count())
+    both_ways = steps.select(F.stack(F.lit(2), "item", "wanted", "wanted", "item").alias("item", "wanted"))
+    links = materialize(both_ways.groupBy("item", "wanted").count())
     weighed = lookup(links, measured(links.groupBy("item").agg(F.sum("count").alias("all_links"))), "item")
     rules = weighed.select("item", "wanted", F.expr(f"count * {_CERTAIN} div all_links").alias("confidence"))
     return measured(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))

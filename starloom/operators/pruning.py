@@ -1,0 +1,12 @@
+"""Narrowing a scan to the part of a table that a batch can concern."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the batch's least and greatest ``column``; Parquet skips the files that have none."""
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return stored.where(F.col(column).between(*(F.lit(text).cast(batch.schema[column].dataType) for text in bounds)))

@@ -9,8 +9,8 @@ from starloom.plans.datasets import open_datasets
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import publish
 
-FACT_SALES_CURRENT = TableSpec("gold.fact_sales_current", "Order lines, once each, keyed to the newest product version.")
-FACT_SALES_AS_OF = TableSpec("gold.fact_sales_as_of", "Order lines, once each, keyed to the product version of the day.")
+FACT_SALES_CURRENT = TableSpec("gold.fact_sales_current", "Order lines, once each, with the newest product version.")
+FACT_SALES_AS_OF = TableSpec("gold.fact_sales_as_of", "Order lines, once each, with the product version of the day.")
 FACT_SALES_POINT_IN_TIME = TableSpec(
     "gold.fact_sales_point_in_time", "Order lines, once each, with the customer as known when they were loaded."
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from starloom.functions.csv_cells import typed_cell
+from starloom.functions.csv_cells import plainly_fits, typed_cell
+from starloom.functions.nulls import not_null
 from starloom.operators.joins import lookup
 from starloom.sources.archive import open_landed
 from starloom.sources.feeds import FEEDS, Feed
@@ -49,44 +51,39 @@ def duplicate_files(landed: Landed) -> DataFrame:
 
 def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
-    records = _accepted_records(landed)
+    records = _accepted_records(landed).where(~_by_feed(partial(plainly_fits, F.col("line_text"))))
     reason = _by_feed(lambda schema: defect(schema, typed_cells(schema)))
     return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
 
 def infer_columns(landed: Landed) -> DataFrame:
     """One row per feed and header name, with the narrowest type that every one of its filled cells fits."""
-    routed = with_cells(landed.describe_files(feed=feed_name()).where_file(F.col("feed").isNotNull()).lines())
-    routed = routed.withColumn("cells", F.when(is_record(), F.col("cells")))
-    cells = routed.select("feed", "file_path", "cells", F.posexplode("header").alias("position", "column_name"))
-    cell = F.get("cells", "position")
-    integer = typed_cell(cell, LongType())
+    routed = landed.describe_files(feed=feed_name()).where_file(not_null("feed"))
+    names = F.posexplode("header").alias("position", "column_name")
+    cells = with_cells(routed.lines().where(is_record())).select("feed", "cells", names)
+    cells = cells.select("feed", "column_name", F.get("cells", "position").alias("cell"))
+    cells = cells.withColumn("integer", typed_cell(F.col("cell"), LongType()))
     counters = {
-        "filled_cells": F.count_if(cell != ""),
-        "integer_cells": F.count(integer),
-        "small_integer_cells": F.count_if(integer.between(-(2**31), 2**31 - 1)),
-        "date_cells": F.count(typed_cell(cell, DateType())),
+        "filled_cells": F.count_if(F.col("cell") != ""),
+        "integer_cells": F.count("integer"),
+        "date_cells": F.count(F.when(F.col("integer").isNull(), typed_cell(F.col("cell"), DateType()))),
     }
-    per_file = (
-        cells.where(F.col("column_name") != "")
-        .groupBy("feed", "column_name", "file_path")
-        .agg(F.min("position").alias("position"), *(counter.alias(name) for name, counter in counters.items()))
-    )
-    per_column = per_file.groupBy("feed", "column_name").agg(
-        F.avg("position").alias("position"),
-        F.count("*").alias("file_count"),
-        *(F.sum(name).alias(name) for name in counters),
+    keys, is_small = ["feed", "column_name"], F.bool_and(F.col("integer").between(-(2**31), 2**31 - 1))
+    of_cells = cells.groupBy(*keys).agg(is_small.alias("is_small"), *(n.alias(name) for name, n in counters.items()))
+    declared = routed.files.select("feed", "file_path", names).where(F.col("column_name") != "")
+    of_files = declared.groupBy(*keys).agg(
+        F.countDistinct("file_path").alias("file_count"), F.avg("position").alias("position")
     )
+
     filled = F.col("filled_cells")
     inferred_type = (
         F.when(filled == 0, "string")
-        .when(filled == F.col("small_integer_cells"), "int")
-        .when(filled == F.col("integer_cells"), "bigint")
+        .when(filled == F.col("integer_cells"), F.when(F.col("is_small"), "int").otherwise("bigint"))
         .when(filled == F.col("date_cells"), "date")
         .otherwise("string")
     )
-    counts = ("file_count", "filled_cells", "integer_cells", "date_cells")
-    return per_column.select("feed", "column_name", inferred_type.alias("inferred_type"), *counts, "position")
+    columns = of_files.join(of_cells, keys, "left").fillna(0, subset=list(counters))
+    return columns.select(*keys, inferred_type.alias("inferred_type"), "file_count", *counters, "position")
 
 
 def inferred_schema(landed: Landed, feed: Feed) -> StructType:

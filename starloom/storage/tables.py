@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation, failure_counts
+from starloom.operators.pruning import within_range_of
 from starloom.session import PARQUET_OPTIONS, estimated_bytes, literal_rows
 from starloom.storage.locations import Location, numbered
 
@@ -203,14 +204,17 @@ class Table:
     def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
         """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows.
 
-        A large result is written in ranges of keys, so that a later batch of recent keys touches few of its files.
+        A large result is written in ranges of keys, so that a later batch of recent keys reads few of its files.
         """
 
+        def affected(stored: DataFrame) -> DataFrame:
+            return within_range_of(stored, rows, keys[0]).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
         def build(stored: DataFrame | None) -> DataFrame:
             both = rows if stored is None else stored.unionByName(rows)
             return combine(both).repartitionByRange(*keys) if self._is_large(both) else combine(both)
 
-        return self._rewrite(lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"), build)
+        return self._rewrite(affected, build)
 
     def _rewrite(self, affected: Transform, build: Callable[[DataFrame | None], DataFrame]) -> Table:
         head = self.head()

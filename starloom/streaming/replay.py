@@ -44,7 +44,8 @@ def replay(source: Location, schema: StructType, warehouse: Warehouse, batches:
         else:
             path = _split(stored.parquet(path), warehouse.root / f"_replay/{digest(origin)}", batches).path
     if batches > 1:
-        reader = reader.option("maxFilesPerTrigger", max(math.ceil(len(stored.parquet(path).inputFiles()) / batches), 1))
+        file_count = len(stored.parquet(path).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", max(math.ceil(file_count / batches), 1))
     return Stream(reader.parquet(path), origin)
 
 

@@ -27,7 +27,7 @@ LOADS = [
 DAYS = [None, date(1, 1, 2), date(2022, 5, 1), date(2023, 1, 1), date(2023, 1, 2), date(2024, 2, 29), date(2024, 8, 1)]
 IDS = [None, -1, 0, 2**63 - 1, *range(1, 30), *[7] * 15]
 NUMBERS = [None, "", "ku1", " KU1", *(f"KU{number}" for number in range(25)), *["KU1"] * 4]
-NAMES = [None, "", " ", "Ann", " Ann ", "ANN", "\tAnn", "Anne", "Zoë", "Zoë", "～", "\U0001d49c", 'Lee, "Jo"']
+NAMES = [None, "", " ", "Ann", " Ann ", "ANN", "\tAnn", "Anne", "Zoë", "Zoe\u0308", "\uff5e", "\U0001d49c", 'Lee, "Jo"']
 CODES = [None, "", "S", "M", " m ", "F", "f", "\tF", "Female", "MALE", "R", "T", "x"]
 PRODUCT_NUMBERS = ["", "p-1", *(f"P-{number}" for number in range(8)), *["P-1"] * 4]
 CATEGORY_IDS = ["AA_BB", "AA_CC", "DD_EE", "aa_bb"]
@@ -61,7 +61,7 @@ CHOICES = {
     CATEGORIES: [[None, *CATEGORY_IDS[:2], " AA_BB", "ZZ_ZZ"], LABELS, LABELS, [None, "Yes", " No"]],
 }
 ROW_COUNTS = {CUSTOMERS: 250, PRODUCTS: 90, SALES: 1000, LOCATIONS: 70, PERSONS: 70, CATEGORIES: 20}
-BAD_CELLS = ["x", "1.5", " 1", "+7", "007", "١", str(INT_MAX + 1), str(2**63), "2023-02-30", "2023-1-5", ""]
+BAD_CELLS = ["x", "1.5", " 1", "+7", "007", "\u0661", str(INT_MAX + 1), str(2**63), "2023-02-30", "2023-1-5", ""]
 
 
 def odd_tables(seed=0):
@@ -75,7 +75,8 @@ def odd_tables(seed=0):
     events = _rows(chance, [[None, 1, 1, 1, 2, 3], moments, [None, "a", "a", "a", "b"], [None, 1.5, float("nan")]], 300)
     tables["events"] = pa.table(list(zip(*events)), ["user_id", "ts", "event_type", "value"])
     lines = [(path, 3 * at - 4, line) for path, text in _files(chance).items() for at, line in enumerate(text)]
-    tables["landing_lines"] = pa.table(list(zip(*chance.sample(lines, len(lines)))), ["file_path", "line_no", "line_text"])
+    chance.shuffle(lines)
+    tables["landing_lines"] = pa.table(list(zip(*lines)), ["file_path", "line_no", "line_text"])
     return tables
 
 
@@ -102,7 +103,7 @@ def _files(chance):
         }
         for path, header in headers.items():
             records = [_record(chance, row) for row in _rows(chance, CHOICES[feed], 30)]
-            files[path] = [",".join(header), *records, "", " \t", " ", ","]
+            files[path] = [",".join(header), *records, "", " \t", "\u00a0", ","]
         files[f"{folder}/header_only_{suffix}"] = [",".join(names)]
         files[f"{folder}/late_header_{suffix}"] = ["", ",".join(names)]
     return files

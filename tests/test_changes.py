@@ -55,6 +55,7 @@ def test_a_feed_without_changes_has_no_history(spark):
 
 
 def test_the_latest_change_counts_whole_and_ties_go_to_the_greatest(spark):
-    changes = [(1, 1, "z", 9), (1, 2, None, None), (2, 1, None, 9), (2, 1, "a", 1), (None, 5, "a", 1), (3, None, "a", 1)]
-    rows = frame(spark, changes, "k int, seq int, tracked string, other int")
+    changes = [(1, 1, "z", 9), (1, 2, None, None), (2, 1, None, 9), (2, 1, "a", 1)]
+    unplaceable = [(None, 5, "a", 1), (3, None, "a", 1)]
+    rows = frame(spark, changes + unplaceable, "k int, seq int, tracked string, other int")
     assert bag(current_rows(rows, SPEC)) == bag([(1, 2, None, None), (2, 1, "a", 1)])

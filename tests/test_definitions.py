@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL returns exactly that, on ordinary rows and on odd ones."""
+"""Every job whose result can be stated in SQL returns exactly that, on ordinary rows, on odd ones and on none."""
 
 from pathlib import Path
 
@@ -14,8 +14,9 @@ DEFINITIONS = {name: name for name in JOBS if name in STATED} | {"scd2_backfill"
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, large, small_dir, odd_dir):
-    return {"ordinary": (spark, small_dir), "odd": (large, odd_dir)}
+def inputs(spark, large, small_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {name: rows[:0] for name, rows in odd_tables().items()})
+    return {"ordinary": (spark, small_dir), "odd": (large, odd_dir), "none": (spark, empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def results(request, inputs):
         yield futures
 
 
-@pytest.mark.parametrize("rows", ["ordinary", "odd"])
+@pytest.mark.parametrize("rows", ["ordinary", "odd", "none"])
 @pytest.mark.parametrize("job", DEFINITIONS)
 def test_job_returns_what_its_definition_states(request, results, inputs, job, rows):
     _, data_dir = inputs[rows]

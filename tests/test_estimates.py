@@ -25,7 +25,8 @@ def test_distinct_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, data_dir):
-    orders = f"""SELECT date_trunc('month', min(order_date))::DATE AS order_month, sum(coalesce(sales_amount, 0)) AS amount
+    orders = f"""SELECT date_trunc('month', min(order_date))::DATE AS order_month,
+        sum(coalesce(sales_amount, 0)) AS amount
         FROM ({definition("sales_lines")}) WHERE order_number NOTNULL GROUP BY order_number"""
     by_month = f"SELECT order_month, list(amount) FROM ({orders}) WHERE order_month NOTNULL GROUP BY ALL"
     values = dict(database(data_dir).sql(by_month).fetchall())

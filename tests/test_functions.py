@@ -52,7 +52,7 @@ def test_digits_become_a_date_exactly_when_the_day_exists(spark):
 
     years = (999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000, -2024)
     values = [INT_MIN, INT_MAX, *(year * 10000 + rest for year in years for rest in (*range(1400), 9999))]
-    assert evaluate(spark, date_from_digits("n"), [(value,) for value in values], "n int") == list(map(expected, values))
+    assert evaluate(spark, date_from_digits("n"), zip(values), "n int") == list(map(expected, values))
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
@@ -91,7 +91,7 @@ def test_a_very_long_line_is_split_whole(spark):
 
 
 def test_only_ascii_white_space_makes_a_line_blank(spark):
-    assert_maps(spark, is_blank(F.col("text")), {"": True, " \t\f\v": True, " ": False, " ,": False})
+    assert_maps(spark, is_blank(F.col("text")), {"": True, " \t\f\v": True, "\u00a0": False, " ,": False})
 
 
 @pytest.mark.parametrize(
@@ -101,7 +101,7 @@ def test_only_ascii_white_space_makes_a_line_blank(spark):
         (
             IntegerType(),
             {"+7": 7, "-007": -7, str(INT_MIN): INT_MIN},
-            ["", " 1", "1 ", "1\t", "\x001", "1.0", "1.", "1e3", "-", "١", str(INT_MAX + 1)],
+            ["", " 1", "1 ", "1\t", "\x001", "1.0", "1.", "1e3", "-", "\u0661", str(INT_MAX + 1)],
         ),
         (
             DateType(),

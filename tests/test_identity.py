@@ -21,7 +21,8 @@ def inputs(request, spark, large, small_dir, odd_dir):
 def test_near_duplicates_are_all_pairs_within_two_edits(inputs):
     columns = "customer_key, first_name, last_name, birthdate"
     customers = database(inputs[1]).sql(definition("dim_customers")).select(columns).fetchall()
-    named = sorted((key, f"{first} {last}".lower(), born) for key, first, last, born in customers if first and last and born)
+    described = (customer for customer in customers if all(customer[1:]))
+    named = sorted((key, f"{first} {last}".lower(), born) for key, first, last, born in described)
     pairs = [(a[0], b[0], a[2], edit_distance(a[1], b[1])) for a, b in combinations(named, 2) if a[2] == b[2]]
     assert bag(customer_near_duplicates(*inputs)) == bag(pair for pair in pairs if pair[-1] <= 2)
 
@@ -63,6 +64,7 @@ def test_numbers_with_many_names_and_many_birth_dates_link_exactly_like_others(s
 
 def test_an_empty_number_links_nobody_but_still_brings_its_birth_date(spark):
     # The people are made up for the test.
-    crm = [(1, "", "Ann", "Lee"), (2, "", "Bo", "Ek"), (3, "A", "ANN", "lee"), (4, "A", None, None), (5, "B", "Bo", "Ek")]
+    crm = [(1, "", "Ann", "Lee"), (2, "", "Bo", "Ek")]
+    crm += [(3, "A", "ANN", "lee"), (4, "A", None, None), (5, "B", "Bo", "Ek")]
     persons = [("", date(1990, 1, 1)), ("A", date(1990, 1, 1)), ("B", date(1991, 1, 1))]
     assert clusters_of(spark, crm, persons) == bag([(1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 5, 1)])

@@ -54,13 +54,14 @@ def test_a_file_shared_by_many_tasks_keeps_its_header_and_line_numbers(spark, la
     bronze = ingest(LOCATIONS, Location(session, str(landing)), Warehouse(session, warehouse_dir), datetime(2025, 1, 1))
     assert bag(bronze.read().select("cid")) == bag([line.split(",")[0]] for line in lines[1:])
     assert bag(bronze.read().select("malformed_line").dropna()) == bag([("400",), ('402,D"E',)])
-    assert bronze.side("rejected").read().drop("loaded_at").collect() == [("erp/swapped_LOC_A101.csv", ["cntry", "cid"])]
+    set_aside = bronze.side("rejected").read().select("file_path", "header")
+    assert set_aside.collect() == [("erp/swapped_LOC_A101.csv", ["cntry", "cid"])]
     malformed = landing_malformed_records(session, str(landing)).select("line_no", "reason")
     assert bag(malformed) == bag([(400, "too_few_cells"), (402, "bad_quoting")])
 
 
 def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(spark, landing):
-    land(landing, "erp/LOC_A101.csv", f"﻿{HEADER}\r", "1,DE\r")
+    land(landing, "erp/LOC_A101.csv", f"\ufeff{HEADER}\r", "1,DE\r")
     assert bag(ingest_erp_loc(spark, str(landing))) == bag([("1", "DE", "erp/LOC_A101.csv")])
 
 
