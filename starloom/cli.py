@@ -57,9 +57,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show each dataset's rows and failed checks, and the folders of old versions that can be removed."""
+    """Show each dataset's size, the latest expectation counts, and the folders of old versions that can be removed."""
     warehouse = Warehouse(spark, options.warehouse)
     runs.inventory(warehouse).orderBy("layer", "dataset").show(len(catalog.DATASETS), truncate=False)
+    runs.recorded_checks(warehouse).orderBy("run_time", ascending=False).show(truncate=False)
     for spec in catalog.DATASETS:
         for folder in warehouse.table(spec).unused_versions():
             print(f"unused: {folder.path}")

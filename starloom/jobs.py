@@ -24,4 +24,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    if not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

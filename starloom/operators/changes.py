@@ -14,7 +14,8 @@ from pyspark.sql.types import DateType
 
 from starloom.functions.nulls import not_null
 from starloom.operators.joins import hot_keys
-from starloom.operators.ordering import BLOCK, with_quantile_blocks
+from starloom.session import shuffle_partitions
+from starloom.storage.scratch import materialize
 
 # A version is in force from START, included, until END, excluded; the open version has a null END.
 START = "__START_AT"
@@ -64,8 +65,8 @@ def settle_ties(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The type 2 table of a change feed, however many changes a single key has.
 
-    If a key is too large for one task, the sequence is cut at its quantiles and versions are formed per key and block.
-    Only the first and the last version of a block can continue across a cut, so just those two meet again per key.
+    If a key is too large for one task, the feed is cut into ranges and versions are formed per key and range. Only the
+    first and the last version of a range can continue across a cut, so just those two meet again per key.
     """
     states = settle_ties(changes, spec)
     untouched = (*spec.keys, spec.sequence)
@@ -73,12 +74,14 @@ def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     if isinstance(changes.schema[spec.sequence].dataType, DateType) or hot_keys(changes, spec.keys) is None:
         return versions(states, spec.keys, spec.sequence, tracked)
 
-    pieces = _as_open_periods(with_quantile_blocks(states, spec.sequence, like=changes), spec.sequence)
-    block_start = F.first(START).over(Window.partitionBy(*spec.keys, BLOCK).orderBy(START))
-    pieces = _join_runs(pieces.withColumn("_block_start", block_start), [*spec.keys, BLOCK], tracked)
-    at_cut = (F.col(START) == F.col("_block_start")) | F.col(END).isNull()
+    ranged = states.repartitionByRange(shuffle_partitions(changes.sparkSession), *spec.keys, spec.sequence)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    first_start = F.first(START).over(Window.partitionBy(*spec.keys, "_range").orderBy(START))
+    periods = _as_open_periods(ranged, spec.sequence).withColumn("_range_start", first_start)
+    pieces = materialize(_join_runs(periods, [*spec.keys, "_range"], tracked).drop("_range"))
+    at_cut = (F.col(START) == F.col("_range_start")) | F.col(END).isNull()
     stitched = _join_runs(pieces.where(at_cut), spec.keys, tracked)
-    return pieces.where(~at_cut).unionByName(stitched).drop(BLOCK, "_block_start")
+    return pieces.where(~at_cut).unionByName(stitched).drop("_range_start")
 
 
 def versions(states: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:

@@ -36,14 +36,18 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
     """All sets of up to ``max_size`` items that at least ``min_baskets`` baskets hold, ignoring nulls and repeats."""
     contents = materialize(rows.select(basket, item).toDF("basket", "item_1").dropna().distinct())
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MASK_BITS))
-    bits = literal_rows(rows.sparkSession, [(row.basket, 1 << at) for at, row in enumerate(largest)], sizes.schema)
+    masked = min(min_baskets - 1, _MASK_BITS)
+    largest = sizes.orderBy(F.desc("size"), "basket").take(masked + 1)
+    numbered = [(row.basket, 1 << at) for at, row in enumerate(largest[:masked])]
+    bits = literal_rows(rows.sparkSession, numbered, sizes.schema)
     marked = contents.join(F.broadcast(bits.toDF("basket", "bit")), "basket", "left")
 
     singles = marked.groupBy("item_1").agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
     singles = materialize(singles.where(F.col("baskets") >= min_baskets))
-    lanes = sizes.select("basket", F.ceil(F.col("size") / _ITEMS_PER_LANE).alias("lanes")).where("lanes > 1")
-    proposers = lookup(marked.where(F.col("bit").isNull()).drop("bit"), measured(lanes), "basket").fillna({"lanes": 1})
+    proposers = marked.where(F.col("bit").isNull()).drop("bit")
+    if any(row.size > _ITEMS_PER_LANE for row in largest[masked:]):
+        lanes = sizes.select("basket", F.ceil(F.col("size") / _ITEMS_PER_LANE).alias("lanes")).where("lanes > 1")
+        proposers = lookup(proposers, measured(lanes), "basket").fillna({"lanes": 1})
     occurrences = lookup(proposers, singles.drop("baskets"), "item_1", "inner", skew_of=contents)
 
     by_size = {1: singles.drop("mask")}
@@ -61,6 +65,10 @@ def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Unite every two sets in a basket that differ only in their last item."""
     *shared, last, added = items
     others = occurrences.withColumnsRenamed({last: added, "mask": "other_mask"})
-    is_ascending = F.col(last) < F.col(added)
-    grown = lane_join(occurrences, others, ["basket", *shared], "lanes", F.xxhash64(last), where=is_ascending)
+    keys, is_ascending = ["basket", *shared], F.col(last) < F.col(added)
+    if "lanes" in occurrences.columns:
+        grown = lane_join(occurrences, others, keys, "lanes", F.xxhash64(last), where=is_ascending)
+    else:
+        # Without lanes the two sides are the same, so they share one shuffle.
+        grown = occurrences.join(others, keys).where(is_ascending)
     return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask")

@@ -7,7 +7,6 @@ only how many lanes a key gets; the result is always that of the plain join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -128,16 +127,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There cannot be more of them than there are lanes in all, which bounds what is collected and broadcast.
     """
     all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupingSets([keys, []], *keys).agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + all_lanes).toArrow()
-    sample_size, *sizes = largest["_rows"].to_pylist() or [0]
-    lane_size = max(sample_size / all_lanes, 1)
-    lanes = [math.ceil(size / lane_size) for size in sizes if size > lane_size]
-    if not lanes:
-        return None
-    hot = largest.select(list(keys)).slice(1, len(lanes)).append_column(_LANES, [lanes])
-    return rows.sparkSession.createDataFrame(hot, counts.select(*keys, F.col("_rows").alias(_LANES)).schema)
+    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    lane_size = counts.agg(F.greatest(F.sum("_rows") / all_lanes, F.lit(1))).scalar()
+    hot = counts.select(*keys, F.ceil(F.col("_rows") / lane_size).cast("int").alias(_LANES)).where(F.col(_LANES) > 1)
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _with_lanes(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,40 +6,18 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from starloom.functions.amounts import total
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize
 
-BLOCK = "_block"
-
+_BLOCK = "_block"
 # An int splits into at most 2**16 ranges of at most 2**16 values each.
 _RANGE_BITS = 16
 
 
-def with_quantile_blocks(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
-    """Add ``BLOCK``, which rises with a numeric or timestamp ``column`` and cuts the frame ``like`` into even parts."""
-    data_type = rows.schema[column].dataType
-    if isinstance(data_type, TimestampNTZType):
-        position = (F.col(column) - F.lit("1970-01-01").cast(data_type)).cast("decimal(20,6)").cast("double")
-    elif isinstance(data_type, (NumericType, TimestampType)):
-        position = F.col(column).cast("double")
-    else:
-        raise TypeError(f"cannot cut {column} into blocks: {data_type.simpleString()} is no number or timestamp")
-
-    blocks = max(shuffle_partitions(rows.sparkSession), 2)
-    shares = [block / blocks for block in range(1, blocks)]
-    cuts = like.select(position.alias("_position")).approxQuantile("_position", shares, 0.25 / blocks)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-    bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=BLOCK, handleInvalid="keep")
-    blocked = bucketizer.transform(rows.withColumn("_position", position))
-    return blocked.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_position")
-
-
 def with_next_date(rows: DataFrame, key: str, date: str, tie_break: Sequence[str], name: str) -> DataFrame:
     """Add ``lead(date)`` over each key's rows, ordered by ``date`` and ``tie_break`` with nulls first.
 
@@ -62,19 +40,19 @@ def with_sums_before(
     Returns the grand totals as well. Rows are range-partitioned and summed within their partition; all that is
     collected is one row of totals per partition.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
-    block_totals = ranged.groupBy(BLOCK).agg(*(total(weight).alias(name) for name, weight in weights.items()))
-    by_block = {row[BLOCK]: row for row in block_totals.collect()}
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+    block_totals = ranged.groupBy(_BLOCK).agg(*(total(weight).alias(name) for name, weight in weights.items()))
+    by_block = {row[_BLOCK]: row for row in block_totals.collect()}
     blocks = range(max(by_block, default=0) + 1)
 
-    earlier = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sums, grand_totals = {}, {}
     for name, weight in weights.items():
         offsets = list(accumulate((by_block[block][name] if block in by_block else 0 for block in blocks), initial=0))
         within_block = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        sums[name] = F.lit(offsets).cast("array<bigint>")[F.col(BLOCK)] + within_block
+        sums[name] = F.lit(offsets).cast("array<bigint>")[F.col(_BLOCK)] + within_block
         grand_totals[name] = offsets[-1]
-    return ranged.withColumns(sums).drop(BLOCK), grand_totals
+    return ranged.withColumns(sums).drop(_BLOCK), grand_totals
 
 
 def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
@@ -83,18 +61,18 @@ def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str
     Counts are accumulated over coarse ranges of values and then within each range, so no window holds more than
     65,536 rows, however many different values a key has.
     """
-    ranged = histogram.withColumn(BLOCK, F.shiftright(value, _RANGE_BITS))
+    ranged = histogram.withColumn(_BLOCK, F.shiftright(value, _RANGE_BITS))
     by_key = Window.partitionBy(*keys)
-    ranges = ranged.groupBy(*keys, BLOCK).agg(F.sum(count).alias(count))
+    ranges = ranged.groupBy(*keys, _BLOCK).agg(F.sum(count).alias(count))
     ranges = ranges.select(
         *keys,
-        BLOCK,
-        (F.sum(count).over(by_key.orderBy(BLOCK)) - F.col(count)).alias("_rows_before"),
+        _BLOCK,
+        (F.sum(count).over(by_key.orderBy(_BLOCK)) - F.col(count)).alias("_rows_before"),
         F.sum(count).over(by_key).alias("rows_in_all"),
     )
-    within_range = F.sum(count).over(Window.partitionBy(*keys, BLOCK).orderBy(value))
-    accumulated = ranged.join(ranges, [*keys, BLOCK]).withColumn("rows_up_to", F.col("_rows_before") + within_range)
-    return accumulated.drop(BLOCK, "_rows_before")
+    within_range = F.sum(count).over(Window.partitionBy(*keys, _BLOCK).orderBy(value))
+    accumulated = ranged.join(ranges, [*keys, _BLOCK]).withColumn("rows_up_to", F.col("_rows_before") + within_range)
+    return accumulated.drop(_BLOCK, "_rows_before")
 
 
 def exact_quantile(value: str, share: Fraction) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from starloom.plans.facts import as_sales
 from starloom.session import in_parallel
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES, Feed
 from starloom.storage.locations import Location
+from starloom.storage.tables import Transform
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.replay import replay, stream_table
 from starloom.streaming.runner import Stream, interleave
@@ -29,6 +31,10 @@ def open_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     return (StoredDatasets if is_warehouse else Datasets)(spark, data_dir)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Datasets:
     """Datasets derived on demand from the raw history of the feeds. Each reads only the feeds that it needs."""
 
@@ -40,22 +46,33 @@ class Datasets:
         """Every row the feed delivered, with its load time."""
         return self.spark.read.schema(feed.raw_schema).parquet(self._path(feed))
 
-    def raw_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
-        """``raw`` as a stream that feeds a table of ``warehouse``."""
-        return replay(Location(self.spark, self._path(feed)), feed.raw_schema, warehouse, batches)
+    def raw_stream(
+        self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
+    ) -> Stream:
+        """A row-by-row ``view`` of ``raw``, as a stream that feeds a table of ``warehouse``."""
+        return replay(Location(self.spark, self._path(feed)), feed.raw_schema, view, warehouse, batches)
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """One cleaned row per raw row."""
         return CLEANINGS[feed].clean(self.raw(feed))
 
-    def cleaned_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
-        """``cleaned`` as a stream."""
-        return self.raw_stream(feed, warehouse, batches).transform(CLEANINGS[feed].clean)
-
-    def cleaned_streams(self, feeds: Sequence[Feed], warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
-        """Several cleaned feeds as one stream, each tagged with its name."""
-        streams = in_parallel(self.spark, [partial(self.cleaned_stream, feed, warehouse, batches) for feed in feeds])
-        return interleave({feed.name: stream for feed, stream in zip(feeds, streams)})
+    def cleaned_stream(
+        self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
+    ) -> Stream:
+        """A row-by-row ``view`` of ``cleaned``, as a stream."""
+        return self.raw_stream(feed, warehouse, lambda raw: view(CLEANINGS[feed].clean(raw)), batches)
+
+    def cleaned_streams(
+        self,
+        feeds: Sequence[Feed],
+        warehouse: Warehouse,
+        views: Sequence[Transform] = (),
+        batches: int = BACKLOG_BATCHES,
+    ) -> Stream:
+        """Several cleaned feeds, or a view of each, as one stream in which rows are tagged with their feed's name."""
+        parts = zip_longest(feeds, views, fillvalue=_unchanged)
+        opening = [partial(self.cleaned_stream, feed, warehouse, view, batches) for feed, view in parts]
+        return interleave({feed.name: stream for feed, stream in zip(feeds, in_parallel(self.spark, opening))})
 
     def sales(self) -> DataFrame:
         """The cleaned order lines under their business names."""
@@ -106,17 +123,21 @@ class StoredDatasets(Datasets):
     def raw(self, feed: Feed) -> DataFrame:
         return feed.typed(self.warehouse.table(feed.bronze).read())
 
-    def raw_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
-        return stream_table(self.warehouse.table(feed.bronze)).transform(feed.typed)
+    def raw_stream(
+        self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
+    ) -> Stream:
+        return stream_table(self.warehouse.table(feed.bronze)).transform(feed.typed).transform(view)
 
     def cleaned(self, feed: Feed) -> DataFrame:
         # The silver product table is restamped by every run, so load times have to come from bronze.
         return super().cleaned(feed) if feed is PRODUCTS else self.warehouse.table(CLEANINGS[feed].silver).read()
 
-    def cleaned_stream(self, feed: Feed, warehouse: Warehouse, batches: int = BACKLOG_BATCHES) -> Stream:
+    def cleaned_stream(
+        self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
+    ) -> Stream:
         if feed is PRODUCTS:
-            return super().cleaned_stream(feed, warehouse, batches)
-        return stream_table(self.warehouse.table(CLEANINGS[feed].silver))
+            return super().cleaned_stream(feed, warehouse, view, batches)
+        return stream_table(self.warehouse.table(CLEANINGS[feed].silver)).transform(view)
 
     def latest_crm(self) -> DataFrame:
         return self.warehouse.table(catalog.LATEST_CUSTOMERS).read()

@@ -17,7 +17,7 @@ from starloom.operators.joins import lookup
 from starloom.sources.archive import open_landed
 from starloom.sources.feeds import FEEDS, Feed
 from starloom.sources.landing import Landed, feed_name, is_record
-from starloom.sources.records import defect, has_header, having_reason, typed_cells, with_cells
+from starloom.sources.records import defect, has_header, having_reason, misfit, typed_cells, with_cells
 from starloom.storage.schemas import SchemaStore
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import TableSpec
@@ -52,7 +52,7 @@ def duplicate_files(landed: Landed) -> DataFrame:
 def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
     records = _accepted_records(landed).where(~_by_feed(partial(plainly_fits, F.col("line_text"))))
-    reason = _by_feed(lambda schema: defect(schema, typed_cells(schema)))
+    reason = defect(_by_feed(lambda schema: misfit(schema, typed_cells(schema))))
     return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
 

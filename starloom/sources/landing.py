@@ -79,7 +79,7 @@ def landed_batch(batch: DataFrame, landing: Location, feed: Feed) -> Landed:
     Spark has fixed the batch's splits, so every pass over it, and every retried task, gives a line the same number.
     """
     text = batch.withColumn("line_no", F.monotonically_increasing_id())
-    files = materialize(_headers(text.where(F.col("_split") == 0), "_file"))
+    files = _headers(text.where(F.col("_split") == 0), "_file")
     landed = Landed(text, files, "_file").describe_files(file_path=_relative_path(F.col("_file"), landing))
     return landed.where_file(belongs_to(feed))
 
@@ -102,7 +102,7 @@ def landed_folder(landing: Location, suffix: str = "") -> Landed:
 
 def landed_lines(lines: DataFrame) -> Landed:
     """Rows (``file_path``, ``line_no``, ``line_text``); a file's header is its line with the lowest number."""
-    return Landed(lines, measured(_headers(lines, "file_path")), "file_path")
+    return Landed(lines, _headers(lines, "file_path"), "file_path")
 
 
 def _with_split(text: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 def _headers(text: DataFrame, file: str) -> DataFrame:
     header = split_cells(F.lower(F.min_by("line_text", "line_no")))
-    return text.groupBy(file).agg(F.min("line_no").alias("_header_no"), header.alias("header"))
+    return materialize(text.groupBy(file).agg(F.min("line_no").alias("_header_no"), header.alias("header")))
 
 
 def _relative_path(uri: Column, landing: Location) -> Column:

@@ -204,32 +204,35 @@ class Table:
     def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
         """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows.
 
-        A large result is written in ranges of keys, so that a later batch of recent keys reads few of its files.
+        A large table is rewritten in ranges of keys, so that a later batch of recent keys reads few of its files.
         """
 
         def affected(stored: DataFrame) -> DataFrame:
             return within_range_of(stored, rows, keys[0]).join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
         def build(stored: DataFrame | None) -> DataFrame:
-            both = rows if stored is None else stored.unionByName(rows)
-            return combine(both).repartitionByRange(*keys) if self._is_large(both) else combine(both)
+            return combine(rows if stored is None else stored.unionByName(rows))
 
-        return self._rewrite(affected, build)
+        return self._rewrite(affected, build, cluster_by=keys)
 
-    def _rewrite(self, affected: Transform, build: Callable[[DataFrame | None], DataFrame]) -> Table:
+    def _rewrite(
+        self, affected: Transform, build: Callable[[DataFrame | None], DataFrame], cluster_by: Sequence[str] = ()
+    ) -> Table:
         head = self.head()
         if self._holds_batch(head):
             return self
         if head is None:
             return self._write(build(None), head)
         stored = self._contents(head)
-        if not self._is_large(stored):
+        if estimated_bytes(stored) < int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT))):
             return self._write(build(stored), head)
 
         named = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_NAME_SEGMENTS))
         outdated = {name for (name,) in affected(named).select("_file").distinct().collect()}
         files = {"/".join(path.split("/")[-_NAME_SEGMENTS:]) for path in stored.inputFiles()}
-        return self._write(build(self._scan(head, sorted(outdated))), head, inherited=sorted(files - outdated))
+        rows = build(self._scan(head, sorted(outdated)))
+        rows = rows.repartitionByRange(*cluster_by) if cluster_by else rows
+        return self._write(rows, head, inherited=sorted(files - outdated))
 
     def _write(
         self, rows: DataFrame, head: Commit | None, inherited: Sequence[str] = (), extend: bool = False
@@ -261,9 +264,6 @@ class Table:
         staged.publish_as(target)
         return self
 
-    def _is_large(self, rows: DataFrame) -> bool:
-        return estimated_bytes(rows) >= int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT)))
-
     def _holds_batch(self, head: Commit | None) -> bool:
         if self.batch is None or head is None or head.batch is None:
             return False

@@ -18,7 +18,7 @@ from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
 from starloom.storage.tables import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.change_feeds import LOG, apply_type2
-from starloom.streaming.runner import TAG, Stream, drain, tagged
+from starloom.streaming.runner import Stream, drain, tagged
 
 BUSINESS_HISTORY = TableSpec("silver.crm_cust_info_history", "Every CRM version of each customer, by business date.")
 REPAIRED_SALES = TableSpec("gold.fact_sales_repaired", "Order lines whose customer key is filled in once it is known.")
@@ -44,7 +44,7 @@ def stream_scd2_late_changes(spark: SparkSession, data_dir: str, warehouse_dir:
 def stream_late_customer_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every sale at once, and fill in the customer key of those that arrived before their customer."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = open_datasets(spark, data_dir).cleaned_streams([SALES, CUSTOMERS], warehouse)
+    deliveries = open_datasets(spark, data_dir).cleaned_streams([SALES, CUSTOMERS], warehouse, [_sales, _sightings])
     return repair_late_customers(deliveries, warehouse.table(REPAIRED_SALES)).read().drop("customer_id")
 
 
@@ -57,7 +57,8 @@ def stream_customer_source_match(
     the time up to which the CRM feed has been delivered in full; without that, the feeds are taken to have ended.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = open_datasets(spark, data_dir).cleaned_streams([LOCATIONS, CUSTOMERS], warehouse)
+    views = [lambda locations: locations, lambda crm: crm.select("cst_key", "cst_id", STAMP)]
+    deliveries = open_datasets(spark, data_dir).cleaned_streams([LOCATIONS, CUSTOMERS], warehouse, views)
     matches = match_sources(deliveries, warehouse.table(SOURCE_MATCHES))
     return report_unmatched(matches, complete_until).read().drop(*_ROW_ID)
 
@@ -72,8 +73,7 @@ def repair_late_customers(deliveries: Stream, target: Table) -> Table:
         return sightings.groupBy("customer_id").agg(F.min("known_since").alias("known_since"))
 
     def apply(rows: DataFrame, table: Table) -> None:
-        accepted = tagged(rows, CUSTOMERS.name).where(CRM_CHANGES.applicable)
-        arrived = measured(earliest(accepted.select("cst_id", "loaded_at").toDF("customer_id", "known_since")))
+        arrived = measured(earliest(tagged(rows, CUSTOMERS.name)))
         known = table.side("customers").merge(arrived, ["customer_id"], earliest).read()
 
         def repairable(stored: DataFrame) -> DataFrame:
@@ -83,8 +83,7 @@ def repair_late_customers(deliveries: Stream, target: Table) -> Table:
         new_sales = tagged(rows, SALES.name).select(*_SALE, F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
         table.update(_resolve(new_sales, known), affected=repairable, revise=lambda stored: _resolve(stored, arrived))
 
-    needed = deliveries.transform(lambda rows: as_sales(rows).select(TAG, *_SALE, "cst_id", "cst_create_date"))
-    return drain(needed, target, apply)
+    return drain(deliveries, target, apply)
 
 
 def match_sources(deliveries: Stream, target: Table) -> Table:
@@ -101,8 +100,7 @@ def match_sources(deliveries: Stream, target: Table) -> Table:
         earlier = near.where(F.col("arrival_batch") < table.batch.number)
         table.append(_pairs(locations=arrived, crm=near).union(_pairs(locations=earlier, crm=arrived)))
 
-    needed = deliveries.transform(lambda rows: rows.select(TAG, "cid", "cntry", "cst_key", "cst_id", STAMP))
-    return drain(needed, target, apply)
+    return drain(deliveries, target, apply)
 
 
 def report_unmatched(matches: Table, complete_until: datetime | None) -> Table:
@@ -116,6 +114,14 @@ def report_unmatched(matches: Table, complete_until: datetime | None) -> Table:
     return matches.replace_where(~is_match, unmatched.withColumns(no_match))
 
 
+def _sales(cleaned: DataFrame) -> DataFrame:
+    return as_sales(cleaned).select(*_SALE)
+
+
+def _sightings(crm: DataFrame) -> DataFrame:
+    return crm.where(CRM_CHANGES.applicable).select("cst_id", STAMP).toDF("customer_id", "known_since")
+
+
 def _identified(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(dict(zip(_ROW_ID, (F.lit(table.batch.number), F.monotonically_increasing_id()))))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.session import PARQUET_OPTIONS
 from starloom.storage.locations import Location
-from starloom.storage.tables import Table
+from starloom.storage.tables import Table, Transform
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import FILE_STREAM_OPTIONS, Stream, digest
 
@@ -27,24 +27,29 @@ def stream_table(table: Table) -> Stream:
     return Stream(reader.parquet(folder), folder)
 
 
-def replay(source: Location, schema: StructType, warehouse: Warehouse, batches: int = 1) -> Stream:
-    """A Parquet file or folder as a stream of about ``batches`` batches, in no particular order.
+def replay(source: Location, schema: StructType, view: Transform, warehouse: Warehouse, batches: int) -> Stream:
+    """A row-by-row ``view`` of a Parquet file or folder, as a stream of about ``batches`` batches in any order.
 
     A folder is streamed where it lies, and files added to it are picked up by later runs. A single file cannot be
-    spread over batches, so it is first split, once, into the warehouse.
+    spread over batches, so its view is first split, once, into the warehouse.
     """
-    stored = source.spark.read.schema(schema)
-    reader = source.spark.readStream.schema(schema).option("maxFileAge", FILE_STREAM_OPTIONS["maxFileAge"])
-    path = origin = source.path
-    if source.is_file():
-        origin = f"{source.path}@{source.modified_at()}"
-        if batches == 1:
-            # A file stream wants a folder or a pattern; this pattern matches just the one file.
-            path = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
-        else:
-            path = _split(stored.parquet(path), warehouse.root / f"_replay/{digest(origin)}", batches).path
+    spark = source.spark
+    if not source.is_file():
+        return _stream_files(spark, source.path, schema, source.path, batches).transform(view)
+    origin = f"{source.path}@{source.modified_at()}"
+    if batches == 1:
+        # A file stream wants a folder or a pattern; this pattern matches just the one file.
+        pattern = f"{source.path.removesuffix(source.name)}{{{source.name}}}"
+        return _stream_files(spark, pattern, schema, origin, batches).transform(view)
+    rows = view(spark.read.schema(schema).parquet(source.path))
+    pieces = _split(rows, warehouse.root / f"_replay/{digest(origin + rows.schema.json())}", batches)
+    return _stream_files(spark, pieces.path, rows.schema, pieces.path, batches)
+
+
+def _stream_files(spark: SparkSession, path: str, schema: StructType, origin: str, batches: int) -> Stream:
+    reader = spark.readStream.schema(schema).option("maxFileAge", FILE_STREAM_OPTIONS["maxFileAge"])
     if batches > 1:
-        file_count = len(stored.parquet(path).inputFiles())
+        file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
         reader = reader.option("maxFilesPerTrigger", max(math.ceil(file_count / batches), 1))
     return Stream(reader.parquet(path), origin)
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from starloom.operators.changes import END, START, ChangeSpec, current_rows, history
+from starloom.operators.joins import hot_keys
 from tests.support import bag, frame
 
 SPEC = ChangeSpec(keys=("k",), sequence="seq", tie_break=("tracked", "other"), tracked=("tracked",))
@@ -38,10 +39,14 @@ def one_by_one(changes):
     return [tuple(version.values()) for version in versions]
 
 
+@pytest.mark.parametrize("has_hot_key", [True, False])
 @pytest.mark.parametrize("sequence_type", SEQUENCES)
-def test_history_equals_applying_the_changes_in_order(spark, sequence_type):
-    changes = random_changes(SEQUENCES[sequence_type])
+def test_history_equals_applying_the_changes_in_order(spark, sequence_type, has_hot_key):
+    sequence = SEQUENCES[sequence_type]
+    changes = random_changes(sequence)
+    changes += [(5 if has_hot_key else n, sequence(n), "ab"[n % 997 < 3], n) for n in range(30_000)]
     rows = frame(spark, changes, f"k int, seq {sequence_type}, tracked string, other int")
+    assert (hot_keys(rows, ["k"]) is not None) == has_hot_key
     assert bag(history(rows, SPEC)) == bag(one_by_one(changes))
 
 

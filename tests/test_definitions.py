@@ -6,7 +6,8 @@ import pytest
 
 import starloom
 from starloom.jobs import all_jobs
-from tests.support import assert_as_defined, database, run_ahead
+from tests.odd_data import odd_tables
+from tests.support import assert_as_defined, database, run_ahead, write_tables
 
 JOBS = all_jobs()
 STATED = {path.stem for path in Path(starloom.__file__).parent.glob("*/sql/*.sql")}

@@ -42,13 +42,14 @@ def test_similar_pairs_are_all_found_whichever_method_is_used(spark, crowd):
 def test_itemsets_are_counted_exactly_giant_baskets_included(spark, min_baskets):
     chance = random.Random(7)
     baskets = {number: set(chance.choices(range(8), k=chance.randrange(1, 12))) for number in range(200)}
+    giants = {-number: {*range(8), *range(1000 * number, 1000 * (number + 1))} for number in range(1, 5)}
     expected = Counter(
         items
-        for contents in [*baskets.values(), range(8), range(8)]
+        for contents in [*baskets.values(), *(range(8) for _ in giants)]
         for size in (1, 2, 3, 4)
         for items in combinations(sorted(contents), size)
     )
-    baskets |= {-1: range(3000), -2: range(3000)}
+    baskets |= giants
     rows = [(basket, item) for basket, contents in baskets.items() for item in contents]
     odd = frame(spark, [*rows, *rows[:50], (None, 1), (1, None)], "basket int, item int")
     found = frequent_itemsets(odd, "basket", "item", min_baskets, max_size=4)
@@ -57,6 +58,12 @@ def test_itemsets_are_counted_exactly_giant_baskets_included(spark, min_baskets)
     assert found.basket_count == len(baskets)
 
 
+def test_two_baskets_that_hold_everything_are_not_paired_up(spark):
+    everything = spark.range(100_000).select(F.explode(F.array(F.lit(-1), F.lit(-2), "id")).alias("basket"), "id")
+    found = frequent_itemsets(everything.union(frame(spark, [(0, 1)], "basket long, id long")), "basket", "id", 3, 2)
+    assert bag(found.by_size[2]) == bag([(0, 1, 3)])
+
+
 @pytest.mark.parametrize("axes", ["a", "abc", "abcd"])
 def test_cube_equals_the_built_in_one(spark, axes):
     chance = random.Random(8)
