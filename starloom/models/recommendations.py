@@ -23,6 +23,8 @@ from starloom.storage.scratch import materialize
 _CERTAIN = 1_000_000
 # Weaker rules are noise. Confidences add up to one, so this also leaves a product at most fifty rules.
 _MIN_CONFIDENCE = _CERTAIN // 50
+# A link that only one customer made may be chance.
+_MIN_LINKS = 2
 # The purchases of a catch-all account are handled in slices of about this many.
 _SLICE = 1024
 
@@ -80,7 +82,8 @@ def _rules(owned: DataFrame, holdings: DataFrame) -> DataFrame:
     steps = sliced.select("item", previous.alias("wanted")).dropna()
     both_ways = steps.select(F.stack(F.lit(2), "item", "wanted", "wanted", "item").alias("item", "wanted"))
     links = materialize(both_ways.groupBy("item", "wanted").count())
-    weighed = lookup(links, measured(links.groupBy("item").agg(F.sum("count").alias("all_links"))), "item")
+    all_links = measured(links.groupBy("item").agg(F.sum("count").alias("all_links")))
+    weighed = lookup(links.where(F.col("count") >= _MIN_LINKS), all_links, "item")
     rules = weighed.select("item", "wanted", F.expr(f"count * {_CERTAIN} div all_links").alias("confidence"))
     return measured(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
 

@@ -11,6 +11,7 @@ from starloom.operators.joins import fan_out, lookup, measured, measured_all, st
 from starloom.operators.temporal import as_of_join
 from starloom.plans.cleaning import STAMP
 from starloom.plans.products import current_categories, newest_versions, version_periods
+from starloom.storage.tables import is_large
 
 COLUMNS = (
     "order_number",
@@ -71,27 +72,27 @@ def keyed_to_every_version(sales: DataFrame, customer_history: DataFrame, produc
     )
     keyed = fan_out(lookup(sales, customers, "customer_id"), products, "product_number", skew_of=sales)
     copies = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)))
-    return keyed.withColumn("copy", F.explode(copies)).select(*COLUMNS)
+    return _in_date_order(keyed, sales).withColumn("copy", F.explode(copies)).select(*COLUMNS)
 
 
 def keyed_to_newest_version(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each line exactly once, keyed to the newest version of its product."""
     dimensions = {"customer_id": by_customer_id(customers, "customer_key"), "product_number": newest_versions(products)}
-    return star_join(sales, dimensions).select(*COLUMNS)
+    return _in_date_order(star_join(sales, dimensions), sales).select(*COLUMNS)
 
 
 def keyed_to_version_in_force(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each line exactly once, keyed to the version of its product that was in force on the order date."""
     known = lookup(sales, measured(by_customer_id(customers, "customer_key")), "customer_id")
     keyed = as_of_join(known, version_periods(products), "product_number", F.col("order_date"), skew_of=sales)
-    return keyed.select(*COLUMNS)
+    return _in_date_order(keyed, sales).select(*COLUMNS)
 
 
 def with_customer_as_known(sales: DataFrame, customer_history: DataFrame) -> DataFrame:
     """Each line exactly once, with its customer as the warehouse knew them when the line was loaded."""
     attributes = ("gender", "marital_status", "country")
     periods = by_customer_id(customer_history, "customer_key", *attributes, START, END)
-    return as_of_join(sales, periods, "customer_id", F.col("loaded_at")).select(
+    return _in_date_order(as_of_join(sales, periods, "customer_id", F.col("loaded_at")), sales).select(
         "order_number",
         "product_number",
         "order_date",
@@ -101,3 +102,8 @@ def with_customer_as_known(sales: DataFrame, customer_history: DataFrame) -> Dat
         F.col(START).alias("version_start"),
         *attributes,
     )
+
+
+def _in_date_order(fact: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sort each file of a large fact, which the joins have shuffled, so that readers of a period can skip the rest."""
+    return fact.sortWithinPartitions("order_date") if is_large(sales) else fact

@@ -36,9 +36,9 @@ _RECORD = "_commit.json"
 # A data file is named by the last segments of its path: version, commit and file.
 _NAME_SEGMENTS = 3
 
-# Searching a table below this size for the files that an update affects costs more than rewriting all of them.
-REWRITE_BELOW_SETTING = "spark.starloom.rewriteBelowBytes"
-_REWRITE_BELOW_DEFAULT = 1024**3
+# Below this size, ordering a table or searching it for the files that an update affects costs more than it saves.
+LARGE_TABLE_SETTING = "spark.starloom.largeTableBytes"
+_LARGE_TABLE_DEFAULT = 1024**3
 
 
 @dataclass(frozen=True)
@@ -158,8 +158,9 @@ class Table:
         return self._scan(head, [_commit_name(head.version, head.number)])
 
     def file_pattern(self) -> str:
-        """One glob for the table's present files, with which any Parquet reader can open it."""
-        return f"{self.location.path}/{{{','.join(self._required_head().parts)}}}"
+        """One path or glob for the table's present files, with which any Parquet reader can open it."""
+        parts = self._required_head().parts
+        return (self.location / (parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}")).path
 
     def unused_versions(self) -> list[Location]:
         """The folders of old versions that the current one inherits nothing from; an operator may remove them."""
@@ -224,7 +225,7 @@ class Table:
         if head is None:
             return self._write(build(None), head)
         stored = self._contents(head)
-        if estimated_bytes(stored) < int(self.spark.conf.get(REWRITE_BELOW_SETTING, str(_REWRITE_BELOW_DEFAULT))):
+        if not is_large(stored):
             return self._write(build(stored), head)
 
         named = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_NAME_SEGMENTS))
@@ -293,6 +294,11 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in names))
 
 
+def is_large(stored: DataFrame) -> bool:
+    """Whether the files behind these rows reach the size given by ``LARGE_TABLE_SETTING``."""
+    return estimated_bytes(stored) >= int(stored.sparkSession.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_DEFAULT)))
+
+
 def _write_and_check(
     rows: DataFrame, folder: Location, rules: Sequence[Expectation]
 ) -> tuple[dict[str, int], dict[str, int]]:

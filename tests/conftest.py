@@ -7,7 +7,7 @@ import pytest
 
 from starloom.session import build_session
 from starloom.storage.locations import Location
-from starloom.storage.tables import REWRITE_BELOW_SETTING
+from starloom.storage.tables import LARGE_TABLE_SETTING
 from tests.odd_data import odd_tables
 from tests.support import Interrupted, write_tables
 
@@ -32,7 +32,7 @@ def large(spark):
     """A session to which no table is small, so that jobs take the paths that they take on a cluster."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(REWRITE_BELOW_SETTING, "0")
+    session.conf.set(LARGE_TABLE_SETTING, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 
