@@ -40,9 +40,9 @@ def similar_pairs(rows: DataFrame, key: str, group: str, text: str, crowd: float
         in_crowd = lookup(probes, crowded, "signature", "left_semi").drop("signature")
         candidates = candidates.unionByName(_sharing_a_deletion(in_crowd))
 
-    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-    ordered = F.least("text", "other").alias("text"), F.greatest("text", "other").alias("other")
-    close = candidates.where(F.col("text") != F.col("other")).select("group", *ordered, distance).where("distance > 0")
+    # Texts of equal length find each other twice, and once is enough.
+    once = candidates.where(F.struct(F.length("text"), "text") > F.struct(F.length("other"), "other"))
+    close = once.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS)).where("distance > 0")
     equal = texts.where("holders > 1").select("group", "text", "text", F.lit(0))
     text_pairs = materialize(close.distinct().union(equal))
     return _between_holders(text_pairs, holders).toDF("key_a", "key_b", group, "distance")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
-from starloom.operators.changes import END, START, ChangeSpec, keep_greatest, versions
+from starloom.operators.changes import END, START, ChangeSpec, current_rows, keep_greatest, versions
 from starloom.operators.joins import fan_out, lookup, measured
 from starloom.operators.temporal import overlay, timeline
 from starloom.plans.cleaning import STAMP
@@ -61,21 +61,25 @@ def crm_attributes(crm: DataFrame) -> DataFrame:
     return crm.select(*_CRM_NAMES, STAMP).withColumnsRenamed({**_CRM_NAMES, STAMP: "change_timestamp"})
 
 
-def with_person(customers: DataFrame, persons: DataFrame) -> DataFrame:
-    """Add the birth date, and fill in an unknown gender, from the latest person record of each customer."""
-    return _settle_gender(_with_latest(customers, _erp_records(persons, _PERSON_NAMES)))
+def current(crm: DataFrame, persons: DataFrame | None, locations: DataFrame | None) -> DataFrame:
+    """Each customer's latest CRM row, completed from the latest record in whichever ERP feeds are given."""
 
+    def with_latest(customers: DataFrame, records: DataFrame) -> DataFrame:
+        return lookup(customers, keep_greatest(records, [_NUMBER], [STAMP]).drop(STAMP), _NUMBER, skew_of=_numbers(crm))
 
-def with_country(customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the country from the latest location record of each customer."""
-    return _with_latest(customers, _erp_records(locations, _LOCATION_NAMES))
+    customers = crm_attributes(current_rows(crm, CRM_CHANGES))
+    if persons is not None:
+        customers = _settle_gender(with_latest(customers, _erp_records(persons, _PERSON_NAMES)))
+    return customers if locations is None else with_latest(customers, _erp_records(locations, _LOCATION_NAMES))
 
 
 def unify(latest_crm: DataFrame, persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Each customer with every combination of person and location records, so repeated records multiply rows."""
-    customers = crm_attributes(latest_crm)
-    combined = fan_out(customers, _erp_records(persons, _PERSON_NAMES).drop(STAMP), _NUMBER)
-    combined = fan_out(combined, _erp_records(locations, _LOCATION_NAMES).drop(STAMP), _NUMBER)
+    customers, person_records = measured(crm_attributes(latest_crm)), _erp_records(persons, _PERSON_NAMES).drop(STAMP)
+    # After the first join, a number is hot if it was on either side.
+    numbers = customers.select(_NUMBER).union(person_records.select(_NUMBER))
+    combined = fan_out(customers, person_records, _NUMBER)
+    combined = fan_out(combined, _erp_records(locations, _LOCATION_NAMES).drop(STAMP), _NUMBER, skew_of=numbers)
     return _settle_gender(combined).select(*_CRM_NAMES.values(), "birthdate", "country", "change_timestamp")
 
 
@@ -151,10 +155,6 @@ def _erp_timeline(persons: DataFrame, locations: DataFrame) -> DataFrame:
     return timeline(states.withColumnsRenamed({"cid": _NUMBER, **_PERSON_NAMES, **_LOCATION_NAMES}), _NUMBER, STAMP)
 
 
-def _with_latest(customers: DataFrame, records: DataFrame) -> DataFrame:
-    return lookup(customers, keep_greatest(records, [_NUMBER], [STAMP]).drop(STAMP), _NUMBER)
-
-
 def _numbers(crm: DataFrame) -> DataFrame:
     return crm.select(F.col("cst_key").alias(_NUMBER))
 

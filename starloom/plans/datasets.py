@@ -84,9 +84,8 @@ class Datasets:
 
     def customers(self, person: bool = False, country: bool = False) -> DataFrame:
         """The current customers; birth date and final gender need ``person``, and the country needs ``country``."""
-        rows = customers.crm_attributes(self.latest_crm())
-        rows = customers.with_person(rows, self.cleaned(PERSONS)) if person else rows
-        return customers.with_country(rows, self.cleaned(LOCATIONS)) if country else rows
+        persons, locations = self.cleaned(PERSONS) if person else None, self.cleaned(LOCATIONS) if country else None
+        return customers.current(self.cleaned(CUSTOMERS), persons, locations)
 
     def customer_history(self) -> DataFrame:
         """The type 2 customer dimension."""

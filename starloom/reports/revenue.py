@@ -15,7 +15,7 @@ from starloom.operators.cubes import cube_with_distinct_count
 from starloom.operators.joins import star_join
 from starloom.operators.ordering import exact_quantile
 from starloom.plans.datasets import open_datasets
-from starloom.plans.facts import by_customer_id, with_current_category, with_current_country
+from starloom.plans.facts import by_customer_id, with_current_country
 from starloom.plans.products import current_categories
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import publish
@@ -60,7 +60,8 @@ def monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_number", month_start("order_date").alias("order_month"))
         .agg(F.sum("sales_amount").alias("revenue"))
     )
-    months = with_current_category(per_product, products).groupBy("category", "order_month")
+    categorised = per_product.join(current_categories(products), "product_number", "left")
+    months = categorised.fillna(UNKNOWN, subset="category").groupBy("category", "order_month")
     by_month = Window.partitionBy("category").orderBy(month_number("order_month"))
 
     def growth(months_back: int) -> Column:
