@@ -64,11 +64,12 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
 def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Unite every two sets in a basket that differ only in their last item."""
     *shared, last, added = items
-    others = occurrences.withColumnsRenamed({last: added, "mask": "other_mask"})
-    keys, is_ascending = ["basket", *shared], F.col(last) < F.col(added)
+    lows, highs = (occurrences.withColumnsRenamed({last: side, "mask": f"{side}_mask"}) for side in ("low", "high"))
+    keys, is_ascending = ["basket", *shared], F.col("low") < F.col("high")
     if "lanes" in occurrences.columns:
-        grown = lane_join(occurrences, others, keys, "lanes", F.xxhash64(last), where=is_ascending)
+        grown = lane_join(lows, highs, keys, "lanes", F.xxhash64("low"), where=is_ascending)
     else:
         # Without lanes the two sides are the same, so they share one shuffle.
-        grown = occurrences.join(others, keys).where(is_ascending)
-    return grown.withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask"))).drop("other_mask")
+        grown = lows.join(highs, keys).where(is_ascending)
+    grown = grown.withColumn("mask", F.col("low_mask").bitwiseAND(F.col("high_mask"))).drop("low_mask", "high_mask")
+    return grown.withColumnsRenamed({"low": last, "high": added})

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import day, moment, month_from_number, month_number, month_start
-from starloom.functions.nulls import not_null
 from starloom.operators.changes import END, START, in_force
 from starloom.plans import customers, products
 from starloom.plans.datasets import open_datasets
@@ -59,20 +58,21 @@ def compare_products(history: DataFrame, old: datetime, new: datetime) -> DataFr
 
 def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per version and attribute that differs from the version before, with how long the old value had held."""
-    as_text = F.map_from_arrays(F.lit(list(attributes)), F.array(*(F.col(name).cast("string") for name in attributes)))
-    values = history.select(key, F.col(START).alias("changed_at"), F.explode(as_text).alias("attribute", "new_value"))
-    in_time = Window.partitionBy(key, "attribute").orderBy("changed_at")
-    # Wrapped in a struct, a null value differs from there being no earlier version.
-    boxed = F.struct("new_value")
-    taken = values.withColumn("is_new", ~F.lag(boxed).over(in_time).eqNullSafe(boxed)).where("is_new")
-    return taken.select(
-        key,
-        "changed_at",
-        "attribute",
-        F.lag("new_value").over(in_time).alias("old_value"),
-        "new_value",
-        F.lag("changed_at").over(in_time).alias("old_since"),
-    ).where(not_null("old_since"))
+    in_time, previous = Window.partitionBy(key).orderBy(START), F.col("previous")
+
+    def change(name: str) -> Column:
+        takes_value = F.when(previous.isNull() | ~previous[name].eqNullSafe(F.col(name)), F.col(START))
+        old_since = F.max(takes_value).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        values = previous[name].cast("string").alias("old_value"), F.col(name).cast("string").alias("new_value")
+        return F.struct(F.lit(name).alias("attribute"), *values, old_since.alias("old_since"))
+
+    return (
+        history.withColumn("previous", F.lag(F.struct(*attributes)).over(in_time))
+        .withColumn("changes", F.array(*map(change, attributes)))
+        .where(previous.isNotNull())
+        .select(key, F.col(START).alias("changed_at"), F.inline("changes"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
 
 
 def monthly_customer_base(history: DataFrame, first_month: date, last_month: date) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from starloom.functions.csv_cells import plainly_fits, typed_cell
 from starloom.functions.nulls import not_null
-from starloom.operators.joins import lookup
 from starloom.sources.archive import open_landed
 from starloom.sources.feeds import FEEDS, Feed
-from starloom.sources.landing import Landed, feed_name, is_record
-from starloom.sources.records import defect, has_header, having_reason, misfit, typed_cells, with_cells
+from starloom.sources.landing import Landed, belongs_to, feed_name, is_record
+from starloom.sources.records import defect, has_header, has_unfit_cell, having_reason, typed_cells, with_cells
 from starloom.storage.schemas import SchemaStore
-from starloom.storage.scratch import materialize
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import Warehouse, publish
 
@@ -31,28 +29,31 @@ _TYPES = {data_type.simpleString(): data_type for data_type in (IntegerType(), L
 
 def route_files(landed: Landed) -> DataFrame:
     """One row per file: the feed that takes it, whether its header is accepted, and how many records it holds."""
-    status = F.when(F.col("feed").isNull(), "ignored").when(_by_feed(has_header), "accepted").otherwise("bad_header")
+    status = F.when(F.col("feed").isNull(), "ignored").when(_is_accepted(), "accepted").otherwise("bad_header")
     lines = landed.describe_files(feed=feed_name()).describe_files(status=status).lines()
     return lines.groupBy("file_path", "feed", "status").agg(F.count_if(is_record()).alias("record_count"))
 
 
 def duplicate_files(landed: Landed) -> DataFrame:
-    """The accepted files that hold the same records, in any order, as a file of their feed with an earlier name.
+    """The accepted files that repeat records of a file with an earlier name; a copy holds nothing else.
 
-    Files are compared by 128 bits of summed record hashes, so no file's content is ever brought together.
+    Files are never compared in pairs. Each record is credited to the first file that has it, and the rest are repeats.
     """
+    file = ["file_path", "feed"]
     records = _accepted_records(landed)
-    hashes = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(20)")).alias(f"hash_{seed}") for seed in (1, 2)]
-    files = materialize(records.groupBy("file_path", "feed").agg(F.count("*").alias("record_count"), *hashes))
-    content = files.columns[1:]
-    compared = lookup(files, files.groupBy(*content).agg(F.min("file_path").alias("copy_of")), content, "inner")
-    return compared.where("file_path != copy_of").select("file_path", "feed", "copy_of", "record_count")
+    copies = records.groupBy("line_text", *file).agg(F.count("*").alias("copies"))
+    firsts = copies.groupBy("line_text", "feed").agg(F.min(F.struct("file_path", "copies")).alias("first"))
+    credited = firsts.select("feed", "first.*").groupBy(*file).agg(F.sum("copies").alias("new_records"))
+    files = records.groupBy(*file).agg(F.count("*").alias("record_count")).join(credited, file, "left")
+    repeated = (F.col("record_count") - F.zeroifnull("new_records")).alias("repeated_records")
+    is_copy = F.col("new_records").isNull().alias("is_copy")
+    return files.select(*file, "record_count", repeated, is_copy).where(F.col("repeated_records") > 0)
 
 
 def malformed_records(landed: Landed) -> DataFrame:
     """The records of accepted files that do not fit their feed's columns, each with the first reason why."""
     records = _accepted_records(landed).where(~_by_feed(partial(plainly_fits, F.col("line_text"))))
-    reason = defect(_by_feed(lambda schema: misfit(schema, typed_cells(schema))))
+    reason = defect(_by_feed(lambda schema: has_unfit_cell(schema, typed_cells(schema))))
     return having_reason(records, reason).select("file_path", "line_no", "feed", "reason", "line_text")
 
 
@@ -107,7 +108,7 @@ def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find exports that landed again under a new name, since ingestion would take their rows twice."""
+    """Find files that repeat all or part of an earlier export, since ingestion would take those rows twice."""
     return duplicate_files(open_landed(spark, data_dir))
 
 
@@ -125,7 +126,11 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def _accepted_records(landed: Landed) -> DataFrame:
-    return landed.describe_files(feed=feed_name()).where_file(_by_feed(has_header)).lines().where(is_record())
+    return landed.describe_files(feed=feed_name()).where_file(_is_accepted()).lines().where(is_record())
+
+
+def _is_accepted() -> Column:
+    return reduce(or_, (belongs_to(feed) & has_header(feed.schema) for feed in FEEDS))
 
 
 def _by_feed(rule: Callable[[StructType], Column]) -> Column:

@@ -33,7 +33,7 @@ def read_by_position(landed: Landed, schema: StructType) -> DataFrame:
     """
     records = with_cells(landed.where_file(has_header(schema)).lines().where(is_record()))
     typed = records.withColumns(dict(zip(schema.names, typed_cells(schema))))
-    is_malformed = defect(misfit(schema, [F.col(name) for name in schema.names])).isNotNull()
+    is_malformed = defect(has_unfit_cell(schema, [F.col(name) for name in schema.names])).isNotNull()
     return typed.select(*schema.names, "file_path", F.when(is_malformed, F.col("line_text")).alias(MALFORMED_LINE))
 
 
@@ -66,22 +66,23 @@ def typed_cells(schema: StructType) -> list[Column]:
     return [typed_cell(F.get("cells", at), column.dataType) for at, column in enumerate(schema)]
 
 
-def defect(of_cells: Column) -> Column:
-    """The first reason why a record cannot be read in full: its quoting, or else the ``misfit`` of its cells."""
-    return F.when(is_well_quoted(F.col("line_text")), of_cells).otherwise("bad_quoting")
-
-
-def misfit(schema: StructType, values: Sequence[Column]) -> Column:
-    """The first reason why the ``cells`` of a record, read as ``values``, do not fit the schema; null if they do."""
-    lost = [
+def has_unfit_cell(schema: StructType, values: Sequence[Column]) -> Column:
+    """Whether reading a record's ``cells`` as the schema's ``values`` lost one that was not empty."""
+    lost = (
         values[at].isNull() & (F.get("cells", at) != "")
         for at, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
-    ]
+    )
+    return reduce(or_, lost, F.lit(False))
+
+
+def defect(is_unfit: Column) -> Column:
+    """The first reason why a record cannot be read in full, or null; ``is_unfit`` is its ``has_unfit_cell``."""
     return (
-        F.when(F.array_size("cells") < len(schema), "too_few_cells")
-        .when(F.array_size("cells") > len(schema), "too_many_cells")
-        .when(reduce(or_, lost, F.lit(False)), "bad_value")
+        F.when(~is_well_quoted(F.col("line_text")), "bad_quoting")
+        .when(F.array_size("cells") < F.array_size("header"), "too_few_cells")
+        .when(F.array_size("cells") > F.array_size("header"), "too_many_cells")
+        .when(is_unfit, "bad_value")
     )
 
 

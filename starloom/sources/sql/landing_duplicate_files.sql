@@ -1,9 +1,10 @@
 -- uses: landed_lines
-SELECT file_path, feed, min(file_path) OVER (PARTITION BY feed, records) AS copy_of, record_count
+SELECT file_path, feed, count(*) AS record_count, count(*) FILTER (first_file < file_path) AS repeated_records,
+       repeated_records = record_count AS is_copy
 FROM (
-    SELECT file_path, feed, count(*) AS record_count, string_agg(line_text, chr(10) ORDER BY line_text) AS records
+    SELECT *, min(file_path) OVER (PARTITION BY feed, line_text) AS first_file
     FROM landed_lines
     WHERE accepted AND is_record
-    GROUP BY ALL
 )
-QUALIFY file_path <> copy_of
+GROUP BY file_path, feed
+HAVING repeated_records > 0

@@ -21,9 +21,9 @@ def test_each_kind_of_broken_history_is_counted(spark):
     assert found.asDict() == {"key_column": "k", "key_count": 6, "version_count": 11, **faults}
 
 
-def test_a_copy_has_the_same_records_as_often_in_any_order(spark, tmp_path):
-    files = {"a": "1,DE 1,DE 2,US", "b": "2,US 1,DE 1,DE", "c": "1,DE 2,US 2,US", "d": "", "e": ""}
+def test_whole_and_partial_copies_of_earlier_files_are_found(spark, tmp_path):
+    files = {"a": "1,DE 1,DE 2,US", "b": "2,US", "c": "1,DE 3,US 3,US", "d": "4,DE", "e": ""}
     for name, records in files.items():
         land(tmp_path, f"erp/{name}_LOC_A101.csv", "cid,cntry", *records.split())
-    copies = landing_duplicate_files(spark, str(tmp_path))
-    assert bag(copies) == bag([("erp/b_LOC_A101.csv", "erp_loc_a101", "erp/a_LOC_A101.csv", 3)])
+    copies = landing_duplicate_files(spark, str(tmp_path)).drop("feed")
+    assert bag(copies) == bag([("erp/b_LOC_A101.csv", 1, 1, True), ("erp/c_LOC_A101.csv", 3, 1, False)])
