@@ -157,6 +157,11 @@ class Table:
         head = self._required_head()
         return self._scan(head, [_commit_name(head.version, head.number)])
 
+    def read_after(self, number: int) -> DataFrame:
+        """Only the rows that were appended after the current version's commit of that number."""
+        head = self._required_head()
+        return self._scan(head, [_commit_name(head.version, later) for later in range(number + 1, head.number + 1)])
+
     def file_pattern(self) -> str:
         """One path or glob for the table's present files, with which any Parquet reader can open it."""
         parts = self._required_head().parts
