@@ -37,4 +37,5 @@ def spell_out(text: Column | str, names: Mapping[str, str]) -> Column:
 
 
 def _look_up(key: Column, table: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+    entries = ", ".join(f"{code!r}, {label!r}" for code, label in table.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)

@@ -48,8 +48,8 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     An aggregate rather than a window, so every task reduces a hot key to one row before the shuffle.
     """
     ranked = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({_listed(ranked)})) AS _winner"))
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns))
 
 
 def current_rows(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -104,24 +104,25 @@ def open_versions(type2: DataFrame) -> DataFrame:
 
 
 def _as_open_periods(states: DataFrame, sequence: str) -> DataFrame:
-    others = [name for name in states.columns if name not in (sequence, START, END)]
-    no_end = F.lit(None).cast(states.schema[sequence].dataType)
-    return states.select(*others, F.col(sequence).alias(START), no_end.alias(END))
+    others = (f"`{name}`" for name in states.columns if name not in (sequence, START, END))
+    no_end = f"CAST(NULL AS {states.schema[sequence].dataType.simpleString()})"
+    return states.selectExpr(*others, f"`{sequence}` AS {START}", f"{no_end} AS {END}")
 
 
 def _join_runs(periods: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Extend every open period to the next one, and fuse the two if they agree in ``tracked``."""
-    in_order = Window.partitionBy(*keys).orderBy(START)
-    values = F.struct(*tracked)
-    values_if_open = F.when(F.col(END).isNull(), values)
-    marked = periods.withColumns(
-        {
-            "_opens_run": ~F.lag(values_if_open).over(in_order).eqNullSafe(values),
-            "_closes_run": F.col(END).isNotNull() | ~F.lead(values).over(in_order).eqNullSafe(values),
-            "_run_end": F.coalesce(END, F.lead(START).over(in_order)),
-        }
+    in_order, values = f"PARTITION BY {_listed(keys)} ORDER BY {START}", f"struct({_listed(tracked)})"
+    marked = periods.selectExpr(
+        "*",
+        f"lag(if({END} IS NULL, {values}, NULL)) OVER ({in_order}) IS DISTINCT FROM {values} AS _opens_run",
+        f"{END} IS NOT NULL OR lead({values}) OVER ({in_order}) IS DISTINCT FROM {values} AS _closes_run",
+        f"coalesce({END}, lead({START}) OVER ({in_order})) AS _run_end",
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_run_start", F.max(F.when(F.col("_opens_run"), F.col(START))).over(so_far))
-    runs = marked.where("_closes_run").withColumns({START: F.col("_run_start"), END: F.col("_run_end")})
-    return runs.select(*periods.columns)
+    run_start = f"max(if(_opens_run, {START}, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS _run_start"
+    bounds = {START: f"_run_start AS {START}", END: f"_run_end AS {END}"}
+    runs = marked.selectExpr("*", run_start).where("_closes_run")
+    return runs.selectExpr(*(bounds.get(name, f"`{name}`") for name in periods.columns))
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

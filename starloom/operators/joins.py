@@ -161,8 +161,7 @@ def _join(
     null_safe: bool = False,
 ) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
-    conditions = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"`{own}` {equals} `{other}`" for own, other in renamed.items()))
+    condition = same_key if where is None else same_key & where
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -49,17 +49,14 @@ def overlay(periods: DataFrame, details: DataFrame, on: str, skew_of: DataFrame
     The details are null before the first of them arrives. ``skew_of`` is as for ``lookup``.
     """
     values = [name for name in details.columns if name not in (on, START, END)]
-    known = F.struct(F.col(START).alias("_from"), F.col(END).alias("_until"), F.struct(*values).alias("_values"))
-    unknown = F.struct(F.lit(None).alias("_from"), F.col(START).alias("_until"), F.lit(None).alias("_values"))
-    details = details.withColumn("_is_first", F.lag(START).over(Window.partitionBy(on).orderBy(START)).isNull())
-    padded = details.select(on, F.inline(F.when(F.col("_is_first"), F.array(unknown, known)).otherwise(F.array(known))))
-
-    overlaps = _before(F.col("_from"), F.col(END)) & _before(F.col(START), F.col("_until"))
+    known = f"struct({START} AS _from, {END} AS _until, _values)"
+    unknown = f"struct(NULL AS _from, {START} AS _until, NULL AS _values)"
+    previous_start = F.lag(START).over(Window.partitionBy(on).orderBy(START))
+    details = details.withColumns({"_previous": previous_start, "_values": F.struct(*values)})
+    padded = details.select(on, F.expr(f"inline(if(_previous IS NULL, array({unknown}, {known}), array({known})))"))
+
+    # A null bound means that there is none.
+    overlaps = F.expr(f"(_from < {END}) IS NOT FALSE AND ({START} < _until) IS NOT FALSE")
     pieces = lookup(periods, padded, on, where=overlaps, skew_of=skew_of)
     pieces = pieces.withColumns({START: F.greatest(START, "_from"), END: F.least(END, "_until")})
     return pieces.select(*periods.columns, "_values.*")
-
-
-def _before(start: Column, end: Column) -> Column:
-    """``start < end``, where null on either side means unbounded."""
-    return F.coalesce(start < end, F.lit(True))

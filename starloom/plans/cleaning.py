@@ -99,8 +99,7 @@ def with_end_dates(products: DataFrame, run_time: datetime) -> DataFrame:
 def _revise(raw: DataFrame, feed: Feed, **rules: Column) -> DataFrame:
     """The feed's columns, each decoded or through its rule if it has one, and the load time as the stamp."""
     rules |= {name: CODED_COLUMNS[name](name) for name in feed.schema.names if name in CODED_COLUMNS}
-    columns = (rules[name].alias(name) if name in rules else name for name in feed.schema.names)
-    return raw.select(*columns, F.col(LOADED_AT).alias(STAMP))
+    return raw.withColumns(rules).selectExpr(*feed.schema.names, f"{LOADED_AT} AS {STAMP}")
 
 
 @dataclass(frozen=True)

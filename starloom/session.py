@@ -30,7 +30,7 @@ _OVERRIDABLE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
-# Key columns outgrow any dictionary. Giving up on theirs early makes writing about a third faster.
+# Key columns outgrow any dictionary. Giving up on theirs early makes writing faster.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 * 1024)}
 
 
