@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
@@ -104,6 +104,20 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return marked.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the smallest ``value`` of each row's ``key``, in one shuffle where aggregating and joining takes two.
+
+    A hot key's minimum is aggregated beforehand, so that its rows can be dealt into lanes.
+    """
+    if (hot := hot_keys(rows, [key])) is None:
+        return rows.withColumn(name, F.min(value).over(Window.partitionBy(key)))
+    hot_rows = _join(rows, F.broadcast(hot), [key], "inner", null_safe=True)
+    hot = hot_rows.groupBy(key, _LANES).agg(F.min(value).alias(name))
+    dealt = _in_one_lane(_with_lanes(rows, hot, [key]), _LANES, _LANE, _input_partition())
+    in_lane = F.min(value).over(Window.partitionBy(key, _LANE))
+    return dealt.select(*rows.columns, F.coalesce(name, in_lane).alias(name))
+
+
 def lane_join(
     left: DataFrame,
     right: DataFrame,

@@ -50,7 +50,7 @@ def restore(archive: DataFrame, landing: Location) -> int:
     Lines are sorted and joined in chunks all over the cluster; the task that owns a file only copies its chunks out
     in order, under a hidden name that it renames at the end.
     """
-    root_uri = landing.uri.replace("s3a://", "s3://", 1)
+    root_uri = landing.arrow_uri
 
     # Nested and free of library imports, so that it reaches the workers by value.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

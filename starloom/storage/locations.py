@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through Hadoop so that the cluster's schemes and credentials apply.
 
-    Only names and small JSON documents pass through here; rows are always read and written by Spark.
+    Only names and small documents pass through here; rows are always read and written by Spark.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_system: JavaObject | None = None):
@@ -51,6 +51,11 @@ class Location:
         """The path as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The URI under which ``pyarrow.fs`` reaches the same place from within a task."""
+        return self.uri.replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
@@ -81,10 +86,14 @@ class Location:
             stream.close()
 
     def write_json(self, document: Any) -> None:
+        """Create this file, which must not exist yet, as a JSON document."""
+        self.write_bytes(json.dumps(document, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(json.dumps(document, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.session import PARQUET_OPTIONS
 from starloom.storage.locations import Location, OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """Create a new folder under ``spark.checkpoint.dir``.
+def lasting_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Create a new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+    return OwnFolder(Location(spark, _shared_root(spark)), f"starloom-{purpose}-{uuid.uuid4().hex}")
+
 
-    It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
-    """
-    folder = OwnFolder(Location(spark, _shared_root(spark)), f"starloom-{purpose}-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A ``lasting_folder`` that is removed at the end of the enclosing ``scratch_scope``, if there is one."""
+    folder = lasting_folder(spark, purpose)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder
@@ -48,12 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when it ends, so that a chain of steps needs disk for only one."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or, where the session names none, a folder in its SQL warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.path.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    return (warehouse / "scratch").path
