@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Kinds of HTML elements.
 BLOCKS = frozenset(
@@ -14,9 +14,8 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_RAW_TEXT = ("script", "style", "textarea", "title")
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 # Start tags that end an open element: what they end, unless one of the second group was opened since.
 _IMPLIED_ENDS = {
@@ -38,6 +37,18 @@ _FURNITURE_WORDS = frozenset(
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag or a declaration. Each may run to the end of the page, so that no input is scanned twice.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+# Eight digits are beyond Unicode already, and thousands are more than Python will convert.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -55,45 +66,52 @@ class Element:
 
 def parse_html(html: str) -> list[Element]:
     """The page's visible elements in page order, beginning with its body. Character references are decoded."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position, (is_end, tag, attributes) = markup.end(), markup.groups("")
+        if is_end:
+            builder.end(tag.lower())
+        elif (tag := tag.lower()) in _RAW_TEXT_ENDS:
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            builder.start(tag, attributes)
+    builder.add_text(html[position:])
     return builder.elements
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("body")]
         # None stands for an open element that is not shown.
         self._open: list[tuple[str, Element | None]] = [("body", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
-            self._close(self._depth_of("p"))
+            self.end("p")
         if tag in _IMPLIED_ENDS:
             ended, scope = (max(map(self._depth_of, tags), default=0) for tags in _IMPLIED_ENDS[tag])
             self._close(ended if ended > scope else 0)
         if tag == "br":
-            self.handle_data(" ")
-        element = self._add(tag, dict(attrs))
-        if tag not in _VOID:
+            self.add_text(" ")
+        element = self._add(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+        if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
             self._depths[tag].append(len(self._open))
             self._open.append((tag, element))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         self._close(self._depth_of(tag))
 
-    def handle_data(self, data: str) -> None:
-        if parent := self._open[-1][1]:
-            parent.children.append(data)
+    def add_text(self, text: str) -> None:
+        if text and (parent := self._open[-1][1]):
+            parent.children.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
 
-    def _add(self, tag: str, attributes: dict[str, str | None]) -> Element | None:
+    def _add(self, tag: str, attributes: dict[str, str]) -> Element | None:
         parent = self._open[-1][1]
-        if not parent or tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+        if not parent or tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return None
         element = Element(tag, len(self.elements), parent, parent.article, attributes.get("class"))
         # Within an article or the main part, a header holds the title.
@@ -101,7 +119,7 @@ class _TreeBuilder(HTMLParser):
         element.is_furniture = tag in _FURNITURE or (tag == "header" and not in_content)
         element.looks_like_furniture = tag == "form"
         if attributes and (tag in BLOCKS or tag == "ins"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             words = {word.lower() for word in _WORD.findall(names)}
             element.looks_like_furniture |= bool(words & _FURNITURE_WORDS) or ("header" in words and not in_content)
         if tag == "article" and not parent.article:

@@ -23,6 +23,7 @@ _CONTAINERS = frozenset("article body center div form main td".split())
 _LISTS = frozenset("div dl ol section table ul".split())
 # A further part of an article has at least this share of the greatest density sum.
 _MIN_PART = 0.3
+_MOST = 1 - _MIN_PART
 # A list with more than this share of its characters in links is a menu.
 _MAX_LINK_SHARE = 0.75
 # Text outside an <article> has to be this much denser to be preferred to it.
@@ -69,6 +70,7 @@ class Page:
             for element in self.elements
         ]
         self._mark_furniture()
+        self._with_paragraphs = {one.parent for one in self.elements if one.tag == "p" and not one.is_furniture}
         self._chars, self._link_chars = self._own_chars.copy(), [0] * len(self.elements)
         self._tags, self._link_tags = [0] * len(self.elements), [0] * len(self.elements)
         for element in self.elements[:0:-1]:
@@ -88,6 +90,7 @@ class Page:
         best = max(candidates, key=lambda one: self.density_sum[one.number] * (_ARTICLE_BONUS if one.article else 1))
         if best.article:
             return {best.article}
+        best = self._unwrapped(best)
         threshold = min(self.density[element.number] for element in _path_to_body(best))
         reached = {None}
         for element in candidates:
@@ -155,15 +158,22 @@ class Page:
         purity = math.log(1 + chars / max(link_chars, 1) * tags / max(link_tags, 1))
         return chars / tags * purity / math.log(math.log(1 + noise + math.e))
 
+    def _unwrapped(self, wrapper: Element) -> Element:
+        """Where one child with paragraphs makes most of a sum, the rest is what merely surrounds a short article."""
+        if wrapper in self._with_paragraphs:
+            return wrapper
+        holders = (child for child in wrapper.children if child in self._with_paragraphs and child.tag in _CONTAINERS)
+        holder = max(holders, key=lambda child: self.density_sum[child.number], default=wrapper)
+        return holder if self.density_sum[holder.number] > _MOST * self.density_sum[wrapper.number] else wrapper
+
     def _containers(self) -> list[Element]:
         """For each element, the one that holds the whole text of which it is a paragraph, list, section or inset."""
-        with_paragraphs = {one.parent for one in self.elements if one.tag == "p" and not one.is_furniture}
         with_title = {element.parent for element in self.elements if element.tag == "h1"}
         containers = self.elements[:1]
         for element in self.elements[1:]:
-            is_inset = element.parent.parent and element.parent in with_paragraphs
+            is_inset = element.parent.parent and element.parent in self._with_paragraphs
             stands_alone = element.tag in _CONTAINERS and not is_inset
-            is_whole = stands_alone or (element in with_title and element in with_paragraphs)
+            is_whole = stands_alone or (element in with_title and element in self._with_paragraphs)
             containers.append(element if is_whole else containers[element.parent.number])
         return containers
 
