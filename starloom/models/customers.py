@@ -16,8 +16,7 @@ from starloom.plans.datasets import open_datasets
 from starloom.reports.customers import REPORT_DATE, rfm_measures
 from starloom.storage.scratch import materialize
 
-# Older orders are all equally long ago, which also keeps placeholder dates from dominating the fit.
-_MEMORY_DAYS = 4 * 365
+MEMORY_DAYS = 4 * 365
 
 
 def customer_segments(
@@ -28,10 +27,14 @@ def customer_segments(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), horizon_days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 7, 1),
+    horizon_days: int = 90,
+    memory_days: int = MEMORY_DAYS,
 ) -> DataFrame:
     """Give each buyer's probability of ordering within ``horizon_days`` of the cutoff, and whether they did."""
-    return repeat_probabilities(open_datasets(spark, data_dir).sales(), cutoff, horizon_days)
+    return repeat_probabilities(open_datasets(spark, data_dir).sales(), cutoff, horizon_days, memory_days)
 
 
 def with_segments(measures: DataFrame, segments: int) -> DataFrame:
@@ -40,15 +43,18 @@ def with_segments(measures: DataFrame, segments: int) -> DataFrame:
     return measures.withColumn("segment", kmeans(measures, standardised(measures, logarithms), segments))
 
 
-def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def repeat_probabilities(
+    sales: DataFrame, cutoff: date, horizon_days: int, memory_days: int = MEMORY_DAYS
+) -> DataFrame:
     """One row per customer who ordered before the cutoff.
 
-    The model learns from the same question asked one horizon earlier, whose answer is known at the cutoff.
+    The model learns from the same question asked one horizon earlier, whose answer is known at the cutoff. Orders
+    older than ``memory_days`` all count as that old, which keeps placeholder dates from dominating the fit.
     """
     order_days = sales.select("customer_id", "order_date").where(not_null("customer_id", "order_date")).distinct()
     customers = order_days.groupBy("customer_id").agg(
-        _standing(cutoff - timedelta(horizon_days), horizon_days).alias("earlier"),
-        _standing(cutoff, horizon_days).alias("present"),
+        _standing(cutoff - timedelta(horizon_days), horizon_days, memory_days).alias("earlier"),
+        _standing(cutoff, horizon_days, memory_days).alias("present"),
     )
     customers = materialize(customers.where(not_null("present")))
     probability = _fit_logistic(customers.where(not_null("earlier")).select("earlier.*"), "bought_again")
@@ -56,10 +62,10 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> D
     return present.select("customer_id", "bought_again", probability.alias("probability"))
 
 
-def _standing(at: date, horizon_days: int) -> Column:
+def _standing(at: date, horizon_days: int, memory_days: int) -> Column:
     """Aggregate order days to features from before ``at`` and the outcome after; null if not yet a buyer."""
     days_ago = F.datediff(day(at), "order_date")
-    remembered = F.when(days_ago > 0, F.least(days_ago, F.lit(_MEMORY_DAYS)))
+    remembered = F.when(days_ago > 0, F.least(days_ago, F.lit(memory_days)))
     standing = F.struct(
         (F.min(remembered) / 365).alias("years_idle"),
         F.log1p(F.min(remembered)).alias("log_days_idle"),

@@ -8,6 +8,7 @@ ranks all the products that no rule speaks for.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,23 +22,44 @@ from starloom.storage.scratch import materialize
 
 # Confidences are whole millionths, so their sums do not depend on the order of adding.
 _CERTAIN = 1_000_000
-# Weaker rules are noise. Confidences add up to one, so this also leaves a product at most fifty rules.
-_MIN_CONFIDENCE = _CERTAIN // 50
-# A link that only one customer made may be chance.
-_MIN_LINKS = 2
-# The purchases of a catch-all account are handled in slices of about this many.
 _SLICE = 1024
 
 
+@dataclass(frozen=True)
+class RuleModel:
+    """Which rules the model has.
+
+    Each product keeps the rules to its ``neighbours`` most strongly linked products, as in any item-to-item
+    recommender; that alone fixes how many candidates a purchase brings. A rule needs ``min_links`` links, since one
+    that a single customer made may be chance, and at least ``min_confidence``.
+    """
+
+    neighbours: int = 10
+    min_links: int = 2
+    min_confidence: float = 0.0
+
+
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), list_length: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 7, 1),
+    list_length: int = 10,
+    neighbours: int = RuleModel.neighbours,
+    min_links: int = RuleModel.min_links,
+    min_confidence: float = RuleModel.min_confidence,
 ) -> DataFrame:
     """Recommend new products to everyone who bought before the cutoff, and mark those they went on to buy."""
-    return recommend(open_datasets(spark, data_dir).sales(), cutoff, list_length)
+    model = RuleModel(neighbours, min_links, min_confidence)
+    return recommend(open_datasets(spark, data_dir).sales(), cutoff, list_length, model)
+
 
+def recommend(
+    sales: DataFrame, cutoff: date, list_length: int, model: RuleModel = RuleModel(), slice_size: int = _SLICE
+) -> DataFrame:
+    """Up to ``list_length`` rows per customer, best first; fewer only if they have nearly every product.
 
-def recommend(sales: DataFrame, cutoff: date, list_length: int) -> DataFrame:
-    """Up to ``list_length`` rows per customer, best first; fewer only if they have nearly every product."""
+    A catch-all account is handled in slices of about ``slice_size`` purchases, which has no effect on the result.
+    """
     purchases = materialize(
         sales.where(not_null("customer_id", "product_number", "order_date"))
         .groupBy("customer_id", "product_number")
@@ -48,9 +70,10 @@ def recommend(sales: DataFrame, cutoff: date, list_length: int) -> DataFrame:
     owned = materialize(lookup(purchases.where(is_history), catalogue, "product_number").drop("product_number"))
     holdings = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
 
-    wanted = lookup(owned, _rules(owned, holdings), "item", "inner").select("customer_id", "wanted", "confidence")
+    rules = _rules(purchase_steps(owned, slice_size), model)
+    wanted = lookup(owned, rules, "item", "inner").select("customer_id", "wanted", "confidence")
     candidates = (
-        _most_popular(holdings, list_length)
+        _most_popular(holdings, list_length, slice_size)
         .withColumn("score", F.lit(0))
         .union(wanted)
         .unionByName(owned.select("customer_id", "item", F.lit(True).alias("is_owned")), allowMissingColumns=True)
@@ -67,6 +90,24 @@ def recommend(sales: DataFrame, cutoff: date, list_length: int) -> DataFrame:
     )
 
 
+def purchase_steps(owned: DataFrame, slice_size: int = _SLICE) -> DataFrame:
+    """Each ``item`` of a customer but their first, with the ``previous`` one; a hash orders those of one day.
+
+    A day with many purchases is cut into ranges of that hash. Neighbours are found within each slice, and then between
+    the last item of a slice and the first of the next.
+    """
+    day = ["customer_id", "first_bought"]
+    busy_days = measured(owned.groupBy(*day).count().where(F.col("count") > slice_size))
+    shuffled = F.xxhash64("customer_id", "item")
+    part = F.floor(shuffled / 2.0**64 * F.ceil(F.col("count") / slice_size))
+    sliced = lookup(owned, busy_days, day).select(*day, part.alias("part"), F.struct(shuffled, "item").alias("place"))
+
+    within = sliced.select("place.item", F.lag("place.item").over(Window.partitionBy(*day, "part").orderBy("place")))
+    ends = sliced.groupBy(*day, "part").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    in_order = Window.partitionBy("customer_id").orderBy("first_bought", "part")
+    return within.union(ends.select("first.item", F.lag("last.item").over(in_order))).toDF("item", "previous").dropna()
+
+
 def _by_popularity(purchases: DataFrame) -> DataFrame:
     """Number the products as ``item`` from 0, the one with the most buyers first."""
     buyers = purchases.groupBy("product_number").count()
@@ -74,23 +115,20 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
     return materialize(numbered.drop("count"))
 
 
-def _rules(owned: DataFrame, holdings: DataFrame) -> DataFrame:
-    sliced = lookup(owned, measured(holdings.where(F.col("products") > _SLICE)), "customer_id")
-    shuffled = F.xxhash64("customer_id", "item")
-    part = F.pmod(shuffled, F.ceil(F.col("products") / _SLICE))
-    previous = F.lag("item").over(Window.partitionBy("customer_id", part).orderBy("first_bought", shuffled, "item"))
-    steps = sliced.select("item", previous.alias("wanted")).dropna()
-    both_ways = steps.select(F.stack(F.lit(2), "item", "wanted", "wanted", "item").alias("item", "wanted"))
+def _rules(steps: DataFrame, model: RuleModel) -> DataFrame:
+    both_ways = steps.select(F.stack(F.lit(2), "item", "previous", "previous", "item").alias("item", "wanted"))
     links = materialize(both_ways.groupBy("item", "wanted").count())
     all_links = measured(links.groupBy("item").agg(F.sum("count").alias("all_links")))
-    weighed = lookup(links.where(F.col("count") >= _MIN_LINKS), all_links, "item")
+    strength = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "wanted"))
+    strongest = links.where(F.col("count") >= model.min_links).withColumn("strength", strength)
+    weighed = lookup(strongest.where(F.col("strength") <= model.neighbours), all_links, "item")
     rules = weighed.select("item", "wanted", F.expr(f"count * {_CERTAIN} div all_links").alias("confidence"))
-    return measured(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
+    return measured(rules.where(F.col("confidence") >= model.min_confidence * _CERTAIN))
 
 
-def _most_popular(holdings: DataFrame, list_length: int) -> DataFrame:
+def _most_popular(holdings: DataFrame, list_length: int, slice_size: int) -> DataFrame:
     """For each customer, enough of the first items to fill a list even if all their own are among them."""
     last = F.col("products") + list_length - 1
-    slices = holdings.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_SLICE))))
-    items = F.sequence("start", F.least(last, F.col("start") + _SLICE - 1))
+    slices = holdings.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(slice_size))))
+    items = F.sequence("start", F.col("start") + F.least(last - F.col("start"), F.lit(slice_size - 1)))
     return slices.repartition("customer_id", "start").select("customer_id", F.explode(items).alias("item"))

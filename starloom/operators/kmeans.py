@@ -52,9 +52,9 @@ def kmeans(rows: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
         else:
             would_move = F.col("cluster") != F.lit([cluster.cluster for cluster in clusters])[_nearest(point, means)]
             if assigned.agg(F.sum(would_move.cast("int")) / F.count("*")).first()[0] <= _SETTLED:
-                break
+                return _nearest(coordinates, centres)
         centres = means
-    return _nearest(coordinates, centres)
+    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

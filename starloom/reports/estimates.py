@@ -14,8 +14,8 @@ from starloom.plans.datasets import open_datasets
 from starloom.plans.facts import with_current_category
 from starloom.sources.feeds import SALES
 
-# 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
-_REGISTER_BITS = 14
+# Of a distinct count; a sketch this precise takes 13 KB.
+_STANDARD_ERROR = 0.01
 # A quantile's rank is off by at most one over this, as a share of the rows.
 _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -38,16 +38,13 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, one_in: int = 100)
 
 
 def distinct_buyers(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per category and period. Sales are sketched once, by month; longer periods are unions of those."""
+    """One row per category and period. The estimate depends only on the set of buyers, not on order or repeats."""
     lines = with_current_category(sales.where(not_null("customer_id", "order_date")), products)
-    months = lines.groupBy("category", month_start("order_date").alias("month")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("sketch")
-    )
-    first_day = F.col("month").cast("string")
-    periods = F.array(first_day.substr(1, len("yyyy-MM")), first_day.substr(1, len("yyyy")), F.lit("all"))
-    by_period = months.withColumn("period", F.explode(periods)).groupBy("category", "period")
+    day = F.col("order_date").cast("string")
+    periods = F.array(day.substr(1, len("yyyy-MM")), day.substr(1, len("yyyy")), F.lit("all"))
+    by_period = lines.withColumn("period", F.explode(periods)).groupBy("category", "period")
     return by_period.agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")
+        F.count("*").alias("row_count"), F.approx_count_distinct("customer_id", _STANDARD_ERROR).alias("buyers")
     )
 
 

@@ -3,8 +3,14 @@
 import pytest
 
 from starloom.definitions import definition
-from starloom.reports.estimates import approx_distinct_buyers, approx_dominant_keys, approx_order_value_quantiles
-from tests.support import database
+from starloom.plans.datasets import open_datasets
+from starloom.reports.estimates import (
+    approx_distinct_buyers,
+    approx_dominant_keys,
+    approx_order_value_quantiles,
+    distinct_buyers,
+)
+from tests.support import bag, database
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -24,6 +30,13 @@ def test_distinct_buyers_are_within_five_percent(spark, data_dir):
         assert buyers == pytest.approx(exact_buyers, rel=0.05, abs=2)
 
 
+def test_repeated_and_reordered_rows_leave_the_estimate_as_it_is(spark, small_dir):
+    products = open_datasets(spark, small_dir).products(category=True)
+    sales = spark.range(60_000).selectExpr("id AS customer_id", "'P' AS product_number", "DATE '2024-01-01' + int(id % 70) AS order_date")
+    repeated = sales.where("customer_id % 3 = 1").union(sales).repartition(5)
+    assert bag(distinct_buyers(repeated, products)) == bag(distinct_buyers(sales.coalesce(1), products))
+
+
 def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, data_dir):
     orders = f"""SELECT date_trunc('month', min(order_date))::DATE AS order_month,
         sum(coalesce(sales_amount, 0)) AS amount

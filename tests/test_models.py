@@ -7,13 +7,14 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.definitions import definition
 from starloom.models.customers import customer_segments, repeat_probabilities, repeat_purchase_model
 from starloom.models.demand import category_demand_forecast, forecast_demand
 from starloom.models.product_lines import predict_lines, product_line_imputation
-from starloom.models.recommendations import product_recommendations, recommend
+from starloom.models.recommendations import product_recommendations, purchase_steps, recommend
 from starloom.plans.datasets import open_datasets
 from tests.support import bag, database
 
@@ -124,6 +125,19 @@ def test_recommendations_beat_best_sellers_and_are_blind_to_the_future(spark, me
     assert bag(blind.drop("bought_later")) == bag(lists.drop("bought_later"))
 
 
+def test_slices_do_not_change_the_recommendations(spark, small_dir):
+    sales = open_datasets(spark, small_dir).sales()
+    tiny, usual, unlimited = (bag(recommend(sales, CUTOFF, 10, slice_size=size)) for size in (4, 1024, 2**62))
+    assert tiny == usual == unlimited
+
+
+def test_sliced_purchase_steps_equal_a_plain_lag(large):
+    day = F.lit(CUTOFF) + (F.col("id") % 7 % 4).cast("int")
+    owned = large.range(900).select(F.expr("if(id < 600, 0, id % 50)"), day, "id").toDF("customer_id", "first_bought", "item")
+    in_order = Window.partitionBy("customer_id").orderBy("first_bought", F.xxhash64("customer_id", "item"))
+    assert bag(purchase_steps(owned, slice_size=4)) == bag(owned.select("item", F.lag("item").over(in_order)).dropna())
+
+
 def test_lists_hold_only_new_products_and_are_short_only_when_those_run_out(large, odd_dir):
     before, later = purchases(odd_dir)
     catalogue, lists = set().union(*before.values()), defaultdict(list)
