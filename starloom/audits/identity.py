@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
+from starloom.functions.text import UNKNOWN
 from starloom.operators.components import connected_components
 from starloom.operators.joins import fan_out, lookup, measured, measured_all
 from starloom.operators.similarity import similar_pairs
@@ -16,8 +17,10 @@ from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import publish
 
 IDENTITY_CLUSTERS = TableSpec("silver.customer_identity_clusters", "The group of linked ids that each id belongs to.")
+GOLDEN_RECORDS = TableSpec("gold.master_customers", "One customer per group of linked ids, with their newest values.")
 
 _NAME = ("first", "last")
+_MERGED = ("customer_number", "first_name", "last_name", "marital_status", "gender", "birthdate", "country")
 # A number with more names and more birth dates than this is a catch-all, whose combinations are too many to list.
 _CATCH_ALL_ABOVE = 16
 
@@ -33,6 +36,26 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, warehouse_dir
     return publish(identity_clusters(data.cleaned(CUSTOMERS), data.cleaned(PERSONS)), IDENTITY_CLUSTERS, warehouse_dir)
 
 
+def customer_golden_record(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish one master customer for the accounts of each person, with the newest known value of every attribute."""
+    data = open_datasets(spark, data_dir)
+    clusters = identity_clusters(data.cleaned(CUSTOMERS), data.cleaned(PERSONS))
+    return publish(golden_records(data.customers(person=True, country=True), clusters), GOLDEN_RECORDS, warehouse_dir)
+
+
+def golden_records(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per cluster that has an account. A value is known unless it is null, empty or ``n/a``."""
+    age = F.struct("create_date", "customer_key")
+
+    def newest_known(name: str) -> Column:
+        return F.max_by(name, F.when(~F.col(name).cast("string").isin("", UNKNOWN), age)).alias(name)
+
+    accounts = customers.join(clusters.withColumnRenamed("cst_id", "customer_key"), "customer_key")
+    return accounts.groupBy("cluster_id").agg(
+        F.max(age)["customer_key"].alias("master_key"), F.count("*").alias("account_count"), *map(newest_known, _MERGED)
+    )
+
+
 def near_duplicates(customers: DataFrame) -> DataFrame:
     """One row per pair of current customers. Names are compared in lower case and otherwise as they are."""
     is_described = F.col("birthdate").isNotNull() & (F.col("first_name") != "") & (F.col("last_name") != "")

@@ -7,7 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from starloom.audits.identity import customer_identity_clusters, customer_near_duplicates, identity_clusters
+from starloom.audits.identity import (
+    customer_golden_record,
+    customer_identity_clusters,
+    customer_near_duplicates,
+    identity_clusters,
+)
 from starloom.definitions import definition
 from tests.brute_force import edit_distance, smallest_reachable
 from tests.support import bag, database, frame
@@ -52,6 +57,22 @@ def test_clusters_hold_every_id_that_a_chain_of_links_reaches(inputs):
     assert bag(customer_identity_clusters(*inputs)) == expected_clusters(crm, persons)
 
 
+def test_a_master_customer_has_the_newest_known_value_of_each_attribute(inputs):
+    connection, accounts = database(inputs[1]), defaultdict(list)
+    crm, persons, customers = (
+        connection.sql(definition(name)).fetchall() for name in ("clean_crm_cust", "clean_erp_cust", "dim_customers")
+    )
+    cluster_of = {key: root for key, root, _ in expected_clusters(crm, persons)}
+    for account in sorted(customers, key=lambda account: (account[-1], account[0]), reverse=True):
+        accounts[cluster_of[account[0]]].append(account[:-1])
+
+    def merged(cluster, rows):
+        key, *values = (next((value for value in column if value not in (None, "", "n/a")), None) for column in zip(*rows))
+        return cluster, key, len(rows), *values
+
+    assert bag(customer_golden_record(*inputs)) == bag(merged(*cluster) for cluster in accounts.items())
+
+
 def test_numbers_with_many_names_and_many_birth_dates_link_exactly_like_others(session):
     chance = random.Random(0)
     # The first two catch-all numbers share birth dates; the third shares only names with them.
