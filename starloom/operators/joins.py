@@ -49,16 +49,18 @@ def lookup(
     """Join ``facts``, where a key may be hot, to a ``dimension`` that has few rows per key.
 
     ``on`` names the key columns of both sides; their other columns must differ in name, so that the further condition
-    ``where`` can use them. ``skew_of`` is a frame with the same keys as ``facts`` that is cheaper to sample. Pass a
-    dimension that is itself a join through ``measured`` first, since Spark overestimates those by far.
+    ``where`` can use them. ``skew_of`` is a frame with some or all of the keys of ``facts`` that is cheaper to sample.
+    Pass a dimension that is itself a join through ``measured`` first, since Spark overestimates those by far.
     """
     keys = [on] if isinstance(on, str) else list(on)
     size, threshold = estimated_bytes(dimension), broadcast_threshold(dimension.sparkSession)
     if size <= threshold:
         return _join(facts, F.broadcast(dimension), keys, how, where)
-    if (hot := hot_keys(facts if skew_of is None else skew_of, keys)) is not None:
-        facts = _in_one_lane(_with_lanes(facts, hot, keys), _LANES, _LANE, _input_partition()).drop(_LANES)
-        dimension = _in_every_lane(_with_lanes(dimension, hot, keys), _LANES, _LANE).drop(_LANES)
+    sampled = facts if skew_of is None else skew_of
+    sampled_keys = [key for key in keys if key in sampled.columns]
+    if (hot := hot_keys(sampled, sampled_keys)) is not None:
+        facts = _in_one_lane(_with_lanes(facts, hot, sampled_keys), _LANES, _LANE, _input_partition()).drop(_LANES)
+        dimension = _in_every_lane(_with_lanes(dimension, hot, sampled_keys), _LANES, _LANE).drop(_LANES)
         keys = [*keys, _LANE]
     # While a partition's share of the dimension is no more than could be broadcast, the facts need not be sorted.
     if size <= threshold * shuffle_partitions(dimension.sparkSession):

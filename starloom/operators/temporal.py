@@ -29,34 +29,44 @@ def as_of_join(
     The busiest keys tend to have the longest timelines too. Those are cut into pages; a fact first finds its page in
     a short index and is then compared with that page only, instead of with every period of its key.
     """
-    position = F.row_number().over(Window.partitionBy(on).orderBy(START)) - 1
-    numbered = measured(periods.withColumn("_position", position))
-    turns_page = (F.col("_position") > 0) & (F.col("_position") % _PERIODS_PER_PAGE == 0)
-    index = measured(numbered.where(turns_page).groupBy(on).agg(F.collect_list(START).alias("_page_starts")))
-    pages = numbered.withColumn("_page", F.floor(F.col("_position") / _PERIODS_PER_PAGE).cast("int")).drop("_position")
-
-    def paged(rows: DataFrame) -> DataFrame:
-        page = F.coalesce(F.array_size(F.filter("_page_starts", lambda start: start <= at)), F.lit(0))
-        return lookup(rows, index, on, skew_of=skew_of).withColumn("_page", page).drop("_page_starts")
-
-    sampled = None if skew_of is None or fits_broadcast(pages) else paged(skew_of)
-    return lookup(paged(facts), pages, [on, "_page"], where=in_force(at), skew_of=sampled).drop("_page")
+    index, pages = _paged(periods, on)
+    paged = lookup(facts, index, on, skew_of=skew_of).withColumn("_page", _page_of(at)).drop("_page_starts")
+    return lookup(paged, pages, [on, "_page"], where=in_force(at), skew_of=skew_of).drop("_page")
 
 
 def overlay(periods: DataFrame, details: DataFrame, on: str, skew_of: DataFrame | None = None) -> DataFrame:
     """Split ``periods`` wherever the timeline ``details`` changes, and attach the details valid in each piece.
 
-    The details are null before the first of them arrives. ``skew_of`` is as for ``lookup``.
+    The details are null before the first of them arrives. A period is compared only with the pages of the timeline that
+    it spans. ``skew_of`` is as for ``lookup``.
     """
     values = [name for name in details.columns if name not in (on, START, END)]
     known = f"struct({START} AS _from, {END} AS _until, _values)"
     unknown = f"struct(NULL AS _from, {START} AS _until, NULL AS _values)"
-    previous_start = F.lag(START).over(Window.partitionBy(on).orderBy(START))
-    details = details.withColumns({"_previous": previous_start, "_values": F.struct(*values)})
-    padded = details.select(on, F.expr(f"inline(if(_previous IS NULL, array({unknown}, {known}), array({known})))"))
+    is_first = F.row_number().over(Window.partitionBy(on).orderBy(START)) == 1
+    index, pages = _paged(details.select(on, START, END, F.struct(*values).alias("_values"), is_first.alias("_first")), on)
+    padded = pages.select(on, "_page", F.expr(f"inline(if(_first, array({unknown}, {known}), array({known})))"))
 
+    spanned = F.sequence(_page_of(F.col(START)), _page_of(F.coalesce(END, F.array_max("_page_starts"))))
+    paged = lookup(periods, index, on, skew_of=skew_of).withColumn("_page", F.explode(spanned)).drop("_page_starts")
     # A null bound means that there is none.
     overlaps = F.expr(f"(_from < {END}) IS NOT FALSE AND ({START} < _until) IS NOT FALSE")
-    pieces = lookup(periods, padded, on, where=overlaps, skew_of=skew_of)
+    pieces = lookup(paged, padded, [on, "_page"], where=overlaps, skew_of=skew_of)
+    # A period that ends just where a page starts meets nothing on it.
+    pieces = pieces.where("_page = 0 OR _from IS NOT NULL")
     pieces = pieces.withColumns({START: F.greatest(START, "_from"), END: F.least(END, "_until")})
     return pieces.select(*periods.columns, "_values.*")
+
+
+def _paged(periods: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """An index with the ``_page_starts`` of the keys that have several pages, and the periods with their ``_page``."""
+    position = F.row_number().over(Window.partitionBy(on).orderBy(START)) - 1
+    numbered = measured(periods.withColumn("_position", position))
+    turns_page = (F.col("_position") > 0) & (F.col("_position") % _PERIODS_PER_PAGE == 0)
+    index = measured(numbered.where(turns_page).groupBy(on).agg(F.collect_list(START).alias("_page_starts")))
+    page = F.floor(F.col("_position") / _PERIODS_PER_PAGE).cast("int")
+    return index, numbered.withColumn("_page", page).drop("_position")
+
+
+def _page_of(at: Column) -> Column:
+    return F.coalesce(F.array_size(F.filter("_page_starts", lambda start: start <= at)), F.lit(0))

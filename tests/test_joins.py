@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fan_out, lookup, unseen
-from starloom.operators.temporal import as_of_join, timeline
+from starloom.operators.changes import END, START
+from starloom.operators.joins import fan_out, lookup, unseen, with_group_minimum
+from starloom.operators.temporal import as_of_join, overlay, timeline
 from tests.support import bag, frame
 
 FACTS = [(key, at % 5) for at, key in enumerate([1, 1, 1, None, 2, 3, 404] * 300)]
@@ -66,3 +67,24 @@ def test_as_of_join_finds_the_period_in_force_on_long_and_short_timelines(sessio
 
     joined = as_of_join(frame(session, facts, "k int, at int"), timeline(states, "k", "t"), "k", F.col("at"))
     assert bag(joined.select("k", "at", "v")) == bag((key, at, value(key, at)) for key, at in facts)
+
+
+def test_overlay_cuts_periods_at_every_change_across_pages(session):
+    starts = {1: list(range(10, 210, 2)), 2: [50]}
+    details = frame(session, [(key, start, -start) for key in starts for start in starts[key]], "k int, t int, v int")
+    bounds = [0, 10, 11, 73, 74, 75, 138, 208, 300]
+    periods = [(key, a, b) for key in (1, 2, 3, None) for a in bounds for b in (*bounds, None) if b is None or a < b]
+
+    def pieces(key, start, end):
+        cuts = [start, *(at for at in starts.get(key, []) if start < at and (end is None or at < end)), end]
+        for left, right in zip(cuts, cuts[1:]):
+            yield key, left, right, min((-at for at in starts.get(key, []) if at <= left), default=None)
+
+    found = overlay(frame(session, periods, f"k int, {START} int, {END} int"), timeline(details, "k", "t"), "k")
+    assert bag(found) == bag(piece for period in periods for piece in pieces(*period))
+
+
+def test_a_group_minimum_reaches_every_lane_of_a_hot_key(large):
+    rows = large.range(0, 30_000, 1, 16).select(F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 6 END AS k"), "id")
+    expected = rows.withColumn("least", F.expr("min(id) OVER (PARTITION BY k)"))
+    assert bag(with_group_minimum(rows, "k", "id", "least")) == bag(expected)
