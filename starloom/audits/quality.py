@@ -35,7 +35,8 @@ def expectation_report(
     counts = reduce(DataFrame.union, (count_outcomes(data.cleaned(feed), CLEANINGS[feed].silver) for feed in FEEDS))
     of_this_run = F.col("run_time") == moment(run_time)
     table = Warehouse(spark, warehouse_dir).table(EXPECTATION_COUNTS)
-    table.replace_where(of_this_run, counts.withColumn("run_time", moment(run_time)))
+    counts = counts.withColumn("run_time", moment(run_time))
+    table.replace(table.read().where(~of_this_run).union(counts) if table.head() else counts)
     return table.read().where(of_this_run).drop("run_time")
 
 

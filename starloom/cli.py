@@ -30,6 +30,7 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "*"},
+    Sequence[date]: {"nargs": "*", "type": date.fromisoformat},
 }
 
 
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take newly landed files into the warehouse and republish the star schema."""
     landing, warehouse = Location(spark, options.landing), Warehouse(spark, options.warehouse)
-    refresh.load(landing, warehouse, options.run_time, options.infer_types)
+    refresh.load(landing, warehouse, options.run_time, options.infer_types, options.recover_files)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -50,6 +51,17 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.rebuild(open_datasets(spark, options.history), Warehouse(spark, options.warehouse), options.run_time)
 
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build one dataset from the stored ones before it, or a bronze one from landed files."""
+    landing = Location(spark, options.landing) if options.landing else None
+    refresh.build(catalog.dataset(options.dataset), Warehouse(spark, options.warehouse), options.run_time, landing)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the loads of some days back out of the warehouse."""
+    refresh.withdraw(options.days, Warehouse(spark, options.warehouse), options.run_time)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load files as they land, until stopped."""
     landing, warehouse = Location(spark, options.landing), Warehouse(spark, options.warehouse)
@@ -57,17 +69,16 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show each dataset's size, the latest expectation counts, and the folders of old versions that can be removed."""
+    """Show each dataset's size, the latest expectation counts, and the superseded folders that can be removed."""
     warehouse = Warehouse(spark, options.warehouse)
     runs.inventory(warehouse).orderBy("layer", "dataset").show(len(catalog.DATASETS), truncate=False)
     runs.recorded_checks(warehouse).orderBy("run_time", ascending=False).show(truncate=False)
-    for spec in catalog.DATASETS:
-        for folder in warehouse.table(spec).unused_versions():
-            print(f"unused: {folder.path}")
+    for folder in runs.unused_folders(warehouse):
+        print(f"unused: {folder.path}")
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Enter the datasets in the session's catalog, so that SQL can name them."""
+    """Enter the datasets in the session's catalog, under names that follow every later load."""
     Warehouse(spark, options.warehouse).register(catalog.DATASETS)
 
 
@@ -91,8 +102,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = add("load", _load, "landing", "warehouse")
-    load.add_argument("--infer-types", action="store_true", help="on a first load, take bronze types from the files")
-    for stamping in (load, add("rebuild", _rebuild, "history", "warehouse")):
+    load.add_argument("--infer-types", action="store_true", help="on a first load, widen bronze types to fit the files")
+    load.add_argument("--recover-files", action="store_true", help="also take the files set aside, by column names")
+    build = add("build", _build, "warehouse")
+    build.add_argument("dataset", choices=[spec.name for spec in catalog.DATASETS], metavar="dataset")
+    build.add_argument("--landing", help="the landing folder, for a bronze dataset")
+    withdraw = add("withdraw", _withdraw, "warehouse")
+    withdraw.add_argument("days", nargs="+", **_OPTION_KINDS[date], help="the days of the loads, in UTC")
+    for stamping in (load, build, withdraw, add("rebuild", _rebuild, "history", "warehouse")):
         stamping.add_argument("--run-time", **_OPTION_KINDS[datetime], default=utc_now(), help="UTC; by default, now")
     watch = add("watch", _watch, "landing", "warehouse")
     watch.add_argument("--interval", default="1 minute", help="how often to look for new files")

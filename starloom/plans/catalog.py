@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from starloom.functions.expectations import Expectation
-from starloom.sources.feeds import FEEDS
+from starloom.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, LOCATIONS, PERSONS, PRODUCTS, SALES
 from starloom.storage.tables import TableSpec
 
 CUSTOMER_CHANGES = TableSpec(
@@ -46,25 +46,41 @@ UNIFIED_PRODUCTS = TableSpec("silver.product_unified_stage", "Each product versi
 CUSTOMER_HISTORY = TableSpec("silver.dim_customers_scd2", "Every version of each customer (type 2).")
 PRODUCT_HISTORY = TableSpec("silver.dim_products_scd2", "Every version of each product key (type 2).")
 
-FACT_SALES = TableSpec("gold.fact_sales", "Order lines, once per matching customer version and product version.")
-DIM_CUSTOMERS = TableSpec("gold.dim_customers", "The open version of each customer.")
-DIM_PRODUCTS = TableSpec("gold.dim_products", "The open version of each product key.")
-
-# In dependency order.
-DATASETS = (
-    *(feed.bronze for feed in FEEDS),
-    CUSTOMER_CHANGES,
-    PRODUCT_VERSIONS,
-    SALES_LINES,
-    LOCATION_RECORDS,
-    PERSON_RECORDS,
-    CATEGORY_RECORDS,
-    LATEST_CUSTOMERS,
-    UNIFIED_CUSTOMERS,
-    UNIFIED_PRODUCTS,
-    CUSTOMER_HISTORY,
-    PRODUCT_HISTORY,
-    FACT_SALES,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
+# Lines that wait for a key are kept apart, so that a late customer or product rewrites no other line.
+FACT_SALES = TableSpec(
+    "gold.fact_sales",
+    "Order lines, once per matching customer version and product version.",
+    bucket_by=("customer_key",),
+    apart="customer_key IS NULL OR product_key IS NULL",
+    sort_by=("order_date",),
 )
+DIM_CUSTOMERS = TableSpec("gold.dim_customers", "The open version of each customer.", bucket_by=("customer_key",))
+DIM_PRODUCTS = TableSpec("gold.dim_products", "The open version of each product key.", bucket_by=("product_key",))
+
+# What each dataset is built from, in dependency order. Product history needs the load times that only bronze keeps.
+INPUTS = {
+    **{feed.bronze: () for feed in FEEDS},
+    CUSTOMER_CHANGES: (CUSTOMERS.bronze,),
+    PRODUCT_VERSIONS: (PRODUCTS.bronze,),
+    SALES_LINES: (SALES.bronze,),
+    LOCATION_RECORDS: (LOCATIONS.bronze,),
+    PERSON_RECORDS: (PERSONS.bronze,),
+    CATEGORY_RECORDS: (CATEGORIES.bronze,),
+    LATEST_CUSTOMERS: (CUSTOMER_CHANGES,),
+    UNIFIED_CUSTOMERS: (LATEST_CUSTOMERS, PERSON_RECORDS, LOCATION_RECORDS),
+    UNIFIED_PRODUCTS: (PRODUCT_VERSIONS, CATEGORY_RECORDS),
+    CUSTOMER_HISTORY: (CUSTOMER_CHANGES, PERSON_RECORDS, LOCATION_RECORDS),
+    PRODUCT_HISTORY: (PRODUCTS.bronze, CATEGORY_RECORDS),
+    FACT_SALES: (SALES_LINES, CUSTOMER_HISTORY, PRODUCT_HISTORY),
+    DIM_CUSTOMERS: (CUSTOMER_HISTORY,),
+    DIM_PRODUCTS: (PRODUCT_HISTORY,),
+}
+DATASETS = tuple(INPUTS)
+
+
+def dataset(name: str) -> TableSpec:
+    """The dataset of this name."""
+    named = {spec.name: spec for spec in DATASETS}
+    if name not in named:
+        raise ValueError(f"{name} is none of {', '.join(named)}")
+    return named[name]

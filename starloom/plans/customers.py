@@ -6,18 +6,22 @@ Every feed is reduced to one row per key and load before any window sees it, so
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import moment
 from starloom.functions.nulls import not_null
 from starloom.functions.text import UNKNOWN
 from starloom.operators.changes import END, START, ChangeSpec, current_rows, keep_greatest, versions
 from starloom.operators.joins import fan_out, lookup, measured
-from starloom.operators.temporal import overlay, timeline
+from starloom.operators.temporal import as_of_join, overlay, timeline
 from starloom.plans.cleaning import STAMP
+from starloom.session import shuffle_partitions
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PERSONS
 from starloom.storage.tables import Table
-from starloom.streaming.change_feeds import Derivation, maintain_versions
+from starloom.streaming.change_feeds import Derivation, Link, maintain_versions
 from starloom.streaming.runner import Stream, tagged
 
 CUSTOMER_FEEDS = (CUSTOMERS, PERSONS, LOCATIONS)
@@ -89,42 +93,29 @@ def history_by_crm_change(crm: DataFrame, persons: DataFrame, locations: DataFra
     ERP records that arrive in between overwrite the current state, so a state ends up with the last ones loaded
     before the customer's next CRM change.
     """
-    outlasts_state = F.col("erp_until").isNull() | (F.col("erp_until") >= F.col(END))
-    precedes_next_state = F.col(END).isNull() | (F.col("erp_from") < F.col(END))
-    periods = _erp_timeline(persons, locations).withColumnsRenamed({START: "erp_from", END: "erp_until"})
-    is_last = outlasts_state & precedes_next_state
-    states = lookup(_crm_timeline(crm), periods, _NUMBER, where=is_last, skew_of=_numbers(crm))
-    return _as_versions(states.drop("erp_from", "erp_until"))
+    last_moment = F.coalesce(F.col("state_end") - timedelta.resolution, moment(datetime.max))
+    states = _crm_timeline(crm).withColumnsRenamed({START: "state_start", END: "state_end"})
+    states = as_of_join(states, _erp_timeline(persons, locations), _NUMBER, last_moment, skew_of=_numbers(crm))
+    return _as_versions(states.drop(START, END, "state_end").withColumnRenamed("state_start", START))
 
 
 def history_by_any_change(crm: DataFrame, persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Type 2 history of what the warehouse knew after each load, so a change in the ERP opens a version too."""
-    return _as_versions(overlay(_crm_timeline(crm), _erp_timeline(persons, locations), _NUMBER, skew_of=_numbers(crm)))
+    # A number that is busy in both systems multiplies rows, so few and small as the states are, they are spread first.
+    states = _crm_timeline(crm).repartition(shuffle_partitions(crm.sparkSession), "customer_key")
+    return _as_versions(overlay(states, _erp_timeline(persons, locations), _NUMBER, skew_of=_numbers(crm)))
 
 
 def maintain_history(deliveries: Stream, target: Table) -> Table:
     """Apply the interleaved ``CUSTOMER_FEEDS`` to the stored ``history_by_crm_change``."""
-    return maintain_versions(deliveries, target, Derivation(_logged_history, _affected_customers, _logged_rows_of))
+    derivation = Derivation(_logged_history, ("customer_key",), ("cst_id",), Link(CUSTOMERS.name, "cst_key", "cid"))
+    return maintain_versions(deliveries, target, derivation)
 
 
 def _logged_history(log: DataFrame) -> DataFrame:
     return history_by_crm_change(*(tagged(log, feed.name) for feed in CUSTOMER_FEEDS))
 
 
-def _affected_customers(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The customers who got a CRM row, or who ever had a number that got an ERP record."""
-    new_numbers = tagged(arrived, PERSONS.name, LOCATIONS.name).select(F.col("cid").alias("cst_key")).distinct()
-    holders = lookup(tagged(log, CUSTOMERS.name), measured(new_numbers), "cst_key", "left_semi")
-    return holders.unionByName(tagged(arrived, CUSTOMERS.name)).select(F.col("cst_id").alias("customer_key"))
-
-
-def _logged_rows_of(log: DataFrame, customers: DataFrame) -> DataFrame:
-    """The CRM rows of these customers, and the ERP records of every number that they ever had."""
-    crm = measured(lookup(tagged(log, CUSTOMERS.name), customers.toDF("cst_id"), "cst_id", "left_semi"))
-    numbers = crm.select(F.col("cst_key").alias("cid")).distinct()
-    return crm.unionByName(lookup(tagged(log, PERSONS.name, LOCATIONS.name), numbers, "cid", "left_semi"))
-
-
 def _crm_timeline(crm: DataFrame) -> DataFrame:
     """Each customer's successive latest rows: a load's best row counts unless an earlier load had a later date."""
     order = (CRM_CHANGES.sequence, *(name for name in CRM_CHANGES.tie_break if name != STAMP))

@@ -9,14 +9,15 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.changes import current_rows
+from starloom.operators.changes import current_rows, open_versions
 from starloom.plans import catalog, customers, products
 from starloom.plans.cleaning import CLEANINGS, with_end_dates
 from starloom.plans.facts import as_sales
 from starloom.session import in_parallel
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOCATIONS, PERSONS, PRODUCTS, SALES, Feed
+from starloom.sources.records import without_lineage
 from starloom.storage.locations import Location
-from starloom.storage.tables import Transform
+from starloom.storage.tables import Table, TableSpec, Transform
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.replay import replay, stream_table
 from starloom.streaming.runner import Stream, interleave
@@ -27,7 +28,7 @@ BACKLOG_BATCHES = 3
 
 def open_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     """The datasets of ``data_dir``: a warehouse, or a folder with a Parquet table ``<feed>.parquet`` per feed."""
-    is_warehouse = (Location(spark, data_dir) / catalog.FACT_SALES.folder).exists()
+    is_warehouse = (Location(spark, data_dir) / SALES.bronze.layer).exists()
     return (StoredDatasets if is_warehouse else Datasets)(spark, data_dir)
 
 
@@ -46,6 +47,10 @@ class Datasets:
         """Every row the feed delivered, with its load time."""
         return self.spark.read.schema(feed.raw_schema).parquet(self._path(feed))
 
+    def bronze(self, feed: Feed) -> DataFrame:
+        """``raw`` as a bronze table holds it, with whatever is known of the file and line that each row came from."""
+        return without_lineage(self.raw(feed))
+
     def raw_stream(
         self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
     ) -> Stream:
@@ -113,14 +118,17 @@ class Datasets:
 
 
 class StoredDatasets(Datasets):
-    """The same datasets, read from a warehouse wherever it has them stored."""
+    """The same datasets from a warehouse: each is read if it is stored, and otherwise derived from those before it."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark, data_dir)
         self.warehouse = Warehouse(spark, data_dir)
 
+    def bronze(self, feed: Feed) -> DataFrame:
+        return self.warehouse.table(feed.bronze).read()
+
     def raw(self, feed: Feed) -> DataFrame:
-        return feed.typed(self.warehouse.table(feed.bronze).read())
+        return feed.typed(self.bronze(feed))
 
     def raw_stream(
         self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
@@ -128,27 +136,39 @@ class StoredDatasets(Datasets):
         return stream_table(self.warehouse.table(feed.bronze)).transform(feed.typed).transform(view)
 
     def cleaned(self, feed: Feed) -> DataFrame:
-        # The silver product table is restamped by every run, so load times have to come from bronze.
-        return super().cleaned(feed) if feed is PRODUCTS else self.warehouse.table(CLEANINGS[feed].silver).read()
+        silver = self._silver(feed)
+        return silver.read() if silver else super().cleaned(feed)
 
     def cleaned_stream(
         self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
     ) -> Stream:
-        if feed is PRODUCTS:
-            return super().cleaned_stream(feed, warehouse, view, batches)
-        return stream_table(self.warehouse.table(CLEANINGS[feed].silver)).transform(view)
+        silver = self._silver(feed)
+        return stream_table(silver).transform(view) if silver else super().cleaned_stream(feed, warehouse, view, batches)
 
     def latest_crm(self) -> DataFrame:
-        return self.warehouse.table(catalog.LATEST_CUSTOMERS).read()
+        latest = self._stored(catalog.LATEST_CUSTOMERS)
+        return latest.read() if latest else super().latest_crm()
 
     def customers(self, person: bool = False, country: bool = False) -> DataFrame:
-        return self.warehouse.table(catalog.DIM_CUSTOMERS).read()
+        history = self._stored(catalog.CUSTOMER_HISTORY)
+        return open_versions(history.read()) if history else super().customers(person, country)
 
     def customer_history(self) -> DataFrame:
-        return self.warehouse.table(catalog.CUSTOMER_HISTORY).read()
+        history = self._stored(catalog.CUSTOMER_HISTORY)
+        return history.read() if history else super().customer_history()
 
     def products(self, category: bool = False) -> DataFrame:
-        return self.warehouse.table(catalog.DIM_PRODUCTS).read()
+        history = self._stored(catalog.PRODUCT_HISTORY)
+        return open_versions(history.read()) if history else super().products(category)
 
     def product_history(self) -> DataFrame:
-        return self.warehouse.table(catalog.PRODUCT_HISTORY).read()
+        history = self._stored(catalog.PRODUCT_HISTORY)
+        return history.read() if history else super().product_history()
+
+    def _silver(self, feed: Feed) -> Table | None:
+        # The silver product table is restamped by every run, so load times have to come from bronze.
+        return None if feed is PRODUCTS else self._stored(CLEANINGS[feed].silver)
+
+    def _stored(self, spec: TableSpec) -> Table | None:
+        table = self.warehouse.table(spec)
+        return table if table.head() else None

@@ -11,7 +11,6 @@ from starloom.operators.joins import fan_out, lookup, measured, measured_all, st
 from starloom.operators.temporal import as_of_join
 from starloom.plans.cleaning import STAMP
 from starloom.plans.products import current_categories, newest_versions, version_periods
-from starloom.storage.tables import is_large
 
 COLUMNS = (
     "order_number",
@@ -61,38 +60,39 @@ def with_current_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def keyed_to_every_version(sales: DataFrame, customer_history: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Each line once per version of its customer and of its product, closed ones included. Not safe to sum.
+    """Each line once per version of its customer and of its product, closed ones included. Not safe to sum."""
+    counted = with_copies_per_version(sales, customer_history, product_history)
+    return counted.withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies"))).select(*COLUMNS)
 
-    A customer's versions all give the same key, so they are joined as a count and the copies are made after the last
-    shuffle.
-    """
+
+def with_copies_per_version(sales: DataFrame, customer_history: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Each line once per version of its product. A customer's versions all give one key and are counted in ``copies``."""
     customers = customer_history.groupBy("customer_key").agg(F.count("*").cast("int").alias("copies"))
     customers, products = measured_all(
         by_customer_id(customers, "customer_key", "copies"), product_history.select("product_number", "product_key")
     )
     keyed = fan_out(lookup(sales, customers, "customer_id"), products, "product_number", skew_of=sales)
-    copies = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)))
-    return _in_date_order(keyed, sales).withColumn("copy", F.explode(copies)).select(*COLUMNS)
+    return keyed.select(*COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def keyed_to_newest_version(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each line exactly once, keyed to the newest version of its product."""
     dimensions = {"customer_id": by_customer_id(customers, "customer_key"), "product_number": newest_versions(products)}
-    return _in_date_order(star_join(sales, dimensions), sales).select(*COLUMNS)
+    return star_join(sales, dimensions).select(*COLUMNS)
 
 
 def keyed_to_version_in_force(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each line exactly once, keyed to the version of its product that was in force on the order date."""
     known = lookup(sales, measured(by_customer_id(customers, "customer_key")), "customer_id")
     keyed = as_of_join(known, version_periods(products), "product_number", F.col("order_date"), skew_of=sales)
-    return _in_date_order(keyed, sales).select(*COLUMNS)
+    return keyed.select(*COLUMNS)
 
 
 def with_customer_as_known(sales: DataFrame, customer_history: DataFrame) -> DataFrame:
     """Each line exactly once, with its customer as the warehouse knew them when the line was loaded."""
     attributes = ("gender", "marital_status", "country")
     periods = by_customer_id(customer_history, "customer_key", *attributes, START, END)
-    return _in_date_order(as_of_join(sales, periods, "customer_id", F.col("loaded_at")), sales).select(
+    return as_of_join(sales, periods, "customer_id", F.col("loaded_at")).select(
         "order_number",
         "product_number",
         "order_date",
@@ -102,8 +102,3 @@ def with_customer_as_known(sales: DataFrame, customer_history: DataFrame) -> Dat
         F.col(START).alias("version_start"),
         *attributes,
     )
-
-
-def _in_date_order(fact: DataFrame, sales: DataFrame) -> DataFrame:
-    """Sort each file of a large fact, which the joins have shuffled, so that readers of a period can skip the rest."""
-    return fact.sortWithinPartitions("order_date") if is_large(sales) else fact

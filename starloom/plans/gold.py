@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import catalog, customers, facts
@@ -9,9 +11,11 @@ from starloom.plans.datasets import open_datasets
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import publish
 
-FACT_SALES_CURRENT = TableSpec("gold.fact_sales_current", "Order lines, once each, with the newest product version.")
-FACT_SALES_AS_OF = TableSpec("gold.fact_sales_as_of", "Order lines, once each, with the product version of the day.")
-FACT_SALES_POINT_IN_TIME = TableSpec(
+# Files are sorted by date, so that readers of a period can skip the rest.
+_fact = partial(TableSpec, sort_by=catalog.FACT_SALES.sort_by)
+FACT_SALES_CURRENT = _fact("gold.fact_sales_current", "Order lines, once each, with the newest product version.")
+FACT_SALES_AS_OF = _fact("gold.fact_sales_as_of", "Order lines, once each, with the product version of the day.")
+FACT_SALES_POINT_IN_TIME = _fact(
     "gold.fact_sales_point_in_time", "Order lines, once each, with the customer as known when they were loaded."
 )
 

@@ -16,7 +16,7 @@ from starloom.operators.temporal import overlay, timeline
 from starloom.plans.cleaning import STAMP
 from starloom.sources.feeds import CATEGORIES, PRODUCTS
 from starloom.storage.tables import Table
-from starloom.streaming.change_feeds import Derivation, maintain_versions
+from starloom.streaming.change_feeds import Derivation, Link, maintain_versions
 from starloom.streaming.runner import Stream, is_tagged, tagged
 
 PRODUCT_FEEDS = (PRODUCTS, CATEGORIES)
@@ -79,7 +79,7 @@ def history(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def maintain_history(deliveries: Stream, target: Table) -> Table:
     """Apply the interleaved ``PRODUCT_FEEDS`` to the stored ``history``, rejecting product rows without an id."""
-    derivation = Derivation(_logged_history, _affected_products, _logged_rows_of)
+    derivation = Derivation(_logged_history, ("product_key",), ("prd_id",), Link(PRODUCTS.name, "cat_id", "id"))
     has_no_id = is_tagged(PRODUCTS.name) & F.col("prd_id").isNull()
     return maintain_versions(deliveries, target, derivation, reject=has_no_id)
 
@@ -108,19 +108,6 @@ def _logged_history(log: DataFrame) -> DataFrame:
     return history(tagged(log, PRODUCTS.name), tagged(log, CATEGORIES.name))
 
 
-def _affected_products(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The product keys that were delivered, or that ever were in a category that was."""
-    new_ids = tagged(arrived, CATEGORIES.name).select(F.col("id").alias("cat_id")).distinct()
-    members = lookup(tagged(log, PRODUCTS.name), measured(new_ids), "cat_id", "left_semi")
-    return members.unionByName(tagged(arrived, PRODUCTS.name)).select(F.col("prd_id").alias("product_key"))
-
-
-def _logged_rows_of(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of these product keys, and all category records."""
-    products = lookup(tagged(log, PRODUCTS.name), keys.toDF("prd_id"), "prd_id", "left_semi")
-    return products.unionByName(tagged(log, CATEGORIES.name))
-
-
 def _named(products: DataFrame) -> DataFrame:
     return products.select(*_CRM_NAMES, STAMP).withColumnsRenamed(_CRM_NAMES)
 

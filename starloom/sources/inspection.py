@@ -7,16 +7,18 @@ from functools import partial, reduce
 from itertools import groupby
 from operator import attrgetter, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from starloom.functions.csv_cells import plainly_fits, typed_cell
 from starloom.functions.nulls import not_null
-from starloom.sources.archive import open_landed
+from starloom.sources.archive import ARCHIVE, open_landed
 from starloom.sources.feeds import FEEDS, Feed
-from starloom.sources.landing import Landed, belongs_to, feed_name, is_record
+from starloom.sources.landing import Landed, belongs_to, feed_name, is_record, landed_lines
+from starloom.sources.listing import unlisted_lines
 from starloom.sources.records import defect, has_header, has_unfit_cell, having_reason, typed_cells, with_cells
+from starloom.storage.locations import Location
 from starloom.storage.schemas import SchemaStore
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import Warehouse, publish
@@ -24,6 +26,9 @@ from starloom.storage.warehouse import Warehouse, publish
 MALFORMED_RECORDS = TableSpec("audit.landing_malformed_records", "Landed records that could not be read in full.")
 INFERRED_COLUMNS = TableSpec("audit.landing_columns", "The columns seen in each feed's files, with their types.")
 
+# A kept schema names at most this many columns, however many stray names files without a header bring.
+MAX_KEPT_COLUMNS = 1000
+
 _TYPES = {data_type.simpleString(): data_type for data_type in (IntegerType(), LongType(), DateType(), StringType())}
 
 
@@ -88,23 +93,27 @@ def infer_columns(landed: Landed) -> DataFrame:
 
 
 def inferred_schema(landed: Landed, feed: Feed) -> StructType:
-    """The feed's columns with the types that fit its files; a column without any value keeps its declared type."""
+    """The feed's columns, widened where its files need that. No type gets narrower, and text stays text."""
     is_own = (F.col("feed") == feed.name) & F.col("column_name").isin(feed.schema.names) & (F.col("filled_cells") > 0)
-    types = {row.column_name: _TYPES[row.inferred_type] for row in infer_columns(landed).where(is_own).collect()}
-    return StructType([StructField(column.name, types.get(column.name, column.dataType)) for column in feed.schema])
+    seen = {row.column_name: _TYPES[row.inferred_type] for row in infer_columns(landed).where(is_own).collect()}
+    types = (_holding_both(column.dataType, seen.get(column.name, column.dataType)) for column in feed.schema)
+    return StructType(list(map(StructField, feed.schema.names, types)))
 
 
 def keep_inferred_schemas(columns: DataFrame, store: SchemaStore) -> None:
-    """Save the result of ``infer_columns`` as one schema per feed, named ``<feed>.inferred``."""
-    described = columns.select("feed", "position", "column_name", "inferred_type")
+    """Save the ``MAX_KEPT_COLUMNS`` most common of each feed's ``infer_columns`` as the schema ``<feed>.inferred``."""
+    rank = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("file_count"), "column_name"))
+    common = columns.withColumn("rank", rank).where(F.col("rank") <= MAX_KEPT_COLUMNS)
+    described = common.select("feed", "position", "column_name", "inferred_type")
     for feed, rows in groupby(sorted(described.collect()), attrgetter("feed")):
         schema = StructType([StructField(row.column_name, _TYPES[row.inferred_type]) for row in rows])
         store.save(f"{feed}.inferred", schema)
 
 
 def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed file, so that one which no feed takes does not go unnoticed."""
-    return route_files(open_landed(spark, data_dir))
+    """Account for every landed file, hidden and empty ones too, so that none goes unnoticed if no feed takes it."""
+    folder, routed = Location(spark, data_dir), route_files(open_landed(spark, data_dir))
+    return routed if (folder / ARCHIVE).exists() else routed.union(route_files(landed_lines(unlisted_lines(folder))))
 
 
 def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +134,12 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse_dir:
     return columns.drop("position")
 
 
+def _holding_both(one: DataType, other: DataType) -> DataType:
+    if one == other:
+        return one
+    return LongType() if {one, other} == {IntegerType(), LongType()} else StringType()
+
+
 def _accepted_records(landed: Landed) -> DataFrame:
     return landed.describe_files(feed=feed_name()).where_file(_is_accepted()).lines().where(is_record())
 

@@ -7,6 +7,8 @@ as its feed or the meaning of its header, is worked out once per file and then j
 from __future__ import annotations
 
 import dataclasses
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,26 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv_cells import is_blank, split_cells
 from starloom.operators.joins import lookup, measured
+from starloom.session import literal_rows, session_with
 from starloom.sources.feeds import FEEDS, Feed
 from starloom.storage.locations import Location
 from starloom.storage.scratch import materialize
 from starloom.streaming.runner import FILE_STREAM_OPTIONS, Stream
 
-_FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 2000
+
 _SPLIT = ("_file", "_split")
+_MAX_HEADER_BYTES = 64 * 1024
+_PEEKING_THREADS = 16
+_ROW_IN_TASK_MASK = 2**33 - 1
+_ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# Folder names are not partitions, and a file name may hold a colon, on which the local checksum layer fails.
+_LITERAL_NAMES = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -65,28 +80,52 @@ def is_record() -> Column:
     return ~F.col("is_header") & ~is_blank(F.col("line_text"))
 
 
-def stream_text(landing: Location, feed: Feed) -> Stream:
-    """The text of a feed's files as they land, each once. Pass every batch through ``landed_batch``."""
-    options = {**FILE_STREAM_OPTIONS, "pathGlobFilter": f"*{feed.suffix}", "maxFilesPerTrigger": _FILES_PER_BATCH}
-    # As a pattern, the feed's folder need not exist before its first delivery.
-    text = landing.spark.readStream.options(**options).text(f"{landing.path}/{{{feed.folder}}}")
-    return Stream(_with_split(text), f"landing/{feed.name}")
+def stream_names(landing: Location, folders: str, names: str) -> DataFrame:
+    """The ``file_path`` of each file that lands under patterns for its top folder and its name; no file is opened."""
+    options = {**FILE_STREAM_OPTIONS, "pathGlobFilter": names, "maxFilesPerTrigger": FILES_PER_BATCH}
+    reader = landing.spark.readStream.format("binaryFile").options(**options)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    # As a pattern, a folder need not exist before its first delivery.
+    files = files.load(f"{landing.path}/{{{folders}}}")
+    return files.select(_relative_path(F.col("_metadata.file_path"), landing).alias("file_path"))
+
+
+def stream_files(landing: Location, feed: Feed) -> Stream:
+    """The ``file_path`` of each of a feed's files, once, in batches of at most ``FILES_PER_BATCH``."""
+    return Stream(stream_names(landing, feed.folder, f"*{feed.suffix}").where(belongs_to(feed)), f"landing/{feed.name}")
+
+
+def with_headers(batch: DataFrame, landing: Location) -> DataFrame:
+    """Add the ``header`` to a batch of file paths, by a look at the first few kilobytes of each file."""
 
+    def peek(file_path: str) -> tuple[str, str, str]:
+        file = landing / file_path
+        return file_path, file.spark_uri, file.first_line(_MAX_HEADER_BYTES)
 
-def landed_batch(batch: DataFrame, landing: Location, feed: Feed) -> Landed:
-    """One batch of ``stream_text``, in which ``line_no`` only tells lines apart.
+    with ThreadPoolExecutor(_PEEKING_THREADS) as pool:
+        firsts = list(pool.map(peek, (row.file_path for row in batch.select("file_path").collect())))
+    files = literal_rows(landing.spark, firsts, "file_path string, _file string, header string")
+    return files.withColumn("header", _header_cells(F.col("header")))
 
-    Spark has fixed the batch's splits, so every pass over it, and every retried task, gives a line the same number.
+
+def landed_files(files: DataFrame, landing: Location) -> Landed:
+    """Scan files ``with_headers`` once; ``line_no`` only tells headers from other lines.
+
+    The scan has a session of its own that gives every split its own task. So a header is the first row of a task whose
+    split starts its file, and no second pass is needed to find it.
     """
-    text = batch.withColumn("line_no", F.monotonically_increasing_id())
-    files = _headers(text.where(F.col("_split") == 0), "_file")
-    landed = Landed(text, files, "_file").describe_files(file_path=_relative_path(F.col("_file"), landing))
-    return landed.where_file(belongs_to(feed))
+    paths = ((landing / row.file_path).path for row in files.select("file_path").collect())
+    patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    session = session_with(landing.spark, _ONE_SPLIT_PER_TASK)
+    text = _with_split(session.read.options(**_LITERAL_NAMES).text(patterns))
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    text = text.withColumn("line_no", F.col("_split") + row_in_task)
+    return Landed(text, files.withColumn("_header_no", F.lit(0)), "_file")
 
 
 def landed_folder(landing: Location, suffix: str = "") -> Landed:
     """The files of a landing folder that end in ``suffix`` and are not hidden, with their lines numbered from 1."""
-    reader = landing.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    reader = landing.spark.read.options(**_LITERAL_NAMES, pathGlobFilter=f"*{suffix}")
     text = _with_split(reader.text(landing.path))
     text = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     splits = text.groupBy(*_SPLIT).agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
@@ -110,10 +149,15 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 
 def _headers(text: DataFrame, file: str) -> DataFrame:
-    header = split_cells(F.lower(F.min_by("line_text", "line_no")))
+    header = _header_cells(F.min_by("line_text", "line_no"))
     return materialize(text.groupBy(file).agg(F.min("line_no").alias("_header_no"), header.alias("header")))
 
 
+def _header_cells(line: Column) -> Column:
+    """A byte order mark is not part of the first name."""
+    return split_cells(F.lower(F.regexp_replace(line, r"\A\uFEFF", "")))
+
+
 def _relative_path(uri: Column, landing: Location) -> Column:
     scheme_and_root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{landing.depth}}}/"
     # A plus sign stands for itself in a path, but url_decode would make it a space.

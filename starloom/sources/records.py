@@ -14,6 +14,14 @@ from starloom.functions.csv_cells import is_well_quoted, split_cells, typed_cell
 from starloom.sources.landing import Landed, is_record
 
 MALFORMED_LINE = "malformed_line"
+RESCUED = "rescued"
+# What a bronze row says about the line that it came from.
+_LINEAGE = {"file_path": "string", MALFORMED_LINE: "string", RESCUED: "array<string>"}
+
+
+def without_lineage(rows: DataFrame) -> DataFrame:
+    """Add, as nulls, those of a bronze table's columns about files and lines that ``rows`` lack."""
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _LINEAGE.items() if name not in rows.columns})
 
 
 def has_header(schema: StructType) -> Column:
@@ -33,14 +41,13 @@ def read_by_position(landed: Landed, schema: StructType) -> DataFrame:
     """
     records = with_cells(landed.where_file(has_header(schema)).lines().where(is_record()))
     typed = records.withColumns(dict(zip(schema.names, typed_cells(schema))))
-    is_malformed = defect(has_unfit_cell(schema, [F.col(name) for name in schema.names])).isNotNull()
-    return typed.select(*schema.names, "file_path", F.when(is_malformed, F.col("line_text")).alias(MALFORMED_LINE))
+    return typed.select(*schema.names, "file_path", _line_if_malformed(schema))
 
 
 def read_by_name(landed: Landed, schema: StructType) -> DataFrame:
     """One row per record of any file, each column taken from the first cell that the header gives its name.
 
-    Other named, non-empty cells are kept in ``rescued`` as ``name=text``.
+    Other named, non-empty cells are kept in ``RESCUED`` as ``name=text``, and a damaged record in ``MALFORMED_LINE``.
     """
     names = [name.lower() for name in schema.names]
     header_cells = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
@@ -53,23 +60,21 @@ def read_by_name(landed: Landed, schema: StructType) -> DataFrame:
     def rescue(extra: Column) -> Column:
         return F.concat(extra["name"], F.lit("="), typed_cell(F.get("cells", extra["at"]), StringType()))
 
-    columns = [
-        typed_cell(F.get("cells", F.get("positions", at)), column.dataType).alias(column.name)
-        for at, column in enumerate(schema)
-    ]
-    rescued = F.array_compact(F.transform("extras", rescue)).alias("rescued")
-    return with_cells(described.lines().where(is_record())).select(*columns, rescued, "file_path")
+    records, positions = with_cells(described.lines().where(is_record())), F.col("positions")
+    typed = records.withColumns(dict(zip(schema.names, typed_cells(schema, positions))))
+    rescued = F.array_compact(F.transform("extras", rescue)).alias(RESCUED)
+    return typed.select(*schema.names, rescued, "file_path", _line_if_malformed(schema, positions))
 
 
-def typed_cells(schema: StructType) -> list[Column]:
-    """The value of each of the schema's columns, from the one of the ``cells`` at its position."""
-    return [typed_cell(F.get("cells", at), column.dataType) for at, column in enumerate(schema)]
+def typed_cells(schema: StructType, positions: Column | None = None) -> list[Column]:
+    """The value of each of the schema's columns, from the one of the ``cells`` at its own or its listed position."""
+    return [typed_cell(_cell(at, positions), column.dataType) for at, column in enumerate(schema)]
 
 
-def has_unfit_cell(schema: StructType, values: Sequence[Column]) -> Column:
+def has_unfit_cell(schema: StructType, values: Sequence[Column], positions: Column | None = None) -> Column:
     """Whether reading a record's ``cells`` as the schema's ``values`` lost one that was not empty."""
     lost = (
-        values[at].isNull() & (F.get("cells", at) != "")
+        values[at].isNull() & (_cell(at, positions) != "")
         for at, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
     )
@@ -91,3 +96,12 @@ def having_reason(lines: DataFrame, reason: Column) -> DataFrame:
     # A generator instead of a filter: Spark would push a filter below the split and repeat that for every cell.
     if_any = F.slice(F.array("reason"), 1, F.col("reason").isNotNull().cast("int"))
     return with_cells(lines).withColumn("reason", reason).withColumn("reason", F.explode(if_any)).drop("cells")
+
+
+def _cell(column: int, positions: Column | None) -> Column:
+    return F.get("cells", column if positions is None else F.get(positions, column))
+
+
+def _line_if_malformed(schema: StructType, positions: Column | None = None) -> Column:
+    is_unfit = has_unfit_cell(schema, [F.col(name) for name in schema.names], positions)
+    return F.when(defect(is_unfit).isNotNull(), F.col("line_text")).alias(MALFORMED_LINE)

@@ -22,7 +22,7 @@ headed AS (
     WINDOW file AS (PARTITION BY file_path ORDER BY line_no)
 )
 SELECT file_path, line_no, line_text, feed,
-       [lower(name) FOR name IN first_cells] AS header,
+       [lower(if(place = 1, ltrim(name, chr(65279)), name)) FOR name, place IN first_cells] AS header,
        header = string_split(names, ',') AS accepted,
        NOT is_header AND NOT regexp_full_match(line_text, '[ \t\n\v\f\r]*') AS is_record,
        [nullif(cell, '') FOR cell IN cells] AS texts,

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_LINE_END = re.compile(rb"[\r\n]")
+_PEEK_BYTES = 4096
+
 
 class Location:
     """A file or folder, reached through Hadoop so that the cluster's schemes and credentials apply.
@@ -51,6 +55,11 @@ class Location:
         """The path as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def spark_uri(self) -> str:
+        """The path as Spark spells it in ``_metadata.file_path``."""
+        return self._path.toUri().toString()
+
     @property
     def arrow_uri(self) -> str:
         """The URI under which ``pyarrow.fs`` reaches the same place from within a task."""
@@ -70,13 +79,25 @@ class Location:
 
     def numbers(self, prefix: str) -> list[int]:
         """Every ``n`` for which a child is named ``numbered(prefix, n)``, ascending."""
-        return [_number_of(child, prefix) for child in self._numbered_children(prefix) or ()]
+        return sorted(_number_of(child, prefix) for child in self._numbered_children(prefix) or ())
 
     def last_number(self, prefix: str) -> int | None:
         """The greatest of ``numbers``, or None without one."""
         children = self._numbered_children(prefix)
         return _number_of(children[len(children) - 1], prefix) if children else None
 
+    def first_line(self, limit: int) -> str:
+        """The text up to the first line end or ``limit`` bytes, read in small steps."""
+        # The checksum layer of the local file system cannot open a name that holds a colon.
+        files = self._fs.getRawFileSystem() if self.path.startswith("file:") else self._fs
+        stream, start = files.open(self._path), b""
+        try:
+            while len(start) < limit and not _LINE_END.search(start) and (more := stream.readNBytes(_PEEK_BYTES)):
+                start += more
+        finally:
+            stream.close()
+        return _LINE_END.split(start)[0].decode(errors="replace")
+
     def read_json(self) -> Any:
         """Parse this file as JSON."""
         stream = self._fs.open(self._path)
@@ -108,7 +129,7 @@ class Location:
             raise FileExistsError(f"{target.path} was published by another writer")
 
     def _numbered_children(self, prefix: str) -> JavaObject | None:
-        return self._fs.globStatus(self._path.suffix(f"/{prefix}[0-9]*"))
+        return self._fs.globStatus(self._path.suffix(f"/{prefix}[-0-9]*"))
 
 
 class OwnFolder(Location):

@@ -1,21 +1,22 @@
-"""Parquet tables that change in one step.
+"""Partitioned Parquet tables that change in one step.
 
 Plain Parquet has no transactions, and a job that overwrites a folder in place shows readers half a table. So a table
-is a folder ``v<version>/commit-<number>/``: Spark writes each commit under a hidden name, and one rename publishes it.
-A stopped job leaves nothing to repair.
+is a folder ``v<version>/_commit=<number>/``, and a table that takes changes is partitioned further by ``_bucket=<id>``.
+Spark writes each commit under a hidden name, and one rename publishes it. A stopped job leaves nothing to repair.
 
 - Appending adds a commit to the newest version.
 - Replacing starts a new version.
-- Updating starts a new version too, but rewrites only the files that hold affected rows and inherits the others.
+- Revising adds a commit that supersedes what earlier ones wrote to some buckets.
 
-Reading is always a plain scan. Published files are never changed or removed. A table has one writer at a time.
+Reading is one scan of the version's folder with a filter on its partitions. Published files are never changed or
+removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,30 +25,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation, failure_counts
-from starloom.operators.pruning import within_range_of
-from starloom.session import PARQUET_OPTIONS, estimated_bytes, literal_rows
+from starloom.operators.joins import lookup
+from starloom.session import PARQUET_OPTIONS, literal_rows, shuffle_partitions
 from starloom.storage.locations import Location, numbered
+from starloom.storage.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_VERSION = "v"
-_COMMIT = "commit-"
-_RECORD = "_commit.json"
-# A data file is named by the last segments of its path: version, commit and file.
-_NAME_SEGMENTS = 3
+# How many buckets a table gets when it is created or replaced.
+BUCKETS_SETTING = "spark.starloom.buckets"
+# The bucket of the rows that a table keeps apart.
+APART = -1
+# A warehouse with this file has had its tables entered in a catalog.
+REGISTERED = "_registered"
 
-# Below this size, ordering a table or searching it for the files that an update affects costs more than it saves.
-LARGE_TABLE_SETTING = "spark.starloom.largeTableBytes"
-_LARGE_TABLE_DEFAULT = 1024**3
+_VERSION, _COMMIT, _BUCKET = "v", "_commit", "_bucket"
+_RECORD = "_record/commit.json"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is called, what it is for and which rules its rows are expected to meet."""
+    """What a table is called, what it is for, which rules its rows are expected to meet and how they are laid out.
+
+    Rows are dealt into buckets by a hash of the SQL expressions ``bucket_by``, except that those which meet the condition
+    ``apart`` share a bucket of their own. Files are sorted by the columns ``sort_by``.
+    """
 
     name: str
     comment: str
     expectations: tuple[Expectation, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    apart: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
@@ -59,6 +68,11 @@ class TableSpec:
         """Where the table lies within a warehouse."""
         return f"{self.layer}/{self.name.rpartition('.')[2]}"
 
+    @property
+    def view(self) -> str:
+        """What SQL calls the table once it is registered."""
+        return self.folder.replace("/", ".")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,8 +86,9 @@ class Batch:
 class Commit:
     """The record stored with every write, and published by the same rename as its rows.
 
-    ``passed`` and ``failed`` count, per expectation, the rows that this commit wrote. ``inherited`` names the files of
-    earlier versions that are still part of the table.
+    ``passed`` and ``failed`` count, per expectation, the rows that this commit wrote. ``changed_at`` is the version's
+    last commit that added or removed a row, if any has. ``revised_at`` has for each bucket, and last for ``APART``, the
+    commit from which its rows count.
     """
 
     version: int
@@ -83,15 +98,30 @@ class Commit:
     schema: dict[str, Any]
     passed: dict[str, int]
     failed: dict[str, int]
-    inherited: list[str]
+    changed_at: int | None
+    revised_at: list[int]
     stream: str | None
     batch: int | None
     notes: dict[str, Any]
 
     @property
-    def parts(self) -> list[str]:
-        """The files and folders that make up the table as of this commit."""
-        return [*self.inherited, *(_commit_name(self.version, number) for number in range(self.number + 1))]
+    def position(self) -> list[int]:
+        """A version and commit that show these rows, and that stay the same for as long as the rows do."""
+        return [self.version, self.changed_at or 0]
+
+    def revised_since(self, position: list[int]) -> list[int] | None:
+        """The buckets that were revised after an earlier ``position``, or None if the table has been replaced."""
+        version, number = position
+        revised = [bucket for bucket, at in enumerate(self.revised_at[:-1]) if at > number]
+        return revised if version == self.version else None
+
+    @property
+    def live_rows(self) -> str:
+        """The SQL filter on partitions that selects the table as of this commit."""
+        if not any(self.revised_at):
+            return f"{_COMMIT} <= {self.number}"
+        firsts = ", ".join(map(str, [self.revised_at[APART], *self.revised_at[:-1]]))
+        return f"{_COMMIT} <= {self.number} AND {_COMMIT} >= array({firsts})[{_BUCKET} + 1]"
 
 
 @dataclass(frozen=True)
@@ -126,6 +156,10 @@ class Table:
         """A handle that stores further notes with its writes."""
         return dataclasses.replace(self, notes={**self.notes, **notes})
 
+    def bucketed_by(self, *keys: str) -> Table:
+        """A handle that deals rows into buckets by these keys; every writer of a table must use the same."""
+        return dataclasses.replace(self, spec=dataclasses.replace(self.spec, bucket_by=keys))
+
     def side(self, suffix: str) -> Table:
         """The companion table ``<name>__<suffix>``, bound to the same batch."""
         spec = TableSpec(f"{self.spec.name}__{suffix}", f"Side table of {self.spec.name}.")
@@ -136,43 +170,83 @@ class Table:
         version = self.location.last_number(_VERSION)
         if version is None:
             return None
-        head = self._record(version, self.version_folder(version).last_number(_COMMIT))
+        head = self._record(version, self.version_folder(version).last_number(f"{_COMMIT}="))
         return None if self.batch and head.stream not in (None, self.batch.stream) else head
 
-    def commits(self) -> list[Commit]:
-        """The records of the current version's commits, oldest first."""
-        head = self._required_head()
-        return [*(self._record(head.version, number) for number in range(head.number)), head]
+    def required_head(self) -> Commit:
+        """The newest commit of a table that must have been written."""
+        head = self.head()
+        if head is None:
+            raise FileNotFoundError(f"{self.spec.name} has not been written to {self.root.path}")
+        return head
 
     def version_folder(self, version: int) -> Location:
         """The folder that holds the commits of a version."""
         return self.location / numbered(_VERSION, version)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change what the frame returns."""
-        return self._contents(self._required_head())
+    def read(self, buckets: Collection[int] | None = None, position: list[int] | None = None) -> DataFrame:
+        """The rows, of all buckets or some, as of now or an earlier position; later writes do not change the frame."""
+        commit = self._record(*position) if position else self.required_head()
+        if buckets is None:
+            return self._scan(commit, commit.live_rows)
+        if not buckets:
+            return literal_rows(self.spark, [], StructType.fromJson(commit.schema))
+        return self._scan(commit, f"{commit.live_rows} AND {_BUCKET} IN ({', '.join(map(str, buckets))})")
 
     def read_last_commit(self) -> DataFrame:
         """Only the rows that the newest commit wrote."""
-        head = self._required_head()
-        return self._scan(head, [_commit_name(head.version, head.number)])
+        head = self.required_head()
+        return self._scan(head, "true", self._commit_folder(head.version, head.number))
 
     def read_after(self, number: int) -> DataFrame:
         """Only the rows that were appended after the current version's commit of that number."""
-        head = self._required_head()
-        return self._scan(head, [_commit_name(head.version, later) for later in range(number + 1, head.number + 1)])
-
-    def file_pattern(self) -> str:
-        """One path or glob for the table's present files, with which any Parquet reader can open it."""
-        parts = self._required_head().parts
-        return (self.location / (parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}")).path
-
-    def unused_versions(self) -> list[Location]:
-        """The folders of old versions that the current one inherits nothing from; an operator may remove them."""
-        head = self._required_head()
-        used = {name.partition("/")[0] for name in head.inherited}
-        older = (self.version_folder(version) for version in self.location.numbers(_VERSION) if version < head.version)
-        return [folder for folder in older if folder.name not in used]
+        head = self.required_head()
+        return self._scan(head, f"{head.live_rows} AND {_COMMIT} > {number}")
+
+    def having(self, keys: DataFrame) -> DataFrame:
+        """The rows with these values in the ``bucket_by`` columns; only the buckets that they fall into are read."""
+        keys, buckets = self.locate(keys.distinct())
+        return lookup(self.read(buckets), keys, keys.columns, "left_semi")
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Compute ``rows`` once, and find in the same pass which of the table's buckets they belong to."""
+        seen = Observation()
+        bucket = self._bucket(len(self.required_head().revised_at) - 1)
+        return materialize(rows.observe(seen, F.collect_set(bucket).alias("ids"))), sorted(seen.get["ids"])
+
+    def commits(self) -> DataFrame:
+        """The ``passed`` and ``failed`` counts of each of the current version's commits, with its ``run_time``."""
+        records = self.version_folder(self.required_head().version) / f"{_COMMIT}=*/{_RECORD}"
+        schema = "passed map<string, long>, failed map<string, long>, notes struct<run_time: string>"
+        return self.spark.read.json(records.path, schema, multiLine=True).select("passed", "failed", "notes.run_time")
+
+    def query(self) -> str:
+        """SQL that selects the table as it is now straight from its files."""
+        head = self.required_head()
+        schema = StructType.fromJson(head.schema)
+        if head.changed_at is None:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+            return f"SELECT /* {self.location.path}/ */ {', '.join(nulls)} WHERE false"
+        columns = ", ".join(f"`{name}`" for name in schema.names)
+        return f"SELECT {columns} FROM parquet.`{self.version_folder(head.version).path}` WHERE {head.live_rows}"
+
+    def renew_view(self) -> None:
+        """If this table is registered in the session's catalog, make its name show the newest commit."""
+        if (self.root / REGISTERED).exists() and self.spark.catalog.tableExists(self.spec.view):
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.spec.view}").collect()
+            shown = next((row.data_type for row in described if row.col_name == "View Text"), "")
+            if f"{self.location.path}/" in shown and shown != (query := self.query()):
+                self.spark.sql(f"ALTER VIEW {self.spec.view} AS {query}")
+
+    def unused_folders(self) -> list[Location]:
+        """The folders of old versions and of superseded buckets, which an operator may remove."""
+        head = self.required_head()
+        unused = [self.version_folder(version) for version in self.location.numbers(_VERSION) if version < head.version]
+        for number in range(max(head.revised_at, default=0)):
+            folder = self._commit_folder(head.version, number)
+            superseded = (bucket for bucket in folder.numbers(f"{_BUCKET}=") if head.revised_at[bucket] > number)
+            unused += [folder / f"{_BUCKET}={bucket}" for bucket in superseded]
+        return unused
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
@@ -181,77 +255,53 @@ class Table:
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows`` to the table."""
+        return self.revise((), rows)
+
+    def revise(self, buckets: Collection[int], rows: DataFrame) -> Table:
+        """Discard what some buckets hold and add ``rows``, to those buckets or any others, in one step."""
         head = self.head()
         if self._holds_batch(head):
             return self
-        if head is None:
+        if head is None or (buckets and len(buckets) == len(head.revised_at) - (self.spec.apart is None)):
             return self._write(rows, head)
         stored = StructType.fromJson(head.schema)
         if {column.simpleString() for column in rows.schema} != {column.simpleString() for column in stored}:
             raise ValueError(f"{self.spec.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        return self._write(rows.select(*stored.names), head, head.inherited, extend=True)
+        return self._write(rows.select(*stored.names), head, buckets)
 
-    def update(self, rows: DataFrame, affected: Transform, revise: Transform) -> Table:
-        """Add ``rows`` and revise stored ones, in one step.
+    def merge(self, rows: DataFrame, combine: Transform) -> Table:
+        """Upsert by the ``bucket_by`` columns: keep what the associative aggregation ``combine`` makes of all rows.
 
-        ``affected`` selects the stored rows that may change. ``revise`` is given these and any number of others, and
-        returns what is to stay in their place.
+        New rows are reduced once, and only the buckets that they fall into are read and written.
         """
-        return self._rewrite(affected, lambda stored: rows if stored is None else revise(stored).unionByName(rows))
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> Table:
-        """Put ``rows`` in the place of the stored rows that meet a condition."""
-        return self.update(
-            rows,
-            affected=lambda stored: stored.where(condition),
-            revise=lambda stored: stored.where(~condition.eqNullSafe(True)),
-        )
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Transform) -> Table:
-        """Upsert by (non-null) ``keys``: keep what the associative aggregation ``combine`` makes of new and old rows.
-
-        A large table is rewritten in ranges of keys, so that a later batch of recent keys reads few of its files.
-        """
-
-        def affected(stored: DataFrame) -> DataFrame:
-            return within_range_of(stored, rows, keys[0]).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-
-        def build(stored: DataFrame | None) -> DataFrame:
-            return combine(rows if stored is None else stored.unionByName(rows))
-
-        return self._rewrite(affected, build, cluster_by=keys)
-
-    def _rewrite(
-        self, affected: Transform, build: Callable[[DataFrame | None], DataFrame], cluster_by: Sequence[str] = ()
-    ) -> Table:
-        head = self.head()
-        if self._holds_batch(head):
-            return self
-        if head is None:
-            return self._write(build(None), head)
-        stored = self._contents(head)
-        if not is_large(stored):
-            return self._write(build(stored), head)
-
-        named = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_NAME_SEGMENTS))
-        outdated = {name for (name,) in affected(named).select("_file").distinct().collect()}
-        files = {"/".join(path.split("/")[-_NAME_SEGMENTS:]) for path in stored.inputFiles()}
-        rows = build(self._scan(head, sorted(outdated)))
-        rows = rows.repartitionByRange(*cluster_by) if cluster_by else rows
-        return self._write(rows, head, inherited=sorted(files - outdated))
-
-    def _write(
-        self, rows: DataFrame, head: Commit | None, inherited: Sequence[str] = (), extend: bool = False
-    ) -> Table:
+        if self.head() is None:
+            return self.replace(combine(rows))
+        reduced, buckets = self.locate(combine(rows))
+        return self.revise(buckets, combine(self.read(buckets).unionByName(reduced)))
+
+    def overwrite_keys(self, rows: DataFrame) -> Table:
+        """Put ``rows`` in the place of the stored ones that have the same values in the ``bucket_by`` columns."""
+        if self.head() is None:
+            return self.replace(rows)
+        rows, buckets = self.locate(rows)
+        keys = rows.select(*self.spec.bucket_by).distinct()
+        return self.revise(buckets, lookup(self.read(buckets), keys, keys.columns, "left_anti").unionByName(rows))
+
+    def _write(self, rows: DataFrame, head: Commit | None, revised: Collection[int] | None = None) -> Table:
+        """Publish a new version or, given the ``revised`` buckets, a further commit of the current one."""
         staged = self.location / f"_staged-{uuid.uuid4().hex}"
-        if extend:
-            version, number = head.version, head.number + 1
-            folder, target = staged, self.location / _commit_name(version, number)
-        else:
+        if revised is None:
             version, number = (head.version if head else self.location.last_number(_VERSION) or 0) + 1, 0
-            folder, target = staged / numbered(_COMMIT, number), self.version_folder(version)
+            folder, target = staged / numbered(f"{_COMMIT}=", number), self.version_folder(version)
+            changed_at, revised_at = None, [0] * (_bucket_count(self.spark) + 1) if self.spec.bucket_by else []
+        else:
+            version, number = head.version, head.number + 1
+            folder, target = staged, self._commit_folder(version, number)
+            changed_at, revised_at = head.changed_at, head.revised_at.copy()
+            for bucket in revised:
+                revised_at[bucket] = number
 
-        passed, failed = _write_and_check(rows, folder, self.spec.expectations)
+        written, failed = self._write_files(rows, folder, len(revised_at) - 1)
         batch = self.batch or (Batch(head.stream, head.batch) if head and head.stream else None)
         commit = Commit(
             version=version,
@@ -259,17 +309,35 @@ class Table:
             layer=self.spec.layer,
             comment=self.spec.comment,
             schema=rows.schema.jsonValue(),
-            passed=passed,
+            passed={name: written - count for name, count in failed.items()},
             failed=failed,
-            inherited=list(inherited),
+            changed_at=number if written or revised else changed_at,
+            revised_at=revised_at,
             stream=batch.stream if batch else None,
             batch=batch.number if batch else None,
             notes=self.notes,
         )
         (folder / _RECORD).write_json(dataclasses.asdict(commit))
         staged.publish_as(target)
+        self.renew_view()
         return self
 
+    def _write_files(self, rows: DataFrame, folder: Location, buckets: int) -> tuple[int, dict[str, int]]:
+        """Write the rows and, in the same pass, count them all and those that fail each expectation."""
+        partitions, rules, counts = [_BUCKET] if buckets > 0 else [], self.spec.expectations, Observation()
+        if partitions:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        rows = rows.observe(counts, F.count("*").alias("_rows"), *failure_counts(rules))
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(folder.path)
+        failed = counts.get
+        return failed.pop("_rows"), failed
+
+    def _bucket(self, count: int) -> Column:
+        hashed = f"int(pmod(xxhash64({', '.join(self.spec.bucket_by)}), {count}))"
+        return F.expr(f"if({self.spec.apart}, {APART}, {hashed})" if self.spec.apart else hashed)
+
     def _holds_batch(self, head: Commit | None) -> bool:
         if self.batch is None or head is None or head.batch is None:
             return False
@@ -280,41 +348,19 @@ class Table:
             )
         return self.batch.number == head.batch
 
-    def _required_head(self) -> Commit:
-        head = self.head()
-        if head is None:
-            raise FileNotFoundError(f"{self.spec.name} has not been written to {self.root.path}")
-        return head
+    def _commit_folder(self, version: int, number: int) -> Location:
+        return self.version_folder(version) / numbered(f"{_COMMIT}=", number)
 
     def _record(self, version: int, number: int) -> Commit:
-        return Commit(**(self.location / f"{_commit_name(version, number)}/{_RECORD}").read_json())
-
-    def _contents(self, head: Commit) -> DataFrame:
-        return self._scan(head, head.parts)
-
-    def _scan(self, head: Commit, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(head.schema)
-        if not names:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in names))
-
-
-def is_large(stored: DataFrame) -> bool:
-    """Whether the files behind these rows reach the size given by ``LARGE_TABLE_SETTING``."""
-    return estimated_bytes(stored) >= int(stored.sparkSession.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_DEFAULT)))
-
+        return Commit(**(self._commit_folder(version, number) / _RECORD).read_json())
 
-def _write_and_check(
-    rows: DataFrame, folder: Location, rules: Sequence[Expectation]
-) -> tuple[dict[str, int], dict[str, int]]:
-    """Write the rows and, in the same pass, count those that pass and those that fail each rule."""
-    observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("_rows"), *failure_counts(rules)) if rules else rows
-    observed.write.options(**PARQUET_OPTIONS).parquet(folder.path)
-    counts = observation.get if rules else {}
-    failed = {rule.name: counts[rule.name] for rule in rules}
-    return {name: counts["_rows"] - count for name, count in failed.items()}, failed
+    def _scan(self, commit: Commit, condition: str, folder: Location | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_COMMIT, "integer").add(_BUCKET, "integer")
+        rows = self.spark.read.schema(schema).parquet((folder or self.version_folder(commit.version)).path)
+        return rows.where(condition).drop(_COMMIT, _BUCKET)
 
 
-def _commit_name(version: int, number: int) -> str:
-    return f"{numbered(_VERSION, version)}/{numbered(_COMMIT, number)}"
+def _bucket_count(spark: SparkSession) -> int:
+    """``BUCKETS_SETTING`` or else the shuffle width, but no more than keep every core busy twice over."""
+    default = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.storage.locations import Location
 from starloom.storage.schemas import SchemaStore
 from starloom.storage.scratch import scratch_folder
-from starloom.storage.tables import Table, TableSpec
+from starloom.storage.tables import REGISTERED, Table, TableSpec
 
 
 class Warehouse:
@@ -31,13 +31,15 @@ class Warehouse:
     def register(self, specs: Iterable[TableSpec]) -> None:
         """Enter stored tables in the session's catalog as views, such as ``gold.fact_sales``, with comment and layer.
 
-        A view shows its table as it is now, so register again after each run.
+        From then on, every write by a session with this catalog renews its table's view.
         """
+        if not (marker := self.root / REGISTERED).exists():
+            marker.write_bytes(b"")
         for spec in specs:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.layer}")
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {spec.folder.replace('/', '.')} COMMENT {spec.comment!r} "
-                f"TBLPROPERTIES (layer = {spec.layer!r}) AS SELECT * FROM parquet.`{self.table(spec).file_pattern()}`"
+                f"CREATE OR REPLACE VIEW {spec.view} COMMENT {spec.comment!r} "
+                f"TBLPROPERTIES (layer = {spec.layer!r}) AS {self.table(spec).query()}"
             )
 
 

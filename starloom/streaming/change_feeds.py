@@ -1,38 +1,78 @@
 """Applying a stream of changes to a stored type 1 or type 2 table.
 
-No change is ever too late, and the table ends up the same however the stream is split, ordered or replayed.
+No change is ever too late, and the table ends up the same however the stream is split, ordered or replayed. Tables are
+bucketed by key, and a batch reads and writes only the buckets that it concerns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.changes import ChangeSpec, current_rows, history
-from starloom.operators.joins import lookup, measured
+from starloom.operators.joins import lookup, measured, unseen
 from starloom.session import in_parallel
-from starloom.storage.tables import Table
-from starloom.streaming.runner import Stream, drain
+from starloom.storage.scratch import materialize
+from starloom.storage.tables import Table, Transform
+from starloom.streaming.runner import TAG, Stream, drain, is_tagged, tagged
 
 # The side tables of a target: the changes that could not be applied, and those that were.
 REJECTED = "rejected"
 LOG = "log"
 
+# The hash of the key that a log entry can be found by, and the tag of the entries that lead from details to their users.
+_FILED_UNDER, _USERS = "filed_under", "users"
+
+
+@dataclass(frozen=True)
+class Link:
+    """In an interleaved stream, the rows of ``feed`` refer by ``column`` to all other feeds' rows by ``detail_key``."""
+
+    feed: str
+    column: str
+    detail_key: str
+
 
 @dataclass(frozen=True)
 class Derivation:
-    """How a type 2 table follows from a log of changes.
+    """How a type 2 table follows from changes.
 
-    ``versions(log)`` is the whole table. ``affected_keys(log, arrived)`` lists the table's keys whose versions the
-    newly arrived changes may alter, and ``changes_of(log, keys)`` selects the changes that those versions depend on.
+    ``versions(changes)`` is the table, in which ``keys`` are what the changes call ``change_keys``. A key's versions
+    depend on its own changes and, with a ``link``, on the details that those refer to.
     """
 
-    versions: Callable[[DataFrame], DataFrame]
-    affected_keys: Callable[[DataFrame, DataFrame], DataFrame]
-    changes_of: Callable[[DataFrame, DataFrame], DataFrame]
+    versions: Transform
+    keys: tuple[str, ...]
+    change_keys: tuple[str, ...]
+    link: Link | None = None
+
+    def log_entries(self, changes: DataFrame) -> DataFrame:
+        """File each change under its key. One that refers to details is also filed, by its key alone, under theirs."""
+        own_key = F.xxhash64(*self.change_keys)
+        if (link := self.link) is None:
+            return changes.withColumn(_FILED_UNDER, own_key)
+        tags = F.when(is_tagged(link.feed), F.array(TAG, F.lit(_USERS))).otherwise(F.array(TAG))
+        filed_under = F.when(is_tagged(link.feed), own_key).when(is_tagged(_USERS), F.xxhash64(link.column))
+        payload = {name: F.when(~is_tagged(_USERS), F.col(name)) for name in changes.drop(TAG, *self.change_keys).columns}
+        entries = changes.withColumn(TAG, F.explode(tags))
+        return entries.withColumns({**payload, _FILED_UNDER: filed_under.otherwise(F.xxhash64(link.detail_key))})
+
+    def changes_concerned(self, log: Table) -> DataFrame:
+        """All that is logged of the keys whose versions the log's last commit may alter, and of their details."""
+
+        def filed_under(rows: DataFrame, *key: str) -> DataFrame:
+            return log.having(rows.dropna(subset=key).select(F.xxhash64(*key).alias(_FILED_UNDER)))
+
+        arrived = log.read_last_commit()
+        if (link := self.link) is None:
+            return filed_under(arrived, *self.change_keys)
+        is_detail = ~is_tagged(link.feed, _USERS)
+        users = tagged(filed_under(arrived.where(is_detail), link.detail_key), _USERS)
+        own = tagged(filed_under(users.unionByName(tagged(arrived, link.feed)), *self.change_keys), link.feed)
+        return own.unionByName(filed_under(own, link.column).where(is_detail))
 
 
 def apply_type1(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
@@ -40,19 +80,14 @@ def apply_type1(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
 
     def apply(rows: DataFrame, table: Table) -> None:
         reject = partial(table.side(REJECTED).append, rows.where(~spec.applicable))
-        upsert = partial(table.merge, rows, spec.keys, partial(current_rows, spec=spec))
-        in_parallel(table.spark, [reject, upsert])
+        in_parallel(table.spark, [reject, partial(table.merge, rows, partial(current_rows, spec=spec))])
 
-    return drain(changes, target, apply)
+    return drain(changes, target.bucketed_by(*spec.keys), apply)
 
 
 def apply_type2(changes: Stream, target: Table, spec: ChangeSpec) -> Table:
     """Keep every version of each key. Changes without a key or sequence go to the side table ``rejected``."""
-    derivation = Derivation(
-        versions=partial(history, spec=spec),
-        affected_keys=lambda _log, arrived: arrived.select(*spec.keys),
-        changes_of=_having_keys,
-    )
+    derivation = Derivation(partial(history, spec=spec), spec.keys, spec.keys)
     return maintain_versions(changes, target, derivation, reject=~spec.applicable)
 
 
@@ -61,31 +96,23 @@ def maintain_versions(changes: Stream, target: Table, derivation: Derivation, re
 
     Stored versions alone are not enough: a late change can split one, and the values that then return belong to a
     change that the version had absorbed. So changes are also kept in the side table ``log``. For each batch, the
-    versions of the affected keys are derived anew from it and take the place of the stored ones. That closes, opens,
-    splits, merges and overwrites versions as needed.
+    versions of the affected keys are derived anew from it, and take the place of the stored ones where they differ.
+    That closes, opens, splits, merges and overwrites versions as needed, while a redelivery rewrites nothing.
     """
 
     def apply(rows: DataFrame, table: Table) -> None:
-        log = table.side(LOG)
+        log = table.side(LOG).bucketed_by(_FILED_UNDER)
         if reject is None:
-            log.append(rows)
+            log.append(derivation.log_entries(rows))
         else:
             set_aside = partial(table.side(REJECTED).append, rows.where(reject))
-            in_parallel(table.spark, [set_aside, partial(log.append, rows.where(~reject))])
+            in_parallel(table.spark, [set_aside, partial(log.append, derivation.log_entries(rows.where(~reject)))])
 
-        logged = log.read()
         if table.head() is None:
-            table.replace(derivation.versions(logged))
+            table.replace(derivation.versions(log.read().drop(_FILED_UNDER)))
             return
-        keys = measured(derivation.affected_keys(logged, log.read_last_commit()).distinct())
-        table.update(
-            derivation.versions(derivation.changes_of(logged, keys)),
-            affected=partial(_having_keys, keys=keys),
-            revise=lambda stored: lookup(stored, keys, keys.columns, "left_anti"),
-        )
-
-    return drain(changes, target, apply)
-
+        fresh = materialize(derivation.versions(derivation.changes_concerned(log).drop(_FILED_UNDER)))
+        differing = unseen(fresh, table.having(fresh.select(*derivation.keys))).select(*derivation.keys)
+        table.overwrite_keys(lookup(fresh, measured(differing.distinct()), derivation.keys, "left_semi"))
 
-def _having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return drain(changes, target.bucketed_by(*derivation.keys), apply)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
+from starloom.functions.nulls import not_null
 from starloom.operators.changes import ChangeSpec
 from starloom.operators.joins import fan_out, lookup, measured
 from starloom.plans.cleaning import STAMP
@@ -15,19 +16,31 @@ from starloom.plans.customers import CRM_CHANGES
 from starloom.plans.datasets import open_datasets
 from starloom.plans.facts import as_sales
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
+from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.change_feeds import LOG, apply_type2
 from starloom.streaming.runner import Stream, drain, tagged
 
 BUSINESS_HISTORY = TableSpec("silver.crm_cust_info_history", "Every CRM version of each customer, by business date.")
-REPAIRED_SALES = TableSpec("gold.fact_sales_repaired", "Order lines whose customer key is filled in once it is known.")
-SOURCE_MATCHES = TableSpec("audit.customer_source_matches", "ERP locations with the CRM changes loaded around them.")
+# A matched sale never changes, so those are kept apart from the ones that a customer may yet repair.
+REPAIRED_SALES = TableSpec(
+    "gold.fact_sales_repaired",
+    "Order lines whose customer key is filled in once it is known.",
+    bucket_by=("customer_id",),
+    apart="status = 'matched'",
+)
 
 BUSINESS_CHANGES = ChangeSpec(
     CRM_CHANGES.keys, CRM_CHANGES.sequence, CRM_CHANGES.tie_break, tracked=("cst_marital_status", "cst_gndr")
 )
 MATCH_WINDOW = timedelta(days=7)
+SOURCE_MATCHES = TableSpec(
+    "audit.customer_source_matches",
+    "ERP locations with the CRM changes loaded around them.",
+    bucket_by=("week",),
+    apart="crm_loaded_at IS NOT NULL",
+)
 
 # Location records have no key and may be exact copies, so they are given an identity when they are first stored.
 _ROW_ID = ["arrival_batch", "arrival_row"]
@@ -53,14 +66,17 @@ def stream_customer_source_match(
 ) -> DataFrame:
     """Check that every ERP location has a CRM change for the same customer number within a week, before or after.
 
-    Matches are stored as they arise. A location is reported as unmatched once its week is over at ``complete_until``,
-    the time up to which the CRM feed has been delivered in full; without that, the feeds are taken to have ended.
+    A location is stored as unmatched until a match turns up. It is reported as such once its week is over at
+    ``complete_until``, the time up to which the CRM feed has been delivered in full; without that, the feeds are taken to
+    have ended.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     views = [lambda locations: locations, lambda crm: crm.select("cst_key", "cst_id", STAMP)]
     deliveries = open_datasets(spark, data_dir).cleaned_streams([LOCATIONS, CUSTOMERS], warehouse, views)
-    matches = match_sources(deliveries, warehouse.table(SOURCE_MATCHES))
-    return report_unmatched(matches, complete_until).read().drop(*_ROW_ID)
+    matches = match_sources(deliveries, warehouse.table(SOURCE_MATCHES)).read().drop("week", *_ROW_ID)
+    if complete_until is None:
+        return matches
+    return matches.where(not_null("crm_loaded_at") | (F.col("erp_loaded_at") <= moment(complete_until - MATCH_WINDOW)))
 
 
 def repair_late_customers(deliveries: Stream, target: Table) -> Table:
@@ -73,15 +89,17 @@ def repair_late_customers(deliveries: Stream, target: Table) -> Table:
         return sightings.groupBy("customer_id").agg(F.min("known_since").alias("known_since"))
 
     def apply(rows: DataFrame, table: Table) -> None:
-        arrived = measured(earliest(tagged(rows, CUSTOMERS.name)))
-        known = table.side("customers").merge(arrived, ["customer_id"], earliest).read()
-
-        def repairable(stored: DataFrame) -> DataFrame:
-            is_news = F.col("resolved_at").isNull() | (F.col("known_since") < F.col("resolved_at"))
-            return lookup(stored.where(F.col("status") != "matched"), arrived, "customer_id", "left_semi", is_news)
-
+        arrived = materialize(earliest(tagged(rows, CUSTOMERS.name)))
+        known = table.side("customers").bucketed_by("customer_id").merge(arrived, earliest).read()
         new_sales = tagged(rows, SALES.name).select(*_SALE, F.lit(None).cast("timestamp_ntz").alias("resolved_at"))
-        table.update(_resolve(new_sales, known), affected=repairable, revise=lambda stored: _resolve(stored, arrived))
+        if table.head() is None:
+            table.append(_resolve(new_sales, known))
+            return
+        _, candidates = table.locate(arrived.withColumn("status", F.lit("unresolved")))
+        is_news = F.col("resolved_at").isNull() | (F.col("known_since") < F.col("resolved_at"))
+        repairable = lookup(table.read(candidates), arrived, "customer_id", "left_semi", is_news)
+        _, buckets = table.locate(repairable.select("customer_id", "status").distinct())
+        table.revise(buckets, _resolve(table.read(buckets), arrived).union(_resolve(new_sales, known)))
 
     return drain(deliveries, target, apply)
 
@@ -89,29 +107,25 @@ def repair_late_customers(deliveries: Stream, target: Table) -> Table:
 def match_sources(deliveries: Stream, target: Table) -> Table:
     """Append each pair of a location and a CRM row loaded within ``MATCH_WINDOW``, when the second of them arrives.
 
-    Both feeds are kept in the side table ``log``, of which a batch reads only the days around its own rows.
+    A location without a pair is appended as unmatched, and that row is withdrawn if one comes later. Unmatched rows and
+    the side table ``log``, which keeps both feeds, are bucketed by week: a batch reads only the weeks around its own.
     """
 
     def apply(rows: DataFrame, table: Table) -> None:
-        log = table.side(LOG).append(_identified(rows, table))
+        log = table.side(LOG).bucketed_by("week").append(_identified(rows, table))
         arrived = log.read_last_commit()
-        first, last = arrived.agg(F.min(STAMP) - MATCH_WINDOW, F.max(STAMP) + MATCH_WINDOW).first()
-        near = log.read().where(F.col(STAMP).between(moment(first), moment(last))) if first else arrived
+        near = log.having(_in_adjacent_weeks(arrived.select("week"), "near").select(F.col("near").alias("week")))
         earlier = near.where(F.col("arrival_batch") < table.batch.number)
-        table.append(_pairs(locations=arrived, crm=near).union(_pairs(locations=earlier, crm=arrived)))
-
-    return drain(deliveries, target, apply)
+        pairs = materialize(_pairs(locations=arrived, crm=near).union(_pairs(locations=earlier, crm=arrived)))
+        matched = measured(_without_match(pairs).distinct())
 
+        unmatched, buckets = _without_match(_locations(arrived)), []
+        if table.head():
+            _, buckets = table.locate(matched.where(F.col("arrival_batch") < table.batch.number))
+            unmatched = unmatched.unionByName(table.read(buckets))
+        table.revise(buckets, pairs.unionByName(unmatched.join(matched, _ROW_ID, "left_anti")))
 
-def report_unmatched(matches: Table, complete_until: datetime | None) -> Table:
-    """Keep one row for each location whose week is over without a match, and withdraw it if one turns up after all."""
-    is_match = F.col("crm_loaded_at").isNotNull()
-    locations = _locations(matches.side(LOG).read())
-    if complete_until is not None:
-        locations = locations.where(F.col("erp_loaded_at") <= moment(complete_until - MATCH_WINDOW))
-    unmatched = locations.join(matches.read().where(is_match).select(*_ROW_ID).distinct(), _ROW_ID, "left_anti")
-    no_match = {"cst_id": F.lit(None).cast("long"), "crm_loaded_at": F.lit(None).cast("timestamp_ntz")}
-    return matches.replace_where(~is_match, unmatched.withColumns(no_match))
+    return drain(deliveries, target, apply)
 
 
 def _sales(cleaned: DataFrame) -> DataFrame:
@@ -123,7 +137,8 @@ def _sightings(crm: DataFrame) -> DataFrame:
 
 
 def _identified(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns(dict(zip(_ROW_ID, (F.lit(table.batch.number), F.monotonically_increasing_id()))))
+    identity = dict(zip(_ROW_ID, (F.lit(table.batch.number), F.monotonically_increasing_id())))
+    return rows.withColumns({**identity, "week": F.floor(F.unix_date(F.to_date(STAMP)) / MATCH_WINDOW.days)})
 
 
 def _resolve(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -140,18 +155,21 @@ def _resolve(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _locations(log: DataFrame) -> DataFrame:
-    return tagged(log, LOCATIONS.name).select("cid", "cntry", F.col(STAMP).alias("erp_loaded_at"), *_ROW_ID)
+    return tagged(log, LOCATIONS.name).select("cid", "cntry", F.col(STAMP).alias("erp_loaded_at"), "week", *_ROW_ID)
 
 
-def _pairs(locations: DataFrame, crm: DataFrame) -> DataFrame:
-    """Join on the week as well as the number, so that a busy customer's rows meet only their neighbours in time."""
+def _without_match(locations: DataFrame) -> DataFrame:
+    return locations.withColumns({"cst_id": F.lit(None).cast("long"), "crm_loaded_at": F.lit(None).cast("timestamp_ntz")})
+
 
-    def week(stamp: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(stamp)) / MATCH_WINDOW.days)
+def _in_adjacent_weeks(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.col("week") - 1, F.col("week") + 1)))
 
-    weeks = F.sequence(week("erp_loaded_at") - 1, week("erp_loaded_at") + 1)
-    left = _locations(locations).withColumn("week", F.explode(weeks))
-    right = tagged(crm, CUSTOMERS.name).select("cst_key", "cst_id", STAMP).toDF("cid", "cst_id", "crm_loaded_at")
-    candidates = fan_out(left, right.withColumn("week", week("crm_loaded_at")), ["cid", "week"], "inner")
+
+def _pairs(locations: DataFrame, crm: DataFrame) -> DataFrame:
+    """Join on the week as well as the number, so that a busy customer's rows meet only their neighbours in time."""
+    changes = tagged(crm, CUSTOMERS.name).select("cst_key", "cst_id", STAMP, "week")
+    changes = changes.toDF("cid", "cst_id", "crm_loaded_at", "crm_week")
+    candidates = fan_out(_in_adjacent_weeks(_locations(locations), "crm_week"), changes, ["cid", "crm_week"], "inner")
     apart = F.abs(F.col("crm_loaded_at") - F.col("erp_loaded_at"))
-    return candidates.where(apart <= MATCH_WINDOW).drop("week")
+    return candidates.where(apart <= MATCH_WINDOW).drop("crm_week")

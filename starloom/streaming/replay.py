@@ -19,8 +19,8 @@ _MIN_ROWS_PER_TASK = 50_000
 
 def stream_table(table: Table) -> Stream:
     """The rows of an append-only table, each once, as they are committed."""
-    head = table.head()
-    if head is None or head.inherited:
+    head = table.required_head()
+    if any(head.revised_at):
         raise ValueError(f"{table.spec.name} is not an append-only table of {table.root.path}")
     folder = table.version_folder(head.version).path
     reader = table.spark.readStream.schema(StructType.fromJson(head.schema)).options(**FILE_STREAM_OPTIONS)

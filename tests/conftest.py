@@ -7,7 +7,6 @@ import pytest
 
 from starloom.session import build_session
 from starloom.storage.locations import Location
-from starloom.storage.tables import LARGE_TABLE_SETTING
 from tests.odd_data import odd_tables
 from tests.support import Interrupted, write_tables
 
@@ -30,10 +29,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large(spark):
-    """A session to which no table is small, so that jobs take the paths that they take on a cluster."""
+    """A session to which no table is small, so that joins take the paths that they take on a cluster."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(LARGE_TABLE_SETTING, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 
@@ -45,13 +43,20 @@ def session(request):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

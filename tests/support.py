@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import threading
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.definitions import definition
 from starloom.session import literal_rows
@@ -32,6 +35,16 @@ def evaluate(session, expression, rows, schema):
     return [value for (value,) in frame(session, rows, schema).select(expression).collect()]
 
 
+def live_files(table):
+    """The files that a stored table's rows are read from."""
+    return {name for (name,) in table.read().select("_metadata.file_path").distinct().collect()}
+
+
+def deliver(folder, feed, *rows):
+    """Add rows, given as dictionaries, to a feed's raw history."""
+    return write_tables(folder, {feed.name: pa.Table.from_pylist(rows, to_arrow_schema(feed.raw_schema))})
+
+
 def write_tables(folder, tables):
     """Add each Arrow table to ``<folder>/<name>.parquet`` as a new file."""
     for name, table in tables.items():
@@ -80,3 +93,32 @@ def run_ahead(request, work):
         yield {test: pool.submit(work, **test.callspec.params) for test in tests if test.module is request.module}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def losing_shuffle_output(session, times=3):
+    """Keep telling the scheduler that the machine with all shuffle output has gone, until stages have been redone.
+
+    Yields a function that tells whether a stage has had to run again, and fails at the end if none has.
+    """
+    context, finished = session.sparkContext._jsc.sc(), threading.Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def failed_tasks():
+        return context.statusStore().executorSummary("driver").failedTasks()
+
+    def lose():
+        seen = {before}
+        while len(seen) <= times and not finished.wait(0.4):
+            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+            seen.add(failed_tasks())
+
+    before, thread = failed_tasks(), threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield lambda: failed_tasks() > before
+    finally:
+        finished.set()
+        thread.join()
+    context.listenerBus().waitUntilEmpty()
+    assert failed_tasks() > before, "no task missed its input, so nothing was computed again"

@@ -29,4 +29,14 @@ def test_a_loaded_warehouse_shows_its_status_and_answers_sql(spark, tmp_path, ca
     shown = capsys.readouterr().out
     assert all(spec.name in shown for spec in catalog.DATASETS)
     main(["register", warehouse])
-    assert spark.sql("SELECT sales_amount FROM gold.fact_sales").first()[0] == 20
+
+    def revenue():
+        return spark.sql("SELECT sum(sales_amount) FROM gold.fact_sales").first()[0]
+
+    assert revenue() == 20
+    land(landing, "crm/more_sales_details.csv", ",".join(SALES.schema.names), "SO2,P-1,7,20240102,,,5,1,5")
+    main(["load", str(landing), warehouse, "--run-time", "2024-01-03T03:00"])
+    assert revenue() == 25
+    main(["withdraw", warehouse, "2024-01-02"])
+    main(["build", warehouse, "gold.fact_sales"])
+    assert revenue() == 5

@@ -32,9 +32,11 @@ def test_distinct_buyers_are_within_five_percent(spark, data_dir):
 
 def test_repeated_and_reordered_rows_leave_the_estimate_as_it_is(spark, small_dir):
     products = open_datasets(spark, small_dir).products(category=True)
-    sales = spark.range(60_000).selectExpr("id AS customer_id", "'P' AS product_number", "DATE '2024-01-01' + int(id % 70) AS order_date")
+    order_date = "DATE '2024-01-01' + int(id % 70) AS order_date"
+    sales = spark.range(60_000).selectExpr("id AS customer_id", "'P' AS product_number", order_date)
     repeated = sales.where("customer_id % 3 = 1").union(sales).repartition(5)
-    assert bag(distinct_buyers(repeated, products)) == bag(distinct_buyers(sales.coalesce(1), products))
+    once, again = (bag(distinct_buyers(rows, products).drop("row_count")) for rows in (sales.coalesce(1), repeated))
+    assert once == again
 
 
 def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, data_dir):

@@ -2,18 +2,19 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
 from starloom.plans.cleaning import clean_sales
 from starloom.plans.datasets import StoredDatasets
 from starloom.sources.archive import restore
-from starloom.sources.feeds import LOCATIONS, SALES
+from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
 from starloom.sources.ingest import ingest, ingest_erp_loc, ingest_sales_schema_drift
 from starloom.sources.inspection import landing_file_routing, landing_malformed_records, landing_schema_inference
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
-from tests.support import bag, frame, land
+from tests.support import bag, frame, land, write_tables
 
 HEADER = "cid,cntry"
 
@@ -115,3 +116,47 @@ def test_an_archive_cannot_write_outside_the_landing_folder(spark, landing):
     archive = frame(spark, [("../outside.csv", 1, "x")], "file_path string, line_no long, line_text string")
     with pytest.raises(Exception, match="leads out of the landing folder"):
         restore(archive, Location(spark, str(landing)))
+
+
+def test_inference_neither_narrows_an_id_nor_makes_a_number_of_a_text_key(spark, landing, warehouse_dir):
+    for name, record in [("a", "7,007,,,,,"), ("b", "5000000000,008,,,,,")]:
+        land(landing, f"crm/{name}_cust_info.csv", ",".join(CUSTOMERS.schema.names), record)
+        warehouse = Warehouse(spark, warehouse_dir)
+        bronze = ingest(CUSTOMERS, Location(spark, str(landing)), warehouse, datetime(2025, 1, 1), infer_types=True)
+    assert bag(bronze.read().select("cst_id", "cst_key")) == bag([(7, "007"), (5_000_000_000, "008")])
+
+
+def test_any_file_name_is_taken_literally(spark, landing):
+    names = [f"erp/{start}_LOC_A101.csv" for start in ("2025-03-01T02:00", "[1] {a,b}*", "50%25 + é", "day=1/x")]
+    for name in names:
+        land(landing, name, HEADER, "1,DE")
+    assert bag(ingest_erp_loc(spark, str(landing))) == bag(("1", "DE", name) for name in names)
+    assert bag(landing_file_routing(spark, str(landing))) == bag((name, LOCATIONS.name, "accepted", 1) for name in names)
+
+
+def test_routing_accounts_for_hidden_and_empty_files(spark, landing):
+    land(landing, "erp/a_LOC_A101.csv", HEADER, "1,DE")
+    land(landing, "erp/empty_LOC_A101.csv")
+    land(landing, "erp/_checkpoints/b_LOC_A101.csv", HEADER, "1,DE", "", "2,US")
+    land(landing, "erp/.c_LOC_A101.csv", HEADER, "1,DE")
+    assert bag(landing_file_routing(spark, str(landing))) == bag(
+        [
+            ("erp/a_LOC_A101.csv", LOCATIONS.name, "accepted", 1),
+            ("erp/empty_LOC_A101.csv", LOCATIONS.name, "bad_header", 0),
+            ("erp/_checkpoints/b_LOC_A101.csv", None, "ignored", 2),
+            ("erp/.c_LOC_A101.csv", None, "ignored", 1),
+        ]
+    )
+
+
+def test_routing_and_ingestion_agree_on_an_archived_byte_order_mark(spark, tmp_path):
+    lines = {"file_path": ["erp/LOC_A101.csv"] * 2, "line_no": [1, 2], "line_text": [f"\ufeff{HEADER}", "1,DE"]}
+    archive = write_tables(tmp_path, {"landing_lines": pa.table(lines)})
+    assert landing_file_routing(spark, archive).first().status == "accepted"
+    assert ingest_erp_loc(spark, archive).count() == 1
+
+
+def test_a_file_without_a_header_adds_no_names_to_the_kept_schema(spark, landing, warehouse_dir):
+    land(landing, "crm/sales_details.csv", "SO1,P-1", "SO2,P-2")
+    assert ingest_sales_schema_drift(spark, str(landing), warehouse_dir).first().rescued == ["so1=SO2", "p-1=P-2"]
+    assert Warehouse(spark, warehouse_dir).schemas.load("crm_sales_details_drift_raw") == SALES.schema

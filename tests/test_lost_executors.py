@@ -1,34 +1,17 @@
 """Jobs give the same rows when shuffle output is lost and has to be computed again."""
 
-import threading
-
 import pytest
 
 from starloom.plans.gold import fact_sales
 from starloom.plans.silver import clean_crm_prd
 from starloom.reports.products import product_abc_classes
-from tests.support import assert_as_defined, database
-
+from tests.support import assert_as_defined, database, losing_shuffle_output
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Keep telling the scheduler that the machine with all shuffle output has gone."""
-    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
-    host = context.env().blockManager().blockManagerId().host()
-
-    def lose():
-        for _ in range(20):
-            if not finished.wait(0.4):
-                context.dagScheduler().workerRemoved("worker", host, "lost for the test")
 
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
-@pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize("job", [fact_sales, clean_crm_prd, product_abc_classes])
 def test_salts_and_ranges_survive_recomputation(large, odd_dir, job):
-    assert_as_defined(job(large, odd_dir).toArrow(), job.__name__, database(odd_dir))
+    with losing_shuffle_output(large) as was_redone:
+        for _ in range(20):
+            assert_as_defined(job(large, odd_dir).toArrow(), job.__name__, database(odd_dir))
+            if was_redone():
+                break

@@ -3,18 +3,24 @@
 import random
 from datetime import date, datetime
 
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.jobs import all_jobs
 from starloom.operators.changes import END, START
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, LOCATIONS, PRODUCTS, SALES
+from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.customers import BUSINESS_HISTORY, stream_customer_source_match, stream_scd2_late_changes
+from starloom.streaming.customers import (
+    BUSINESS_HISTORY,
+    REPAIRED_SALES,
+    SOURCE_MATCHES,
+    stream_customer_source_match,
+    stream_late_customer_repair,
+    stream_scd2_late_changes,
+)
 from starloom.streaming.sales import stream_daily_revenue
 from tests.odd_data import odd_tables
-from tests.support import assert_as_defined, bag, database, run_ahead, write_tables
+from tests.support import assert_as_defined, bag, database, deliver, live_files, run_ahead, write_tables
 
 JOBS = all_jobs()
 INCREMENTAL = ["clean_crm_sales", "scd1_customer", "scd2_customer", "scd2_product"]
@@ -22,10 +28,6 @@ INCREMENTAL += [name for name in JOBS if name.startswith("stream_")]
 STATIC_INPUTS = {"stream_daily_revenue": (PRODUCTS.name, CATEGORIES.name)}
 
 
-def deliver(folder, feed, *rows):
-    return write_tables(folder, {feed.name: pa.Table.from_pylist(rows, to_arrow_schema(feed.raw_schema))})
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, large, interrupt, tmp_path_factory):
     chance = random.Random(0)
@@ -92,3 +94,56 @@ def test_revenue_stays_in_the_category_that_its_product_had_when_it_arrived(spar
     deliver(tmp_path, PRODUCTS, {"prd_id": 1, "prd_key": "AA-BB-P-1", "loaded_at": datetime(2024, 1, 1)})
     assert revenue_after("Bikes", 10, datetime(2024, 1, 2)) == {"Bikes": 10}
     assert revenue_after("Cycles", 5, datetime(2024, 1, 3)) == {"Bikes": 10, "Cycles": 5}
+
+
+def test_one_changed_key_reads_and_rewrites_one_bucket_and_a_redelivery_none(spark, tmp_path, monkeypatch):
+    warehouse, reads, read = Warehouse(spark, str(tmp_path / "warehouse")), [], Table.read
+
+    def files_after(customers, status, load):
+        row = {"cst_marital_status": status, "cst_create_date": date(2024, 1, load), "loaded_at": datetime(2024, 2, load)}
+        deliver(tmp_path, CUSTOMERS, *({"cst_id": customer, **row} for customer in customers))
+        stream_scd2_late_changes(spark, str(tmp_path), warehouse.root.path)
+        return live_files(warehouse.table(BUSINESS_HISTORY))
+
+    def watched_read(table, buckets=None, position=None):
+        if table.spec.name.endswith("__log"):
+            reads.append(buckets)
+        return read(table, buckets, position)
+
+    first = files_after(range(100), "S", load=1)
+    assert files_after(range(60), "S", load=1) == first
+    monkeypatch.setattr(Table, "read", watched_read)
+    assert (len(first), len(first - files_after([7], "M", load=2))) == (8, 1)
+    assert [len(buckets) for buckets in reads] == [1]
+
+
+def test_unmatched_locations_are_appended_and_only_touched_weeks_are_settled(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def reported(complete_until=None):
+        matches = stream_customer_source_match(spark, str(tmp_path), warehouse.root.path, complete_until)
+        return dict(matches.select("cid", "cst_id").collect())
+
+    deliver(tmp_path, CUSTOMERS)
+    deliver(tmp_path, LOCATIONS, {"cid": "A", "loaded_at": datetime(2024, 1, 1)})
+    assert (reported(datetime(2024, 1, 7, 23)), reported(datetime(2024, 1, 8))) == ({}, {"A": None})
+    before = live_files(warehouse.table(SOURCE_MATCHES))
+    deliver(tmp_path, LOCATIONS, *({"cid": cid, "loaded_at": datetime(2024, 6, 1)} for cid in "BC"))
+    deliver(tmp_path, CUSTOMERS, {"cst_id": 2, "cst_key": "B", "loaded_at": datetime(2024, 6, 2)})
+    assert reported(datetime(2024, 6, 2)) == {"A": None, "B": 2}
+    assert reported() == {"A": None, "B": 2, "C": None}
+    assert before < live_files(warehouse.table(SOURCE_MATCHES))
+
+
+def test_a_late_customer_rewrites_no_matched_sale(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def statuses_after(customer, month):
+        known = {"cst_id": customer, "cst_create_date": date(2024, 1, 1), "loaded_at": datetime(2024, month, 1)}
+        stored = stream_late_customer_repair(spark, deliver(tmp_path, CUSTOMERS, known), warehouse.root.path)
+        return sorted(row.status for row in stored.collect()), live_files(warehouse.table(REPAIRED_SALES))
+
+    deliver(tmp_path, SALES, *({"sls_cust_id": customer, "loaded_at": datetime(2024, 2, 1)} for customer in (1, 2)))
+    (before, old_files), (after, new_files) = statuses_after(1, month=1), statuses_after(2, month=3)
+    assert (before, after) == (["matched", "unresolved"], ["matched", "repaired"])
+    assert len(old_files & new_files) == 1

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation
 from starloom.storage.scratch import materialize, scratch_scope
-from starloom.storage.tables import TableSpec
+from starloom.storage.tables import BUCKETS_SETTING, TableSpec
 from starloom.storage.warehouse import Warehouse
-from tests.support import bag, frame
+from tests.support import bag, frame, live_files
 
 SPEC = TableSpec("silver.amounts", "A customer's amounts.", (Expectation("positive", "n > 0"),))
 
@@ -33,7 +33,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
     before = table.append(amounts(spark, (1, 1))).append(amounts(spark, (2, 2))).read()
     after = table.replace(amounts(spark, (3, 3))).read()
     assert (bag(before), bag(after)) == (bag([(1, 1), (2, 2)]), bag([(3, 3)]))
-    assert [folder.name for folder in table.unused_versions()] == ["v000000001"]
+    assert [folder.name for folder in table.unused_folders()] == ["v000000001"]
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
@@ -62,27 +62,50 @@ def test_rows_with_other_columns_cannot_be_appended(spark, table):
 
 def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(spark, table):
     for number in (0, 1, 1):
-        table.for_batch("stream", number).merge(amounts(spark, (1, 5)), ["k"], add_up)
+        table.bucketed_by("k").for_batch("stream", number).merge(amounts(spark, (1, 5)), add_up)
     assert bag(table.read()) == bag([(1, 10)])
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         table.for_batch("stream", 0).append(amounts(spark, (1, 5)))
 
 
-def test_a_merge_into_a_large_table_leaves_unaffected_files_alone(large, tmp_path):
-    table = Warehouse(large, str(tmp_path)).table(SPEC)
-    files = set(table.replace(large.range(0, 80, 1, 8).selectExpr("id AS k", "1L AS n")).read().inputFiles())
-    table.merge(amounts(large, (0, 5), (100, 7)), ["k"], add_up).merge(amounts(large, (79, 2)), ["k"], add_up)
-    assert len(files & set(table.read().inputFiles())) == 6
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, table):
+    table = table.bucketed_by("k").replace(spark.range(80).selectExpr("id AS k", "1L AS n"))
+    before = live_files(table)
+    assert len(before) == 8
+    table.merge(amounts(spark, (0, 2), (0, 3)), add_up)
+    (outdated,) = before - live_files(table)
+    assert [folder.spark_uri for folder in table.unused_folders()] == [outdated.rpartition("/")[0]]
+
+    table.merge(amounts(spark, (100, 7)), add_up).merge(amounts(spark), add_up).overwrite_keys(amounts(spark, (79, 3)))
     assert dict(table.read().collect()) == dict.fromkeys(range(80), 1) | {0: 6, 79: 3, 100: 7}
-    assert bag(large.read.parquet(table.file_pattern())) == bag(table.read())
-    assert table.unused_versions() == []
+    assert bag(spark.sql(table.query())) == bag(table.read())
+    assert bag(table.having(amounts(spark, (0, 0), (555, 0)).select("k"))) == bag([(0, 6)])
+    assert table.merge(spark.range(80).selectExpr("id AS k", "1L AS n"), add_up).head().version == 2
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    Warehouse(session, str(tmp_path)).table(SPEC).bucketed_by("k").replace(session.range(80).selectExpr("id k", "1L n"))
+    table = Warehouse(spark, str(tmp_path)).table(SPEC).bucketed_by("k").merge(amounts(spark, (5, 1), (6, 1)), add_up)
+    assert (len(live_files(table)), table.read().count()) == (3, 80)
+
+
+def test_a_registered_name_follows_every_write_to_its_own_table(spark, tmp_path):
+    warehouse, other = (Warehouse(spark, str(tmp_path / name)) for name in ("own", "other"))
+    for registered in (other, warehouse):
+        registered.table(SPEC).append(amounts(spark))
+        registered.register([SPEC])
 
+    def total():
+        return spark.newSession().sql("SELECT sum(n) FROM silver.amounts").first()[0]
 
-def test_a_registered_table_can_be_named_in_sql(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+    assert total() is None
     warehouse.table(SPEC).append(amounts(spark, (1, 1))).append(amounts(spark, (2, 2)))
-    warehouse.register([SPEC])
-    assert spark.sql("SELECT sum(n) FROM silver.amounts").first()[0] == 3
+    assert total() == 3
+    warehouse.table(SPEC).replace(amounts(spark, (1, 7)))
+    other.table(SPEC).replace(amounts(spark, (1, 100)))
+    assert total() == 7
     assert spark.catalog.getTable("silver.amounts").description == SPEC.comment
     assert spark.sql("SHOW TBLPROPERTIES silver.amounts (layer)").first().value == "silver"
 
