@@ -17,7 +17,7 @@ from starloom.functions.nulls import not_null
 from starloom.session import broadcast_threshold, estimated_bytes, in_parallel, shuffle_partitions
 from starloom.storage.scratch import materialize
 
-_LANES, _LANE = "_lanes", "_lane"
+_LANES, _LANE, _SAMPLED = "_lanes", "_lane", "_sampled"
 _SAMPLE_FRACTION = 0.01
 # Lanes are smaller than partitions, so that two lanes hashed to the same partition do not overload it.
 _LANES_PER_PARTITION = 4
@@ -70,12 +70,19 @@ def lookup(
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join several dimensions to ``facts``, each on the column that it is listed under."""
-    joined = facts
-    for key, dimension in zip(dimensions, measured_all(*dimensions.values())):
-        joined = lookup(joined, dimension, key, skew_of=facts)
+    dimensions = dict(zip(dimensions, measured_all(*dimensions.values())))
+    joined, sample = facts, shared_sample(facts, dimensions)
+    for key, dimension in dimensions.items():
+        joined = lookup(joined, dimension, key, skew_of=sample)
     return joined
 
 
+def shared_sample(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``skew_of`` for joining all these dimensions, for which ``facts`` are scanned no more than once."""
+    keys = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    return materialize(_sample(facts, keys)) if len(keys) > 1 else facts
+
+
 def fan_out(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left", skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -143,13 +150,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There cannot be more of them than there are lanes in all, which bounds what is collected and broadcast.
     """
     all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = _sample(rows, keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
     lane_size = counts.agg(F.greatest(F.sum("_rows") / all_lanes, F.lit(1))).scalar()
     hot = counts.select(*keys, F.ceil(F.col("_rows") / lane_size).cast("int").alias(_LANES)).where(F.col(_LANES) > 1)
     found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def _sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if _SAMPLED in rows.columns:
+        return rows
+    return rows.select(*keys, F.lit(True).alias(_SAMPLED)).sample(_SAMPLE_FRACTION, seed=0)
+
+
 def _with_lanes(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Null-safe, because a missing key is often the hottest of all.
     return _join(rows, F.broadcast(hot), keys, "left", null_safe=True).fillna({_LANES: 1})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
 from starloom.operators.changes import END, START
-from starloom.operators.joins import fan_out, lookup, measured, measured_all, star_join
+from starloom.operators.joins import fan_out, lookup, measured, measured_all, shared_sample, star_join
 from starloom.operators.temporal import as_of_join
 from starloom.plans.cleaning import STAMP
 from starloom.plans.products import current_categories, newest_versions, version_periods
@@ -66,12 +66,13 @@ def keyed_to_every_version(sales: DataFrame, customer_history: DataFrame, produc
 
 
 def with_copies_per_version(sales: DataFrame, customer_history: DataFrame, product_history: DataFrame) -> DataFrame:
-    """Each line once per version of its product. A customer's versions all give one key and are counted in ``copies``."""
+    """Each line once per version of its product. A customer's versions all give one key and count as ``copies``."""
     customers = customer_history.groupBy("customer_key").agg(F.count("*").cast("int").alias("copies"))
     customers, products = measured_all(
         by_customer_id(customers, "customer_key", "copies"), product_history.select("product_number", "product_key")
     )
-    keyed = fan_out(lookup(sales, customers, "customer_id"), products, "product_number", skew_of=sales)
+    sample = shared_sample(sales, {"customer_id": customers, "product_number": products})
+    keyed = fan_out(lookup(sales, customers, "customer_id", skew_of=sample), products, "product_number", skew_of=sample)
     return keyed.select(*COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
