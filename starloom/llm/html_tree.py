@@ -113,11 +113,13 @@ class _TreeBuilder:
         parent = self._open[-1][1]
         if not parent or tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return None
+        tag = "span" if tag == "a" and "href" not in attributes else tag
         element = Element(tag, len(self.elements), parent, parent.article, attributes.get("class"))
         # Within an article or the main part, a header holds the title.
         in_content = parent.article or self._depth_of("main")
         element.is_furniture = tag in _FURNITURE or (tag == "header" and not in_content)
-        element.looks_like_furniture = tag == "form"
+        # An article within an article is a comment on it.
+        element.looks_like_furniture = tag == "form" or (tag == "article" and parent.article is not None)
         if attributes and (tag in BLOCKS or tag == "ins"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             words = {word.lower() for word in _WORD.findall(names)}

@@ -1,13 +1,14 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
 
-Prose has many characters per tag and few of them in links. Every element gets a density that says so, and the sum of its
-children's densities; the element with the greatest sum holds the article. The lowest density on its path to the body is
-the threshold that any further part of the article has to reach.
+Prose has many characters per tag and few of them in links. Every element gets a density that says so, and the sum of
+its children's densities; the element with the greatest sum holds the article. The lowest density on its path to the
+body is the threshold that any further part of the article has to reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,10 +25,11 @@ _LISTS = frozenset("div dl ol section table ul".split())
 # A further part of an article has at least this share of the greatest density sum.
 _MIN_PART = 0.3
 _MOST = 1 - _MIN_PART
-# A list with more than this share of its characters in links is a menu.
+# A list with several links, and more than this share of its characters in them, is a menu.
 _MAX_LINK_SHARE = 0.75
-# Text outside an <article> has to be this much denser to be preferred to it.
-_ARTICLE_BONUS = 8
+_MENU_LINKS = 2
+# How much denser other text has to be than an <article> with the page's title, or than paragraphs right under it.
+_ARTICLE_BONUS, _TITLE_BONUS = 8, 3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks appear in page order with a blank line between them, and white space within a block becomes one space. Pages
     of any size, depth or state of repair are read whole. Null html, or a page without an article, gives the empty text.
-    Equally dense parts are all kept. Rows are handled one by one, whatever their ids or urls. Other columns are ignored;
-    an empty table gives no rows.
+    Equally dense parts are all kept. Rows are handled one by one, whatever their ids or urls. Other columns are
+    ignored; an empty table gives no rows.
     """
     ship_library(pages.sparkSession)
 
@@ -70,7 +72,7 @@ class Page:
             for element in self.elements
         ]
         self._mark_furniture()
-        self._with_paragraphs = {one.parent for one in self.elements if one.tag == "p" and not one.is_furniture}
+        self._paragraphs = Counter(one.parent for one in self.elements if one.tag == "p" and not one.is_furniture)
         self._chars, self._link_chars = self._own_chars.copy(), [0] * len(self.elements)
         self._tags, self._link_tags = [0] * len(self.elements), [0] * len(self.elements)
         for element in self.elements[:0:-1]:
@@ -84,28 +86,27 @@ class Page:
 
     def content(self) -> set[Element]:
         """The roots of the subtrees that make up the article."""
-        candidates = [element for element in self.elements if self.density[element.number] > 0]
+        candidates = self._reaching(math.ulp(0))
         if not candidates:
             return set()
-        best = max(candidates, key=lambda one: self.density_sum[one.number] * (_ARTICLE_BONUS if one.article else 1))
+        titles = [element for element in candidates if element.tag == "h1"]
+        bonus = {title.parent: _TITLE_BONUS for title in titles if self._paragraphs[title.parent] > 1}
+        bonus |= {title.article: _ARTICLE_BONUS for title in titles if title.article}
+        best = max(candidates, key=lambda one: self.density_sum[one.number] * bonus.get(one.article or one, 1))
         if best.article:
             return {best.article}
         best = self._unwrapped(best)
         threshold = min(self.density[element.number] for element in _path_to_body(best))
-        reached = {None}
-        for element in candidates:
-            if element.parent in reached and self.density[element.number] >= threshold:
-                reached.add(element)
+        reached = self._reaching(threshold)
         least_sum = _MIN_PART * self.density_sum[best.number]
         containers = self._containers()
         root = containers[best.number]
-        # Further parts are styled like the best one, as when a picture or an advert splits an article.
-        parts = {containers[part.number] for part in reached if part and self.density_sum[part.number] >= least_sum}
-        parts = {part for part in parts if _styled_alike(part, root)}
-        titles = [element for element in candidates if element.tag == "h1"]
-        if not any(parts.intersection(_path_to_body(title)) for title in titles[-1:]):
-            parts.update([title for title in titles if title.number < root.number][-1:])
-        return parts
+        # Further parts are built like the best one, as when a picture or an advert splits an article.
+        parts = {containers[part.number] for part in reached if self.density_sum[part.number] >= least_sum}
+        parts = {part for part in parts if self._built_alike(part, root)}
+        # The page's last title belongs to the article if it comes before it, with no menu in between.
+        between = self.elements[titles[-1].number : min(part.number for part in parts)] if titles else []
+        return parts.union(between[:1]) if sum(element.tag == "a" for element in between) < _MENU_LINKS else parts
 
     def blocks(self, content: set[Element]) -> Iterator[str]:
         """The text of each block within these subtrees, without the furniture and menus inside them."""
@@ -158,11 +159,19 @@ class Page:
         purity = math.log(1 + chars / max(link_chars, 1) * tags / max(link_tags, 1))
         return chars / tags * purity / math.log(math.log(1 + noise + math.e))
 
+    def _reaching(self, threshold: float) -> list[Element]:
+        """The elements that have this density, as do all on their path to the body."""
+        reached: dict[Element | None, None] = {None: None}
+        for element in self.elements:
+            if element.parent in reached and self.density[element.number] >= threshold:
+                reached[element] = None
+        return list(reached)[1:]
+
     def _unwrapped(self, wrapper: Element) -> Element:
         """Where one child with paragraphs makes most of a sum, the rest is what merely surrounds a short article."""
-        if wrapper in self._with_paragraphs:
+        if wrapper in self._paragraphs:
             return wrapper
-        holders = (child for child in wrapper.children if child in self._with_paragraphs and child.tag in _CONTAINERS)
+        holders = (child for child in wrapper.children if child in self._paragraphs and child.tag in _CONTAINERS)
         holder = max(holders, key=lambda child: self.density_sum[child.number], default=wrapper)
         return holder if self.density_sum[holder.number] > _MOST * self.density_sum[wrapper.number] else wrapper
 
@@ -171,23 +180,23 @@ class Page:
         with_title = {element.parent for element in self.elements if element.tag == "h1"}
         containers = self.elements[:1]
         for element in self.elements[1:]:
-            is_inset = element.parent.parent and element.parent in self._with_paragraphs
+            is_inset = element.parent.parent and element.parent in self._paragraphs
             stands_alone = element.tag in _CONTAINERS and not is_inset
-            is_whole = stands_alone or (element in with_title and element in self._with_paragraphs)
+            is_whole = stands_alone or (element in with_title and element in self._paragraphs)
             containers.append(element if is_whole else containers[element.parent.number])
         return containers
 
+    def _built_alike(self, one: Element, other: Element) -> bool:
+        looks = [(element.tag, element.classes, element in self._paragraphs) for element in (one, other)]
+        return looks[0] == looks[1] and bool(one.classes or one.parent is other.parent)
+
     def _is_menu(self, element: Element) -> bool:
         number = element.number
         mostly_links = self._link_chars[number] > _MAX_LINK_SHARE * self._chars[number]
-        return element.tag in _LISTS and self._link_tags[number] > 1 and mostly_links
+        return element.tag in _LISTS and self._link_tags[number] >= _MENU_LINKS and mostly_links
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
-
-
-def _styled_alike(one: Element, other: Element) -> bool:
-    return (one.tag, one.classes) == (other.tag, other.classes) and bool(one.classes or one.parent is other.parent)

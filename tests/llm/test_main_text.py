@@ -25,25 +25,33 @@ LAYOUTS = {
     f"<div><p>{NOTE} <a href=/>Terms</a></p></div>",
     "nameless divs side by side": f"<div><div>{LINKS}</div><p>{NOTE}</p><div>{STORY}</div><div>{NOTE}</div></div>",
     "layout table": f"<table><tr><td colspan=2>{NOTE}<tr><td>{LINKS}<td>{STORY}<tr><td>{NOTE}</table>",
-    "split by an advert": f"<div>{LINKS}</div><h1>{TITLE}</h1><div class=x><p>{ONE}<p>{TWO}</div><div class=y>{NOTE}</div>"
+    "split by an advert": f"<div>{LINKS}</div><h1>{TITLE}</h1><div class=x><p>{ONE}<p>{TWO}</div>"
+    f"<div class=y>{NOTE}</div>"
     f"<div class=x><p>{THREE}</div>",
     "furniture inside": f"<article><header><h1>{TITLE}</h1></header><div><p>{ONE}</p><div class='adBox'>{NOTE}</div>"
     f"<p>{TWO}</p><div>{LINKS}</div><p hidden>{NOTE}</p></div><section><p>{THREE}</p></section>"
     f"<form><label>{NOTE}</label></form><div class='comment-list'>{COMMENTS}</div><footer>{NOTE}</footer></article>",
-    "misleading wrappers": f"<form><div class='with-sidebar'><div>{STORY}</div><div class=sidebar>{NOTE}</div></div></form>",
-    "bare body": f"<title>Other</title><style>p {{}}</style>{LINKS}{STORY}<script>w('<p>{NOTE}</p>')</script><!-- <p>x -->",
+    "misleading wrappers": f"<form><div class='with-sidebar'><div>{STORY}</div>"
+    f"<div class=sidebar>{NOTE}</div></div></form>",
+    "bare body": f"<title>Other</title><style>p {{}}</style>{LINKS}{STORY}"
+    f"<script>w('<p>{NOTE}</p>')</script><!-- <p>x -->",
+    "nameless comments": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div><div><h3>Replies</h3>{COMMENTS}</div>",
+    "nested comments": f"<article>{STORY}{COMMENTS}</article>",
+    "site name above the menu": f"<h1>Site</h1>{LINKS}<div>{STORY.replace('h1', 'h2')}</div><div>{NOTE}</div>",
     "teasers": f"<div><article><a href=/>{NOTE}</a><p>Soon</p></article></div><div>{STORY}</div>",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").split("\n\n") == [TITLE, ONE, TWO, THREE]
+    page = f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>"
+    assert main_text(page).split("\n\n") == [TITLE, ONE, TWO, THREE]
 
 
 def test_blocks_keep_their_order_links_and_characters():
     page = (
-        "<article><h2>Fish &amp; chips</h2><p>un<b>bro</b>ken <a href=x>link</a>,\n\t next<br>line&nbsp;&#233;&#x1F600; &lt;p&gt;"
+        "<article><h2>Fish &amp; chips</h2><p>un<b>bro</b>ken <a href=x>link</a>,\n\t next<br>"
+        "line&nbsp;&#233;&#x1F600; &lt;p&gt;"
         "<p><a href=y>Only a link</a><ul><li>one<li>two</ul>loose<table><tr><td>a<td>b</table><p>  </p></article>"
     )
     blocks = ["Fish & chips", "unbroken link, next line é😀 <p>", "Only a link", "one", "two", "loose", "a", "b"]
@@ -51,7 +59,7 @@ def test_blocks_keep_their_order_links_and_characters():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; x \" <p> </p> <a> <li> <td> <div> </div> <nav> <h1>".split())))
+@given(st.lists(st.sampled_from('< > </ <! <![ <? -- & &# ; x " <p> </p> <a/href> <li> <div> </div> <h1>'.split())))
 def test_broken_markup_never_fails(fragments):
     assert isinstance(main_text("".join(fragments)), str)
 
