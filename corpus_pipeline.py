@@ -21,7 +21,7 @@ from starloom.llm.languages import fit_languages, keep_identified
 from starloom.llm.mixing import PRETRAINING, mix_sources
 from starloom.llm.token_shards import export_tokens
 from starloom.session import build_session
-from starloom.storage.scratch import materialize, short_lived_shuffles
+from starloom.storage.scratch import scratch_folder, scratch_scope, short_lived_shuffles
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +60,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents; without ``output_dir`` the shards last as long as the application."""
-    *cleaning, (_, export) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with short_lived_shuffles(spark):
-        for _, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return export(spark, docs, sf_dir, output_dir)
+    for name, stage in STAGES:
+        options = {"output_dir": output_dir} if stage is tokenize else {}
+        folder = scratch_folder(spark, name).path
+        with scratch_scope(), short_lived_shuffles(spark):
+            stage(spark, docs, sf_dir, **options).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
+    return docs
 
 
 def main() -> None:
