@@ -9,9 +9,9 @@
 No step can lose a link. Shingles are compared by 64-bit hashes.
 
 All functions here read ``doc_id`` and ``text`` alone, and texts of any length whole. Words are split at ASCII white
-space, with A to Z lowered. A text with fewer than ``width`` words is one shingle; a null or empty one has none and links
-with nothing. Rows are linked by their texts, so repeated rows are copies, rows that merely share an id are not, and a
-null id names no component. An empty table gives no rows.
+space, with A to Z lowered. A text with fewer than ``width`` words is one shingle; a null or empty one has none and
+links with nothing. Rows are linked by their texts, so repeated rows are copies, rows that merely share an id are not,
+and a null id names no component. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -42,12 +42,18 @@ _SKETCH_SLICES = 256
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, strip_texts: int = STRIP_TEXTS
 ) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to."""
+    """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to.
+
+    ``text_id`` is the least id among the row's exact copies, under which ``jaccard_links`` lists their links.
+    """
     with short_lived_shuffles(docs.sparkSession):
         join = _SelfJoin(docs, width, threshold, strip_texts)
-        labels = measured(join.components().select("node", "component_id"))
+        labels = measured(join.components().select("node", "component_id", "first_id"))
         return lookup(join.profiles, labels, "node").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("first_id", "doc_id").alias("text_id"),
         )
 
 
@@ -84,7 +90,8 @@ def drop_near_duplicates(
         kept = materialize(kept.select(_row_key(F.col("node"))))
     others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)))
     rows = docs.select(F.struct("*").alias("row"), others.alias("others"), _row_key(text_digest()))
-    return rows.join(kept, "key", "left_semi").groupBy("key").agg(F.min_by("row", "others").alias("row")).select("row.*")
+    rows = rows.join(kept, "key", "left_semi")
+    return rows.groupBy("key").agg(F.min_by("row", "others").alias("row")).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +238,8 @@ def _verify(rule: Jaccard, spanning: bool, tile: pa.Table) -> pa.Table:
             continue
         overlap, total = exact_overlap(sets[a], sets[b]), len(sets[a]) + len(sets[b])
         if rule.reached(overlap, total):
-            links.append({"node": nodes[max(a, b)], "partner": nodes[min(a, b)], "similarity": overlap / (total - overlap)})
+            similarity = overlap / (total - overlap)
+            links.append({"node": nodes[max(a, b)], "partner": nodes[min(a, b)], "similarity": similarity})
             if spanning:
                 component[component == component[a]] = component[b]
     schema = pa.schema({"node": pa.binary(), "partner": pa.binary(), "similarity": pa.float64()})

@@ -36,8 +36,9 @@ def families():
 
 def expected_components(rows, width, percent):
     ids, texts = zip(*rows)
-    sizes = (len(shingle_set(text, width)) for text in texts)
-    return bag(zip(ids, sizes, least_reachable(ids, jaccard_pairs(texts, width, percent))))
+    sizes, links = (len(shingle_set(text, width)) for text in texts), jaccard_pairs(texts, width, percent)
+    copies = [(a, b) for a, b in links if texts[a] == texts[b]]
+    return bag(zip(ids, sizes, least_reachable(ids, links), least_reachable(ids, copies)))
 
 
 @pytest.mark.parametrize(("width", "percent", "strip_texts"), [(4, 85, 512), (5, 80, 6)])
@@ -55,10 +56,11 @@ def test_every_link_between_different_texts_is_listed_once(spark):
 
 def test_the_threshold_itself_links_and_odd_rows_follow_their_texts(spark):
     words = prose(7, 23).split()
-    rows = [(101, " ".join(words)), (102, " ".join(words[:20])), (103, " ".join(words[4:])), (104, "NO  id"), *odd_rows()]
+    rows = [(101, " ".join(words)), (102, " ".join(words[:20])), (103, " ".join(words[4:]))]
+    rows += [(104, "NO  id"), *odd_rows()]
     found = bag(jaccard_components(documents(spark, rows), 4, 0.85))
     assert found == expected_components(rows, 4, 85)
-    assert {(102, 17, 101), (103, 16, 103), (None, 1, 104), (None, 0, None)} <= set(found)
+    assert {(102, 17, 101), (103, 16, 103), (None, 1, 104), (None, 0, None)} <= {row[:3] for row in found}
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -98,6 +100,7 @@ def test_tiles_are_small_and_hold_each_pair_with_an_active_member_once(large):
 
     ship_library(large)
     members = large.range(130).withColumn("group", F.greatest(F.col("id") - 120, F.lit(0)))
-    found = map_tiles(tiled(members, "id", F.lit(10), F.col("id") < 25), pairs, "a long, b long, members long").collect()
+    tiles = tiled(members, "id", F.lit(10), F.col("id") < 25)
+    found = map_tiles(tiles, pairs, "a long, b long, members long").collect()
     assert bag(row[:2] for row in found) == bag(pair for pair in combinations(range(121), 2) if pair[0] < 25)
     assert max(row.members for row in found) < 40
