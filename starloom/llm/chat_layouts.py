@@ -1,8 +1,8 @@
 """Turning JSON records of any common chat or instruction layout into canonical turns, in Spark SQL alone.
 
 A record's *fingerprint* is the hash of the nested field paths that it has, of those that some layout names. It selects
-the layout, which declares where the turns are. So a table may mix layouts row by row, and supporting another one takes a
-declaration and no code.
+the layout, which declares where the turns are. So a table may mix layouts row by row, and supporting another one takes
+a declaration and no code.
 """
 
 from __future__ import annotations
@@ -98,7 +98,11 @@ LAYOUTS = (
         ("instruction", "response"),
         (_SYSTEM, Said("user", ("instruction", "context")), Said("assistant", ("response",))),
     ),
-    Layout("prompt", ("prompt", "completion"), (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",)))),
+    Layout(
+        "prompt",
+        ("prompt", "completion"),
+        (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",))),
+    ),
     Layout(
         "question",
         ("question", "answer"),
@@ -140,10 +144,10 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
 def records_from_turn_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Gather rows of (conv_id, turn, role, text) into (conv_id, part, record), with JSON in the ``messages`` layout.
 
-    A record spans at most ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows and tasks;
-    its parts in order are the whole of it. Rows with one turn number are all kept, ordered by role and text, and those
-    without one make a last part. Null roles and texts are empty, and a null ``conv_id`` is an id like any other. Other
-    columns are ignored; an empty table gives no rows.
+    A record spans at most ``turns_per_part`` turn numbers, so an endless conversation is spread over many rows and
+    tasks; its parts in order are the whole of it. Rows with one turn number are all kept, ordered by role and text, and
+    those without one make a last part. Null roles and texts are empty, and a null ``conv_id`` is an id like any other.
+    Other columns are ignored; an empty table gives no rows.
     """
     part = F.coalesce(F.expr(f"bigint(turn) div {turns_per_part:d}"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))

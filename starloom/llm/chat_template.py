@@ -1,7 +1,7 @@
 r"""Writing canonical turns as training text with a loss mask, and reading them back, in Spark SQL alone.
 
-A turn is written ``<turn><role>user</role>Hello</turn>`` and a line feed. Where a role or text itself holds one of these
-four markers, a backslash is put after its ``<``, and one more where there are some already: ``</turn>`` becomes
+A turn is written ``<turn><role>user</role>Hello</turn>`` and a line feed. Where a role or text itself holds one of
+these four markers, a backslash is put after its ``<``, and one more where there are some already: ``</turn>`` becomes
 ``<\/turn>``, and that in turn ``<\\/turn>``. So no text can forge a turn, and all other text stays as it is.
 """
 

@@ -33,8 +33,8 @@ _ABSENT, _END_OF_DOCUMENT, _FIRST_WORD = range(3)
 def with_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 * 1024**2) -> DataFrame:
     """Add the struct ``overlap``, which says what each row's ``text`` shares with ``benchmark`` (item_id, text).
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. A word is hit if it lies in an
-    occurrence of ``window`` consecutive words of an item, or of a whole item that is shorter. The struct holds
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. A word is hit if it lies in
+    an occurrence of ``window`` consecutive words of an item, or of a whole item that is shorter. The struct holds
     ``n_words``, ``n_hit``, the distinct ``items`` found as sorted strings, and the merged ``spans``: words from
     ``first_word`` up to ``end_word`` and characters from ``start`` up to ``end``, counted from 0.
 

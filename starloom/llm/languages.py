@@ -62,8 +62,8 @@ def fit_languages(
     """Learn from ``text`` and ``lang``: per language, an excerpt from each of at most ``sample_rows`` distinct texts.
 
     Texts are drawn from the whole table by their hash, which also places the excerpt, so the model depends neither on
-    row order nor on repeated rows. Rows without a language or a letter are passed over. The three bounds fix the size of
-    the model; more than ``max_languages`` labels raise ``ValueError``.
+    row order nor on repeated rows. Rows without a language or a letter are passed over. The three bounds fix the size
+    of the model; more than ``max_languages`` labels raise ``ValueError``.
     """
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"), F.xxhash64(text_of()).alias("draw"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

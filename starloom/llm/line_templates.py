@@ -42,9 +42,9 @@ def drop_template_lines(
     Returns each row's ``doc_id``, remaining ``text``, ``n_lines`` before, and ``dropped``: the number from 0 and the
     template id of every dropped line.
 
-    Null and empty texts have no lines and are returned as they are; texts and lines of any length are read whole. Copies
-    of a text count once, so repeated rows do not erase each other, and ids play no part. Other columns are ignored; an
-    empty table gives no rows.
+    Null and empty texts have no lines and are returned as they are; texts and lines of any length are read whole.
+    Copies of a text count once, so repeated rows do not erase each other, and ids play no part. Other columns are
+    ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -139,7 +139,8 @@ def _parse_lines(texts: pa.Array, depth: int, min_tokens: int) -> pa.Array:
     fields = list_array(offsets_of(n_fields), digests[~is_leading].astype(np.int32))
 
     owners = np.searchsorted(words.offsets, firsts, "right") - 1
-    numbers = np.searchsorted(line_feeds, words.starts[firsts]) - np.searchsorted(line_feeds, words.text_offsets)[owners]
+    lines_before_text = np.searchsorted(line_feeds, words.text_offsets)
+    numbers = np.searchsorted(line_feeds, words.starts[firsts]) - lines_before_text[owners]
     lines = pa.StructArray.from_arrays([numbers.astype(np.int32), leaves, fields], ["line", "leaf", "fields"])
     long_enough = n_tokens >= min_tokens
     return list_array(np.searchsorted(firsts[long_enough], words.offsets), lines.filter(long_enough))

@@ -49,8 +49,8 @@ class Mixture:
     """A realised mixture.
 
     ``weights`` has each source's ``tokens``, ``weight`` and ``budget``. ``rows`` has a document, as the struct
-    ``document``, once for every time it is taken, with its ``n_tokens``, the ``epoch`` and its block's ``position`` from
-    0 to 1. Sorting by position interleaves the sources at their weights.
+    ``document``, once for every time it is taken, with its ``n_tokens``, the ``epoch`` and its block's ``position``
+    from 0 to 1. Sorting by position interleaves the sources at their weights.
     """
 
     exponent: float

@@ -1,7 +1,7 @@
 """Tokenizing each distinct word once.
 
-The usual BPE tokenizers never merge across the end of a word. So texts are cut there into *pieces*, and only pieces that
-a worker has not met before are tokenized.
+The usual BPE tokenizers never merge across the end of a word. So texts are cut there into *pieces*, and only pieces
+that a worker has not met before are tokenized.
 """
 
 from __future__ import annotations

@@ -60,7 +60,8 @@ class Jaccard:
         """
         size, part, whole = len(shingles), self.threshold.numerator, self.threshold.denominator
         with_any, with_larger = -(-size * part // whole), -(-2 * size * part // (part + whole))
-        rarest = shingles[np.argsort(frequencies[sketch_cells(shingles)] << 32 | np.arange(size))[: size - with_any + 1]]
+        order = np.argsort(frequencies[sketch_cells(shingles)] << 32 | np.arange(size))
+        rarest = shingles[order[: size - with_any + 1]]
         rarest = rarest.view(np.int64) & ~BAND_MASK
         own, *above = self.bands(size)
         return np.concatenate([rarest | own, *(rarest[: size - with_larger + 1] | band for band in above)])

@@ -51,8 +51,8 @@ class SuffixAutomaton:
     def _parsing_table(self) -> np.ndarray:
         """The moves as a flat table whose cells hold where the next row starts; only one is in memory at a time.
 
-        Where the automaton has no move, the byte opens a new phrase. For that, each byte has a row of its own at the top
-        of the table, a copy of the row that it leads to from the root: a phrase is counted on arriving there.
+        Where the automaton has no move, the byte opens a new phrase. For that, each byte has a row of its own at the
+        top of the table, a copy of the row that it leads to from the root: a phrase is counted on arriving there.
         """
         width, (states, columns, targets) = self._width, self._edges
         table = np.tile(width * np.arange(width, dtype=np.int32), (width + self._states, 1))

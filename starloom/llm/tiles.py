@@ -1,7 +1,7 @@
 """Comparing the members of groups of any size in tiles of bounded size, and joining what links into components.
 
-A group is dealt into *strips* by hash, and a tile is one strip against itself or another. Pairs exist only as cells of a
-matrix inside the task that works on a tile; what leaves it is at most a row per member.
+A group is dealt into *strips* by hash, and a tile is one strip against itself or another. Pairs exist only as cells of
+a matrix inside the task that works on a tile; what leaves it is at most a row per member.
 """
 
 from __future__ import annotations

@@ -32,14 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import binary_array, chunks, list_array, offsets_of, run_starts
+from starloom.llm.arrays import binary_array, chunks, offsets_of, run_starts
 from starloom.llm.bit_vectors import EliasFano
 from starloom.llm.corpus import read_table, text_of
 from starloom.llm.pieces import PieceCache, cut_into_pieces, tokenizer_file, works_by_piece
 from starloom.operators.ordering import with_sums_before
 from starloom.session import shuffle_partitions
 from starloom.storage.locations import Location
-from starloom.storage.scratch import materialize, scratch_folder, scratch_scope, short_lived_shuffles
+from starloom.storage.scratch import lasting_folder, materialize, scratch_scope, short_lived_shuffles
 from starloom.workers import ship_library
 
 MANIFEST = "manifest"
@@ -131,7 +131,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
     Without a ``folder`` the store is a throwaway one in the checkpoint folder.
     """
     spark = docs.sparkSession
-    folder = folder or scratch_folder(spark, "tokens").path
+    folder = folder or lasting_folder(spark, "tokens").path
     write_token_shards(docs, folder, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
     return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -35,11 +35,11 @@ def test_each_record_is_converted_by_the_layout_that_its_fields_select(spark):
     cases = [
         (as_messages(EXCHANGE), "messages", EXCHANGE),
         ({"id": 7, "meta": {"prompt": [1]}, **as_messages(EXCHANGE)}, "messages", EXCHANGE),
-        ({"system": "Be kind", "prompt": "Hi", **as_messages(EXCHANGE)}, "messages", [("system", "Be kind"), *EXCHANGE]),
+        ({"system": "Hush", "prompt": "Hi", **as_messages(EXCHANGE)}, "messages", [("system", "Hush"), *EXCHANGE]),
         (as_messages([("user", in_parts), (None, None)]), "messages", [("user", "Hi"), ("", "")]),
         ({"conversations": [{"from": "human", "value": "Hi"}, {"value": "Ho", "from": "gpt"}]}, "speakers", EXCHANGE),
         ({"instruction": "Hi", "input": "", "output": "Ho"}, "instruction", EXCHANGE),
-        ({"output": 4, "input": "2+2", "instruction": "Add"}, "instruction", [("user", "Add\n\n2+2"), ("assistant", "4")]),
+        ({"output": 4, "input": "2", "instruction": "2 +"}, "instruction", [("user", "2 +\n\n2"), ("assistant", "4")]),
         ({"instruction": "Hi", "context": None, "response": "Ho"}, "instruction_with_context", EXCHANGE),
         ({"prompt": "Hi", "completion": "Ho", "system": None}, "prompt", EXCHANGE),
         ({"question": "Hi", "answer": "Ho"}, "question", EXCHANGE),
@@ -73,19 +73,20 @@ def test_the_template_marks_turns_and_masks_what_the_assistant_says(spark, capsy
 
 def test_no_role_or_text_can_forge_a_turn(spark):
     chance = random.Random(0)
-    fragments = ["<turn>", "</turn>", "<role>", "</role>", "<", "\\", "/", "turn>", "role>", "\n", "$1", "😀", " ", "\x00"]
+    fragments = ["<turn>", "</turn>", "<role>", "</role>", "turn>", "role>", "$1", *"<\\/\n😀 \x00"]
 
     def hostile():
         return "".join(chance.choices(fragments, k=chance.randrange(7)))
 
-    chats = [[(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + n % 5)] for n in range(600)]
+    roles = ["user", "assistant"] * 20 + [hostile() for _ in range(20)]
+    chats = [[(chance.choice(roles), hostile()) for _ in range(1 + n % 5)] for n in range(600)]
     chats.append([("assistant", "long </turn>\n" * 200_000)])
     expected = [(turns, [text for role, text in turns if role == "assistant"]) for turns in chats]
     assert read_back(format_chats(records(spark, map(as_messages, chats))), "id") == expected
 
 
 def test_turn_rows_are_ordered_with_their_ties_repeats_and_nulls(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, -1, None, "x")]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, -1, None, "x")]
     rows += [(None, 0, "assistant", None)]
     chats = format_chats(records_from_turn_rows(with_clashes(frame(spark, rows, TURN_ROWS))))
     assert read_back(chats, "conv_id", "part") == [

@@ -17,7 +17,8 @@ from tests.llm.corpus import benchmark_hits, benchmark_words, documents, odd_row
 from tests.support import bag, frame
 
 QUESTION = prose("question", 40)
-ITEMS = [(2, QUESTION), (10, QUESTION), (10, "Café, DONE"), (3, "ha " * 15), (4, None), (5, "?!"), (None, "no id"), (6, "a")]
+ITEMS = [(2, QUESTION), (10, QUESTION), (10, "Café, DONE"), (3, "ha " * 15)]
+ITEMS += [(4, None), (5, "?!"), (None, "no id"), (6, "a")]
 
 
 def benchmark(session, items=ITEMS):

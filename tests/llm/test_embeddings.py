@@ -60,7 +60,8 @@ def test_leaves_stay_even_when_all_vectors_point_much_the_same_way():
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)] + [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]
+    rows = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]
+    rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]
     rows += [(32, [1.0, 0.0, 0.0], 1), (33, [1.0, 0.0], 2), (34, [-1.0, 0.0], 1)]
     linked = [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1e300, 0.0], 1), (None, [1e-300, 0.0], 1)]
     expected = [(2, 3, 2, True), (2, 3, 2, True), (3, 3, 2, False), (None, 3, 2, False), (None, 0, None, False)]

@@ -53,7 +53,8 @@ def test_held_out_documents_get_their_language_whatever_their_labels_say(spark,
     assert sum(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out) >= 0.97 * len(truth)
 
     relabelled = [doc | {"lang": "xx"} if doc["doc_id"] in truth else doc for doc in reversed(docs)]
-    assert bag(document_languages(spark, write_tables(tmp_path, {"documents": pa.Table.from_pylist(relabelled)}))) == bag(rows)
+    relabelled_dir = write_tables(tmp_path, {"documents": pa.Table.from_pylist(relabelled)})
+    assert bag(document_languages(spark, relabelled_dir)) == bag(rows)
 
 
 def test_the_whole_text_decides_and_a_tiny_sample_has_no_advantage():
@@ -74,7 +75,9 @@ def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark):
     found = documents(spark, rows).select("text", language_of(spark, model)).collect()
     assert len(found) == len(rows)
     for text, (language, score) in found:
-        assert (language in SAMPLES and 0 <= score <= 1) if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert language in (SAMPLES if has_letter else ["und"])
+        assert 0 <= score <= has_letter
 
 
 def test_rejected_documents_go_and_the_others_stay_unchanged(spark):

@@ -66,7 +66,8 @@ def test_crowded_leaves_equal_brute_force(large):
     def line():
         words = prose(chance.randrange(4), chance.choice([1, 3, 4, 6, 9, 14, 30]), vocabulary=3).split()
         for _ in range(chance.randrange(6)):
-            words[chance.randrange(len(words))] = chance.choice([prose(chance.random(), 1, 40), str(chance.randrange(99))])
+            variable = chance.choice([prose(chance.random(), 1, 40), str(chance.randrange(99))])
+            words[chance.randrange(len(words))] = variable
         return " ".join(words)
 
     texts = ["\n".join(line() for _ in range(chance.randrange(1, 8))) for _ in range(400)]

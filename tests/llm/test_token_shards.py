@@ -92,7 +92,8 @@ def test_full_shards_are_closed_and_can_be_read_without_spark(spark, tmp_path):
 
     files = sorted(tmp_path.glob("*.ids"))
     assert len(files) > 8 and max(file.stat().st_size for file in files) < 2 * 2000
-    assert np.concatenate([np.memmap(file, "<u2") for file in files]).tolist() == [n for _, ids in expected for n in ids]
+    mapped = np.concatenate([np.memmap(file, "<u2") for file in files])
+    assert mapped.tolist() == [token for _, ids in expected for token in ids]
     shard = Shard.open(files[3].with_suffix("").as_uri())
     assert tuple(shard.tokens(1, 2)) == expected[shard.doc_ids()[1].as_py()][1]
 
