@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import END, START, in_force
-from starloom.operators.joins import fits_broadcast, lookup, measured
+from starloom.operators.joins import lookup, measured
 
 _PERIODS_PER_PAGE = 32
 
@@ -44,7 +44,8 @@ def overlay(periods: DataFrame, details: DataFrame, on: str, skew_of: DataFrame
     known = f"struct({START} AS _from, {END} AS _until, _values)"
     unknown = f"struct(NULL AS _from, {START} AS _until, NULL AS _values)"
     is_first = F.row_number().over(Window.partitionBy(on).orderBy(START)) == 1
-    index, pages = _paged(details.select(on, START, END, F.struct(*values).alias("_values"), is_first.alias("_first")), on)
+    details = details.select(on, START, END, F.struct(*values).alias("_values"), is_first.alias("_first"))
+    index, pages = _paged(details, on)
     padded = pages.select(on, "_page", F.expr(f"inline(if(_first, array({unknown}, {known}), array({known})))"))
 
     spanned = F.sequence(_page_of(F.col(START)), _page_of(F.coalesce(END, F.array_max("_page_starts"))))

@@ -28,7 +28,7 @@ BACKLOG_BATCHES = 3
 
 def open_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     """The datasets of ``data_dir``: a warehouse, or a folder with a Parquet table ``<feed>.parquet`` per feed."""
-    is_warehouse = (Location(spark, data_dir) / SALES.bronze.layer).exists()
+    is_warehouse = any((Location(spark, data_dir) / layer).exists() for layer in ("bronze", "silver"))
     return (StoredDatasets if is_warehouse else Datasets)(spark, data_dir)
 
 
@@ -143,7 +143,9 @@ class StoredDatasets(Datasets):
         self, feed: Feed, warehouse: Warehouse, view: Transform = _unchanged, batches: int = BACKLOG_BATCHES
     ) -> Stream:
         silver = self._silver(feed)
-        return stream_table(silver).transform(view) if silver else super().cleaned_stream(feed, warehouse, view, batches)
+        if silver is None:
+            return super().cleaned_stream(feed, warehouse, view, batches)
+        return stream_table(silver).transform(view)
 
     def latest_crm(self) -> DataFrame:
         latest = self._stored(catalog.LATEST_CUSTOMERS)

@@ -40,7 +40,8 @@ def daily_backlog(sales: DataFrame, products: DataFrame) -> DataFrame:
         return F.struct(on.alias("day"), *changes)
 
     events = F.inline(F.array(event(opens, 1, 0), event(falls_overdue, 0, 1), event(closes, -1, -1)))
-    by_order = materialize(_added_up(lines.select("category", "order_number", events), "category", "order_number", "day"))
+    order = ("category", "order_number")
+    by_order = materialize(_added_up(lines.select(*order, events), *order, "day"))
     open_lines = F.sum("open_rows").over(Window.partitionBy("category", "order_number").orderBy("day"))
     opens_or_closes = (F.sign(open_lines) - F.sign(open_lines - F.col("open_rows"))).cast("long")
     orders = by_order.where(not_null("order_number")).select("category", "day", opens_or_closes.alias("open_orders"))
@@ -48,7 +49,8 @@ def daily_backlog(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy("category").orderBy("day")
     figures = ("open_rows", "open_orders", "open_amount", "overdue_rows")
-    levels = changes.withColumns({"until": F.lead("day").over(so_far), **{name: F.sum(name).over(so_far) for name in figures}})
+    levels = changes.withColumns({name: F.sum(name).over(so_far) for name in figures})
+    levels = levels.withColumn("until", F.lead("day").over(so_far))
     days = F.explode(F.sequence("day", F.date_sub("until", 1))).alias("snapshot_date")
     return levels.where("open_rows > 0").select(days, "category", *figures)
 

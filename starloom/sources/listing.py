@@ -18,7 +18,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def unlisted_lines(landing: Location) -> DataFrame:
-    """Rows (``file_path``, ``line_no``, ``line_text``) of the hidden and the empty files; an empty one has a blank line."""
+    """Rows (``file_path``, ``line_no``, ``line_text``) of hidden and empty files; an empty one has a blank line."""
     ship_library(landing.spark)
     uri = landing.arrow_uri
 
@@ -33,7 +33,8 @@ def unlisted_lines(landing: Location) -> DataFrame:
         for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             with io.TextIOWrapper(files.open_input_stream(f"{root}/{path}", None), "utf-8", "replace") as text:
                 lines = enumerate(chain([text.readline()], text), start=1)
-                yield from _batches({"file_path": path, "line_no": n, "line_text": line.rstrip("\n")} for n, line in lines)
+                rows = ({"file_path": path, "line_no": at, "line_text": line.rstrip("\n")} for at, line in lines)
+                yield from _batches(rows)
 
     paths = landing.spark.range(1, numPartitions=1).mapInArrow(list_files, "file_path string").repartition("file_path")
     return materialize(paths.mapInArrow(read_files, "file_path string, line_no long, line_text string"))

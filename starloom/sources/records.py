@@ -21,7 +21,8 @@ _LINEAGE = {"file_path": "string", MALFORMED_LINE: "string", RESCUED: "array<str
 
 def without_lineage(rows: DataFrame) -> DataFrame:
     """Add, as nulls, those of a bronze table's columns about files and lines that ``rows`` lack."""
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _LINEAGE.items() if name not in rows.columns})
+    lacking = (name for name in _LINEAGE if name not in rows.columns)
+    return rows.withColumns({name: F.lit(None).cast(_LINEAGE[name]) for name in lacking})
 
 
 def has_header(schema: StructType) -> Column:

@@ -47,8 +47,8 @@ _RECORD = "_record/commit.json"
 class TableSpec:
     """What a table is called, what it is for, which rules its rows are expected to meet and how they are laid out.
 
-    Rows are dealt into buckets by a hash of the SQL expressions ``bucket_by``, except that those which meet the condition
-    ``apart`` share a bucket of their own. Files are sorted by the columns ``sort_by``.
+    Rows are dealt into buckets by a hash of the SQL expressions ``bucket_by``, except that those which meet the
+    condition ``apart`` share a bucket of their own. Files are sorted by the columns ``sort_by``.
     """
 
     name: str

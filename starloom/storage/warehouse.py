@@ -44,5 +44,8 @@ class Warehouse:
 
 
 def publish(rows: DataFrame, spec: TableSpec, warehouse_dir: str | None) -> DataFrame:
-    """Replace a table with ``rows`` and return what was stored."""
-    return Warehouse(rows.sparkSession, warehouse_dir).table(spec).replace(rows).read()
+    """Replace a table with ``rows`` and return what was stored.
+
+    Nothing records what the rows were built from, so the next write replaces them too, and they need no buckets.
+    """
+    return Warehouse(rows.sparkSession, warehouse_dir).table(spec).bucketed_by().replace(rows).read()

@@ -23,7 +23,7 @@ from starloom.streaming.runner import TAG, Stream, drain, is_tagged, tagged
 REJECTED = "rejected"
 LOG = "log"
 
-# The hash of the key that a log entry can be found by, and the tag of the entries that lead from details to their users.
+# The hash of the key that a log entry is found by, and the tag of the entries that lead from details to their users.
 _FILED_UNDER, _USERS = "filed_under", "users"
 
 
@@ -56,7 +56,8 @@ class Derivation:
             return changes.withColumn(_FILED_UNDER, own_key)
         tags = F.when(is_tagged(link.feed), F.array(TAG, F.lit(_USERS))).otherwise(F.array(TAG))
         filed_under = F.when(is_tagged(link.feed), own_key).when(is_tagged(_USERS), F.xxhash64(link.column))
-        payload = {name: F.when(~is_tagged(_USERS), F.col(name)) for name in changes.drop(TAG, *self.change_keys).columns}
+        values = changes.drop(TAG, *self.change_keys).columns
+        payload = {name: F.when(~is_tagged(_USERS), F.col(name)) for name in values}
         entries = changes.withColumn(TAG, F.explode(tags))
         return entries.withColumns({**payload, _FILED_UNDER: filed_under.otherwise(F.xxhash64(link.detail_key))})
 
@@ -101,15 +102,15 @@ def maintain_versions(changes: Stream, target: Table, derivation: Derivation, re
     """
 
     def apply(rows: DataFrame, table: Table) -> None:
-        log = table.side(LOG).bucketed_by(_FILED_UNDER)
-        if reject is None:
-            log.append(derivation.log_entries(rows))
-        else:
-            set_aside = partial(table.side(REJECTED).append, rows.where(reject))
-            in_parallel(table.spark, [set_aside, partial(log.append, derivation.log_entries(rows.where(~reject)))])
-
-        if table.head() is None:
-            table.replace(derivation.versions(log.read().drop(_FILED_UNDER)))
+        log, is_first = table.side(LOG).bucketed_by(_FILED_UNDER), table.head() is None
+        accepted = rows if reject is None else rows.where(~reject)
+        steps = [lambda: log.append(derivation.log_entries(accepted))]
+        if reject is not None:
+            steps.append(lambda: table.side(REJECTED).append(rows.where(reject)))
+        if is_first:
+            steps.append(lambda: table.replace(derivation.versions(accepted)))
+        in_parallel(table.spark, steps)
+        if is_first:
             return
         fresh = materialize(derivation.versions(derivation.changes_concerned(log).drop(_FILED_UNDER)))
         differing = unseen(fresh, table.having(fresh.select(*derivation.keys))).select(*derivation.keys)

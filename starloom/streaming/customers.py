@@ -67,8 +67,8 @@ def stream_customer_source_match(
     """Check that every ERP location has a CRM change for the same customer number within a week, before or after.
 
     A location is stored as unmatched until a match turns up. It is reported as such once its week is over at
-    ``complete_until``, the time up to which the CRM feed has been delivered in full; without that, the feeds are taken to
-    have ended.
+    ``complete_until``, the time up to which the CRM feed has been delivered in full; without that, the feeds are taken
+    to have ended.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     views = [lambda locations: locations, lambda crm: crm.select("cst_key", "cst_id", STAMP)]
@@ -159,7 +159,8 @@ def _locations(log: DataFrame) -> DataFrame:
 
 
 def _without_match(locations: DataFrame) -> DataFrame:
-    return locations.withColumns({"cst_id": F.lit(None).cast("long"), "crm_loaded_at": F.lit(None).cast("timestamp_ntz")})
+    nothing = F.lit(None)
+    return locations.withColumns({"cst_id": nothing.cast("long"), "crm_loaded_at": nothing.cast("timestamp_ntz")})
 
 
 def _in_adjacent_weeks(rows: DataFrame, name: str) -> DataFrame:

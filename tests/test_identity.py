@@ -67,7 +67,8 @@ def test_a_master_customer_has_the_newest_known_value_of_each_attribute(inputs):
         accounts[cluster_of[account[0]]].append(account[:-1])
 
     def merged(cluster, rows):
-        key, *values = (next((value for value in column if value not in (None, "", "n/a")), None) for column in zip(*rows))
+        known = ((value for value in column if value not in (None, "", "n/a")) for column in zip(*rows))
+        key, *values = (next(column, None) for column in known)
         return cluster, key, len(rows), *values
 
     assert bag(customer_golden_record(*inputs)) == bag(merged(*cluster) for cluster in accounts.items())

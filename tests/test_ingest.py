@@ -131,7 +131,8 @@ def test_any_file_name_is_taken_literally(spark, landing):
     for name in names:
         land(landing, name, HEADER, "1,DE")
     assert bag(ingest_erp_loc(spark, str(landing))) == bag(("1", "DE", name) for name in names)
-    assert bag(landing_file_routing(spark, str(landing))) == bag((name, LOCATIONS.name, "accepted", 1) for name in names)
+    routed = landing_file_routing(spark, str(landing))
+    assert bag(routed) == bag((name, LOCATIONS.name, "accepted", 1) for name in names)
 
 
 def test_routing_accounts_for_hidden_and_empty_files(spark, landing):

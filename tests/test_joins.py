@@ -85,6 +85,6 @@ def test_overlay_cuts_periods_at_every_change_across_pages(session):
 
 
 def test_a_group_minimum_reaches_every_lane_of_a_hot_key(large):
-    rows = large.range(0, 30_000, 1, 16).select(F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 6 END AS k"), "id")
+    rows = large.range(0, 30_000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 6 END AS k", "id")
     expected = rows.withColumn("least", F.expr("min(id) OVER (PARTITION BY k)"))
     assert bag(with_group_minimum(rows, "k", "id", "least")) == bag(expected)

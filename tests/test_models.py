@@ -133,7 +133,8 @@ def test_slices_do_not_change_the_recommendations(spark, small_dir):
 
 def test_sliced_purchase_steps_equal_a_plain_lag(large):
     day = F.lit(CUTOFF) + (F.col("id") % 7 % 4).cast("int")
-    owned = large.range(900).select(F.expr("if(id < 600, 0, id % 50)"), day, "id").toDF("customer_id", "first_bought", "item")
+    owned = large.range(900).select(F.expr("if(id < 600, 0, id % 50)"), day, "id")
+    owned = owned.toDF("customer_id", "first_bought", "item")
     in_order = Window.partitionBy("customer_id").orderBy("first_bought", F.xxhash64("customer_id", "item"))
     assert bag(purchase_steps(owned, slice_size=4)) == bag(owned.select("item", F.lag("item").over(in_order)).dropna())
 

@@ -100,7 +100,8 @@ def test_one_changed_key_reads_and_rewrites_one_bucket_and_a_redelivery_none(spa
     warehouse, reads, read = Warehouse(spark, str(tmp_path / "warehouse")), [], Table.read
 
     def files_after(customers, status, load):
-        row = {"cst_marital_status": status, "cst_create_date": date(2024, 1, load), "loaded_at": datetime(2024, 2, load)}
+        loaded_at = datetime(2024, 2, load)
+        row = {"cst_marital_status": status, "cst_create_date": loaded_at.date(), "loaded_at": loaded_at}
         deliver(tmp_path, CUSTOMERS, *({"cst_id": customer, **row} for customer in customers))
         stream_scd2_late_changes(spark, str(tmp_path), warehouse.root.path)
         return live_files(warehouse.table(BUSINESS_HISTORY))

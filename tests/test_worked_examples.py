@@ -105,7 +105,8 @@ def test_a_late_category_and_a_new_cost_open_product_versions_but_a_repeat_or_na
 
 def test_unified_rows_multiply_with_erp_records_and_prefer_the_crm_gender(spark, feeds):
     customers = silver.unify_customer(spark, feeds).select("customer_key", "gender", "country", "change_timestamp")
-    assert bag(customers) == bag([(1, "Female", "Germany", APR), (1, "Female", "United States", APR), (2, "Male", None, JAN)])
+    expected = [(1, "Female", "Germany", APR), (1, "Female", "United States", APR), (2, "Male", None, JAN)]
+    assert bag(customers) == bag(expected)
     products = silver.unify_product(spark, feeds).select("product_key", "category")
     assert bag(products) == {(10, "Bikes"): 6, (11, "Bikes"): 2, (None, "n/a"): 1}
 
