@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import chunks, map_chunks
 from starloom.llm.corpus import read_table, text_digest, text_of
-from starloom.llm.shingles import BAND_MASK, SKETCH_BITS, Jaccard, exact_overlap, shingle_sets, sketch_cells
+from starloom.llm.shingles import BAND_MASK, CORE, SKETCH_BITS, Jaccard, exact_overlap, shingle_sets, sketch_cells
 from starloom.llm.tiles import TILE, label_components, map_tiles, pair_mask, tiled
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, measured, with_group_minimum
@@ -64,7 +64,7 @@ def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8, strip
     """
     with short_lived_shuffles(docs.sparkSession):
         join = _SelfJoin(docs, width, threshold, strip_texts)
-        links = join.links(join.members, spanning=False)
+        links = join.links(join.members, F.col("is_core"), spanning=False)
     for end in ("node", "partner"):
         links = links.join(join.nodes.select("node", "first_id").toDF(end, f"{end}_id"), end)
     ids = ("node_id", "partner_id")
@@ -103,7 +103,8 @@ class _SelfJoin:
     """The stored tables that a join works from.
 
     ``profiles`` has a row per document and ``nodes`` one per distinct text with words. ``members`` lists the groups,
-    naming nodes by a 64-bit ``handle``; nodes whose handles collide merely join each other's groups.
+    naming nodes by a 64-bit ``handle``; nodes whose handles collide merely join each other's groups. Every link has a
+    group in which at least one of its ends ``is_core``.
     """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, strip_texts: int):
@@ -125,7 +126,7 @@ class _SelfJoin:
 
         A crowded group is first compared only with one strip of it, the pivots. Near copies then fall into one
         component, inside which more links would change nothing. So the second round, which leaves no pair unsettled,
-        has to compare only the nodes outside their group's largest component.
+        starts only from the nodes outside their group's largest component or, if they are fewer, from its core.
         """
         sizes = self.members.groupBy("group").agg(F.ceil(F.count("*") / self._strip_size).alias("strips"))
         crowded = materialize(sizes.where("strips > 1"))
@@ -134,11 +135,11 @@ class _SelfJoin:
         links = self.links(members, is_pivot).select("node", "partner")
         if not crowded.isEmpty():
             stars = connected_components(links)
-            rest = self._with_outsiders(members.where(~is_pivot), stars)
-            links = stars.union(self.links(rest, F.col("is_outsider")).select("node", "partner"))
+            rest = self._with_unsettled(members.where(~is_pivot), stars)
+            links = stars.union(self.links(rest, F.col("is_unsettled")).select("node", "partner"))
         return label_components(self.nodes.select("node", "first_id"), links)
 
-    def links(self, members: DataFrame, active: Column | None = None, spanning: bool = True) -> DataFrame:
+    def links(self, members: DataFrame, active: Column, spanning: bool = True) -> DataFrame:
         """The links of the ``active`` members within their groups; if ``spanning``, just enough to connect the same."""
         signatures = self.nodes.select(F.xxhash64("node").alias("handle"), "node", "size", "bitmap")
         tiles = tiled(members, "handle", self._strip_size, active).join(signatures, "handle")
@@ -166,10 +167,14 @@ class _SelfJoin:
         return self._texts.withColumn("profile", profile("text")).select("doc_id", "node", "profile.*")
 
     def _members(self) -> DataFrame:
+        key = F.col("key")
         postings = self.profiles.select(F.xxhash64("node").alias("handle"), F.explode("keys").alias("key"))
+        postings = postings.withColumns({"key": key.bitwiseAND(~CORE), "is_core": key.bitwiseAND(CORE) != 0})
         followers = with_group_minimum(postings, "key", "handle", "leader").where("handle != leader")
-        group = F.col("leader").bitwiseAND(~BAND_MASK).bitwiseOR(F.col("key").bitwiseAND(BAND_MASK))
-        return followers.select(group.alias("group"), F.explode(F.array("handle", "leader")).alias("handle")).distinct()
+        group = F.col("leader").bitwiseAND(~BAND_MASK).bitwiseOR(key.bitwiseAND(BAND_MASK)).alias("group")
+        with_leader = F.stack(F.lit(2), "handle", "is_core", "leader", F.lit(True)).alias("handle", "is_core")
+        members = followers.select(group, with_leader).groupBy("group", "handle")
+        return members.agg(F.bool_or("is_core").alias("is_core"))
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         width = self._width
@@ -181,13 +186,17 @@ class _SelfJoin:
         texts = self._texts.select("node", "text").join(wanted, "node", "left_semi").distinct()
         return texts.select("node", shingles("text").alias("shingles"))
 
-    def _with_outsiders(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+    def _with_unsettled(self, members: DataFrame, stars: DataFrame) -> DataFrame:
         roots = self.nodes.join(stars, "node", "left").select(F.xxhash64("node"), F.coalesce("root", "node"))
         members = materialize(members.join(roots.toDF("handle", "root"), "handle"))
-        sizes = members.groupBy("group", "root").count()
-        largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-        marked = lookup(members, measured(largest), "group").groupBy("group", "handle")
-        return materialize(marked.agg(F.bool_or(F.col("root") != F.col("largest")).alias("is_outsider")))
+        sizes = members.groupBy("group", "root").agg(F.count("*").alias("size"), F.count_if("is_core").alias("core"))
+        groups = sizes.groupBy("group").agg(
+            F.max(F.struct("size", "root"))["root"].alias("largest"),
+            (F.sum("core") < F.sum("size") - F.max("size")).alias("has_small_core"),
+        )
+        is_unsettled = F.expr("if(has_small_core, is_core, root != largest)")
+        marked = lookup(members, measured(groups), "group").groupBy("group", "handle")
+        return materialize(marked.agg(F.bool_or(is_unsettled).alias("is_unsettled")))
 
 
 def _shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:

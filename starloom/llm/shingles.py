@@ -12,7 +12,8 @@ import pyarrow as pa
 from starloom.llm.arrays import ASCII_WHITE_SPACE, Words, chunks, run_starts
 
 SKETCH_BITS = 20
-BAND_MASK = 63
+# The low bits of a key hold its size band and the mark of a core key.
+BAND_MASK, CORE = 63, 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_PER_BLOCK = 2**20
 
@@ -56,15 +57,18 @@ class Jaccard:
         """Keys of which any two linked sets share one: their rarest shingles, with a size band in the low bits.
 
         Sets that overlap in ``k`` elements share one among all but the last ``k - 1`` of each, under any common order.
-        Putting rare shingles first keeps passages that many texts contain from bringing them together.
+        Putting rare shingles first keeps passages that many texts contain from bringing them together. The smaller
+        of two sets has to share more of itself, so the key is among its very rarest, which are marked ``CORE``.
         """
         size, part, whole = len(shingles), self.threshold.numerator, self.threshold.denominator
         with_any, with_larger = -(-size * part // whole), -(-2 * size * part // (part + whole))
         order = np.argsort(frequencies[sketch_cells(shingles)] << 32 | np.arange(size))
         rarest = shingles[order[: size - with_any + 1]]
-        rarest = rarest.view(np.int64) & ~BAND_MASK
+        rarest = rarest.view(np.int64) & ~(BAND_MASK | CORE)
+        core = rarest[: size - with_larger + 1]
+        core |= CORE
         own, *above = self.bands(size)
-        return np.concatenate([rarest | own, *(rarest[: size - with_larger + 1] | band for band in above)])
+        return np.concatenate([rarest | own, *(core | band for band in above)])
 
     def bitmap(self, shingles: np.ndarray) -> bytes:
         """A signature of two or more bits per shingle, in which every shingle flips the bit that it hashes to."""

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
-from starloom.llm.shingles import SKETCH_BITS, Jaccard, exact_overlap
+from starloom.llm.shingles import CORE, SKETCH_BITS, Jaccard, exact_overlap
 from starloom.llm.tiles import map_tiles, pair_mask, tiled
 from starloom.workers import ship_library
 from tests.llm.corpus import documents, edited, jaccard_pairs, least_reachable, odd_rows, prose, shingle_set
@@ -31,6 +31,7 @@ def families():
     texts += [" ".join(words[at : at + 100]) for at in range(0, 300, 6)]
     texts += [edited(prose("crowd", 130), seed, seed % 7) for seed in range(120)]
     texts += [f"{prose('passage', 90)} {prose(-seed, 6 + seed % 12)}" for seed in range(1, 50)]
+    texts += [f"{prose('form', 90)} {prose(-seed, 11 if seed > 51 else 1)}" for seed in range(50, 90)]
     return list(zip(random.Random(0).sample(range(10**6), len(texts)), texts))
 
 
@@ -88,7 +89,8 @@ def test_neither_keys_nor_bitmaps_rule_out_a_link(shared, only_left, only_right,
     bound = rule.overlap_bounds([rule.bitmap(left), rule.bitmap(right)], sizes, np.array([0]), np.array([1]))
     assert bound.item() >= exact_overlap(left, right) == shared
     if rule.reached(shared, sizes.sum()):
-        assert set(rule.keys(left, FREQUENCIES)) & set(rule.keys(right, FREQUENCIES))
+        smaller, larger = sorted((left, right), key=len)
+        assert set(rule.keys(smaller, FREQUENCIES)) & set(rule.keys(larger, FREQUENCIES) | CORE)
 
 
 def test_tiles_are_small_and_hold_each_pair_with_an_active_member_once(large):
