@@ -16,6 +16,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's JSON parser refuses strings of over 20 million UTF-16 units, so longer texts are written in pieces.
+_STRING_CHARS = 2**23
+
 
 @dataclass(frozen=True)
 class Said:
@@ -114,10 +117,11 @@ LAYOUTS = (
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Replace a column of JSON texts, or of structs, with ``fingerprint``, ``layout`` and ``turns`` (role, text).
 
-    Fields that no layout names are ignored. A record that is null, is not a JSON object, or fits no layout because it
-    lacks fields or mixes those of two, keeps its row with null for layout and turns. A null role or text is empty, and
-    texts of any length are kept whole. Records are converted one by one, so repeated ones stay repeated. Other columns
-    pass through, unless they have one of the three new names. An empty table gives no rows.
+    Fields that no layout names are ignored. A record that is null, is no JSON object that Spark can parse (up to 128
+    MB, and 20 million characters in one string), or fits no layout because it lacks fields or mixes those of two, keeps
+    its row with null for layout and turns. A null role or text is empty, and no text is cut short. Records are
+    converted one by one, so repeated ones stay repeated. Other columns pass through, unless they have one of the three
+    new names. An empty table gives no rows.
     """
     chosen: dict[str, str] = {}
     for layout in layouts:
@@ -151,7 +155,9 @@ def records_from_turn_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFr
     """
     part = F.coalesce(F.expr(f"bigint(turn) div {turns_per_part:d}"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    message = F.struct(role.alias("role"), text.alias("content"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(_STRING_CHARS))
+    content = F.transform(starts, lambda start: F.struct(F.substring(text, start, _STRING_CHARS).alias("text")))
+    message = F.struct(role.alias("role"), content.alias("content"))
     numbered = rows.select("conv_id", part.alias("part"), F.struct("turn", message.alias("message")).alias("entry"))
     messages = F.sort_array(F.collect_list("entry"))["message"]
     return numbered.groupBy("conv_id", "part").agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))

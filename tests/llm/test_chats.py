@@ -103,5 +103,11 @@ def test_an_endless_conversation_is_spread_over_parts(spark):
     assert [turn for turns, _ in parts for turn in turns] == [row[2:] for row in rows]
 
 
+def test_a_turn_beyond_the_json_parsers_longest_string_stays_whole(spark):
+    row = spark.range(1).selectExpr("id conv_id", "id turn", "'assistant' role", "repeat('abc', 7000000 + int(id)) text")
+    (span,) = format_chats(records_from_turn_rows(row)).select("loss_mask").first().loss_mask
+    assert span.end - span.start == 21_000_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(records_from_turn_rows(frame(spark, [], TURN_ROWS))).collect() == []
