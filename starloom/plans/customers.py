@@ -102,7 +102,8 @@ def history_by_crm_change(crm: DataFrame, persons: DataFrame, locations: DataFra
 def history_by_any_change(crm: DataFrame, persons: DataFrame, locations: DataFrame) -> DataFrame:
     """Type 2 history of what the warehouse knew after each load, so a change in the ERP opens a version too."""
     # A number that is busy in both systems multiplies rows, so few and small as the states are, they are spread first.
-    states = _crm_timeline(crm).repartition(shuffle_partitions(crm.sparkSession), "customer_key")
+    # At the usual width, Spark would drop this shuffle as a repeat of the last one and then coalesce that.
+    states = _crm_timeline(crm).repartition(2 * shuffle_partitions(crm.sparkSession), "customer_key")
     return _as_versions(overlay(states, _erp_timeline(persons, locations), _NUMBER, skew_of=_numbers(crm)))
 
 

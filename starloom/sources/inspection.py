@@ -92,12 +92,20 @@ def infer_columns(landed: Landed) -> DataFrame:
     return columns.select(*keys, inferred_type.alias("inferred_type"), "file_count", *counters, "position")
 
 
-def inferred_schema(landed: Landed, feed: Feed) -> StructType:
-    """The feed's columns, widened where its files need that. No type gets narrower, and text stays text."""
+def inferred_schema(landed: Landed, feed: Feed, store: SchemaStore) -> StructType:
+    """The feed's columns, widened where its files, or those of an earlier inspection, need that.
+
+    No type gets narrower, and text stays text.
+    """
     is_own = (F.col("feed") == feed.name) & F.col("column_name").isin(feed.schema.names) & (F.col("filled_cells") > 0)
     seen = {row.column_name: _TYPES[row.inferred_type] for row in infer_columns(landed).where(is_own).collect()}
-    types = (_holding_both(column.dataType, seen.get(column.name, column.dataType)) for column in feed.schema)
-    return StructType(list(map(StructField, feed.schema.names, types)))
+    kept = {column.name: column.dataType for column in store.load(f"{feed.name}.inferred") or ()}
+
+    def widened(column: StructField) -> StructField:
+        found = (types[column.name] for types in (seen, kept) if column.name in types)
+        return StructField(column.name, reduce(_holding_both, found, column.dataType))
+
+    return StructType(list(map(widened, feed.schema)))
 
 
 def keep_inferred_schemas(columns: DataFrame, store: SchemaStore) -> None:

@@ -126,6 +126,14 @@ def test_inference_neither_narrows_an_id_nor_makes_a_number_of_a_text_key(spark,
     assert bag(bronze.read().select("cst_id", "cst_key")) == bag([(7, "007"), (5_000_000_000, "008")])
 
 
+def test_a_first_load_also_makes_room_for_what_an_earlier_inspection_saw(spark, landing, warehouse_dir, tmp_path):
+    land(tmp_path / "samples", "crm/sales_details.csv", "sls_sales", "5000000000")
+    landing_schema_inference(spark, str(tmp_path / "samples"), warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    bronze = ingest(SALES, Location(spark, str(landing)), warehouse, datetime(2025, 1, 1), infer_types=True)
+    assert bronze.read().select("sls_sales", "sls_price").dtypes == [("sls_sales", "bigint"), ("sls_price", "int")]
+
+
 def test_any_file_name_is_taken_literally(spark, landing):
     names = [f"erp/{start}_LOC_A101.csv" for start in ("2025-03-01T02:00", "[1] {a,b}*", "50%25 + é", "day=1/x")]
     for name in names:

@@ -11,7 +11,7 @@ from tests.support import assert_as_defined, database, losing_shuffle_output
 @pytest.mark.parametrize("job", [fact_sales, clean_crm_prd, product_abc_classes])
 def test_salts_and_ranges_survive_recomputation(large, odd_dir, job):
     with losing_shuffle_output(large) as was_redone:
-        for _ in range(20):
+        for _ in range(200):
             assert_as_defined(job(large, odd_dir).toArrow(), job.__name__, database(odd_dir))
             if was_redone():
                 break
