@@ -63,6 +63,11 @@ class Element:
     looks_like_furniture: bool = False
     children: list[Element | str] = field(default_factory=list)
 
+    @property
+    def child_elements(self) -> list[Element]:
+        """The children that are not text."""
+        return [child for child in self.children if isinstance(child, Element)]
+
 
 def parse_html(html: str) -> list[Element]:
     """The page's visible elements in page order, beginning with its body. Character references are decoded."""

@@ -8,7 +8,7 @@ body is the threshold that any further part of the article has to reach.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +22,16 @@ from starloom.workers import ship_library
 
 _CONTAINERS = frozenset("article body center div form main td".split())
 _LISTS = frozenset("div dl ol section table ul".split())
+_BOXES = frozenset("article div li section".split())
+_BYLINES = frozenset("a b cite div small span strong time".split())
+_BYLINE_CHARS, _BYLINE_TAGS = 60, 8
 # A further part of an article has at least this share of the greatest density sum.
 _MIN_PART = 0.3
 _MOST = 1 - _MIN_PART
-# A list with several links, and more than this share of its characters in them, is a menu.
+# A box with a link, or a list with several, is a menu if more than this share of its characters are in links.
 _MAX_LINK_SHARE = 0.75
 _MENU_LINKS = 2
-# How much denser other text has to be than an <article> with the page's title, or than paragraphs right under it.
+# How much denser other text has to be than an <article> with the page's title, or than what stands beside that title.
 _ARTICLE_BONUS, _TITLE_BONUS = 8, 3
 
 
@@ -73,6 +76,7 @@ class Page:
         ]
         self._mark_furniture()
         self._paragraphs = Counter(one.parent for one in self.elements if one.tag == "p" and not one.is_furniture)
+        self._comments, self._with_prose = self._find_comments(), set()
         self._chars, self._link_chars = self._own_chars.copy(), [0] * len(self.elements)
         self._tags, self._link_tags = [0] * len(self.elements), [0] * len(self.elements)
         for element in self.elements[:0:-1]:
@@ -90,7 +94,8 @@ class Page:
         if not candidates:
             return set()
         titles = [element for element in candidates if element.tag == "h1"]
-        bonus = {title.parent: _TITLE_BONUS for title in titles if self._paragraphs[title.parent] > 1}
+        titled = [title.parent for title in titles if title.parent.parent]
+        bonus = {element: _TITLE_BONUS for holder in set(titled) for element in [holder, *holder.child_elements]}
         bonus |= {title.article: _ARTICLE_BONUS for title in titles if title.article}
         best = max(candidates, key=lambda one: self.density_sum[one.number] * bonus.get(one.article or one, 1))
         if best.article:
@@ -141,10 +146,25 @@ class Page:
             if element.is_furniture:
                 self._own_chars[element.number] = 0
 
+    def _find_comments(self) -> set[Element]:
+        """Boxes that are built like a sibling and open with a short line that is no heading, as a byline is."""
+        alike = defaultdict(list)
+        for box in (element for element in self.elements if element.tag in _BOXES):
+            tags = tuple(child.tag for child in box.child_elements)
+            if len(tags) > 1 and tags[0] in _BYLINES:
+                first, second, *_ = box.child_elements
+                is_small = second.number - first.number <= _BYLINE_TAGS
+                if is_small and 0 < sum(self._own_chars[first.number : second.number]) <= _BYLINE_CHARS:
+                    alike[box.parent, box.classes, tags].append(box)
+        return {box for boxes in alike.values() if len(boxes) > 1 for box in boxes}
+
     def _add_to_parent(self, element: Element) -> None:
+        """Comments weigh on their surroundings as links do."""
         own, parent = element.number, element.parent.number
-        if element.tag == "a":
+        if element.tag == "a" or element in self._comments:
             self._link_chars[own] = self._chars[own]
+        elif element in self._with_prose or (element.tag == "p" and 2 * self._link_chars[own] < self._chars[own]):
+            self._with_prose.add(element.parent)
         self._chars[parent] += self._chars[own]
         self._link_chars[parent] += self._link_chars[own]
         self._tags[parent] += self._tags[own] + 1
@@ -191,9 +211,12 @@ class Page:
         return looks[0] == looks[1] and bool(one.classes or one.parent is other.parent)
 
     def _is_menu(self, element: Element) -> bool:
+        if element.tag not in _LISTS or element in self._with_prose:
+            return False
         number = element.number
+        fewest_links = 1 if element.tag == "div" else _MENU_LINKS
         mostly_links = self._link_chars[number] > _MAX_LINK_SHARE * self._chars[number]
-        return element.tag in _LISTS and self._link_tags[number] >= _MENU_LINKS and mostly_links
+        return self._link_tags[number] >= fewest_links and mostly_links
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:

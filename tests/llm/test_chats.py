@@ -104,7 +104,7 @@ def test_an_endless_conversation_is_spread_over_parts(spark):
 
 
 def test_a_turn_beyond_the_json_parsers_longest_string_stays_whole(spark):
-    row = spark.range(1).selectExpr("id conv_id", "id turn", "'assistant' role", "repeat('abc', 7000000 + int(id)) text")
+    row = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, repeat('abc', 7000000 + int(id)) text FROM range(1)")
     (span,) = format_chats(records_from_turn_rows(row)).select("loss_mask").first().loss_mask
     assert span.end - span.start == 21_000_000
 

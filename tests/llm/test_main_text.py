@@ -48,6 +48,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n\n") == [TITLE, ONE, TWO, THREE]
 
 
+def test_a_short_article_beats_long_comments_that_nothing_names():
+    thread = COMMENTS.replace("article", "div")
+    page = f"<div><h1>{TITLE}</h1><p>{NOTE}</p></div><div>{thread.replace('reader', '<a href=/>reader</a>')}</div>"
+    assert main_text(page) == main_text(f"<article><div>{page}</div></article>") == f"{TITLE}\n\n{NOTE}"
+
+
 def test_blocks_keep_their_order_links_and_characters():
     page = (
         "<article><h2>Fish &amp; chips</h2><p>un<b>bro</b>ken <a href=x>link</a>,\n\t next<br>"
