@@ -90,8 +90,7 @@ def drop_near_duplicates(
         kept = materialize(kept.select(_row_key(F.col("node"))))
     others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)))
     rows = docs.select(F.struct("*").alias("row"), others.alias("others"), _row_key(text_digest()))
-    rows = rows.join(kept, "key", "left_semi")
-    return rows.groupBy("key").agg(F.min_by("row", "others").alias("row")).select("row.*")
+    return rows.groupBy("key").agg(F.min_by("row", "others").alias("row")).join(kept, "key").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ class _SelfJoin:
         """``label_components`` of all nodes.
 
         A crowded group is first compared only with one strip of it, the pivots. Near copies then fall into one
-        component, inside which more links would change nothing. So the second round, which leaves no pair unsettled,
+        component, inside which more links would change nothing. So the second pass, which leaves no pair unsettled,
         starts only from the nodes outside their group's largest component or, if they are fewer, from its core.
         """
         sizes = self.members.groupBy("group").agg(F.ceil(F.count("*") / self._strip_size).alias("strips"))
@@ -183,7 +182,8 @@ class _SelfJoin:
         def shingles(texts: pa.Array) -> pa.Array:
             return pa.array((hashes.tobytes() for hashes in shingle_sets(texts, width)), pa.binary(), size=len(texts))
 
-        texts = self._texts.select("node", "text").join(wanted, "node", "left_semi").distinct()
+        # Every task reduces its copies to one before the shuffle, which the join then reuses.
+        texts = self._texts.select("node", "text").dropDuplicates(["node"]).join(wanted, "node")
         return texts.select("node", shingles("text").alias("shingles"))
 
     def _with_unsettled(self, members: DataFrame, stars: DataFrame) -> DataFrame:
