@@ -64,7 +64,7 @@ def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8, strip
     """
     with short_lived_shuffles(docs.sparkSession):
         join = _SelfJoin(docs, width, threshold, strip_texts)
-        links = join.links(join.members, F.col("is_core"), spanning=False)
+        links = join.links()
     for end in ("node", "partner"):
         links = links.join(join.nodes.select("node", "first_id").toDF(end, f"{end}_id"), end)
     ids = ("node_id", "partner_id")
@@ -131,23 +131,36 @@ class _SelfJoin:
         crowded = materialize(sizes.where("strips > 1"))
         members = lookup(self.members, crowded, "group")
         is_pivot = F.isnull("strips") | (F.pmod(F.xxhash64("group", "handle"), "strips") == 0)
-        links = self.links(members, is_pivot).select("node", "partner")
+        candidates = self._candidates(members, is_pivot)
+        # Fetching sets takes a shuffle of all texts, so those that the second pass may need come along.
+        in_crowds = members.where(F.isnotnull("strips")).join(self._signatures, "handle")
+        sets = materialize(self._sets(candidates.select("node").union(in_crowds.select("node"))))
+        links = self._verified(candidates, sets, spanning=True).drop("similarity")
         if not crowded.isEmpty():
             stars = connected_components(links)
-            rest = self._with_unsettled(members.where(~is_pivot), stars)
-            links = stars.union(self.links(rest, F.col("is_unsettled")).select("node", "partner"))
+            candidates = self._candidates(self._with_unsettled(members.where(~is_pivot), stars), F.col("is_unsettled"))
+            links = stars.union(self._verified(candidates, sets, spanning=True).drop("similarity"))
         return label_components(self.nodes.select("node", "first_id"), links)
 
-    def links(self, members: DataFrame, active: Column, spanning: bool = True) -> DataFrame:
-        """The links of the ``active`` members within their groups; if ``spanning``, just enough to connect the same."""
-        signatures = self.nodes.select(F.xxhash64("node").alias("handle"), "node", "size", "bitmap")
-        tiles = tiled(members, "handle", self._strip_size, active).join(signatures, "handle")
+    def links(self) -> DataFrame:
+        """Every link, as ``node``, ``partner`` and ``similarity``."""
+        candidates = self._candidates(self.members, F.col("is_core"))
+        return self._verified(candidates, self._sets(candidates.select("node")), spanning=False)
+
+    @property
+    def _signatures(self) -> DataFrame:
+        return self.nodes.select(F.xxhash64("node").alias("handle"), "node", "size", "bitmap")
+
+    def _candidates(self, members: DataFrame, active: Column) -> DataFrame:
+        """The tiles of the ``active`` members, reduced to the nodes whose bitmaps leave room for a link."""
+        tiles = tiled(members, "handle", self._strip_size, active).join(self._signatures, "handle")
         tiles = tiles.select(*TILE, "strip", "node", "size", "bitmap")
-        candidates = materialize(map_tiles(tiles, partial(_screen, self._rule), tiles.schema))
-        with_sets = candidates.join(self._sets(candidates.select("node").distinct()), "node")
-        verify = partial(_verify, self._rule, spanning)
-        links = map_tiles(with_sets, verify, "node binary, partner binary, similarity double")
-        return materialize(links.distinct())
+        return materialize(map_tiles(tiles, partial(_screen, self._rule), tiles.schema))
+
+    def _verified(self, candidates: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+        """The links among the candidates of each tile; if ``spanning``, just enough to connect the same nodes."""
+        verify, schema = partial(_verify, self._rule, spanning), "node binary, partner binary, similarity double"
+        return materialize(map_tiles(candidates.join(sets, "node"), verify, schema).distinct())
 
     def _profiles(self) -> DataFrame:
         width, rule = self._width, self._rule
@@ -183,7 +196,7 @@ class _SelfJoin:
             return pa.array((hashes.tobytes() for hashes in shingle_sets(texts, width)), pa.binary(), size=len(texts))
 
         # Every task reduces its copies to one before the shuffle, which the join then reuses.
-        texts = self._texts.select("node", "text").dropDuplicates(["node"]).join(wanted, "node")
+        texts = self._texts.select("node", "text").dropDuplicates(["node"]).join(wanted.distinct(), "node")
         return texts.select("node", shingles("text").alias("shingles"))
 
     def _with_unsettled(self, members: DataFrame, stars: DataFrame) -> DataFrame:
