@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from starloom.storage.scratch import materialize, short_lived_shuffles
 from starloom.workers import ship_library
 
 _MIN_SAMPLE_PER_SPLIT = 16
+_TREES_PER_PASS = 2
 _BLOCK_ROWS = 512
 
 
@@ -43,8 +44,8 @@ def embedding_components(
     Returns each row's ``vec_id``, its ``n_links`` to other rows, the least id that links lead to as ``component_id``,
     and whether it is that one as ``kept``. No link is false; the chance of missing one falls exponentially with
     ``trees``. ``spill`` is how near a split, in standard deviations, a vector goes both ways. Splits are placed with a
-    sample of at most ``sample_size`` vectors, and every vector is indexed. A leaf that exceeds ``leaf_size`` is compared
-    whole, in tiles.
+    sample of at most ``sample_size`` vectors, and every vector is indexed. A leaf that exceeds ``leaf_size`` is
+    compared whole, in tiles.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
     component; nor do vectors of different lengths link. Repeated rows link with each other. A null id names no
@@ -63,8 +64,7 @@ def embedding_components(
         nodes = rows.where(F.isnotnull("node")).groupBy("node", "label", "embedding")
         nodes = materialize(nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
         forest = _fit(nodes, threshold, trees, leaf_size, spill, sample_size, seed)
-        tiles = tiled(_in_leaves(nodes, forest), "node", F.lit(2 * leaf_size))
-        found = materialize(map_tiles(tiles, partial(_compare, threshold), "node binary, root binary, links long"))
+        found = _links_within_leaves(_in_leaves(nodes, forest), threshold, leaf_size, -(-trees // _TREES_PER_PASS))
 
         counts = found.select("node", "links").union(nodes.select("node", F.col("copies") - 1))
         counts = counts.groupBy("node").agg(F.sum("links").alias("n_links")).where("n_links > 0")
@@ -109,7 +109,8 @@ class Forest:
         for tree in range(trees):
             nodes = [projections[:, tree]]
             for level in range(fitted_levels):
-                splits[tree, level:, : len(nodes)] = np.transpose([np.median(node[:, level:], axis=0) for node in nodes])
+                medians = [np.median(node[:, level:], axis=0) for node in nodes]
+                splits[tree, level:, : len(nodes)] = np.transpose(medians)
                 nodes = [half for node in nodes for half in np.array_split(node[np.argsort(node[:, level])], 2)]
         return forest
 
@@ -163,6 +164,16 @@ def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     return placed.withColumn("group", F.explode("groups"))
 
 
+def _links_within_leaves(members: DataFrame, threshold: float, leaf_size: int, passes: int) -> DataFrame:
+    """Compare all leaves, a share at a time, so that no shuffle has to hold every tree's copy of every vector."""
+
+    def compare_share(number: int) -> DataFrame:
+        tiles = tiled(members.where(F.pmod("group", F.lit(passes)) == number), "node", F.lit(2 * leaf_size))
+        return materialize(map_tiles(tiles, partial(_compare, threshold), "node binary, root binary, links long"))
+
+    return reduce(DataFrame.union, map(compare_share, range(passes)))
+
+
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """For each member with links that this tile answers for: how many rows they reach, and their least node."""
     tile = tile.sort_by("node")
