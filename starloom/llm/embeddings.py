@@ -165,10 +165,18 @@ def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _links_within_leaves(members: DataFrame, threshold: float, leaf_size: int, passes: int) -> DataFrame:
-    """Compare all leaves, a share at a time, so that no shuffle has to hold every tree's copy of every vector."""
+    """Compare all leaves, a share at a time, so that no shuffle has to hold every tree's copy of every vector.
+
+    A cluster too large for a leaf crowds one in every tree, but is compared with itself only in the least of them.
+    """
+    crowds = members.groupBy("group", F.array_min("groups").alias("met_in")).count()
+    crowds = crowds.where((F.col("count") > leaf_size) & (F.col("met_in") < F.col("group")))
+    crowds = materialize(crowds.groupBy("group").agg(F.max_by("met_in", "count").alias("met_in")))
+    is_newcomer = ~F.array_contains("groups", F.col("met_in")).eqNullSafe(True)
 
     def compare_share(number: int) -> DataFrame:
-        tiles = tiled(members.where(F.pmod("group", F.lit(passes)) == number), "node", F.lit(2 * leaf_size))
+        share = lookup(members.where(F.pmod("group", F.lit(passes)) == number), crowds, "group")
+        tiles = tiled(share, "node", F.lit(2 * leaf_size), is_newcomer)
         return materialize(map_tiles(tiles, partial(_compare, threshold), "node binary, root binary, links long"))
 
     return reduce(DataFrame.union, map(compare_share, range(passes)))
