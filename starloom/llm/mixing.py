@@ -3,6 +3,10 @@
 A source's weight is its share of all tokens raised to an exponent: 1 keeps the natural shares and 0 makes all sources
 equal. The exponent is found by bisection. The weights are then realised in tokens: each source is dealt into blocks,
 every epoch permutes them afresh, and blocks are taken in that order until the source's budget is spent.
+
+A block's *turn* in a permutation is a hash, which each document works out for itself. So the plan that documents are
+held against lists *stretches* of turns instead of blocks. Its size depends on the sources and epochs but not on the
+corpus, and as long as it can be broadcast no text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_table, text_of
-from starloom.operators.joins import lookup, measured
+from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
 # One job evaluates every midpoint that the next eight halvings could ask for.
 _HALVINGS_PER_JOB, _BISECTION_JOBS = 8, 3
-# A permutation is summed up in this many stretches side by side, so that no task sees a whole source.
-_STRETCH_BITS = 10
+# The leading bits of a turn name its stretch, and the others its place there.
+_STRETCH_BITS, _PLACE_BITS = 10, 54
 
 
 @dataclass(frozen=True)
@@ -80,18 +84,15 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
     sources = materialize(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
     exponent, weights = _weigh(sources, recipe)
 
-    n_blocks = measured(sources.select("source", F.ceil(F.col("tokens") / recipe.block_tokens).alias("blocks")))
-
-    def in_blocks(documents: DataFrame) -> DataFrame:
-        dealt = lookup(documents, n_blocks, "source", "inner", skew_of=sizes)
-        return dealt.withColumn("block", F.pmod("draw", "blocks"))
-
-    plan = measured(_plan(in_blocks(sizes), weights, recipe.seed))
-    taken = lookup(in_blocks(rows), plan, ["source", "block"], "inner", F.expr("draw <= last_draw"), in_blocks(sizes))
+    turns = _in_turns(sizes, weights, recipe, skew_of=sizes)
+    before_cut = F.expr("cut IS NULL OR struct(turn, draw) < cut")
+    rows = _in_turns(rows, weights, recipe, skew_of=sizes)
+    taken = lookup(rows, _plan(turns), ["source", "stretch"], "inner", before_cut, skew_of=turns)
+    position = F.col("start") + F.col("span") * F.pmod("turn", F.lit(2**_PLACE_BITS)) / 2**_PLACE_BITS
     return Mixture(
         exponent,
         weights.withColumn("source", F.col("source")[0]),
-        taken.select("document", "n_tokens", "epoch", "position"),
+        taken.select("document", "n_tokens", "epoch", position.alias("position")),
     )
 
 
@@ -131,31 +132,38 @@ def _weigh(sources: DataFrame, recipe: Recipe) -> tuple[float, DataFrame]:
     return high, sources.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("long")})
 
 
-def _plan(sizes: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
-    """Each (source, block, epoch) that is taken, with its ``position`` and the ``last_draw`` taken of its documents."""
-    blocks = sizes.groupBy("source", "block").agg(F.sum("n_tokens").alias("size"))
-    blocks = lookup(materialize(blocks), weights.where("budget > 0"), "source", "inner")
-    epochs = F.sequence(F.lit(0), F.expr("int((budget - 1) div tokens)"))
-    blocks = blocks.withColumn("epoch", F.explode(epochs))
-    blocks = blocks.withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
-    blocks = blocks.withColumn("stretch", F.shiftright("turn", 64 - _STRETCH_BITS))
-
-    stretch = ["source", "epoch", "stretch"]
-    stretches = blocks.groupBy(*stretch).agg(F.sum("size").alias("size"))
-    stretches = stretches.select(*stretch, _sum_before(stretch[:2], "stretch").alias("before_stretch"))
-    before = F.col("epoch") * F.col("tokens") + F.col("before_stretch") + _sum_before(stretch, "turn")
-    blocks = blocks.join(stretches, stretch).withColumn("room", F.col("budget") - before).where("room >= 0")
-    position = 1 - (F.col("room") - F.least("room", "size") / 2) / F.col("budget")
-    blocks = materialize(blocks.select("source", "block", "epoch", position.alias("position"), "size", "room"))
-
-    # Each source has at most one block that overruns its budget. That one is cut between two documents.
-    taken = ["source", "block", "epoch", "position"]
-    last_blocks = measured(blocks.where("size > room").drop("size"))
-    draws = lookup(sizes, last_blocks, ["source", "block"], "inner").groupBy(*taken, "room", "draw")
-    draws = draws.agg(F.sum("n_tokens").alias("size")).withColumn("before", _sum_before(["source"], "draw"))
-    cut = draws.where("before + size <= room").groupBy(*taken).agg(F.max("draw").alias("last_draw"))
-    return cut.union(blocks.where("size <= room").select(*taken, F.lit(2**63 - 1)))
-
-
-def _sum_before(keys: list[str], order: str) -> Column:
-    return F.sum("size").over(Window.partitionBy(*keys).orderBy(order)) - F.col("size")
+def _in_turns(documents: DataFrame, weights: DataFrame, recipe: Recipe, skew_of: DataFrame) -> DataFrame:
+    """Each document in every ``epoch`` that its source begins, with its block's ``turn`` and that turn's ``stretch``.
+
+    Stretches are numbered on through the epochs.
+    """
+    dealt = lookup(documents, weights.where("budget > 0"), "source", "inner", skew_of=skew_of)
+    dealt = dealt.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((budget - 1) div tokens)"))))
+    block = F.pmod("draw", F.ceil(F.col("tokens") / recipe.block_tokens))
+    dealt = dealt.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "source", "epoch", block))
+    earlier_stretches = F.shiftleft(F.col("epoch").cast("long"), _STRETCH_BITS)
+    return dealt.withColumn("stretch", earlier_stretches + F.shiftrightunsigned("turn", _PLACE_BITS))
+
+
+def _plan(turns: DataFrame) -> DataFrame:
+    """Each (source, stretch) that is begun, with the ``start`` and ``span`` of its share of the source's budget.
+
+    At most one stretch of a source overruns the budget, within that one block, and within that one document. The turn
+    and draw of this document are the stretch's ``cut``.
+    """
+    place = ["source", "stretch"]
+    stretches = _begun(turns.withColumn("room", F.col("budget")), ["source", "budget"], "stretch")
+    overrun = stretches
+    for order in ("turn", "draw"):
+        inside = lookup(turns, overrun.where("size > room").select(*place, "room"), place, "inner")
+        overrun, place = _begun(inside, place, order), [*place, order]
+    cuts = overrun.where("size > room").select("source", "stretch", F.struct("turn", "draw").alias("cut"))
+    share = ("1 - room / budget AS start", "least(room, size) / budget AS span")
+    return materialize(lookup(stretches.selectExpr("source", "stretch", *share), cuts, ["source", "stretch"]))
+
+
+def _begun(turns: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Lay a source's documents into its ``room`` by ``order``: each value's ``size``, and the room left before it."""
+    parts = turns.groupBy(*within, "room", order).agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
+    return materialize(parts.withColumn("room", F.col("room") - before).where("room >= 0"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.mixing import Recipe, mix_sources
+from starloom.session import session_with
 from tests.llm.corpus import odd_rows, with_clashes
 from tests.support import bag, frame
 
@@ -74,6 +75,17 @@ def test_given_token_counts_are_used_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_no_text_is_shuffled_even_where_a_list_of_the_blocks_is_too_large_to_broadcast(spark, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    docs = session.range(300_000).selectExpr("id AS doc_id", "'word' AS text", "if(id % 3 = 0, 'a', 'b') AS source")
+    mixture = mix_sources(docs, Recipe(block_tokens=2))
+    mixture.rows.explain()
+    assert "partitioning" not in capsys.readouterr().out
+    assert bag(mixture.rows.groupBy("document.source").count()) == bag(mixture.weights.select("source", "budget"))
+    tenths = mixture.rows.groupBy(F.floor(10 * F.col("position"))).count()
+    assert dict(tenths.collect()) == pytest.approx(dict.fromkeys(range(10), 30_000), rel=0.01)
+
+
 def test_an_empty_table_gives_no_rows_and_an_impossible_budget_is_refused(spark):
     assert taken(mixed(spark, [])) == []
     with pytest.raises(ValueError, match="cannot fill"):
