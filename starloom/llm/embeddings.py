@@ -3,6 +3,9 @@
 Each tree halves the vectors again and again along random directions. A vector close to a split goes both ways, so two
 similar ones are seldom parted in one tree and hardly ever in all. Vectors that share a leaf are compared exactly, and
 what links is united.
+
+No split parts a large cluster of near copies. So a *ball* is drawn around it, narrow enough that all its members link
+by the triangle inequality; in the leaves they are then compared only with vectors outside it.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import list_array, offsets_of, scramble
+from starloom.llm.arrays import list_array, offsets_of, run_starts, scramble
 from starloom.llm.corpus import read_table
 from starloom.llm.tiles import label_components, map_tiles, pair_mask, tiled
 from starloom.operators.joins import lookup, measured
@@ -26,6 +29,9 @@ from starloom.storage.scratch import materialize, short_lived_shuffles
 from starloom.workers import ship_library
 
 _MIN_SAMPLE_PER_SPLIT = 16
+_MIN_SAMPLE_PER_BALL = 8
+# Far more than the rounding error of a cosine.
+_BALL_MARGIN = 1e-9
 _TREES_PER_PASS = 2
 _BLOCK_ROWS = 512
 
@@ -43,9 +49,9 @@ def embedding_components(
 
     Returns each row's ``vec_id``, its ``n_links`` to other rows, the least id that links lead to as ``component_id``,
     and whether it is that one as ``kept``. No link is false; the chance of missing one falls exponentially with
-    ``trees``. ``spill`` is how near a split, in standard deviations, a vector goes both ways. Splits are placed with a
-    sample of at most ``sample_size`` vectors, and every vector is indexed. A leaf that exceeds ``leaf_size`` is
-    compared whole, in tiles.
+    ``trees``. ``spill`` is how near a split, in standard deviations, a vector goes both ways. Splits and balls are
+    placed with a sample of at most ``sample_size`` vectors, and every vector is indexed. A leaf that exceeds
+    ``leaf_size`` is compared whole, in tiles.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
     component; nor do vectors of different lengths link. Repeated rows link with each other. A null id names no
@@ -63,8 +69,10 @@ def embedding_components(
     with short_lived_shuffles(spark):
         nodes = rows.where(F.isnotnull("node")).groupBy("node", "label", "embedding")
         nodes = materialize(nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-        forest = _fit(nodes, threshold, trees, leaf_size, spill, sample_size, seed)
-        found = _links_within_leaves(_in_leaves(nodes, forest), threshold, leaf_size, -(-trees // _TREES_PER_PASS))
+        members = _in_groups(nodes, *_fit(nodes, threshold, trees, leaf_size, spill, sample_size, seed))
+        passes = math.ceil(trees / _TREES_PER_PASS)
+        found = _links_within_leaves(members.where("group >= 0"), threshold, leaf_size, passes)
+        found = found.union(_links_within_balls(members.where("group < 0")))
 
         counts = found.select("node", "links").union(nodes.select("node", F.col("copies") - 1))
         counts = counts.groupBy("node").agg(F.sum("links").alias("n_links")).where("n_links > 0")
@@ -133,30 +141,58 @@ class Forest:
         return (vectors @ directions).reshape(len(vectors), *self.margins.shape)
 
 
+@dataclass(frozen=True)
+class Balls:
+    """Around each of the ``centres``, the unit vectors within half the angle that ``threshold`` allows."""
+
+    centres: np.ndarray
+    threshold: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, originals: np.ndarray, threshold: float) -> Balls:
+        """Centre a ball on the near copies of each vector that is the original of many in the sample."""
+        crowded = np.flatnonzero(np.bincount(originals) >= _MIN_SAMPLE_PER_BALL)
+        sums = (crowded[:, None] == originals) @ sample
+        return cls(sums / np.linalg.norm(sums, axis=1, keepdims=True), threshold)
+
+    def holding(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of these unit vectors that lie in a ball, and for each the first such ball."""
+        centres = self.centres if self.centres.shape[1] == vectors.shape[1] else vectors[:0]
+        rows, balls = np.nonzero(vectors @ centres.T >= math.sqrt((1 + self.threshold) / 2) + _BALL_MARGIN)
+        is_first = run_starts(rows)
+        return rows[is_first], balls[is_first]
+
+
 def _fit(
     nodes: DataFrame, threshold: float, trees: int, leaf_size: int, spill: float, sample_size: int, seed: int
-) -> Forest:
+) -> tuple[Forest, Balls]:
     count = nodes.count()
     depth = (max(count - 1, 0) // leaf_size).bit_length()
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < 2 * sample_size).select("node", "embedding")
     sample = drawn.orderBy("node").limit(sample_size if depth else 0).toArrow()["embedding"].combine_chunks()
     sample = max((vectors for _, vectors in _unit_vectors(sample)), key=len, default=np.zeros((0, 1)))
-    # Near copies count once. Otherwise a large cluster would draw every median into itself and spill at every level.
-    is_copy = np.zeros(len(sample), bool)
+    originals = np.arange(len(sample))
     for first in range(0, len(sample), _BLOCK_ROWS):
         block = slice(first, first + _BLOCK_ROWS)
-        is_copy[block] = np.tril(sample[block] @ sample.T >= threshold, first - 1).any(axis=1)
-    return Forest.fit(sample[~is_copy], trees, depth, spill, seed)
+        earlier = np.tril(sample[block] @ sample.T >= threshold, first - 1)
+        originals[block] = np.where(earlier.any(axis=1), earlier.argmax(axis=1), originals[block])
+    # Near copies count once. Otherwise a large cluster would draw every median into itself and spill at every level.
+    forest = Forest.fit(sample[originals == np.arange(len(sample))], trees, depth, spill, seed)
+    return forest, Balls.fit(sample, originals, threshold)
 
 
-def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each node and ``group``: a leaf that it reaches, within its label and length."""
+def _in_groups(nodes: DataFrame, forest: Forest, balls: Balls) -> DataFrame:
+    """A row for each node and ``group``: a leaf that it reaches or, if negative, its ball; both by label and length."""
 
     @F.arrow_udf("array<long>")
     def groups(embeddings: pa.Array, kinds: pa.Array) -> pa.Array:
-        reached = [(rows, *forest.leaves(vectors)) for rows, vectors in _unit_vectors(embeddings)]
-        rows, leaves = np.concatenate([[rows[row], leaf] for rows, row, leaf in reached], axis=1)
-        keys = scramble((kinds.to_numpy()[rows] + leaves).view(np.uint64)).view(np.int64)
+        reached = []
+        for rows, vectors in _unit_vectors(embeddings):
+            (walker, leaf), (inner, ball) = forest.leaves(vectors), balls.holding(vectors)
+            reached += [[rows[walker], leaf], [rows[inner], ~ball]]
+        rows, places = np.concatenate(reached, axis=1)
+        keys = (scramble((kinds.to_numpy()[rows] + places).view(np.uint64)) >> 1).view(np.int64)
+        keys = np.where(places < 0, ~keys, keys)
         return list_array(offsets_of(np.bincount(rows)), keys[np.argsort(rows, kind="stable")])
 
     kind = F.xxhash64("label", F.size("embedding"))
@@ -164,12 +200,22 @@ def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     return placed.withColumn("group", F.explode("groups"))
 
 
+def _links_within_balls(members: DataFrame) -> DataFrame:
+    """Link each member of a ball with all others by counting them. A ball is less than any leaf, so none does again."""
+    balls = members.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("everyone"))
+    counted = lookup(members.select("group", "node", "copies"), measured(balls), "group", "inner")
+    return counted.select("node", "root", (F.col("everyone") - F.col("copies")).alias("links"))
+
+
 def _links_within_leaves(members: DataFrame, threshold: float, leaf_size: int, passes: int) -> DataFrame:
     """Compare all leaves, a share at a time, so that no shuffle has to hold every tree's copy of every vector.
 
-    A cluster too large for a leaf crowds one in every tree, but is compared with itself only in the least of them.
+    A cluster too large for a leaf crowds one in every tree, but is compared with itself only in the least of them,
+    and not even there as far as it lies in a ball.
     """
-    crowds = members.groupBy("group", F.array_min("groups").alias("met_in")).count()
+    least_leaf = F.array_min(F.filter("groups", lambda group: group >= 0))
+    met_in = F.explode(F.array_distinct(F.array(F.array_min("groups"), least_leaf)))
+    crowds = members.withColumn("met_in", met_in).groupBy("group", "met_in").count()
     crowds = crowds.where((F.col("count") > leaf_size) & (F.col("met_in") < F.col("group")))
     crowds = materialize(crowds.groupBy("group").agg(F.max_by("met_in", "count").alias("met_in")))
     is_newcomer = ~F.array_contains("groups", F.col("met_in")).eqNullSafe(True)

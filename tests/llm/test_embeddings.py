@@ -3,8 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
-from starloom.llm.embeddings import Forest, embedding_components
+from starloom.llm import embeddings
+from starloom.llm.embeddings import Balls, Forest, embedding_components
+from starloom.llm.tiles import map_tiles
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import bag, frame
 
@@ -25,13 +28,14 @@ def turned(vectors, cosine, draws):
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
-def test_links_and_components_equal_brute_force_with_a_third_of_the_rows_in_one_cluster(large):
+@pytest.mark.parametrize("tightness", [0.99, 0.995], ids=["outside its ball", "on the edge of its ball"])
+def test_links_and_components_equal_brute_force_with_a_third_of_the_rows_in_one_cluster(large, tightness):
     draws = np.random.default_rng(0)
     loose = unit(draws.standard_normal((500, 32)))
     chain = [loose[0]]
     for _ in range(40):
         chain.append(turned(chain[-1], 0.985, draws))
-    cluster = turned(np.tile(loose[1], (400, 1)), 0.99, draws)
+    cluster = turned(np.tile(loose[1], (400, 1)), tightness, draws)
     near, far = turned(loose[2:100], 0.981, draws), turned(loose[100:200], 0.979, draws)
     vectors = np.concatenate([loose, chain, cluster, cluster[:50], 3 * near, far]).astype(np.float32)
     ids, labels = draws.permutation(len(vectors)).tolist(), (draws.random(len(vectors)) < 0.1).astype(int)
@@ -43,6 +47,29 @@ def test_links_and_components_equal_brute_force_with_a_third_of_the_rows_in_one_
     assert bag(components(large, zip(ids, vectors.tolist(), labels.tolist()), leaf_size=48)) == bag(expected)
 
 
+def test_a_tight_cluster_is_linked_without_comparing_its_members(spark, monkeypatch):
+    compared = []
+
+    def counting(tiles, work, schema):
+        compared.append(tiles.count())
+        return map_tiles(tiles, work, schema)
+
+    monkeypatch.setattr(embeddings, "map_tiles", counting)
+    cluster = turned(np.tile(np.eye(16)[0], (6000, 1)), 0.999, np.random.default_rng(3))
+    rows = [(vec_id, vector, vec_id % 2) for vec_id, vector in enumerate(cluster.tolist())]
+    expected = [(vec_id, 2999, vec_id % 2, vec_id < 2) for vec_id in range(len(rows))]
+    assert bag(components(spark, rows, trees=2, leaf_size=64)) == bag(expected)
+    assert sum(compared) < len(rows)
+
+
+def test_even_opposite_members_of_a_ball_link():
+    angles = math.acos(0.98) / 2 * np.array([0.999, -0.999, 1.0, -1.001])
+    vectors, balls = np.stack([np.cos(angles), np.sin(angles)], axis=1), Balls(np.array([[1.0, 0.0]] * 2), 0.98)
+    assert list(zip(*balls.holding(vectors))) == [(0, 0), (1, 0)]
+    assert vectors[0] @ vectors[1] >= 0.98
+    assert not list(zip(*balls.holding(np.eye(3))))
+
+
 def test_recall_at_the_threshold_holds_in_trees_deep_enough_for_billions():
     draws = np.random.default_rng(1)
     forest = Forest.fit(unit(draws.standard_normal((4096, 64))), trees=10, depth=24, spill=0.06, seed=0)
