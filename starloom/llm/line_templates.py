@@ -31,13 +31,19 @@ _PER_POSITION = np.uint64(0x9E3779B97F4A7C15)
 
 
 def drop_template_lines(
-    docs: DataFrame, min_docs: int = 5, depth: int = 2, similarity: float = 0.7, min_tokens: int = 3
+    docs: DataFrame,
+    min_docs: int = 5,
+    depth: int = 2,
+    similarity: float = 0.7,
+    min_tokens: int = 3,
+    short_factor: int = 3,
 ) -> DataFrame:
     """Drop, wherever it occurs, every line whose template occurs in at least ``min_docs`` different texts.
 
     ``depth`` leading tokens lead to a leaf. A template keeps at least the share ``similarity`` of these tokens and the
-    fields, and more than ``min_tokens`` of them if it gives up any. Lines of fewer than ``min_tokens`` tokens recur by
-    chance and always stay. Lines end at line feeds, and tokens at ASCII white space.
+    fields, and more than ``min_tokens`` of them if it gives up any. A line of fewer than ``min_tokens`` tokens is its
+    own template, without wildcards; as such lines also recur by chance, it needs ``short_factor`` times as many texts.
+    Lines end at line feeds, and tokens at ASCII white space. Blank lines stay.
 
     Returns each row's ``doc_id``, remaining ``text``, ``n_lines`` before, and ``dropped``: the number from 0 and the
     template id of every dropped line.
@@ -52,9 +58,10 @@ def drop_template_lines(
     with short_lived_shuffles(spark):
         lines = materialize(_in_busy_leaves(materialize(_parse(texts, depth, min_tokens)), min_docs))
         templates = measured(_templates(lines, min_docs, depth, similarity, min_tokens))
-        uses = lookup(lines, templates, "form", "inner").groupBy("template", "digest")
+        uses = lookup(lines, templates, "form", "inner").groupBy("template", "is_short", "digest")
         uses = materialize(uses.agg(F.collect_list("line").alias("lines")))
-        recurring = measured(uses.groupBy("template").count().where(F.col("count") >= min_docs).select("template"))
+        recurs = F.col("count") >= F.when(F.col("is_short"), short_factor * min_docs).otherwise(min_docs)
+        recurring = measured(uses.groupBy("template", "is_short").count().where(recurs).select("template"))
         dropped = lookup(uses, recurring, "template", "left_semi").withColumn("line", F.explode("lines"))
         dropped = dropped.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("line", "template"))))
         marked = lookup(texts, measured(dropped.toDF("digest", "dropped")), "digest")
@@ -82,9 +89,9 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _parse(texts: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """A row (digest, line, leaf, fields) for every line with enough tokens."""
+    """A row (digest, line, leaf, fields, is_short) for every line that is not blank."""
 
-    @F.arrow_udf("array<struct<line: int, leaf: long, fields: array<int>>>")
+    @F.arrow_udf("array<struct<line: int, leaf: long, fields: array<int>, is_short: boolean>>")
     def parse(batch: pa.Array) -> pa.Array:
         return map_chunks(partial(_parse_lines, depth=depth, min_tokens=min_tokens), batch)
 
@@ -124,9 +131,10 @@ def _parse_lines(texts: pa.Array, depth: int, min_tokens: int) -> pa.Array:
     firsts, n_tokens = np.flatnonzero(opens_line[:-1]), np.diff(np.flatnonzero(opens_line))
     position = np.arange(len(words.starts)) - np.repeat(firsts, n_tokens)
 
-    # A line of nothing but variable tokens, such as a row of figures, is taken literally.
+    # A short line, or one of nothing but variable tokens, such as a row of figures, is taken literally.
+    is_short = n_tokens < min_tokens
     is_variable = pc.match_substring_regex(words.vocabulary, _VARIABLE_TOKEN).to_numpy(False)[words.codes]
-    is_variable &= ~np.repeat(np.logical_and.reduceat(is_variable, firsts), n_tokens)
+    is_variable &= ~np.repeat(is_short | np.logical_and.reduceat(is_variable, firsts), n_tokens)
     tokens = scramble(words.hashes() * ~is_variable + (position + 1).astype(np.uint64) * _PER_POSITION)
 
     # Part 0 of a line is its leading tokens, and the fields follow.
@@ -141,6 +149,6 @@ def _parse_lines(texts: pa.Array, depth: int, min_tokens: int) -> pa.Array:
     owners = np.searchsorted(words.offsets, firsts, "right") - 1
     lines_before_text = np.searchsorted(line_feeds, words.text_offsets)
     numbers = np.searchsorted(line_feeds, words.starts[firsts]) - lines_before_text[owners]
-    lines = pa.StructArray.from_arrays([numbers.astype(np.int32), leaves, fields], ["line", "leaf", "fields"])
-    long_enough = n_tokens >= min_tokens
-    return list_array(np.searchsorted(firsts[long_enough], words.offsets), lines.filter(long_enough))
+    columns = [numbers.astype(np.int32), leaves, fields, is_short]
+    lines = pa.StructArray.from_arrays(columns, ["line", "leaf", "fields", "is_short"])
+    return list_array(np.searchsorted(firsts, words.offsets), lines)

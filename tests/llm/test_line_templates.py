@@ -30,13 +30,18 @@ def brute_force(texts, min_docs):
     support = Counter(cell for _, line in lines for cell in parse(line))
 
     def template(line):
+        if len(line.split()) < 3:
+            return tuple(line.split())
         cells = parse(line)
         needed = min(max(math.ceil(round(0.7 * (2 + len(cells)), 9)), 4) - 2, len(cells))
         least = sorted(map(support.get, cells))[-needed] if cells else 0
         return frozenset(cell for cell in cells if support[cell] >= least >= min_docs)
 
+    def stays(line):
+        return uses[template(line)] < (3 * min_docs if len(line.split()) < 3 else min_docs)
+
     uses = Counter(found for _, found in {(text, template(line)) for text, line in lines} if found)
-    return ["\n".join(line for line in text.split("\n") if uses[template(line)] < min_docs) for text in texts]
+    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
 def test_numbers_addresses_and_names_are_generalised(spark):
@@ -60,6 +65,13 @@ def test_a_template_must_recur_in_enough_different_texts(spark):
     assert cleaned(spark, [*four, " all  rights\treserved here\r"]) == [*(prose(at, 9) for at in range(4)), ""]
 
 
+def test_short_lines_go_if_three_times_as_many_texts_repeat_them_literally(spark):
+    bodies = [f"Chapter {at}\n\n{prose(at, 9)}" + "\nYes.\nYes." * (at > 0) for at in range(15)]
+    texts = [f"Advertisement\n{body}\nRead more\nCopyright 2024\n版权所有" for body in bodies]
+    assert cleaned(spark, texts) == bodies
+    assert cleaned(spark, texts[:14] * 2) == texts[:14] * 2
+
+
 def test_crowded_leaves_equal_brute_force(large):
     chance = random.Random(0)
 
