@@ -1,7 +1,7 @@
 """Removing boilerplate lines, recognised as instances of templates in the way that log parsers do.
 
 A tree of fixed depth routes every line by its number of tokens and then by its leading tokens to a *leaf*. Tokens that
-are variable on their face (numbers, addresses, links) are wildcards from the start. The rest of the line is its
+are variable on their face (numbers, addresses, links) are wildcards from the start. The line's other tokens are its
 *fields*. Within a leaf, each value of each field is counted; a line keeps its best-supported fields as constants and
 gets wildcards for the others, which makes its template. Lines whose template recurs across documents are dropped.
 
@@ -18,14 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import ASCII_WHITE_SPACE, Words, list_array, map_chunks, offsets_of, run_starts, scramble
+from starloom.llm.arrays import ASCII_WHITE_SPACE, Words, list_array, map_chunks, offsets_of, scramble
 from starloom.llm.corpus import read_table, text_digest, text_of
 from starloom.operators.joins import lookup, measured
 from starloom.storage.scratch import materialize, short_lived_shuffles
 from starloom.workers import ship_library
 
-# A field is one token, or several neighbouring ones in a line that would otherwise have more fields than this.
-MAX_FIELDS = 8
 _VARIABLE_TOKEN = r"[0-9@]|://|^www\."
 _PER_POSITION = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,8 +38,8 @@ def drop_template_lines(
 ) -> DataFrame:
     """Drop, wherever it occurs, every line whose template occurs in at least ``min_docs`` different texts.
 
-    ``depth`` leading tokens lead to a leaf. A template keeps at least the share ``similarity`` of these tokens and the
-    fields, and more than ``min_tokens`` of them if it gives up any. A line of fewer than ``min_tokens`` tokens is its
+    ``depth`` leading tokens lead to a leaf. A template keeps at least the share ``similarity`` of a line's tokens at any
+    length, and more than ``min_tokens`` of them if it gives up any. A line of fewer than ``min_tokens`` tokens is its
     own template, without wildcards; as such lines also recur by chance, it needs ``short_factor`` times as many texts.
     Lines end at line feeds, and tokens at ASCII white space. Blank lines stay.
 
@@ -137,14 +135,9 @@ def _parse_lines(texts: pa.Array, depth: int, min_tokens: int) -> pa.Array:
     is_variable &= ~np.repeat(is_short | np.logical_and.reduceat(is_variable, firsts), n_tokens)
     tokens = scramble(words.hashes() * ~is_variable + (position + 1).astype(np.uint64) * _PER_POSITION)
 
-    # Part 0 of a line is its leading tokens, and the fields follow.
-    tail = np.maximum(n_tokens - depth, 0)
-    n_fields = np.minimum(tail, MAX_FIELDS)
-    part = (position - depth) * np.repeat(n_fields, n_tokens) // np.repeat(np.maximum(tail, 1), n_tokens) + 1
-    part_starts = np.flatnonzero(run_starts(part * (position >= depth)) | opens_line[:-1])
-    digests, is_leading = np.add.reduceat(tokens, part_starts), opens_line[part_starts]
-    leaves = scramble(digests[is_leading] + n_tokens.astype(np.uint64)).view(np.int64)
-    fields = list_array(offsets_of(n_fields), digests[~is_leading].astype(np.int32))
+    is_leading = position < depth
+    leaves = scramble(np.add.reduceat(tokens * is_leading, firsts) + n_tokens.astype(np.uint64)).view(np.int64)
+    fields = list_array(offsets_of(np.maximum(n_tokens - depth, 0)), tokens[~is_leading].astype(np.int32))
 
     owners = np.searchsorted(words.offsets, firsts, "right") - 1
     lines_before_text = np.searchsorted(line_feeds, words.text_offsets)

@@ -3,9 +3,9 @@
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
-from starloom.llm.line_templates import MAX_FIELDS, drop_template_lines
+from starloom.llm.line_templates import drop_template_lines
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag
 
@@ -19,10 +19,7 @@ def parse(line):
     tokens = line.split()
     masked = ["<*>" if re.search(r"[0-9@]|://|^www\.", token) else token for token in tokens]
     tokens = tokens if set(masked) == {"<*>"} else masked
-    fields, tail = defaultdict(tuple), tokens[2:]
-    for at, token in enumerate(tail):
-        fields[at * min(len(tail), MAX_FIELDS) // len(tail)] += (token,)
-    return [(len(tokens), *tokens[:2], *field) for field in fields.items()]
+    return [(len(tokens), *tokens[:2], *field) for field in enumerate(tokens[2:])]
 
 
 def brute_force(texts, min_docs):
@@ -72,6 +69,16 @@ def test_short_lines_go_if_three_times_as_many_texts_repeat_them_literally(spark
     assert cleaned(spark, texts[:14] * 2) == texts[:14] * 2
 
 
+def test_similarity_is_a_share_of_the_tokens_in_long_lines_too(spark):
+    def notices(slots):
+        words = list(enumerate(prose("notice", 34).split()))
+        return [" ".join(name if at in slots else word for at, word in words) for name in "ada bob cyd dee eli".split()]
+
+    assert cleaned(spark, notices(range(4, 34, 8))) == [""] * 5
+    assert cleaned(spark, notices(range(4, 34, 3))) == [""] * 5
+    assert cleaned(spark, notices(range(3, 34, 3))) == notices(range(3, 34, 3))
+
+
 def test_crowded_leaves_equal_brute_force(large):
     chance = random.Random(0)
 
