@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees with spill.
 
 Each tree halves the vectors again and again along random directions. A vector close to a split goes both ways, so two
-similar ones are seldom parted in one tree and hardly ever in all. Vectors that share a leaf are compared exactly, and
-what links is united.
+similar ones are seldom parted by one split. Deeper trees and more crowded vectors part more of them, so the forest is
+grown until hardly any are parted in all trees. Vectors that share a leaf are compared exactly, and links are united.
 
 No split parts a large cluster of near copies. So a *ball* is drawn around it, narrow enough that all its members link
 by the triangle inequality; in the leaves they are then compared only with vectors outside it.
@@ -28,35 +28,44 @@ from starloom.operators.joins import lookup, measured
 from starloom.storage.scratch import materialize, short_lived_shuffles
 from starloom.workers import ship_library
 
+_THRESHOLD = 0.98
 _MIN_SAMPLE_PER_SPLIT = 16
 _MIN_SAMPLE_PER_BALL = 8
 # Far more than the rounding error of a cosine.
 _BALL_MARGIN = 1e-9
+# The least margin of a split, as a share of the longest link. A wider one saves trees but fills their leaves.
+_MIN_MARGIN = 0.15
+_MIN_TREES = 10
 _TREES_PER_PASS = 2
 _BLOCK_ROWS = 512
 
 
 def embedding_components(
     vectors: DataFrame,
-    threshold: float = 0.98,
-    trees: int = 10,
+    threshold: float = _THRESHOLD,
+    trees: int | None = None,
     leaf_size: int = 1024,
     spill: float = 0.06,
     sample_size: int = 4096,
     seed: int = 0,
+    recall: float = 0.999,
 ) -> DataFrame:
     """Link the rows of (vec_id, embedding, label) that have one label and a cosine of at least ``threshold``.
 
     Returns each row's ``vec_id``, its ``n_links`` to other rows, the least id that links lead to as ``component_id``,
-    and whether it is that one as ``kept``. No link is false; the chance of missing one falls exponentially with
-    ``trees``. ``spill`` is how near a split, in standard deviations, a vector goes both ways. Splits and balls are
-    placed with a sample of at most ``sample_size`` vectors, and every vector is indexed. A leaf that exceeds
-    ``leaf_size`` is compared whole, in tiles.
+    and whether it is that one as ``kept``. No link is false. Unless ``trees`` fixes their number, there are as many
+    trees as it takes to find the share ``recall`` of the links right at the threshold, and more of the closer ones.
+    ``spill`` is how near a split, in standard deviations, a vector goes both ways; however little the vectors spread,
+    that margin keeps a share of the distance that the threshold allows. Splits and balls are placed, and recall is
+    estimated, with a sample of at most ``sample_size`` vectors of the commonest length, and every vector is indexed. A
+    leaf that exceeds ``leaf_size`` is compared whole, in tiles.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
     component; nor do vectors of different lengths link. Repeated rows link with each other. A null id names no
     component and is never kept. Other columns are ignored; an empty table gives no rows.
     """
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie strictly between 0 and 1, not {recall}")
     spark = vectors.sparkSession
     ship_library(spark)
     vector = F.col("embedding").cast("array<double>")
@@ -69,8 +78,9 @@ def embedding_components(
     with short_lived_shuffles(spark):
         nodes = rows.where(F.isnotnull("node")).groupBy("node", "label", "embedding")
         nodes = materialize(nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-        members = _in_groups(nodes, *_fit(nodes, threshold, trees, leaf_size, spill, sample_size, seed))
-        passes = math.ceil(trees / _TREES_PER_PASS)
+        forest, balls = _fit(nodes, threshold, trees, leaf_size, spill, sample_size, seed, recall)
+        members = _in_groups(nodes, forest, balls)
+        passes = math.ceil(len(forest.splits) / _TREES_PER_PASS)
         found = _links_within_leaves(members.where("group >= 0"), threshold, leaf_size, passes)
         found = found.union(_links_within_balls(members.where("group < 0")))
 
@@ -105,15 +115,18 @@ class Forest:
     margins: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int) -> Forest:
+    def fit(
+        cls, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int, threshold: float = _THRESHOLD
+    ) -> Forest:
         """Place the splits for a sample of unit vectors; with too few of them, all go through the origin."""
         fitted_levels = min((len(sample) // _MIN_SAMPLE_PER_SPLIT).bit_length(), depth)
         splits = np.zeros((trees, depth, 1 << max(fitted_levels - 1, 0)))
-        forest = cls(seed, splits, np.full((trees, depth), float(spill)))
+        least_margin = _MIN_MARGIN * _longest_link(threshold)
+        forest = cls(seed, splits, np.full((trees, depth), max(float(spill), least_margin)))
         if not fitted_levels:
             return forest
         projections = forest._project(sample)
-        forest.margins[:] *= projections.std(axis=0)
+        forest.margins[:] = np.maximum(spill * projections.std(axis=0), least_margin)
         for tree in range(trees):
             nodes = [projections[:, tree]]
             for level in range(fitted_levels):
@@ -122,20 +135,64 @@ class Forest:
                 nodes = [half for node in nodes for half in np.array_split(node[np.argsort(node[:, level])], 2)]
         return forest
 
+    @classmethod
+    def grow(
+        cls,
+        sample: np.ndarray,
+        probes: np.ndarray,
+        recall: float,
+        depth: int,
+        spill: float,
+        seed: int,
+        threshold: float = _THRESHOLD,
+    ) -> Forest:
+        """Fit ever more trees, until they find the share ``recall`` of the longest links around the ``probes``."""
+        trees = _MIN_TREES
+        while True:
+            forest = cls.fit(sample, trees, depth, spill, seed, threshold)
+            missed = forest.missed(probes, threshold)
+            if missed <= 1 - recall:
+                return forest
+            # The missed share falls about exponentially with the trees, but near 1 it says little of the rate.
+            trees = math.floor(trees * math.log(1 - recall) / math.log(min(missed, 1 - recall / 2))) + 1
+
+    def missed(self, probes: np.ndarray, threshold: float) -> float:
+        """The expected share that every tree parts of the pairs at this cosine with one of the probes midway.
+
+        A pair stays on its midpoint's side of a split unless one end lies beyond the margin on the other. Along a
+        random direction, the gap between the ends is normal with their distance as its deviation.
+        """
+        trees, depth, _ = self.splits.shape
+        if not (len(probes) and _longest_link(threshold)):
+            return 0.0
+        erfc, missed = np.vectorize(math.erfc, otypes=[float]), 0.0
+        for first in range(0, len(probes), _BLOCK_ROWS):
+            projections = self._project(probes[first : first + _BLOCK_ROWS])
+            node, together = np.zeros((len(projections), trees), int), np.ones((len(projections), trees))
+            for level in range(depth):
+                beyond = projections[:, :, level] - self._split(np.arange(trees), level, node)
+                together *= 1 - erfc(math.sqrt(2) * (abs(beyond) + self.margins[:, level]) / _longest_link(threshold))
+                node = 2 * node + (beyond > 0)
+            missed += (1 - together).prod(axis=1).sum()
+        return missed / len(probes)
+
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (row, leaf) that these unit vectors reach; leaves are numbered through the whole forest."""
-        trees, depth, fitted_nodes = self.splits.shape
+        trees, depth, _ = self.splits.shape
         projections = self._project(vectors)
         row, tree = np.divmod(np.arange(len(vectors) * trees), trees)
         node = np.zeros_like(row)
         for level in range(depth):
-            ancestor = node >> max(level + 1 - fitted_nodes.bit_length(), 0)
-            beyond = projections[row, tree, level] - self.splits[tree, level, ancestor]
+            beyond = projections[row, tree, level] - self._split(tree, level, node)
             margin = self.margins[tree, level]
             side, walker = np.nonzero([beyond <= margin, beyond > -margin])
             row, tree, node = row[walker], tree[walker], 2 * node[walker] + side
         return row, tree << depth | node
 
+    def _split(self, tree: np.ndarray, level: int, node: np.ndarray) -> np.ndarray:
+        ancestor = node >> max(level + 1 - self.splits.shape[2].bit_length(), 0)
+        return self.splits[tree, level, ancestor]
+
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         directions = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.margins.size))
         return (vectors @ directions).reshape(len(vectors), *self.margins.shape)
@@ -163,8 +220,20 @@ class Balls:
         return rows[is_first], balls[is_first]
 
 
+def _longest_link(threshold: float) -> float:
+    """The distance between two unit vectors with this cosine."""
+    return math.sqrt(2 * max(1 - threshold, 0))
+
+
 def _fit(
-    nodes: DataFrame, threshold: float, trees: int, leaf_size: int, spill: float, sample_size: int, seed: int
+    nodes: DataFrame,
+    threshold: float,
+    trees: int | None,
+    leaf_size: int,
+    spill: float,
+    sample_size: int,
+    seed: int,
+    recall: float,
 ) -> tuple[Forest, Balls]:
     count = nodes.count()
     depth = (max(count - 1, 0) // leaf_size).bit_length()
@@ -177,7 +246,11 @@ def _fit(
         earlier = np.tril(sample[block] @ sample.T >= threshold, first - 1)
         originals[block] = np.where(earlier.any(axis=1), earlier.argmax(axis=1), originals[block])
     # Near copies count once. Otherwise a large cluster would draw every median into itself and spill at every level.
-    forest = Forest.fit(sample[originals == np.arange(len(sample))], trees, depth, spill, seed)
+    distinct = sample[originals == np.arange(len(sample))]
+    if trees is None:
+        forest = Forest.grow(distinct, sample, recall, depth, spill, seed, threshold)
+    else:
+        forest = Forest.fit(distinct, trees, depth, spill, seed, threshold)
     return forest, Balls.fit(sample, originals, threshold)
 
 
@@ -188,8 +261,10 @@ def _in_groups(nodes: DataFrame, forest: Forest, balls: Balls) -> DataFrame:
     def groups(embeddings: pa.Array, kinds: pa.Array) -> pa.Array:
         reached = []
         for rows, vectors in _unit_vectors(embeddings):
-            (walker, leaf), (inner, ball) = forest.leaves(vectors), balls.holding(vectors)
-            reached += [[rows[walker], leaf], [rows[inner], ~ball]]
+            for first in range(0, len(rows), _BLOCK_ROWS):
+                block = vectors[first : first + _BLOCK_ROWS]
+                (walker, leaf), (inner, ball) = forest.leaves(block), balls.holding(block)
+                reached += [[rows[first + walker], leaf], [rows[first + inner], ~ball]]
         rows, places = np.concatenate(reached, axis=1)
         keys = (scramble((kinds.to_numpy()[rows] + places).view(np.uint64)) >> 1).view(np.int64)
         keys = np.where(places < 0, ~keys, keys)

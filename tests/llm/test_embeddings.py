@@ -79,6 +79,26 @@ def test_recall_at_the_threshold_holds_in_trees_deep_enough_for_billions():
     assert len(own) < 40 * len(vectors)
 
 
+@pytest.mark.parametrize("depth", [10, 17], ids=["a million", "130 million"])
+def test_recall_holds_in_deep_trees_when_all_vectors_point_much_the_same_way(depth):
+    draws = np.random.default_rng(4)
+    sample, vectors = (unit(draws.standard_normal((count, 64)) + 3) for count in (4096, 2000))
+    forest = Forest.grow(sample, sample, recall=0.999, depth=depth, spill=0.06, seed=0)
+    own, partners = (set(zip(*forest.leaves(side))) for side in (vectors, turned(vectors, 0.98, draws)))
+    assert len({row for row, _ in own & partners}) >= 0.997 * len(vectors)
+
+
+def test_hardly_a_link_is_lost_when_all_vectors_point_much_the_same_way(spark):
+    draws = np.random.default_rng(5)
+    originals = unit(draws.standard_normal((2000, 64)) + 3)
+    vectors = np.concatenate([originals, turned(originals, 0.9801, draws)])
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = [row.n_links for row in components(spark, rows, "double", leaf_size=32).orderBy("vec_id").collect()]
+    expected = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    assert (found <= expected).all()
+    assert sum(found) >= 0.997 * expected.sum()
+
+
 def test_leaves_stay_even_when_all_vectors_point_much_the_same_way():
     vectors = unit(np.random.default_rng(2).standard_normal((20_000, 64)) + 3)
     _, leaves = Forest.fit(vectors[:4096], trees=2, depth=6, spill=0.06, seed=0).leaves(vectors)
