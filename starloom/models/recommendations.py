@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
-from starloom.operators.joins import lookup, measured
+from starloom.operators.joins import fan_out, lookup, measured
 from starloom.operators.ordering import with_sums_before
 from starloom.plans.datasets import open_datasets
 from starloom.storage.scratch import materialize
@@ -29,12 +29,10 @@ _SLICE = 1024
 class RuleModel:
     """Which rules the model has.
 
-    Each product keeps the rules to its ``neighbours`` most strongly linked products, as in any item-to-item
-    recommender; that alone fixes how many candidates a purchase brings. A rule needs ``min_links`` links, since one
-    that a single customer made may be chance, and at least ``min_confidence``.
+    A rule needs ``min_links`` links, since one that a single customer made may be chance, and at least
+    ``min_confidence``. Every such rule counts, however many a product has: weak ones can add up to the best score.
     """
 
-    neighbours: int = 10
     min_links: int = 2
     min_confidence: float = 0.0
 
@@ -44,12 +42,11 @@ def product_recommendations(
     data_dir: str,
     cutoff: date = date(2024, 7, 1),
     list_length: int = 10,
-    neighbours: int = RuleModel.neighbours,
     min_links: int = RuleModel.min_links,
     min_confidence: float = RuleModel.min_confidence,
 ) -> DataFrame:
     """Recommend new products to everyone who bought before the cutoff, and mark those they went on to buy."""
-    model = RuleModel(neighbours, min_links, min_confidence)
+    model = RuleModel(min_links, min_confidence)
     return recommend(open_datasets(spark, data_dir).sales(), cutoff, list_length, model)
 
 
@@ -71,7 +68,7 @@ def recommend(
     holdings = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
 
     rules = _rules(purchase_steps(owned, slice_size), model)
-    wanted = lookup(owned, rules, "item", "inner").select("customer_id", "wanted", "confidence")
+    wanted = fan_out(owned, rules, "item", "inner").select("customer_id", "wanted", "confidence")
     candidates = (
         _most_popular(holdings, list_length, slice_size)
         .withColumn("score", F.lit(0))
@@ -119,9 +116,7 @@ def _rules(steps: DataFrame, model: RuleModel) -> DataFrame:
     both_ways = steps.select(F.stack(F.lit(2), "item", "previous", "previous", "item").alias("item", "wanted"))
     links = materialize(both_ways.groupBy("item", "wanted").count())
     all_links = measured(links.groupBy("item").agg(F.sum("count").alias("all_links")))
-    strength = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "wanted"))
-    strongest = links.where(F.col("count") >= model.min_links).withColumn("strength", strength)
-    weighed = lookup(strongest.where(F.col("strength") <= model.neighbours), all_links, "item")
+    weighed = lookup(links.where(F.col("count") >= model.min_links), all_links, "item")
     rules = weighed.select("item", "wanted", F.expr(f"count * {_CERTAIN} div all_links").alias("confidence"))
     return measured(rules.where(F.col("confidence") >= model.min_confidence * _CERTAIN))
 

@@ -16,7 +16,7 @@ from starloom.models.demand import category_demand_forecast, forecast_demand
 from starloom.models.product_lines import predict_lines, product_line_imputation
 from starloom.models.recommendations import product_recommendations, purchase_steps, recommend
 from starloom.plans.datasets import open_datasets
-from tests.support import bag, database
+from tests.support import bag, database, frame
 
 CUTOFF = date(2024, 7, 1)
 
@@ -125,6 +125,16 @@ def test_recommendations_beat_best_sellers_and_are_blind_to_the_future(spark, me
     assert bag(blind.drop("bought_later")) == bag(lists.drop("bought_later"))
 
 
+def test_weak_rules_add_up_however_many_stronger_ones_a_product_has(session):
+    pairs = [(owned, f"{owned}{number}") for owned in "ab" for number in range(12)] * 3
+    pairs += [("a", "shared"), ("b", "shared")] * 2
+    baskets = enumerate([("a", "b"), *pairs])
+    rows = [(customer, product, date(2024, 1, 1)) for customer, basket in baskets for product in basket]
+    sales = frame(session, rows, "customer_id long, product_number string, order_date date")
+    best = recommend(sales, CUTOFF, 2).where("customer_id = 0").orderBy("list_rank")
+    assert [row.product_number for row in best.collect()] == ["shared", "a0"]
+
+
 def test_slices_do_not_change_the_recommendations(spark, small_dir):
     sales = open_datasets(spark, small_dir).sales()
     tiny, usual, unlimited = (bag(recommend(sales, CUTOFF, 10, slice_size=size)) for size in (4, 1024, 2**62))
