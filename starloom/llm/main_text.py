@@ -98,8 +98,6 @@ class Page:
         bonus = {element: _TITLE_BONUS for holder in set(titled) for element in [holder, *holder.child_elements]}
         bonus |= {title.article: _ARTICLE_BONUS for title in titles if title.article}
         best = max(candidates, key=lambda one: self.density_sum[one.number] * bonus.get(one.article or one, 1))
-        if best.article:
-            return {best.article}
         best = self._unwrapped(best)
         threshold = min(self.density[element.number] for element in _path_to_body(best))
         reached = self._reaching(threshold)
@@ -203,7 +201,7 @@ class Page:
             is_inset = element.parent.parent and element.parent in self._paragraphs
             stands_alone = element.tag in _CONTAINERS and not is_inset
             is_whole = stands_alone or (element in with_title and element in self._paragraphs)
-            containers.append(element if is_whole else containers[element.parent.number])
+            containers.append(element.article or (element if is_whole else containers[element.parent.number]))
         return containers
 
     def _built_alike(self, one: Element, other: Element) -> bool:

@@ -48,6 +48,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n\n") == [TITLE, ONE, TWO, THREE]
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_story_in_sibling_parts_is_kept_whole(tag):
+    page = (
+        f"<div>{LINKS}</div><{tag}><h1>{TITLE}</h1><p>{ONE}</p></{tag}><{tag}><p>{TWO}</p></{tag}>"
+        f"<{tag} class=y><p>{NOTE}</p></{tag}><{tag}><p>{THREE}</p></{tag}>"
+    )
+    assert main_text(page).split("\n\n") == [TITLE, ONE, TWO, THREE]
+
+
 def test_a_short_article_beats_long_comments_that_nothing_names():
     thread = COMMENTS.replace("article", "div")
     page = f"<div><h1>{TITLE}</h1><p>{NOTE}</p></div><div>{thread.replace('reader', '<a href=/>reader</a>')}</div>"
