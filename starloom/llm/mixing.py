@@ -45,7 +45,7 @@ class Recipe:
     seed: int = 0
 
 
-PRETRAINING = Recipe(corpus_share=0.9)
+PRETRAINING = Recipe()
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.mixing import Recipe, mix_sources
+from starloom.llm.mixing import PRETRAINING, Recipe, mix_sources
 from starloom.session import session_with
 from tests.llm.corpus import odd_rows, with_clashes
 from tests.support import bag, frame
@@ -67,6 +67,12 @@ def test_odd_rows_travel_unchanged_and_a_source_without_tokens_is_left_out(spark
     assert bag(documents) == bag(with_clashes(frame(spark, rows, SCHEMA)))
 
 
+def test_the_pretraining_recipe_takes_every_document_of_even_sources_once(spark):
+    rows = [(doc_id, "word " * 10, "abc"[doc_id % 3]) for doc_id in range(300)]
+    mixture = mix_sources(frame(spark, rows, SCHEMA), PRETRAINING)
+    assert sorted(row.doc_id for row in taken(mixture)) == list(range(300))
+
+
 def test_given_token_counts_are_used_without_python(spark, capsys):
     docs = frame(spark, [(1, "a", "x", 10), (2, "b", "x", None), (3, "c", "x", -5)], f"{SCHEMA}, counted int")
     mixture = mix_sources(docs, tokens=F.col("counted"))

@@ -71,7 +71,7 @@ def test_exactly_the_contaminated_documents_go(results, tables):
 
 def test_the_mixture_draws_on_what_was_kept_and_all_of_it_is_stored(results):
     given, mixture = results["decontamination"], results["source_mixing"]
-    assert set(mixture) < set(given)
+    assert bag(mixture) == bag(given)
     assert max(Counter(ids(mixture)).values()) <= 2
     expected = [(row.doc_id, zlib.crc32(np.array(library_ids(row.text), "<u4"))) for row in mixture]
     assert bag((row.doc_id, row.ids_crc32) for row in results["token_shards"]) == bag(expected)
