@@ -4,48 +4,78 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.session import literal_rows, shuffle_partitions
 from starloom.storage.locations import Location
 from starloom.storage.scratch import materialize
 from starloom.workers import ship_library
 
 _ROWS_PER_BATCH = 10_000
+_RANGE_BYTES = 16 * 1024**2
 
 
-def unlisted_lines(landing: Location) -> DataFrame:
-    """Rows (``file_path``, ``line_no``, ``line_text``) of hidden and empty files; an empty one has a blank line."""
+def unlisted_lines(landing: Location, range_bytes: int = _RANGE_BYTES) -> DataFrame:
+    """Rows (``file_path``, ``line_no``, ``line_text``) of hidden and empty files; an empty one has a blank line.
+
+    Files are read in ranges of ``range_bytes``, spread over the tasks. So ``line_no`` orders a file's lines without
+    counting them: it is the number, from 1, of a line's first byte.
+    """
     ship_library(landing.spark)
     uri = landing.arrow_uri
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        found = ((file.path.removeprefix(root), file.size) for file in _walk(files, root))
-        unlisted = (path for path, size in found if not size or _is_hidden_from_spark(path))
-        return _batches({"file_path": path.lstrip("/")} for path in unlisted)
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            path, start = part["file_path"], part["start"]
+            lines = _lines_starting_in(files.open_input_file(f"{root}/{path}"), start, start + range_bytes)
+            yield from _batches({"file_path": path, "line_no": at + 1, "line_text": line} for at, line in lines)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = _unlisted_files(landing).select("file_path", F.explode(starts).alias("start"))
+    ranges = ranges.repartition(shuffle_partitions(landing.spark), "file_path", "start")
+    return materialize(ranges.mapInArrow(read_ranges, "file_path string, line_no long, line_text string"))
+
+
+def _unlisted_files(landing: Location) -> DataFrame:
+    """The ``file_path`` and ``size`` of hidden and empty files. Each level's folders are spread over the tasks."""
+    spark, uri = landing.spark, landing.arrow_uri
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         files, root = FileSystem.from_uri(uri)
-        for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            with io.TextIOWrapper(files.open_input_stream(f"{root}/{path}", None), "utf-8", "replace") as text:
-                lines = enumerate(chain([text.readline()], text), start=1)
-                rows = ({"file_path": path, "line_no": at, "line_text": line.rstrip("\n")} for at, line in lines)
-                yield from _batches(rows)
-
-    paths = landing.spark.range(1, numPartitions=1).mapInArrow(list_files, "file_path string").repartition("file_path")
-    return materialize(paths.mapInArrow(read_files, "file_path string, line_no long, line_text string"))
-
-
-def _walk(files: FileSystem, folder: str) -> Iterator[FileInfo]:
-    for entry in files.get_file_info(FileSelector(folder)):
-        if entry.type == FileType.Directory:
-            yield from _walk(files, entry.path)
-        elif entry.is_file:
-            yield entry
+        for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            for entry in files.get_file_info(FileSelector(f"{root}/{folder}" if folder else root)):
+                path, is_folder = entry.path.removeprefix(root).lstrip("/"), entry.type == FileType.Directory
+                if is_folder or (entry.is_file and (not entry.size or _is_hidden_from_spark(path))):
+                    yield {"file_path": path, "size": entry.size or 0, "is_folder": is_folder}
+
+    def listed(folders: DataFrame) -> DataFrame:
+        schema = "file_path string, size long, is_folder boolean"
+        return materialize(folders.mapInArrow(lambda batches: _batches(entries(batches)), schema))
+
+    levels = [listed(literal_rows(spark, [("",)], "file_path string"))]
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(listed(folders.repartition(shuffle_partitions(spark), "file_path")))
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """The offset and text of each line that starts in this range of bytes, wherever it ends."""
+    file.seek(max(start - 1, 0))
+    # In Latin-1 a character is a byte, so the lengths of lines add up to offsets.
+    with io.TextIOWrapper(file, "latin-1", newline="") as text:
+        at = start - 1 + len(text.readline()) if start else 0
+        for line in text if start else chain([text.readline()], text):
+            if at >= end:
+                return
+            yield at, line.rstrip("\r\n").encode("latin-1").decode(errors="replace")
+            at += len(line)
 
 
 def _is_hidden_from_spark(path: str) -> bool:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.plans.cleaning import clean_sales
@@ -12,6 +13,7 @@ from starloom.sources.archive import restore
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
 from starloom.sources.ingest import ingest, ingest_erp_loc, ingest_sales_schema_drift
 from starloom.sources.inspection import landing_file_routing, landing_malformed_records, landing_schema_inference
+from starloom.sources.listing import unlisted_lines
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
 from tests.support import bag, frame, land, write_tables
@@ -158,6 +160,18 @@ def test_routing_accounts_for_hidden_and_empty_files(spark, landing):
     )
 
 
+@pytest.mark.parametrize("range_bytes", [1, 5])
+def test_a_hidden_file_is_read_by_several_tasks_and_no_line_is_cut(spark, tmp_path, range_bytes):
+    file = tmp_path / "erp/_old/2024/a.csv"
+    file.parent.mkdir(parents=True)
+    # The mixed line ends and the stray byte are made up for the test.
+    file.write_bytes("id,name\r\n1,Zoë\r2,漢字\n\n\r\n".encode() + b"3,\xff")
+    lines = unlisted_lines(Location(spark, str(tmp_path)), range_bytes)
+    expected = [("erp/_old/2024/a.csv", text) for text in ["id,name", "1,Zoë", "2,漢字", "", "", "3,\ufffd"]]
+    assert [(row.file_path, row.line_text) for row in lines.orderBy("line_no").collect()] == expected
+    assert lines.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_routing_and_ingestion_agree_on_an_archived_byte_order_mark(spark, tmp_path):
     lines = {"file_path": ["erp/LOC_A101.csv"] * 2, "line_no": [1, 2], "line_text": [f"\ufeff{HEADER}", "1,DE"]}
     archive = write_tables(tmp_path, {"landing_lines": pa.table(lines)})
