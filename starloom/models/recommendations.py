@@ -4,13 +4,22 @@ Two products are linked whenever a customer first bought one right after the oth
 purchases. A rule "who has A wants B" holds with the share of A's links that lead to B as its confidence. A customer's
 candidates are ranked by the summed confidence of the rules that apply, and then by their number of buyers, which also
 ranks all the products that no rule speaks for.
+
+A best seller has many owners and many rules, and pairing them all is quadratic. So rules are read strongest first, and
+only as deep as it takes to prove that no product unseen so far can reach a customer's list. The weaker rules are then
+looked up for just the candidates that still can, which gives the lists of scoring with every rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +28,13 @@ from starloom.operators.joins import fan_out, lookup, measured
 from starloom.operators.ordering import with_sums_before
 from starloom.plans.datasets import open_datasets
 from starloom.storage.scratch import materialize
+from starloom.workers import ship_library
 
 # Confidences are whole millionths, so their sums do not depend on the order of adding.
 _CERTAIN = 1_000_000
 _SLICE = 1024
+# How many rules per product are read at first, and by what factor that grows for the lists that stay undecided.
+_FIRST_DEPTH, _DEEPER = 64, 8
 
 
 @dataclass(frozen=True)
@@ -68,12 +80,15 @@ def recommend(
     holdings = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
 
     rules = _rules(purchase_steps(owned, slice_size), model)
-    wanted = fan_out(owned, rules, "item", "inner").select("customer_id", "wanted", "confidence")
+    # These own so much that applying all rules there are costs no more than reading the first of each product.
+    catch_alls = measured(holdings.where(F.col("products") > max(slice_size, rules.count() // _FIRST_DEPTH)))
+    hoarded, usual = (lookup(owned, catch_alls, "customer_id", how) for how in ("left_semi", "left_anti"))
+    wanted = fan_out(hoarded, rules, "item", "inner").select("customer_id", "wanted", "confidence")
     candidates = (
-        _most_popular(holdings, list_length, slice_size)
+        _most_popular(catch_alls, list_length, slice_size)
         .withColumn("score", F.lit(0))
-        .union(wanted)
-        .unionByName(owned.select("customer_id", "item", F.lit(True).alias("is_owned")), allowMissingColumns=True)
+        .union(reduce(DataFrame.union, _deciding_confidences(usual, rules, list_length), wanted))
+        .unionByName(hoarded.select("customer_id", "item", F.lit(True).alias("is_owned")), allowMissingColumns=True)
         .groupBy("customer_id", "item")
         .agg(F.sum("score").alias("score"), F.count("is_owned").alias("times_owned"))
         .where(F.col("times_owned") == 0)
@@ -118,7 +133,102 @@ def _rules(steps: DataFrame, model: RuleModel) -> DataFrame:
     all_links = measured(links.groupBy("item").agg(F.sum("count").alias("all_links")))
     weighed = lookup(links.where(F.col("count") >= model.min_links), all_links, "item")
     rules = weighed.select("item", "wanted", F.expr(f"count * {_CERTAIN} div all_links").alias("confidence"))
-    return measured(rules.where(F.col("confidence") >= model.min_confidence * _CERTAIN))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("confidence"), "wanted"))
+    return materialize(rules.where(F.col("confidence") >= model.min_confidence * _CERTAIN).withColumn("place", place))
+
+
+def _deciding_confidences(owned: DataFrame, rules: DataFrame, list_length: int) -> Iterator[DataFrame]:
+    """Rows (customer, item, confidence) that add up to the full score of every item that may make a customer's list."""
+    ship_library(owned.sparkSession)
+    owned, depth = owned.select("customer_id", "item"), _FIRST_DEPTH
+    schema = f"customer_id {dict(owned.dtypes)['customer_id']}, wanted long, confidence long, unread array<long>"
+    while True:
+        is_read = F.col("place") <= depth
+        heads = rules.where(F.col("place") <= depth + 1).groupBy("item")
+        heads = heads.agg(
+            F.collect_list(F.when(is_read, F.struct("wanted", "confidence"))).alias("read"),
+            *(F.max(F.when(~is_read, F.col(name))).alias(f"next_{name}") for name in ("wanted", "confidence")),
+        ).select("item", "read.wanted", "read.confidence", "next_wanted", "next_confidence")
+        applying = lookup(owned, materialize(heads), "item").fillna(0, ["next_wanted", "next_confidence"])
+        by_customer = applying.repartition("customer_id").sortWithinPartitions("customer_id")
+        contenders = materialize(by_customer.mapInArrow(partial(_by_whole_customers, list_length), schema))
+
+        yield contenders.where(not_null("wanted")).drop("unread")
+        asked = contenders.select("customer_id", "wanted", F.explode("unread").alias("item"))
+        weaker = lookup(asked, rules.where(~is_read), ["item", "wanted"], "inner")
+        yield weaker.select("customer_id", "wanted", "confidence")
+
+        undecided = contenders.where(F.col("wanted").isNull()).select("customer_id")
+        if undecided.isEmpty():
+            return
+        owned, depth = materialize(lookup(owned, measured(undecided), "customer_id", "left_semi")), depth * _DEEPER
+
+
+def _by_whole_customers(list_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``_contenders`` of batches that are sorted by customer; each batch's last customer waits for the next."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        cut = pc.index(rows["customer_id"], rows["customer_id"][-1]).as_py()
+        if cut:
+            yield from _contenders(rows[:cut], list_length).to_batches()
+        waiting = rows[cut:].to_batches()
+    if waiting:
+        yield from _contenders(pa.Table.from_batches(waiting), list_length).to_batches()
+
+
+def _contenders(owned: pa.Table, list_length: int) -> pa.Table:
+    """The items that may make each customer's list, with their score so far and the owned items with ``unread`` rules.
+
+    A customer whose list an unseen item could still enter gets a single row without an item instead.
+    """
+    ids, items, unread = (owned[name].to_numpy() for name in ("customer_id", "item", "next_confidence"))
+    _, starts, owner, holdings = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+    source = np.repeat(np.arange(len(ids)), pc.list_value_length(owned["wanted"]).fill_null(0).to_numpy())
+    length = max(list_length, 1)
+
+    # Entries for the rules that were read, then for the owned items, then for enough popular ones to fill a list.
+    customer = np.concatenate([owner[source], owner, np.repeat(np.arange(len(starts)), holdings + length)])
+    item = np.concatenate([pc.list_flatten(owned["wanted"]).to_numpy(), items, _counting_to(holdings + length)])
+    span = item.max() + 1
+    pairs, pair = np.unique(customer * span + item, return_inverse=True)
+    of_rule, is_new = pair[: len(source)], np.ones(len(pairs), bool)
+    is_new[pair[len(source) : len(source) + len(ids)]] = False
+    customer, item = np.divmod(pairs[is_new], span)
+    score, ruled_out = (
+        np.bincount(of_rule, weights, len(pairs)).astype(np.int64)[is_new]
+        for weights in (pc.list_flatten(owned["confidence"]).to_numpy(), unread[source])
+    )
+
+    last = np.lexsort((-score, customer))[np.searchsorted(customer, np.arange(len(starts))) + length - 1]
+
+    def reaches(best: np.ndarray, number: np.ndarray, rival: np.ndarray) -> np.ndarray:
+        return (best > score[rival]) | ((best == score[rival]) & (number <= item[rival]))
+
+    # To score all that is unread, an unseen item has to come at or after the next rule of every owned one.
+    unseen_score = np.add.reduceat(unread, starts)
+    unseen_item = np.maximum.reduceat(owned["next_wanted"].to_numpy() * (unread > 0), starts)
+    is_open = (unseen_score > 0) & reaches(unseen_score, unseen_item, last)
+    headroom = unseen_score[customer] - ruled_out
+    kept = reaches(score + headroom, item, last[customer]) & ~is_open[customer]
+    kept[last[is_open]] = True
+
+    customer, cut_short = customer[kept], np.bincount(owner[unread > 0], minlength=len(starts))
+    counts = cut_short[customer] * ((headroom[kept] > 0) & ~is_open[customer])
+    places = np.repeat((cut_short.cumsum() - cut_short)[customer], counts) + _counting_to(counts)
+    return pa.table(
+        {
+            "customer_id": owned["customer_id"].take(starts[customer]),
+            "wanted": pa.array(item[kept], mask=is_open[customer]),
+            "confidence": score[kept],
+            "unread": pa.ListArray.from_arrays(np.r_[0, counts.cumsum()].astype(np.int32), items[unread > 0][places]),
+        }
+    )
+
+
+def _counting_to(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 to below each count, one run after the other."""
+    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
 
 
 def _most_popular(holdings: DataFrame, list_length: int, slice_size: int) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -122,3 +123,22 @@ def losing_shuffle_output(session, times=3):
         thread.join()
     context.listenerBus().waitUntilEmpty()
     assert failed_tasks() > before, "no task missed its input, so nothing was computed again"
+
+
+@contextmanager
+def costs(session):
+    """Yield a counter that, once the block has ended, holds what the block's stages shuffled, wrote and held."""
+    context, spent = session.sparkContext._jsc.sc(), Counter()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = session.sparkContext._gateway.new_array(session._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before = next((stage.stageId() for stage in stages()), -1)
+    yield spent
+    for stage in takewhile(lambda stage: stage.stageId() > before, stages()):
+        spent.update(shuffled_rows=stage.shuffleWriteRecords(), written_rows=stage.outputRecords())
+        spent["most_rows_per_task"] = max(spent["most_rows_per_task"], stage.inputRecords() / max(stage.numTasks(), 1))

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -11,12 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.definitions import definition
+from starloom.models import recommendations
 from starloom.models.customers import customer_segments, repeat_probabilities, repeat_purchase_model
 from starloom.models.demand import category_demand_forecast, forecast_demand
 from starloom.models.product_lines import predict_lines, product_line_imputation
 from starloom.models.recommendations import product_recommendations, purchase_steps, recommend
 from starloom.plans.datasets import open_datasets
-from tests.support import bag, database, frame
+from tests.support import bag, costs, database, frame
 
 CUTOFF = date(2024, 7, 1)
 
@@ -135,6 +136,39 @@ def test_weak_rules_add_up_however_many_stronger_ones_a_product_has(session):
     assert [row.product_number for row in best.collect()] == ["shared", "a0"]
 
 
+def test_a_best_seller_is_not_paired_with_all_its_rules_for_every_owner(spark):
+    products = F.explode(F.array(F.lit("best"), F.format_string("p%04d", F.col("id") % 1000))).alias("product_number")
+    sales = spark.range(2000).select(F.col("id").alias("customer_id"), products)
+    with costs(spark) as spent:
+        lists = recommend(sales.withColumn("order_date", F.lit(date(2024, 1, 1))), CUTOFF, 2)
+    assert bag(lists.where("customer_id = 1")) == bag([(1, 1, "p0000", False), (1, 2, "p0002", False)])
+    assert spent["shuffled_rows"] < 100_000
+
+
+def test_lists_equal_scoring_with_every_rule_however_few_are_read_at_first(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FIRST_DEPTH", 2)
+    chance, weights = np.random.default_rng(3), 1 / np.arange(1, 121)
+    sizes = chance.integers(1, 9, 1500)
+    bought = [[f"p{number}" for number in chance.choice(120, size, False, weights / weights.sum())] for size in sizes]
+    buyers, links = Counter(product for own in bought for product in own), defaultdict(Counter)
+    for first, second in (step for own in bought for step in pairwise(own)):
+        links[first][second] += 1
+        links[second][first] += 1
+
+    def best(own):
+        scores = Counter()
+        for rules in (links[product] for product in own):
+            scores.update({other: count * 10**6 // rules.total() for other, count in rules.items() if count >= 2})
+        return sorted(buyers.keys() - own, key=lambda product: (-scores[product], -buyers[product], product))[:5]
+
+    rows = [(key, name, date(2024, 1, day)) for key, own in enumerate(bought) for day, name in enumerate(own, 1)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    lists = recommend(frame(session, rows, "customer_id long, product_number string, order_date date"), CUTOFF, 5)
+    expected = [(key, rank, name, False) for key, own in enumerate(bought) for rank, name in enumerate(best(own), 1)]
+    assert bag(lists) == bag(expected)
+
+
 def test_slices_do_not_change_the_recommendations(spark, small_dir):
     sales = open_datasets(spark, small_dir).sales()
     tiny, usual, unlimited = (bag(recommend(sales, CUTOFF, 10, slice_size=size)) for size in (4, 1024, 2**62))
