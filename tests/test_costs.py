@@ -3,14 +3,17 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import session as sessions
 from starloom.plans import catalog, refresh
 from starloom.plans.datasets import open_datasets
+from starloom.plans.fact_changes import update_fact
+from starloom.plans.facts import as_sales, keyed_to_every_version
 from starloom.sources.feeds import FEEDS, SALES
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
-from tests.support import deliver
+from tests.support import bag, costs, deliver, frame
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 NIGHT = datetime(2024, 3, 1)
@@ -51,3 +54,32 @@ def test_tasks_stay_small_until_the_last_of_overlapping_blocks_ends(spark, own,
         first.__exit__(None, None, None)
         assert session.conf.get(SPLIT) == within
     assert session.conf.get(SPLIT) == own
+
+
+class Star:
+    """A fact over 20,000 lines of 100 customers and 10 products, whose dimensions can be set at will."""
+
+    def __init__(self, session):
+        warehouse = Warehouse(session)
+        self.session, self.fact = session, warehouse.table(catalog.FACT_SALES)
+        self.inputs = [warehouse.table(spec) for spec in catalog.INPUTS[catalog.FACT_SALES]]
+        keys = ("string(id) sls_ord_num", "string(id div 100 % 10) product_number", "id % 100 customer_id")
+        lines = session.range(20_000).selectExpr(*keys, "5 sales_amount", "1 sls_quantity", "5D price")
+        dates = dict.fromkeys(["order_date", "shipping_date", "due_date"], F.lit(NIGHT.date()))
+        self.inputs[0].replace(lines.withColumns(dates))
+
+    def update(self, customers, products):
+        self.inputs[1].replace(frame(self.session, zip(customers), "customer_key long"))
+        self.inputs[2].replace(frame(self.session, products, "product_number string, product_key long"))
+        with costs(self.session) as spent:
+            update_fact(self.fact, *self.inputs, NIGHT)
+        lines, *dimensions = (table.read() for table in self.inputs)
+        assert bag(self.fact.read()) == bag(keyed_to_every_version(as_sales(lines), *dimensions))
+        return spent
+
+
+def test_rows_that_stay_in_a_rewritten_bucket_are_not_regrouped(spark):
+    star, products = Star(spark), [(str(key), key) for key in range(10)]
+    star.update([*range(100), 7], products)
+    spent = star.update(range(100), products)
+    assert spent["shuffled_rows"] < 2 * star.fact.read_last_commit().count()
