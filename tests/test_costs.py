@@ -83,3 +83,15 @@ def test_rows_that_stay_in_a_rewritten_bucket_are_not_regrouped(spark):
     star.update([*range(100), 7], products)
     spent = star.update(range(100), products)
     assert spent["shuffled_rows"] < 2 * star.fact.read_last_commit().count()
+
+
+def test_fact_rows_that_do_not_change_are_not_compared(spark):
+    star, products = Star(spark), [("0", key) for key in range(10)]
+    star.update(range(100), products)
+    assert star.update(range(100), [*products, ("0", 10)])["shuffled_rows"] < 10_000
+
+
+def test_changes_follow_keys_that_come_go_repeat_or_are_null(session):
+    star = Star(session)
+    star.update([1, 1, 2, 3, 5, None], [("0", 0), ("1", 1), ("1", 1), ("2", None), ("3", 3), ("5", None), (None, 9)])
+    star.update([1, 2, 2, 4, 5, None], [("0", 0), ("1", 1), ("1", 8), ("4", 3), ("5", 5), ("6", None), ("6", None)])
