@@ -95,3 +95,9 @@ def test_changes_follow_keys_that_come_go_repeat_or_are_null(session):
     star = Star(session)
     star.update([1, 1, 2, 3, 5, None], [("0", 0), ("1", 1), ("1", 1), ("2", None), ("3", 3), ("5", None), (None, 9)])
     star.update([1, 2, 2, 4, 5, None], [("0", 0), ("1", 1), ("1", 8), ("4", 3), ("5", 5), ("6", None), ("6", None)])
+
+
+def test_stored_order_numbers_take_under_three_bytes_each(spark, tmp_path):
+    numbers = spark.range(700_000, 900_000, numPartitions=1).selectExpr("concat('SO', id) AS sls_ord_num")
+    Warehouse(spark, str(tmp_path)).table(SALES.bronze).replace(numbers)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 200_000
