@@ -101,3 +101,10 @@ def test_stored_order_numbers_take_under_three_bytes_each(spark, tmp_path):
     numbers = spark.range(700_000, 900_000, numPartitions=1).selectExpr("concat('SO', id) AS sls_ord_num")
     Warehouse(spark, str(tmp_path)).table(SALES.bronze).replace(numbers)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 200_000
+
+
+def test_a_single_dataset_is_built_in_small_tasks(spark, history_dir, split_sizes):
+    warehouse = Warehouse(spark)
+    warehouse.table(SALES.bronze).replace(open_datasets(spark, history_dir).bronze(SALES))
+    refresh.build(catalog.SALES_LINES, warehouse, NIGHT)
+    assert split_sizes[catalog.SALES_LINES.name] == str(2**24)
