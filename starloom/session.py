@@ -98,6 +98,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The summed size of what ``rows`` are read from, which joins do not inflate; unknown sizes count as nothing."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(at).computeStats().sizeInBytes()) for at in range(sources.size()))
+    unknown = _bytes_setting(rows.sparkSession, "spark.sql.defaultSizeInBytes")
+    return sum(size for size in sizes if size < unknown)
+
+
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from more than fits into one task."""
+    return source_bytes(rows) > _bytes_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.expectations import Expectation, failure_counts
 from starloom.operators.joins import lookup
-from starloom.session import TABLE_OPTIONS, literal_rows, shuffle_partitions
+from starloom.session import TABLE_OPTIONS, is_bulk, literal_rows, shuffle_partitions
 from starloom.storage.locations import Location, numbered
 from starloom.storage.scratch import materialize
 
@@ -326,7 +326,9 @@ class Table:
         """Write the rows and, in the same pass, count them all and those that fail each expectation."""
         partitions, rules, counts = [_BUCKET] if buckets > 0 else [], self.spec.expectations, Observation()
         if partitions:
-            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets))
+            # Few rows are gathered into a file per bucket. Many are written from where they are, a file per task.
+            rows = rows if is_bulk(rows) else rows.hint("rebalance", _BUCKET)
         rows = rows.observe(counts, F.count("*").alias("_rows"), *failure_counts(rules))
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)

@@ -11,7 +11,7 @@ from starloom.plans.datasets import open_datasets
 from starloom.plans.fact_changes import update_fact
 from starloom.plans.facts import as_sales, keyed_to_every_version
 from starloom.sources.feeds import FEEDS, SALES
-from starloom.storage.tables import Table
+from starloom.storage.tables import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
 from tests.support import bag, costs, deliver, frame
 
@@ -108,3 +108,22 @@ def test_a_single_dataset_is_built_in_small_tasks(spark, history_dir, split_size
     warehouse.table(SALES.bronze).replace(open_datasets(spark, history_dir).bronze(SALES))
     refresh.build(catalog.SALES_LINES, warehouse, NIGHT)
     assert split_sizes[catalog.SALES_LINES.name] == str(2**24)
+
+
+@pytest.fixture
+def bulky(spark):
+    """A session to which a few thousand rows are more than one task's worth."""
+    return sessions.session_with(spark, {SPLIT: "16k"})
+
+
+def amounts(session, *bounds):
+    return session.range(*bounds).selectExpr("id AS k", "1L AS n")
+
+
+def test_a_bulk_write_reaches_its_buckets_without_a_shuffle(bulky):
+    table = Warehouse(bulky).table(TableSpec("silver.amounts", "Amounts.", bucket_by=("k",)))
+    with costs(bulky) as spent:
+        table.replace(amounts(bulky, 10_000))
+    assert spent["shuffled_rows"] == 0
+    assert table.read().count() == 10_000
+    assert bag(table.having(amounts(bulky, 77, 78).select("k"))) == bag([(77, 1)])
