@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import literal_rows
+from starloom.session import literal_rows, small_tasks
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.tables import Table
 
@@ -68,7 +68,9 @@ def drain(stream: Stream, target: Table, apply: Callable[[DataFrame, Table], obj
 
     with _CALLBACK_SETUP:
         writer = stream.rows.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", (target.location / f"_checkpoints/{name}").path).start()
+    # A query keeps the settings that it was started with.
+    with small_tasks(stream.rows.sparkSession):
+        query = writer.option("checkpointLocation", (target.location / f"_checkpoints/{name}").path).start()
     try:
         query.awaitTermination()
     finally:

@@ -127,3 +127,13 @@ def test_a_bulk_write_reaches_its_buckets_without_a_shuffle(bulky):
     assert spent["shuffled_rows"] == 0
     assert table.read().count() == 10_000
     assert bag(table.having(amounts(bulky, 77, 78).select("k"))) == bag([(77, 1)])
+
+
+def test_a_backlog_is_merged_in_one_shuffle_and_one_write(bulky):
+    table = Warehouse(bulky).table(TableSpec("silver.amounts", "Amounts.", bucket_by=("k",)))
+    table.replace(amounts(bulky, 10_000))
+    with costs(bulky) as spent:
+        table.merge(amounts(bulky, 5_000, 15_000), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    assert spent["shuffled_rows"] <= 20_000
+    assert spent["written_rows"] == 15_000
+    assert dict(table.read().collect()) == {key: 1 + (5_000 <= key < 10_000) for key in range(15_000)}
