@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lane_join, lookup, measured
-from starloom.session import literal_rows
+from starloom.session import literal_rows, small_tasks
 from starloom.storage.scratch import materialize
 
 _MASK_BITS = 63
 # A basket with more items than this is paired up by several tasks.
 _ITEMS_PER_LANE = 256
+# Sets in more baskets than this all count as equally hot when their rows are spread over tasks.
+_MAX_REPEATS = 2**22
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,17 @@ class FrequentItemsets:
 
 def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int, max_size: int) -> FrequentItemsets:
     """All sets of up to ``max_size`` items that at least ``min_baskets`` baskets hold, ignoring nulls and repeats."""
-    contents = materialize(rows.select(basket, item).toDF("basket", "item_1").dropna().distinct())
+    with small_tasks(rows.sparkSession):
+        contents = materialize(rows.select(basket, item).toDF("basket", "item_1").dropna().distinct())
+        return _count_by_level(contents, min_baskets, max_size)
+
+
+def _count_by_level(contents: DataFrame, min_baskets: int, max_size: int) -> FrequentItemsets:
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
     masked = min(min_baskets - 1, _MASK_BITS)
     largest = sizes.orderBy(F.desc("size"), "basket").take(masked + 1)
     numbered = [(row.basket, 1 << at) for at, row in enumerate(largest[:masked])]
-    bits = literal_rows(rows.sparkSession, numbered, sizes.schema)
+    bits = literal_rows(contents.sparkSession, numbered, sizes.schema)
     marked = contents.join(F.broadcast(bits.toDF("basket", "bit")), "basket", "left")
 
     singles = marked.groupBy("item_1").agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
@@ -57,7 +64,11 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int,
         counted = candidates.groupBy(*items).agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
         by_size[size] = materialize(counted.where(F.col("baskets") >= min_baskets))
         if size < max_size:
-            occurrences = materialize(lookup(candidates, by_size[size].drop("baskets"), items, "left_semi"))
+            # The counts tell which sets are hot; a sample of the candidates would pair up every basket once more.
+            repeats = F.array_repeat(F.lit(True), F.least("baskets", F.lit(_MAX_REPEATS)).cast("int"))
+            weighted = by_size[size].select(*items, F.explode(repeats))
+            frequent = by_size[size].drop("baskets")
+            occurrences = materialize(lookup(candidates, frequent, items, "left_semi", skew_of=weighted))
     return FrequentItemsets(by_size, sizes.count())
 
 

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import joins
 from starloom.operators.components import connected_components
 from starloom.operators.cubes import cube_with_distinct_count
 from starloom.operators.itemsets import frequent_itemsets
@@ -58,6 +59,14 @@ def test_itemsets_are_counted_exactly_giant_baskets_included(spark, min_baskets)
     assert found.basket_count == len(baskets)
 
 
+def test_baskets_are_not_paired_up_again_to_find_the_hot_sets(large, monkeypatch):
+    sampled, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, keys: sampled.append(rows) or hot_keys(rows, keys))
+    found = frequent_itemsets(large.range(3000).selectExpr("id div 3 basket", "id % 3 item"), "basket", "item", 2, 3)
+    assert bag(found.by_size[3]) == bag([(0, 1, 2, 1000)])
+    assert sampled and not any({"basket", "item_2"} <= set(rows.columns) for rows in sampled)
+
+
 def test_two_baskets_that_hold_everything_are_not_paired_up(spark):
     everything = spark.range(100_000).select(F.explode(F.array(F.lit(-1), F.lit(-2), "id")).alias("basket"), "id")
     found = frequent_itemsets(everything.union(frame(spark, [(0, 1)], "basket long, id long")), "basket", "id", 3, 2)
