@@ -12,7 +12,9 @@ from starloom.functions.amounts import total
 from starloom.functions.dates import month_start
 from starloom.plans.cleaning import sales_repairs
 from starloom.plans.datasets import open_datasets
+from starloom.session import small_tasks
 from starloom.sources.feeds import FEEDS, LOADED_AT, SALES
+from starloom.storage.scratch import materialize
 
 
 def feed_delivery_report(spark: SparkSession, data_dir: str, lookback: int = 28, factor: int = 3) -> DataFrame:
@@ -23,7 +25,9 @@ def feed_delivery_report(spark: SparkSession, data_dir: str, lookback: int = 28,
 
 def sales_redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much lines that were delivered more than once overstate each month's revenue."""
-    return redeliveries(open_datasets(spark, data_dir).raw(SALES))
+    # Nearly every line is a group of its own, so a task holds all the lines that it reads.
+    with small_tasks(spark):
+        return materialize(redeliveries(open_datasets(spark, data_dir).raw(SALES)))
 
 
 def daily_deliveries(feeds: Mapping[str, DataFrame], lookback: int, factor: int) -> DataFrame:

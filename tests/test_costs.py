@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import session as sessions
+from starloom.audits.deliveries import sales_redelivery_impact
 from starloom.plans import catalog, refresh
 from starloom.plans.datasets import open_datasets
 from starloom.plans.fact_changes import update_fact
@@ -137,3 +138,20 @@ def test_a_backlog_is_merged_in_one_shuffle_and_one_write(bulky):
     assert spent["shuffled_rows"] <= 20_000
     assert spent["written_rows"] == 15_000
     assert dict(table.read().collect()) == {key: 1 + (5_000 <= key < 10_000) for key in range(15_000)}
+
+
+def deliver_orders(folder, files, lines):
+    for file in range(files):
+        numbers = range(file * lines, (file + 1) * lines)
+        rows = ({"sls_ord_num": f"SO{at % 7919}", "sls_prd_key": f"P{at**3}", "loaded_at": NIGHT} for at in numbers)
+        deliver(folder, SALES, *rows)
+    return str(folder)
+
+
+def test_redeliveries_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(sessions._TASK_BYTES, SPLIT, 2**16)
+    one_core = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with costs(spark) as spent:
+        months = bag(sales_redelivery_impact(sessions.session_with(spark, one_core), deliver_orders(tmp_path, 8, 2000)))
+    assert months == bag([(None, 16_000, 0, 0, 0)])
+    assert spent["most_rows_per_task"] <= 4000
