@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import catalog, customers, facts
 from starloom.plans.datasets import open_datasets
-from starloom.session import in_parallel
+from starloom.session import in_parallel, small_tasks
 from starloom.storage.tables import TableSpec
 from starloom.storage.warehouse import publish
 
@@ -35,8 +35,9 @@ def dim_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the sales fact that matches each line with every version of its customer and product."""
     data = open_datasets(spark, data_dir)
-    fact = facts.keyed_to_every_version(*in_parallel(spark, [data.sales, data.customer_history, data.product_history]))
-    return publish(fact, catalog.FACT_SALES, warehouse_dir)
+    with small_tasks(spark):
+        inputs = in_parallel(spark, [data.sales, data.customer_history, data.product_history])
+        return publish(facts.keyed_to_every_version(*inputs), catalog.FACT_SALES, warehouse_dir)
 
 
 def fact_sales_current(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

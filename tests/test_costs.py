@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import session as sessions
 from starloom.audits.deliveries import sales_redelivery_impact
-from starloom.plans import catalog, refresh
+from starloom.plans import catalog, gold, refresh
 from starloom.plans.datasets import open_datasets
 from starloom.plans.fact_changes import update_fact
 from starloom.plans.facts import as_sales, keyed_to_every_version
@@ -155,3 +155,9 @@ def test_redeliveries_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monk
         months = bag(sales_redelivery_impact(sessions.session_with(spark, one_core), deliver_orders(tmp_path, 8, 2000)))
     assert months == bag([(None, 16_000, 0, 0, 0)])
     assert spent["most_rows_per_task"] <= 4000
+
+
+@pytest.mark.parametrize("job", [gold.fact_sales, gold.fact_sales_current])
+def test_a_fact_is_sorted_and_published_in_small_tasks(spark, history_dir, split_sizes, job):
+    assert job(spark, history_dir).count() == 1
+    assert set(split_sizes.values()) == {str(2**24)}
