@@ -14,6 +14,7 @@ from starloom.plans.facts import as_sales, keyed_to_every_version
 from starloom.sources.feeds import FEEDS, SALES
 from starloom.storage.tables import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
+from starloom.streaming.sales import stream_order_headers
 from tests.support import bag, costs, deliver, frame
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -161,3 +162,9 @@ def test_redeliveries_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monk
 def test_a_fact_is_sorted_and_published_in_small_tasks(spark, history_dir, split_sizes, job):
     assert job(spark, history_dir).count() == 1
     assert set(split_sizes.values()) == {str(2**24)}
+
+
+def test_a_backlog_of_lines_is_not_joined_to_its_own_orders_first(bulky, tmp_path, monkeypatch):
+    monkeypatch.delattr(Table, "having")
+    orders = stream_order_headers(bulky, deliver_orders(tmp_path, 3, 7919))
+    assert bag(orders.select("line_count", "product_count")) == {(3, 3): 7919}
