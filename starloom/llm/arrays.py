@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from starloom.llm.memory import release_memory
+
 # Working arrays take some thirty times the bytes of the text that they describe.
 CHUNK_BYTES = 2 * 1024**2
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
@@ -69,7 +71,9 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def map_chunks(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply ``work`` chunk by chunk, so that memory does not depend on how large Spark makes its batches."""
-    return pa.concat_arrays([work(texts[rows]) for rows in chunks(texts)])
+    results = pa.concat_arrays([work(texts[rows]) for rows in chunks(texts)])
+    release_memory()
+    return results
 
 
 @dataclass(frozen=True)

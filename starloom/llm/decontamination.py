@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import Words, chunks, list_array, ranges, run_starts
 from starloom.llm.corpus import read_table, text_of
 from starloom.llm.fm_index import FmIndex
+from starloom.llm.memory import release_memory
 from starloom.storage.scratch import materialize
 from starloom.workers import ship_library
 
@@ -163,7 +164,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
 def _extended_overlap(phrases: Broadcast[Phrases]) -> Column:
     @F.arrow_udf(_OVERLAP)
     def overlap(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return pa.concat_arrays([phrases.value.overlap(texts[shard], earlier[shard]) for shard in chunks(texts)])
+        found = pa.concat_arrays([phrases.value.overlap(texts[shard], earlier[shard]) for shard in chunks(texts)])
+        release_memory()
+        return found
 
     # Keeps the optimizer from searching twice where the result is both filtered on and returned.
     return overlap.asNondeterministic()(text_of("row.text"), "overlap")

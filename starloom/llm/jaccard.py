@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import chunks, map_chunks
 from starloom.llm.corpus import read_table, text_digest, text_of
+from starloom.llm.memory import release_memory, small_batches
 from starloom.llm.shingles import BAND_MASK, CORE, SKETCH_BITS, Jaccard, exact_overlap, shingle_sets, sketch_cells
 from starloom.llm.tiles import TILE, label_components, map_tiles, pair_mask, tiled
 from starloom.operators.components import connected_components
@@ -115,7 +116,8 @@ class _SelfJoin:
         largest_set = F.pow(2, F.col("group").bitwiseAND(BAND_MASK))
         self._strip_size = F.least(F.lit(strip_texts), F.ceil(_STRIP_SHINGLES / largest_set))
 
-        self.profiles = materialize(self._profiles())
+        with small_batches(docs.sparkSession):
+            self.profiles = materialize(self._profiles())
         nodes = self.profiles.where("size > 0").groupBy("node", "size", "bitmap").agg(F.min("doc_id").alias("first_id"))
         self.nodes = materialize(nodes)
         self.members = materialize(self._members())
@@ -220,6 +222,7 @@ def _shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for rows in chunks(batch["text"]):
                 np.add.at(counters, sketch_cells(np.concatenate(list(shingle_sets(batch["text"][rows], width)))), 1)
+        release_memory()
         if counters.any():
             yield pa.record_batch({"slice": range(_SKETCH_SLICES), "counts": np.split(counters, _SKETCH_SLICES)})
 

@@ -20,7 +20,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -35,6 +35,7 @@ from tokenizers import Tokenizer
 from starloom.llm.arrays import binary_array, chunks, offsets_of, run_starts
 from starloom.llm.bit_vectors import EliasFano
 from starloom.llm.corpus import read_table, text_of
+from starloom.llm.memory import release_memory, small_batches
 from starloom.llm.pieces import PieceCache, cut_into_pieces, tokenizer_file, works_by_piece
 from starloom.operators.ordering import with_sums_before
 from starloom.session import shuffle_partitions
@@ -47,7 +48,6 @@ _MAGIC = b"TOKENS01"
 # Magic, bytes per token id, and the first document's id.
 _HEADER = struct.Struct("<8sQq")
 _SHARD_DOCUMENTS = 2**20
-_ENCODE_BYTES = 8 * 1024**2
 _LIBRARY_BYTES = 64 * 1024
 _READ_TOKENS = 2**21
 
@@ -75,19 +75,20 @@ def write_token_shards(
         encoded = (
             (batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows]))
             for batch in batches
-            for rows in chunks(batch["text"], _ENCODE_BYTES)
+            for rows in chunks(batch["text"])
         )
         for number, first in enumerate(encoded):
             name = f"shard-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}"
             n_documents, n_tokens = _write_shard(f"{uri}/{name}", chain([first], encoded), shard_tokens)
             yield pa.record_batch({"shard": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
+        release_memory()
 
     # The last two columns order rows that share an id, and let a flood of them be split.
     rows = docs.select(F.col("doc_id").cast("long"), text_of(), F.xxhash64(text_of()), F.spark_partition_id())
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ordered = rows.toDF("doc_id", "text", *order[1:]).repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write_partition, "shard string, n_documents long, n_tokens long")
-    with scratch_scope(), short_lived_shuffles(spark):
+    with scratch_scope(), short_lived_shuffles(spark), small_batches(spark):
         manifest, _ = with_sums_before(materialize(written), ["shard"], {"start": F.col("n_tokens")})
         staged = store / f"_staged-{uuid.uuid4().hex}"
         manifest.write.parquet(staged.path)
@@ -105,6 +106,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+            release_memory()
             shard = Shard.open(f"{uri}/{entry['shard']}")
             boundaries, doc_ids = shard.offsets(np.arange(len(shard) + 1)), shard.doc_ids()
             edges = [*np.flatnonzero(run_starts(boundaries[:-1] // _READ_TOKENS)), len(shard)]
@@ -202,13 +204,14 @@ class Encoder:
             pieces, offsets = cut_into_pieces(texts)
             ids = self._cache(pieces)
         else:
-            ids, offsets = self._encode_each(texts), np.arange(len(texts) + 1)
+            ids, offsets = _encode_each(self._tokenizer, self._dtype, texts), np.arange(len(texts) + 1)
         offsets = ids.offsets.to_numpy()[offsets]
         return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_each)
+        # With a bound method here, a reference cycle would keep the cache and the tokenizer alive after their job.
+        return PieceCache(partial(_encode_each, self._tokenizer, self._dtype))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -219,12 +222,13 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.from_numpy_dtype(self._dtype)))]
-        for rows in chunks(texts, _LIBRARY_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+
+def _encode_each(tokenizer: Tokenizer, dtype: np.dtype, texts: pa.Array) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.from_numpy_dtype(dtype)))]
+    for rows in chunks(texts, _LIBRARY_BYTES):
+        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+    return pa.concat_arrays(parts)
 
 
 def _write_shard(uri: str, encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], limit: int) -> tuple[int, int]:
