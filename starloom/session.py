@@ -41,6 +41,8 @@ TABLE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd", "parquet.block.size":
 
 # Narrow rows take ten to twenty times their stored size in a sort or a hash table, so tasks of the usual size spill.
 _TASK_BYTES = {"spark.sql.files.maxPartitionBytes": 2**24, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**25}
+# Left alone, Spark starts a task for every path that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _sizing_lock = threading.Lock()
 _sizing_blocks: Counter[SparkSession] = Counter()
 _sizes_before: dict[SparkSession, dict[str, str | None]] = {}
@@ -66,13 +68,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Give the block's tasks no more rows than they can sort or group in memory. Blocks may nest and overlap."""
+    """Give the block's tasks no more rows than they can sort or group in memory. Blocks may nest and overlap.
+
+    Files are listed by one task per core, however many they are.
+    """
     with _sizing_lock:
         if not _sizing_blocks[spark]:
-            too_large = [name for name, most in _TASK_BYTES.items() if _bytes_setting(spark, name) > most]
+            limits = {**_TASK_BYTES, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
+            too_large = [name for name, most in limits.items() if _bytes_setting(spark, name) > most]
             _sizes_before[spark] = {name: spark.conf.get(name, None) for name in too_large}
             for name in too_large:
-                spark.conf.set(name, _TASK_BYTES[name])
+                spark.conf.set(name, limits[name])
         _sizing_blocks[spark] += 1
     try:
         yield
@@ -108,7 +114,12 @@ def source_bytes(rows: DataFrame) -> int:
 
 def is_bulk(rows: DataFrame) -> bool:
     """Whether ``rows`` are read from more than fits into one task."""
-    return source_bytes(rows) > _bytes_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return source_bytes(rows) > split_bytes(rows.sparkSession)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

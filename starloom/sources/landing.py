@@ -1,12 +1,14 @@
 """Reading the landing folder as numbered lines that know their file and its header.
 
-Files are read as text, split by split, so a large file is shared by many tasks. Whatever holds for a whole file, such
-as its feed or the meaning of its header, is worked out once per file and then joined to the lines.
+Files are read as text, split by split, so a large file is shared by many tasks and small files share one. Whatever
+holds for a whole file, such as its feed or the meaning of its header, is worked out once per file and then joined to
+the lines.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv_cells import is_blank, split_cells
 from starloom.operators.joins import lookup, measured
-from starloom.session import literal_rows, session_with
+from starloom.session import literal_rows, session_with, source_bytes, split_bytes
 from starloom.sources.feeds import FEEDS, Feed
 from starloom.storage.locations import Location
 from starloom.storage.scratch import materialize
@@ -27,7 +29,9 @@ FILES_PER_BATCH = 2000
 _SPLIT = ("_file", "_split")
 _MAX_HEADER_BYTES = 64 * 1024
 _PEEKING_THREADS = 16
-_ROW_IN_TASK_MASK = 2**33 - 1
+_SMALL_FILE_BYTES = 2 * 1024**2
+_SMALL_FILES_PER_TASK = 64
+_ROW_IN_PARTITION_MASK = 2**33 - 1
 _ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Folder names are not partitions, and a file name may hold a colon, on which the local checksum layer fails.
@@ -111,15 +115,18 @@ def with_headers(batch: DataFrame, landing: Location) -> DataFrame:
 def landed_files(files: DataFrame, landing: Location) -> Landed:
     """Scan files ``with_headers`` once; ``line_no`` only tells headers from other lines.
 
-    The scan has a session of its own that gives every split its own task. So a header is the first row of a task whose
-    split starts its file, and no second pass is needed to find it.
+    The scan has a session of its own that gives every split its own partition. So a header is the first row of a
+    partition whose split starts its file, and no second pass is needed to find it. Once numbered, the partitions of
+    small files are merged, or each would cost a task and leave a tiny file for every later step to open.
     """
     paths = ((landing / row.file_path).path for row in files.select("file_path").collect())
     patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     session = session_with(landing.spark, _ONE_SPLIT_PER_TASK)
-    text = _with_split(session.read.options(**_LITERAL_NAMES).text(patterns))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    text = text.withColumn("line_no", F.col("_split") + row_in_task)
+    scan = session.read.options(**_LITERAL_NAMES).text(patterns)
+    is_small = F.col("_metadata.file_size") <= min(_SMALL_FILE_BYTES, split_bytes(session))
+    busy_cores = min(source_bytes(scan) // _SMALL_FILE_BYTES + 1, session.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(len(patterns) / _SMALL_FILES_PER_TASK), busy_cores)
+    text = _numbered_by_split(scan.where(~is_small)).union(_numbered_by_split(scan.where(is_small)).coalesce(tasks))
     return Landed(text, files.withColumn("_header_no", F.lit(0)), "_file")
 
 
@@ -148,6 +155,11 @@ def _with_split(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_SPLIT, "line_text")
 
 
+def _numbered_by_split(text: DataFrame) -> DataFrame:
+    row_in_split = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    return _with_split(text).withColumn("line_no", F.col("_split") + row_in_split)
+
+
 def _headers(text: DataFrame, file: str) -> DataFrame:
     header = _header_cells(F.min_by("line_text", "line_no"))
     return materialize(text.groupBy(file).agg(F.min("line_no").alias("_header_no"), header.alias("header")))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starloom.plans.cleaning import clean_sales
 from starloom.plans.datasets import StoredDatasets
+from starloom.session import session_with, small_tasks
 from starloom.sources.archive import restore
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES
 from starloom.sources.ingest import ingest, ingest_erp_loc, ingest_sales_schema_drift
@@ -16,7 +17,7 @@ from starloom.sources.inspection import landing_file_routing, landing_malformed_
 from starloom.sources.listing import unlisted_lines
 from starloom.storage.locations import Location
 from starloom.storage.warehouse import Warehouse
-from tests.support import bag, frame, land, write_tables
+from tests.support import bag, frame, land, live_files, write_tables
 
 HEADER = "cid,cntry"
 
@@ -63,6 +64,36 @@ def test_a_file_shared_by_many_tasks_keeps_its_header_and_line_numbers(spark, la
     assert bag(malformed) == bag([(400, "too_few_cells"), (402, "bad_quoting")])
 
 
+def test_small_files_share_a_task_beside_a_split_one_and_each_loses_only_its_header(spark, landing, warehouse_dir):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    records = {f"erp/{number}_LOC_A101.csv": [f"{number},DE", HEADER][: number % 3] for number in range(60)}
+    records["erp/big_LOC_A101.csv"] = [f"{number},US" for number in range(400)]
+    for path, lines in records.items():
+        land(landing, path, HEADER, *lines)
+
+    bronze = ingest(LOCATIONS, Location(session, str(landing)), Warehouse(session, warehouse_dir), datetime(2025, 1, 1))
+    expected = ((*line.split(","), path) for path, lines in records.items() for line in lines)
+    assert bag(bronze.read().select("cid", "cntry", "file_path")) == bag(expected)
+    assert len(live_files(bronze)) == 3 + 1
+
+
+def test_many_files_are_listed_by_one_task_per_core(spark, landing):
+    context = spark.sparkContext
+    names = [f"{number}.csv" for number in range(context.defaultParallelism + 40)]
+    for name in names:
+        land(landing, name, HEADER)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        with small_tasks(spark):
+            spark.read.text([str(landing / name) for name in names])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [context.defaultParallelism]
+
+
 def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(spark, landing):
     land(landing, "erp/LOC_A101.csv", f"\ufeff{HEADER}\r", "1,DE\r")
     assert bag(ingest_erp_loc(spark, str(landing))) == bag([("1", "DE", "erp/LOC_A101.csv")])
